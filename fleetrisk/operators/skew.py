@@ -1,0 +1,44 @@
+"""Joins that stay balanced when one key, such as a shared login, holds a large share of one side.
+
+Adaptive execution does not split a skewed partition when the other side comes straight from an aggregation, which
+is the usual case here. Salts are hashes of the row's own values, so a retried task sends each row the same way.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALT = "_salt"
+_MAX_SALTS = 1024
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, where a key can be hot, to a ``lookup`` of any size that has one row per key.
+
+    A lookup row is copied only to the salts at which its key occurs, so ordinary keys are hardly multiplied.
+    ``spread_by`` is a column of ``rows`` with many values. ``how`` is ``inner``, ``left`` or ``right``.
+    """
+    salted = rows.withColumn(_SALT, _salt(rows, [spread_by]))
+    used_salts = salted.select(*key, _SALT).distinct()
+    copies = lookup.join(used_salts, list(key), "left" if how == "right" else "inner")
+    return salted.join(copies, [*key, _SALT], how).drop(_SALT)
+
+
+def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of its group's one row in ``groups``, where groups are few and large.
+
+    Every group's row is copied to every salt. Without ``by`` there is one group, and the salt is the whole key.
+    """
+    copies = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_salt_count(rows) - 1))))
+    return rows.withColumn(_SALT, _salt(rows, rows.columns)).join(copies, [*by, _SALT]).drop(_SALT)
+
+
+def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_salt_count(rows))).cast("int")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    """Enough salts for a hot key to reach nearly every shuffle partition."""
+    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return min(4 * int(partitions), _MAX_SALTS) if partitions.isdigit() else _MAX_SALTS
