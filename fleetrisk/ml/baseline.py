@@ -14,14 +14,13 @@ from fleetrisk.functions.risk import risk_band
 from fleetrisk.ml.classifiers import fit_baseline_forest, model_features, score_probability
 from fleetrisk.ml.examples import LEAST_PER_CLASS, holdout_examples
 from fleetrisk.ml.tasks import BASELINE, RiskTask
-from fleetrisk.operators.alarm_types import type_columns
+from fleetrisk.operators.alarm_types import LEADING_TYPES, type_columns
 from fleetrisk.operators.features import TYPE_FEATURE_PREFIX
 from fleetrisk.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
-# The baseline uses the counts of this many alarm types, and needs at least this many drivers and features.
-TYPE_FEATURES = 10
+# The baseline needs at least this many drivers and features.
 LEAST_DRIVERS = 101
 LEAST_FEATURES = 2
 
@@ -43,7 +42,7 @@ class BaselineResult:
 
 def baseline_type_columns(summary: DataFrame) -> dict[str, str]:
     """The count columns that the baseline uses, with their types: the first in code point order, not the commonest."""
-    return dict(sorted(type_columns(summary).items(), key=lambda column: column[1])[:TYPE_FEATURES])
+    return dict(sorted(type_columns(summary).items(), key=lambda column: column[1])[:LEADING_TYPES])
 
 
 def baseline_task(summary: DataFrame) -> RiskTask:
@@ -54,7 +53,7 @@ def baseline_task(summary: DataFrame) -> RiskTask:
 def baseline_features(summary: DataFrame) -> DataFrame:
     """The baseline's label and features, with the type counts as ``type_1`` to ``type_10``; spare ones are null."""
     counts = [F.col(name) for name in baseline_type_columns(summary)]
-    counts += [F.lit(None).cast("long")] * (TYPE_FEATURES - len(counts))
+    counts += [F.lit(None).cast("long")] * (LEADING_TYPES - len(counts))
     slots = (count.alias(f"type_{number}") for number, count in enumerate(counts, 1))
     return summary.select("driver", BASELINE.label, *BASELINE.narrowed_to(summary).features, *slots)
 

@@ -6,9 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetrisk.functions.alarms import FATIGUE_RULE, SPEEDING_RULE
 from fleetrisk.functions.clock import wall_time
 from fleetrisk.functions.numbers import stable
-from fleetrisk.functions.routes import route_count
+from fleetrisk.functions.routes import route_count, routes_text
 from fleetrisk.operators import features
 from fleetrisk.operators.accidents import accidents_since, flag_accidents
 from fleetrisk.operators.cleaning import present_columns
@@ -56,6 +57,13 @@ def accident_drivers(summary: DataFrame) -> DataFrame:
     return summary.withColumn("num_routes", route_count(F.col("routes"))) if "routes" in summary.columns else summary
 
 
+def task_drivers(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
+    """One row per driver with the features and labels of all three risk tasks, from one pass over the alarms."""
+    num_routes = route_count(routes_text(features.distinct_lines())).alias("num_routes")
+    optional = [num_routes] if "operation_line" in alarms.columns else []
+    return flag_accidents(features.behaviour_features(alarms, features.total_aggregate(), *optional), accidents)
+
+
 def later_accident_drivers(alarms: DataFrame, accidents: DataFrame, cutoff: str) -> DataFrame:
     """Features from the alarms before ``cutoff``, labelled with the accidents from ``cutoff`` on."""
     earlier = alarms.where(F.col("alarm_start_time") < wall_time(cutoff)).groupBy("driver")
@@ -65,7 +73,11 @@ def later_accident_drivers(alarms: DataFrame, accidents: DataFrame, cutoff: str)
 
 def driver_labels(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
     """One row per driver with the labels of the three risk tasks."""
-    return flag_accidents(features.behaviour_features(alarms).select("driver", FATIGUE.label, SPEEDING.label), accidents)
+    labels = (
+        rule.label(F.count_if(rule.matches(F.col("alarm_type")))).alias(task.label)
+        for rule, task in ((FATIGUE_RULE, FATIGUE), (SPEEDING_RULE, SPEEDING))
+    )
+    return flag_accidents(alarms.groupBy("driver").agg(*labels), accidents)
 
 
 def task_labels(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -84,6 +96,6 @@ def feature_values(drivers: DataFrame, *tasks: RiskTask) -> DataFrame:
             F.col(task.label).alias("label"),
         )
         for task in tasks
-        for feature in task.features
+        for feature in task.narrowed_to(drivers).features
     ]
     return drivers.select(F.inline(F.array(*entries)))

@@ -1,13 +1,14 @@
 """Matching drivers to the accident register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.clock import wall_time
 from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.text import is_missing_id
 from fleetrisk.operators.cleaning import project_columns
-from fleetrisk.operators.skew import attach_group_values, salted_join
+from fleetrisk.operators.features import by_driver_and_type
+from fleetrisk.operators.skew import salted_join
 
 
 def flag_accidents(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -48,19 +49,16 @@ def unmatched_accidents(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
 
 def accident_rate_by_alarm_type(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
     """For each type, the accident rate of the drivers who raised it and of those who did not, and their ratio."""
-    raised = flag_accidents(alarms.select("driver", "alarm_type").distinct(), accidents)
-    types = raised.groupBy("alarm_type").agg(
-        F.count("alarm_type").alias("drivers"), F.sum("has_accident").alias("drivers_with_accident")
-    )
-    fleet = flag_accidents(alarms.select("driver").distinct(), accidents).agg(
-        F.count("*").alias("fleet"), F.sum("has_accident").alias("fleet_with_accident")
-    )
-    drivers, involved = F.col("drivers"), F.col("drivers_with_accident")
-    rate_with = F.try_divide(involved, drivers)
-    rate_without = F.try_divide(F.col("fleet_with_accident") - involved, F.col("fleet") - drivers)
-    return attach_group_values(types.where(drivers > 0), fleet, by=()).select(
-        *types.columns,
-        rate_with.alias("rate_with"),
-        rate_without.alias("rate_without"),
-        F.try_divide(rate_with, rate_without).alias("relative_risk"),
-    )
+    types = flag_accidents(by_driver_and_type(alarms), accidents).groupBy("alarm_type")
+    types = types.agg(F.count("*").alias("drivers"), F.sum("has_accident").alias("drivers_with_accident"))
+
+    def of_the_others(count: str) -> Column:
+        in_fleet = F.max(F.when(F.col("alarm_type").isNull(), F.col(count))).over(Window.partitionBy())
+        return in_fleet - F.col(count)
+
+    rates = {
+        "rate_with": F.col("drivers_with_accident") / F.col("drivers"),
+        "rate_without": F.try_divide(of_the_others("drivers_with_accident"), of_the_others("drivers")),
+    }
+    compared = types.withColumns(rates).withColumn("relative_risk", F.try_divide("rate_with", "rate_without"))
+    return compared.where(F.col("alarm_type").isNotNull())

@@ -18,6 +18,10 @@ TYPE_METADATA = "alarm_type"
 
 MAX_TYPE_COLUMNS = 1000
 
+# The first types in code point order always get a summary column, because the baseline model uses them.
+LEADING_TYPES = 10
+SUMMARY_TYPE_COLUMNS = 200
+
 
 def alarm_type_frequency(alarms: DataFrame) -> DataFrame:
     """The fleet's ``alarms`` per type, with ``place`` 1 for the most frequent."""
@@ -93,6 +97,20 @@ def type_count_aggregates(types: Sequence[str]) -> list[Column]:
     ]
 
 
+def discovered_type_aggregates(alarms: DataFrame, columns: int = SUMMARY_TYPE_COLUMNS) -> list[Column]:
+    """One count for every type in the data.
+
+    If free text has leaked into the type column and there are more than ``columns`` types, only the leading and the
+    most frequent ones get a count of their own, and ``alarms_of_other_types`` counts all the rest.
+    """
+    types = first_alarm_types(alarms, columns + 1)
+    if len(types) <= columns:
+        return type_count_aggregates(types)
+    frequent = _typed(alarms).groupBy("alarm_type").count().orderBy(F.desc("count"), "alarm_type").take(columns)
+    types = sorted({*types[:LEADING_TYPES], *(row.alarm_type for row in frequent)})
+    return [*type_count_aggregates(types), F.count_if(~F.col("alarm_type").isin(types)).alias("alarms_of_other_types")]
+
+
 def type_columns(table: DataFrame) -> dict[str, str]:
     """The type count columns of a table, each with the alarm type that it counts."""
     return {field.name: field.metadata[TYPE_METADATA] for field in table.schema if TYPE_METADATA in field.metadata}

@@ -7,7 +7,7 @@ within tasks first: a login with a third of all alarms sends one row per task, l
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import require_columns
@@ -22,9 +22,7 @@ from fleetrisk.functions.alarms import (
 )
 from fleetrisk.functions.clock import hour_of_day, is_night
 from fleetrisk.functions.routes import routes_text
-from fleetrisk.operators.alarm_types import driver_type_counts
 from fleetrisk.operators.cleaning import present_columns
-from fleetrisk.operators.skew import attach_group_values
 from fleetrisk.sources.schemas import ORIGIN_COLUMNS
 
 HOUR_COLUMNS = tuple(f"alarms_hour_{hour}" for hour in range(24))
@@ -43,6 +41,20 @@ def severity_aggregate(weights: Mapping[str, float] = SEVERITY_WEIGHTS, default:
     return F.sum(severity_weight(F.col("alarm_type"), weights, default)).cast("double").alias("severity_score")
 
 
+def distinct_lines() -> Column:
+    """The array of a group's distinct operation lines.
+
+    With ``DISTINCT``, Spark first aggregates by group and line in generated code and collects only the results.
+    ``collect_set`` would make it sort every alarm, together with all other aggregates of the same step.
+    """
+    return F.expr("collect_list(DISTINCT operation_line)")
+
+
+def routes_aggregate() -> Column:
+    """``routes``: the distinct operation lines as one text."""
+    return routes_text(distinct_lines()).alias("routes")
+
+
 def speed_aggregates() -> list[Column]:
     """Mean, sample standard deviation, maximum and minimum of the readable speeds; 0 where undefined."""
     statistics = {"speed_mean": F.avg, "speed_std": F.stddev_samp, "speed_max": F.max, "speed_min": F.min}
@@ -117,8 +129,7 @@ def severity_score(
 
 def routes_per_driver(alarms: DataFrame) -> DataFrame:
     """Each driver's distinct operation lines as the text ``routes``."""
-    driven = alarms.select("driver", "operation_line").distinct()
-    return driven.groupBy("driver").agg(routes_text(F.collect_list("operation_line")).alias("routes"))
+    return alarms.groupBy("driver").agg(routes_aggregate())
 
 
 def hourly_alarm_profile(alarms: DataFrame, time_column: str = "logged_at") -> DataFrame:
@@ -140,10 +151,10 @@ def speeding_features(alarms: DataFrame) -> DataFrame:
     return alarms.groupBy("driver").agg(*speeding_aggregates())
 
 
-def behaviour_features(alarms: DataFrame) -> DataFrame:
+def behaviour_features(alarms: DataFrame, *other_aggregates: Column) -> DataFrame:
     """The columns of ``fatigue_features`` and of ``speeding_features`` from one pass."""
     require_columns(alarms, "the alarm table", "alarm_type", "speed_kmh", "alarm_duration", "alarm_start_time")
-    return alarms.groupBy("driver").agg(*fatigue_aggregates(), *speeding_aggregates())
+    return alarms.groupBy("driver").agg(*fatigue_aggregates(), *speeding_aggregates(), *other_aggregates)
 
 
 def join_driver_features(base: DataFrame, *features: DataFrame) -> DataFrame:
@@ -157,21 +168,30 @@ def column_ranges(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return values.groupBy("feature").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
+def by_driver_and_type(alarms: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates per driver and alarm type and, with a null ``alarm_type``, over all of a driver's alarms."""
+    levels = alarms.groupingSets([["driver"], ["driver", "alarm_type"]], "driver", "alarm_type")
+    rows = levels.agg((F.grouping("alarm_type") == 1).alias("_all_types"), *aggregates)
+    return rows.where(F.col("_all_types") | F.col("alarm_type").isNotNull()).drop("_all_types")
+
+
 def feature_ranges(alarms: DataFrame) -> DataFrame:
     """The range of every engineered feature over all drivers.
 
     Type counts stay in long form, so any number of types works: a type's least count is 0 unless every driver has it.
     """
-    drivers = alarms.groupBy("driver").agg(total_aggregate(), severity_aggregate(), *speed_aggregates())
-    count = F.col("alarms").cast("double")
-    types = (
-        driver_type_counts(alarms)
-        .groupBy("alarm_type")
-        .agg(F.count("*").alias("drivers"), F.min(count).alias("least"), F.max(count).alias("max_value"))
-    )
-    type_ranges = attach_group_values(types, drivers.agg(F.count("*").alias("fleet")), by=()).select(
-        F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type").alias("feature"),
-        F.when(F.col("drivers") == F.col("fleet"), F.col("least")).otherwise(0.0).alias("min_value"),
-        "max_value",
+
+    def entry(feature: Column, source: str) -> Column:
+        return F.struct(feature.alias("feature"), F.col(source).cast("double").alias("value"))
+
+    overall = [entry(F.lit(name), name) for name in ("total_alarms", "severity_score", "speed_mean", "speed_std")]
+    of_type = entry(F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type"), "total_alarms")
+    ranges = (
+        by_driver_and_type(alarms, total_aggregate(), severity_aggregate(), *speed_aggregates())
+        .select(F.inline(F.when(F.col("alarm_type").isNull(), F.array(*overall)).otherwise(F.array(of_type))))
+        .groupBy("feature")
+        .agg(F.count("*").alias("drivers"), F.min("value").alias("least"), F.max("value").alias("max_value"))
     )
-    return column_ranges(drivers, ["total_alarms", "severity_score", "speed_mean", "speed_std"]).union(type_ranges)
+    everyone_has_it = F.col("drivers") == F.max("drivers").over(Window.partitionBy())
+    least = F.when(everyone_has_it, F.col("least")).otherwise(0.0)
+    return ranges.select("feature", least.alias("min_value"), "max_value")

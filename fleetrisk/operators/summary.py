@@ -13,9 +13,9 @@ from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS, severit
 from fleetrisk.functions.clock import hour_of_day
 from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.accidents import flag_accidents
-from fleetrisk.operators.alarm_types import all_alarm_types, type_count_aggregates
+from fleetrisk.operators.alarm_types import discovered_type_aggregates, type_count_aggregates
 from fleetrisk.operators.cleaning import project_columns
-from fleetrisk.operators.features import hour_aggregates, join_driver_features, total_aggregate
+from fleetrisk.operators.features import distinct_lines, hour_aggregates, join_driver_features, total_aggregate
 
 SUMMARY_COLUMNS = (
     "driver",
@@ -50,7 +50,7 @@ def detailed_summary(
 ) -> DataFrame:
     """The summary with each driver's alarms per type (every type in the data unless listed) and per hour of day."""
     summary = driver_summary(alarms, accidents)
-    counts = type_count_aggregates(all_alarm_types(alarms) if types is None else types)
+    counts = discovered_type_aggregates(alarms) if types is None else type_count_aggregates(types)
     if time_column in alarms.columns:
         alarms = alarms.withColumn("_hour", hour_of_day(F.col(time_column)))
         counts += hour_aggregates(F.col("_hour"))
@@ -72,14 +72,10 @@ def tally_drivers(
             F.max("speed_kmh").alias("highest_reading"),
             F.min("speed_kmh").alias("lowest_reading"),
         ]
-    if "operation_line" not in alarms.columns:
-        return alarms.groupBy("driver").agg(*measures)
-    if alarms.isStreaming:
-        return alarms.groupBy("driver").agg(*measures, F.collect_set("operation_line").alias("lines"))
-    # Collecting a set straight from the alarms would sort them all. Per driver and line they are only hashed.
-    per_line = alarms.groupBy("driver", "operation_line").agg(*measures)
-    lines = F.when(F.col("operation_line").isNotNull(), F.array("operation_line"))
-    return merge_tallies(per_line.withColumn("lines", lines))
+    if "operation_line" in alarms.columns:
+        # Streaming aggregations do not support DISTINCT.
+        measures.append((F.collect_set("operation_line") if alarms.isStreaming else distinct_lines()).alias("lines"))
+    return alarms.groupBy("driver").agg(*measures)
 
 
 def merge_tallies(tallies: DataFrame, *other_aggregates: Column) -> DataFrame:

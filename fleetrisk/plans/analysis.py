@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetrisk.functions.risk import CLOSED_BANDS
 from fleetrisk.ml import baseline, metrics
 from fleetrisk.operators import kpis, scores, summary
-from fleetrisk.operators.alarm_types import first_alarm_types
+from fleetrisk.operators.alarm_types import LEADING_TYPES, first_alarm_types
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.literals import small_table
@@ -70,7 +70,7 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def _baseline_summary(spark: SparkSession, data_dir: str, with_routes: bool) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     alarms = inputs.alarms() if with_routes else inputs.alarms().drop("operation_line")
-    types = first_alarm_types(alarms, baseline.TYPE_FEATURES)
+    types = first_alarm_types(alarms, LEADING_TYPES)
     return summary.detailed_summary(alarms, inputs.accidents(), types, time_column=None)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.ml import baseline, metrics, sampling, selection, tasks, uncertainty
-from fleetrisk.operators import features
-from fleetrisk.operators.alarm_types import first_alarm_types
+from fleetrisk.operators.alarm_types import LEADING_TYPES, first_alarm_types
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
 
@@ -16,7 +15,7 @@ def training_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, before any costly fit, whether each model has enough drivers, features and examples of both classes."""
     inputs = Inputs(spark, data_dir)
     alarms = inputs.alarms()
-    baseline_task = tasks.BASELINE.with_features(first_alarm_types(alarms, baseline.TYPE_FEATURES))
+    baseline_task = tasks.BASELINE.with_features(first_alarm_types(alarms, LEADING_TYPES))
     return baseline.training_gate(tasks.driver_labels(alarms, inputs.accidents()), baseline_task, *tasks.RISK_TASKS)
 
 
@@ -33,9 +32,8 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each feature alone ranks drivers for its task: the yardstick for the models."""
     inputs = Inputs(spark, data_dir)
-    accident = tasks.feature_values(tasks.accident_drivers(inputs.summary("speed_kmh", "operation_line")), tasks.ACCIDENT)
-    behaviour = tasks.feature_values(features.behaviour_features(inputs.alarms()), tasks.FATIGUE, tasks.SPEEDING)
-    return metrics.roc_auc(accident.union(behaviour), "value", "label", ["task", "feature"])
+    values = tasks.feature_values(tasks.task_drivers(inputs.alarms(), inputs.accidents()), *tasks.RISK_TASKS)
+    return metrics.roc_auc(values, "value", "label", ["task", "feature"])
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

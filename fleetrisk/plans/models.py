@@ -157,8 +157,9 @@ def _accident_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Risk
 
 
 def _task_tables(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, RiskTask]]:
-    behaviour = materialize(features.behaviour_features(Inputs(spark, data_dir).alarms()))
-    return [_accident_table(spark, data_dir), (behaviour, FATIGUE), (behaviour, SPEEDING)]
+    inputs = Inputs(spark, data_dir)
+    drivers = materialize(tasks.task_drivers(inputs.alarms(), inputs.accidents()))
+    return [(drivers, task.narrowed_to(drivers)) for task in tasks.RISK_TASKS]
 
 
 def _score_accidents(store: TableFolder, driver_summary: DataFrame) -> selection.TaskResult:

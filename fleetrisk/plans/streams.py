@@ -21,7 +21,8 @@ def stream_distinct_alarms(
 ) -> DataFrame:
     """Store each alarm once in ``distinct_alarms``, and those without a start time in ``untimed_alarms``."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    distinct, untimed = AppendTable(spark, f"{root}/distinct_alarms"), AppendTable(spark, f"{root}/untimed_alarms")
+    distinct = AppendTable(spark, f"{root}/distinct_alarms", monitors.DISTINCT_SCHEMA)
+    untimed = AppendTable(spark, f"{root}/untimed_alarms")
     _catch_up(
         spark,
         root,
@@ -36,7 +37,7 @@ def stream_driver_summary(
 ) -> DataFrame:
     """Keep ``live_driver_summary`` equal to the summary of all alarms read so far."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    table = KeyedTable(spark, f"{root}/live_driver_summary", ["driver"])
+    table = KeyedTable(spark, f"{root}/live_driver_summary", ["driver"], monitors.SUMMARY_SCHEMA)
     accidents = Inputs(spark, data_dir).accidents()
     _catch_up(spark, root, live_driver_summary=monitors.keep_driver_summary(alarms, accidents, table))
     return table.read()
@@ -47,7 +48,7 @@ def stream_hourly_counts(
 ) -> DataFrame:
     """Keep ``hourly_counts`` of alarms per clock hour and type, correcting past hours for delayed alarms."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    table = KeyedTable(spark, f"{root}/hourly_counts", monitors.HOURLY_KEY)
+    table = KeyedTable(spark, f"{root}/hourly_counts", monitors.HOURLY_KEY, monitors.HOURLY_SCHEMA)
     _catch_up(spark, root, hourly_counts=monitors.keep_hourly_counts(alarms, table))
     return table.read()
 
@@ -57,7 +58,7 @@ def stream_risk_watchlist(
 ) -> DataFrame:
     """Append to ``risk_alerts`` once, as soon as a driver passes the fatigue or the speeding threshold."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    alerts = AppendTable(spark, f"{root}/risk_alerts")
+    alerts = AppendTable(spark, f"{root}/risk_alerts", watchlist.ALERT_SCHEMA)
     counts = KeyedTable(spark, f"{root}/risk_alert_counts", watchlist.COUNT_KEY)
     _catch_up(spark, root, risk_alerts=watchlist.keep_watchlist(alarms, alerts, counts))
     return alerts.read()
@@ -68,7 +69,7 @@ def stream_alarm_episodes(
 ) -> DataFrame:
     """Keep each driver's bursts of alarms in ``alarm_episodes``, so that a burst is looked at as one incident."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    table = KeyedTable(spark, f"{root}/alarm_episodes", episodes.EPISODE_KEY)
+    table = KeyedTable(spark, f"{root}/alarm_episodes", episodes.EPISODE_KEY, episodes.EPISODE_SCHEMA)
     _catch_up(spark, root, alarm_episodes=episodes.keep_episodes(alarms, table))
     return table.read().withColumn("severity", F.col("severity").cast("double"))
 
@@ -79,7 +80,8 @@ def stream_workbook_ingest(
     """Load each distinct uploaded workbook once into ``uploaded_alarms``; ``upload_log`` says what was skipped."""
     path, root = TableFolder(spark, data_dir).path("alarm_workbooks"), TableFolder.for_output(spark, out_dir).root
     files = feeds.read_feed(spark, path, schemas.WORKBOOKS, files_per_batch)
-    alarms, upload_log = AppendTable(spark, f"{root}/uploaded_alarms"), AppendTable(spark, f"{root}/upload_log")
+    alarms = AppendTable(spark, f"{root}/uploaded_alarms", uploads.ALARM_SCHEMA)
+    upload_log = AppendTable(spark, f"{root}/upload_log")
     _catch_up(spark, root, uploaded_alarms=uploads.keep_workbook_alarms(files, alarms, upload_log))
     return alarms.read().drop(*schemas.ORIGIN_COLUMNS)
 

@@ -17,7 +17,7 @@ from fleetrisk.errors import InputError
 from fleetrisk.functions.text import named
 from fleetrisk.sources.files import entry_names, path_exists
 from fleetrisk.sources.literals import small_table
-from fleetrisk.sources.tables import SUCCESS_MARKER, sink_parquet
+from fleetrisk.sources.tables import SUCCESS_MARKER, Schema, sink_parquet
 
 _FOLDER_NAME = re.compile(r"(\d+)-(rows|snapshot|changes)-([\w.-]+)")
 _REMOVED, _SEQUENCE = "_removed", "_sequence"
@@ -43,7 +43,7 @@ def content_id(batch: DataFrame) -> str:
 class _BatchFolders:
     """The committed batch folders of one table. ``schema`` lets it be read before anything is stored."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         self._known: dict[str, Commit] = {}
 
@@ -70,7 +70,7 @@ class _BatchFolders:
         if self.schema is None and kind != "changes":
             self.schema = rows.schema
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], schema: Schema | None) -> DataFrame:
         if commits:
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
             return reader.parquet(*(commit.path for commit in commits))
@@ -104,7 +104,7 @@ class KeyedTable(_BatchFolders):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        schema: StructType | None = None,
+        schema: Schema | None = None,
         snapshot_every: int = 20,
     ):
         super().__init__(spark, path, schema)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,12 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """A Parquet file or folder. Without a schema it has whatever columns were stored."""
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise InputError(f"missing input: {path}") from error
+        raise
 
 
 def scan_optional(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

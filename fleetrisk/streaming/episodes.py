@@ -16,6 +16,9 @@ from fleetrisk.sources.batches import KeyedTable
 from fleetrisk.streaming.feeds import cached
 
 EPISODE_KEY = ("driver", "first_alarm")
+EPISODE_SCHEMA = (
+    "driver string, first_alarm timestamp_ntz, last_alarm timestamp_ntz, alarms bigint, severity decimal(18,1)"
+)
 
 
 def keep_episodes(alarms: DataFrame, table: KeyedTable, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Reading a folder of Parquet files as a feed, and running queries on it."""
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder, or one file, as a stream. Files are taken in order of their modification times."""
@@ -29,14 +32,15 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint. A checkpoint and the tables it wrote belong together."""
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _settings_lock:
+        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        try:
+            for name, value in unset.items():
+                spark.conf.set(name, value)
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> None:

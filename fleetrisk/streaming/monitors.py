@@ -14,6 +14,13 @@ from fleetrisk.streaming.feeds import store_updates
 RESEND_IDENTITY = ("driver", "vehicle", "alarm_type", "alarm_start_time")
 HOURLY_KEY = ("hour_start", "alarm_type")
 
+DISTINCT_SCHEMA = "driver string, vehicle string, alarm_type string, alarm_start_time timestamp_ntz"
+HOURLY_SCHEMA = "hour_start timestamp_ntz, alarm_type string, alarms bigint, max_speed double"
+SUMMARY_SCHEMA = (
+    "driver string, total_alarms bigint, has_accident int, avg_speed double, routes string, severity_score double, "
+    "speed_mean double, speed_std double, speed_max double, speed_min double"
+)
+
 
 def keep_distinct_alarms(alarms: DataFrame, table: AppendTable) -> DataStreamWriter:
     """Append each alarm that has a start time once, however much later a copy of it arrives.

@@ -12,6 +12,10 @@ from fleetrisk.sources.batches import AppendTable
 from fleetrisk.streaming.feeds import cached
 
 COPY = "copy"
+ALARM_SCHEMA = (
+    "file_id bigint, sheet_row int, driver string, alarm_type string, speed_kmh double, alarm_duration double, "
+    "alarm_start_time timestamp_ntz, operation_line string"
+)
 
 
 def keep_workbook_alarms(files: DataFrame, alarms: AppendTable, upload_log: AppendTable) -> DataStreamWriter:

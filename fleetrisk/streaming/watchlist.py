@@ -15,6 +15,7 @@ from fleetrisk.streaming.feeds import cached
 WATCHED_RULES = (FATIGUE_RULE, SPEEDING_RULE)
 COUNT_KEY = ("driver", "rule")
 ALERT_COLUMNS = (*COUNT_KEY, "row_no", "alarm_start_time")
+ALERT_SCHEMA = "driver string, rule string, row_no bigint, alarm_start_time timestamp_ntz"
 
 
 def keep_watchlist(

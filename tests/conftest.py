@@ -1,10 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
+import re
 
 import pytest
 
 from fleetrisk.session import build_session
+from fleetrisk.sources import batches
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,35 @@ def small_data():
 def medium_data():
     """About 1,200 drivers."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    """A small fleet that is as dirty as the schemas allow."""
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), **made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """All tables, without a row."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """Make the next write of a batch folder whose path matches a pattern fail, as if the job were stopped there."""
+    write, patterns = batches.sink_parquet, []
+
+    def write_or_stop(table, path):
+        if patterns and re.search(patterns[0], path):
+            patterns.clear()
+            raise InterruptedError("stopped for the test")
+        return write(table, path)
+
+    monkeypatch.setattr(batches, "sink_parquet", write_or_stop)
+    return patterns.append

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,19 @@ def column(table, name):
     return [row[0] for row in sorted_rows(table.select(name))]
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change SQL settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def pairwise_auc(scores, labels):
     """ROC AUC by its definition."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels)
