@@ -7,8 +7,6 @@ it when the clocks change. Nothing here does.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-
 # The first and the last hour of the day that count as night.
 NIGHT_FIRST_HOUR = 22
 NIGHT_LAST_HOUR = 5

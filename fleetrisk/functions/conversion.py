@@ -70,18 +70,14 @@ def _plain_decimal(value: Column) -> Column:
         .when(size == float("inf"), F.when(value > 0, "inf").otherwise("-inf"))
         .when(~printed.contains("E") & (F.length(printed) <= 16), printed)
         .when((size < 1e15) & (value == F.rint(value)), F.concat(value.cast("long").cast("string"), F.lit(".0")))
-        .otherwise(F.concat(F.when(value < 0, "-").otherwise(""), _without_exponent(_shortest_scientific(size))))
+        .otherwise(F.concat(F.when(value < 0, "-").otherwise(""), _shortest_digits(size)))
     )
 
 
-def _shortest_scientific(size: Column) -> Column:
+def _shortest_digits(size: Column) -> Column:
     """15 significant digits if they identify the double, else 16, else 17, which always do."""
-    fifteen, sixteen, seventeen = (F.format_string(f"%.{places}e", size) for places in (14, 15, 16))
-    return (
-        F.when(fifteen.cast("double") == size, fifteen)
-        .when(sixteen.cast("double") == size, sixteen)
-        .otherwise(seventeen)
-    )
+    candidates = F.array(*(F.format_string(f"%.{places}e", size) for places in (14, 15, 16)))
+    return F.transform(F.filter(candidates, lambda text: text.cast("double") == size), _without_exponent)[0]
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -17,11 +17,6 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def round_metric(value: Column, places: int) -> Column:
-    """Round half to even."""
-    return F.bround(value, places)
-
-
 def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact ratio of two counts, rounded half to even; null if the denominator is 0.
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.risk import risk_band
 from fleetrisk.ml.classifiers import fit_baseline_forest, model_features, score_probability
-from fleetrisk.ml.examples import LEAST_PER_CLASS, holdout_examples
+from fleetrisk.ml.examples import LEAST_PER_CLASS, arrange
+from fleetrisk.ml.sampling import stratified_split
 from fleetrisk.ml.tasks import BASELINE, RiskTask
 from fleetrisk.operators.alarm_types import LEADING_TYPES, type_columns
 from fleetrisk.operators.features import TYPE_FEATURE_PREFIX
+from fleetrisk.scratch import materialize
 from fleetrisk.sources.literals import small_table
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,7 @@ LEAST_DRIVERS = 101
 LEAST_FEATURES = 2
 
 IMPORTANCE_SCHEMA = "place int, feature string, importance double"
-_SCORE_TYPES = {"is_test": "boolean", "risk_score": "double", "risk_category": "string"}
+SCORE_TYPES = {"is_test": "boolean", "risk_score": "double", "risk_category": "string"}
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,15 @@ def training_gate(drivers: DataFrame, *tasks: RiskTask) -> DataFrame:
 
 
 def baseline_risk(summary: DataFrame) -> BaselineResult:
-    """Fit the forest on 70% of the drivers, then score and band all of them. ``summary`` is read more than once."""
+    """Fit the forest on 70% of the drivers, then score and band all of them."""
+    summary = materialize(summary)
     task = baseline_task(summary)
     gate = training_gate(summary, task).first()
     if not gate.trainable:
         log.warning("too little data for the baseline model: %s", gate.asDict())
-        unscored = summary.withColumns({name: F.lit(None).cast(kind) for name, kind in _SCORE_TYPES.items()})
+        unscored = summary.withColumns({name: F.lit(None).cast(kind) for name, kind in SCORE_TYPES.items()})
         return BaselineResult(False, unscored, small_table(summary.sparkSession, [], IMPORTANCE_SCHEMA))
-    examples = holdout_examples(summary, task)
+    examples = arrange(stratified_split(summary, task.label), gate.drivers)
     model = fit_baseline_forest(examples.where(~F.col("is_test")), task)
     scored = score_probability(model, examples, task.score).withColumn("risk_category", risk_band(F.col(task.score)))
     return BaselineResult(True, scored, feature_importance(model, summary))

@@ -1,5 +1,6 @@
 """The classifiers. Each fit gives a pipeline that carries its feature list, so a saved model can score by itself."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -22,6 +23,9 @@ Fit = Callable[[DataFrame, RiskTask], PipelineModel]
 
 TREES = 100
 DEEPEST_MLLIB_TREE = 30
+# A forest is held in one place and broadcast for scoring, so it must not grow with the fleet. Beyond this many
+# training drivers, a leaf has to hold more than one.
+MAX_LEAVES = 10_000
 
 
 def fit_logistic(examples: DataFrame, task: RiskTask) -> PipelineModel:
@@ -36,11 +40,18 @@ def fit_logistic(examples: DataFrame, task: RiskTask) -> PipelineModel:
 
 def fit_random_forest(examples: DataFrame, task: RiskTask, depth: int = DEEPEST_MLLIB_TREE) -> PipelineModel:
     """100 class-balanced trees, by default as deep as MLlib allows."""
-    # Without cached node ids, the whole forest grown so far is sent to every task at every level.
+    sizes = class_sizes(examples, task.label)
     forest = RandomForestClassifier(
-        numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="weight", cacheNodeIds=True, seed=SEED
+        numTrees=TREES,
+        maxDepth=depth,
+        featureSubsetStrategy="sqrt",
+        minInstancesPerNode=math.ceil(sizes.drivers / MAX_LEAVES),
+        weightCol="weight",
+        # Without this, the whole forest grown so far is sent to every task at every level.
+        cacheNodeIds=True,
+        seed=SEED,
     )
-    return _fit(examples, task, forest, balance=class_sizes(examples, task.label))
+    return _fit(examples, task, forest, balance=sizes)
 
 
 def fit_baseline_forest(examples: DataFrame, task: RiskTask) -> PipelineModel:

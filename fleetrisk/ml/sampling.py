@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.numbers import whole_quotient
-from fleetrisk.operators.skew import attach_group_values
+from fleetrisk.operators.joins import attach_group_values
 
 SEED = 42
 TEST_SHARE = 0.3

@@ -41,9 +41,7 @@ SPEEDING = RiskTask("Speeding Risk", ("avg_speed", "speed_std", "max_speed"), "s
 RISK_TASKS = (ACCIDENT, FATIGUE, SPEEDING)
 
 # The baseline also takes the counts of some alarm types, which depend on the data.
-BASELINE = RiskTask(
-    "Baseline", ("total_alarms", "severity_score", "speed_mean", "speed_std"), "has_accident", "risk_score"
-)
+BASELINE = RiskTask("Baseline", features.ENGINEERED_FEATURES, "has_accident", "risk_score")
 LATER_ACCIDENT = replace(BASELINE, name="Later Accident")
 
 

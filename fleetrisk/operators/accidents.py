@@ -8,7 +8,7 @@ from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.text import is_missing_id
 from fleetrisk.operators.cleaning import project_columns
 from fleetrisk.operators.features import by_driver_and_type
-from fleetrisk.operators.skew import salted_join
+from fleetrisk.operators.joins import salted_join
 
 
 def flag_accidents(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -16,10 +16,8 @@ def flag_accidents(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
 
     ``drivers`` is aggregated already, to a few rows per driver at most, so neither side has a hot key.
     """
-    named = accidents.select("driver").distinct().withColumn("has_accident", F.lit(1))
-    return drivers.join(named, "driver", "left").select(
-        *(drivers[name] for name in drivers.columns), F.coalesce("has_accident", F.lit(0)).alias("has_accident")
-    )
+    named = accidents.select("driver").distinct().withColumn("hit", F.lit(1))
+    return drivers.join(named, "driver", "left").select(*drivers.columns, F.zeroifnull("hit").alias("has_accident"))
 
 
 def repeat_per_accident(drivers: DataFrame, accidents: DataFrame) -> DataFrame:

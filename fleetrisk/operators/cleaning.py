@@ -93,7 +93,7 @@ def clean_accidents(raw_accidents: DataFrame) -> DataFrame:
 
 
 def head_sample(table: DataFrame, rows: int, order_by: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The first rows of an export, for a trial run. Each task keeps only its own first rows; nothing is sorted whole."""
+    """The first rows of an export, for a trial run. Each task keeps only its own first rows."""
     return table.orderBy(*order_by).limit(rows)
 
 

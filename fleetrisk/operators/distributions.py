@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fleetrisk.operators.skew import attach_group_values
+from fleetrisk.operators.joins import attach_group_values
 
 BINS = 30
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -25,6 +25,7 @@ from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.cleaning import present_columns
 from fleetrisk.sources.schemas import ORIGIN_COLUMNS
 
+ENGINEERED_FEATURES = ("total_alarms", "severity_score", "speed_mean", "speed_std")
 HOUR_COLUMNS = tuple(f"alarms_hour_{hour}" for hour in range(24))
 FATIGUE_COLUMNS = ("driver", "mean_speed", "mean_duration", "fatigue_count", "night_share", "fatigue_risk")
 SPEEDING_COLUMNS = ("driver", "avg_speed", "speed_std", "max_speed", "speeding_count", "speeding_risk")
@@ -184,7 +185,7 @@ def feature_ranges(alarms: DataFrame) -> DataFrame:
     def entry(feature: Column, source: str) -> Column:
         return F.struct(feature.alias("feature"), F.col(source).cast("double").alias("value"))
 
-    overall = [entry(F.lit(name), name) for name in ("total_alarms", "severity_score", "speed_mean", "speed_std")]
+    overall = [entry(F.lit(name), name) for name in ENGINEERED_FEATURES]
     of_type = entry(F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type"), "total_alarms")
     ranges = (
         by_driver_and_type(alarms, total_aggregate(), severity_aggregate(), *speed_aggregates())

@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetrisk.scratch import materialize
+
 _SALT = "_salt"
 _MAX_SALTS = 1024
 
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows``, where a key can be hot, to a ``lookup`` of any size that has one row per key.
@@ -34,6 +38,17 @@ def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -
     return rows.withColumn(_SALT, _salt(rows, rows.columns)).join(copies, [*by, _SALT]).drop(_SALT)
 
 
+def drop_unmatchable(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows whose key is not in ``wanted``. Some may stay, so an exact join has to follow.
+
+    It broadcasts eight bytes per wanted key. If there are too many of them for that, all rows stay.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*key).alias("_wanted")))
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_salt_count(rows))).cast("int")
 

@@ -1,4 +1,4 @@
-"""Headline figures and the speed-against-alarms scatter, from the driver summary."""
+"""Headline figures, the spread of total alarms and their scatter against speed, from the driver summary."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.numbers import round_ratio, stable, whole_quotient
 from fleetrisk.functions.risk import CLOSED_BANDS
-from fleetrisk.operators.filters import AccidentMode
+from fleetrisk.operators.distributions import histogram, kde_curve
+from fleetrisk.operators.filters import AccidentMode, filter_alarm_range
 
 
 def fleet_kpis(summary: DataFrame) -> DataFrame:
@@ -41,6 +42,16 @@ def run_summary(summary: DataFrame, accidents: DataFrame) -> DataFrame:
     )
 
 
+def total_alarms_histogram(summary: DataFrame, least: int | None = None, most: int | None = None) -> DataFrame:
+    """The histogram of total alarms of the drivers in a range; by default of every driver."""
+    return histogram(filter_alarm_range(summary, least, most), "total_alarms")
+
+
+def total_alarms_density(summary: DataFrame, least: int | None = None, most: int | None = None) -> DataFrame:
+    """The smooth curve over ``total_alarms_histogram``."""
+    return kde_curve(filter_alarm_range(summary, least, most), "total_alarms")
+
+
 def speed_vs_alarms(summary: DataFrame) -> DataFrame:
     """One scatter point per driver with a readable speed."""
     return summary.where(F.col("avg_speed").isNotNull()).select("driver", "avg_speed", "total_alarms", "has_accident")

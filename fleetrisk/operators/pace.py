@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetrisk.operators.skew import salted_join
+from fleetrisk.operators.joins import salted_join
 from fleetrisk.scratch import materialize
 
 PENALTY = 10.0

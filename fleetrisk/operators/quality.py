@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetrisk.functions.conversion import coerce_numeric, parse_timestamp
 from fleetrisk.functions.text import has_ends_within, is_placeholder, is_usable_id
 from fleetrisk.operators import cleaning
-from fleetrisk.operators.skew import salted_join
+from fleetrisk.operators.joins import salted_join
 from fleetrisk.scratch import materialize
 from fleetrisk.sources import workbooks
 
@@ -18,15 +18,17 @@ def alarm_quality_profile(raw_alarms: DataFrame) -> DataFrame:
     """For each column that the analysis uses, how many values are null, placeholders, unreadable or valid."""
     alarms = cleaning.stringify_columns(cleaning.normalize_headers(raw_alarms))
     names = cleaning.present_columns(alarms, PROFILED_COLUMNS)
-    # Rows fall into at most 4 ** 7 patterns, so they are counted per pattern and only the patterns are unpivoted.
-    patterns = alarms.groupBy(*(_value_class(name).alias(name) for name in names)).agg(F.count("*").alias("rows"))
+    values = alarms.select(F.posexplode(F.array(*names)).alias("position", "text"))
+    counts = values.groupBy("position", _value_class(names).alias("class")).count()
 
-    def column_counts(name: str) -> Column:
-        counts = (F.sum(F.when(F.col(name) == number, F.col("rows"))) for number in range(len(_CLASSES)))
-        labelled = (F.zeroifnull(count).alias(label) for count, label in zip(counts, _CLASSES))
+    def column_counts(position: int, name: str) -> Column:
+        in_column = F.when(F.col("position") == position, F.col("count"))
+        sums = (F.sum(F.when(F.col("class") == number, in_column)) for number in range(len(_CLASSES)))
+        labelled = (F.zeroifnull(total).alias(label) for total, label in zip(sums, _CLASSES))
         return F.struct(F.lit(name).alias("column_name"), *labelled)
 
-    return patterns.agg(F.array(*map(column_counts, names)).alias("columns")).select(F.inline("columns"))
+    columns = F.array(*(column_counts(position, name) for position, name in enumerate(names)))
+    return counts.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def audit_workbooks(files: DataFrame, layout: workbooks.Layout) -> DataFrame:
@@ -40,16 +42,17 @@ def audit_workbooks(files: DataFrame, layout: workbooks.Layout) -> DataFrame:
     return audited.select(F.lit(layout.kind).alias("kind"), "file_id", "status", "data_rows", copy_of)
 
 
-def _value_class(name: str) -> Column:
-    """The position in ``_CLASSES`` of the first class that fits a raw value."""
-    text = F.col(name)
-    if name == "driver":
-        unreadable = ~is_usable_id(text)
-    elif name in cleaning.NUMBER_COLUMNS:
-        unreadable = coerce_numeric(text).isNull()
-    elif name in cleaning.TIME_COLUMNS:
-        unreadable = parse_timestamp(text).isNull()
-    else:
-        unreadable = F.lit(False)
+def _value_class(names: list[str]) -> Column:
+    """The index in ``_CLASSES`` of the first class that fits the ``text`` from the column at ``position``."""
+    text = F.col("text")
+
+    def comes_from(*columns: str) -> Column:
+        return F.col("position").isin([position for position, name in enumerate(names) if name in columns])
+
+    unreadable = (
+        F.when(comes_from("driver"), ~is_usable_id(text))
+        .when(comes_from(*cleaning.NUMBER_COLUMNS), coerce_numeric(text).isNull())
+        .when(comes_from(*cleaning.TIME_COLUMNS), parse_timestamp(text).isNull())
+    )
     placeholder = ~has_ends_within(text, "0", "9") & is_placeholder(text)
     return F.when(text.isNull(), 0).when(placeholder, 1).when(unreadable, 2).otherwise(3)

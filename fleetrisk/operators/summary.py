@@ -15,7 +15,13 @@ from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.accidents import flag_accidents
 from fleetrisk.operators.alarm_types import discovered_type_aggregates, type_count_aggregates
 from fleetrisk.operators.cleaning import project_columns
-from fleetrisk.operators.features import distinct_lines, hour_aggregates, join_driver_features, total_aggregate
+from fleetrisk.operators.features import (
+    distinct_lines,
+    hour_aggregates,
+    join_driver_features,
+    routes_per_driver,
+    total_aggregate,
+)
 
 SUMMARY_COLUMNS = (
     "driver",
@@ -49,16 +55,23 @@ def detailed_summary(
     alarms: DataFrame, accidents: DataFrame, types: Sequence[str] | None = None, time_column: str | None = "logged_at"
 ) -> DataFrame:
     """The summary with each driver's alarms per type (every type in the data unless listed) and per hour of day."""
-    summary = driver_summary(alarms, accidents)
     counts = discovered_type_aggregates(alarms) if types is None else type_count_aggregates(types)
     if time_column in alarms.columns:
         alarms = alarms.withColumn("_hour", hour_of_day(F.col(time_column)))
         counts += hour_aggregates(F.col("_hour"))
-    return join_driver_features(summary, alarms.groupBy("driver").agg(*counts)) if counts else summary
+    tallies = tally_drivers(alarms.drop("operation_line"), other_aggregates=counts)
+    count_columns = tallies.columns[len(tallies.columns) - len(counts) :]
+    if "operation_line" in alarms.columns:
+        # Reading two columns again costs less than shuffling all the counts once per driver and line.
+        tallies = join_driver_features(tallies, routes_per_driver(alarms))
+    return project_columns(with_summary_columns(tallies, accidents), [*SUMMARY_COLUMNS, *count_columns])
 
 
 def tally_drivers(
-    alarms: DataFrame, weights: Mapping[str, float] = SEVERITY_WEIGHTS, default_weight: float = DEFAULT_WEIGHT
+    alarms: DataFrame,
+    weights: Mapping[str, float] = SEVERITY_WEIGHTS,
+    default_weight: float = DEFAULT_WEIGHT,
+    other_aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One tally per driver, from a table or a stream of alarms."""
     measures = [total_aggregate()]
@@ -75,7 +88,7 @@ def tally_drivers(
     if "operation_line" in alarms.columns:
         # Streaming aggregations do not support DISTINCT.
         measures.append((F.collect_set("operation_line") if alarms.isStreaming else distinct_lines()).alias("lines"))
-    return alarms.groupBy("driver").agg(*measures)
+    return alarms.groupBy("driver").agg(*measures, *other_aggregates)
 
 
 def merge_tallies(tallies: DataFrame, *other_aggregates: Column) -> DataFrame:

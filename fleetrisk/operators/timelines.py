@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.alarms import severity_weight
-from fleetrisk.functions.clock import SECONDS_PER_DAY, clock_seconds
+from fleetrisk.functions.clock import clock_seconds
 from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.numbers import whole_quotient
-from fleetrisk.operators.skew import salted_join
+from fleetrisk.operators.joins import drop_unmatchable, salted_join
 
 WEEK = 7
 EPISODE_GAP_SECONDS = 300
@@ -90,35 +90,37 @@ def merge_spans(spans: DataFrame, *other_aggregates: Column) -> DataFrame:
 def _timed_load(alarms: DataFrame, period: Column, *other_aggregates: Column) -> DataFrame:
     """``alarms`` and exact ``severity`` per driver and period of the start time."""
     severity = F.sum(severity_weight(F.col("alarm_type"))).alias("severity")
-    load = alarms.groupBy("driver", period).agg(F.count("alarm_start_time").alias("alarms"), severity, *other_aggregates)
+    count = F.count("alarm_start_time").alias("alarms")
+    load = alarms.groupBy("driver", period).agg(count, severity, *other_aggregates)
     return load.where(F.col("alarms") > 0)
 
 
 def _lookback_readings(moments: DataFrame, days: int) -> DataFrame:
-    """What to read for each accident: the total of a ``day`` before a ``second``, to be counted with a ``sign``.
+    """What to read for each accident: the total of a ``day`` before a ``time``, to be counted with a ``sign``.
 
     Each day reached is read at its end, the last at the accident. The first day's start is then taken off again.
     """
-    end = clock_seconds(F.col("accident_time"))
-    last_day = whole_quotient(end, SECONDS_PER_DAY)
+    end = F.col("accident_time")
 
-    def reading(days_back: int, second: Column, sign: int) -> Column:
-        return F.struct((last_day - days_back).alias("day"), second.alias("second"), F.lit(sign).alias("sign"))
+    def reading(days_back: int, time: Column, sign: int) -> Column:
+        day = F.date_sub(end.cast("date"), days_back)
+        return F.struct(day.alias("day"), time.alias("time"), F.lit(sign).alias("sign"))
 
     readings = [reading(days_back, end, 1) for days_back in range(days + 1)]
-    readings.append(reading(days, end - days * SECONDS_PER_DAY, -1))
+    readings.append(reading(days, end - F.make_dt_interval(F.lit(days)), -1))
     return moments.select("*", F.inline(F.array(*readings)))
 
 
 def _read_day_totals(alarms: DataFrame, readings: DataFrame) -> DataFrame:
-    """Sort the readings in among each driver's day of alarms, and give each the totals strictly before its second."""
-    seconds = _timed_load(alarms, F.col("alarm_start_time").alias("last_alarm"))
-    second = clock_seconds(F.col("last_alarm"))
-    seconds = seconds.withColumns({"day": whole_quotient(second, SECONDS_PER_DAY), "second": second})
-    timeline = seconds.join(readings, ["driver", "day"], "left_semi").unionByName(readings, allowMissingColumns=True)
+    """Sort the readings in among each driver's day of alarms, and give each the totals strictly before its time."""
+    alarms = alarms.withColumn("day", F.col("alarm_start_time").cast("date"))
+    relevant = drop_unmatchable(alarms, readings.select("driver", "day").distinct(), ["driver", "day"])
+    seconds = _timed_load(relevant, F.col("alarm_start_time").alias("time"))
+    seconds = seconds.withColumns({"day": F.col("time").cast("date"), "last_alarm": F.col("time")})
+    timeline = seconds.unionByName(readings, allowMissingColumns=True)
     so_far = (
         Window.partitionBy("driver", "day")
-        .orderBy("second", F.col("sign").isNull())
+        .orderBy("time", F.col("sign").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {name: F.sum(name).over(so_far) for name in ("alarms", "severity")}

@@ -9,6 +9,7 @@ from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.text import MISSING_VALUE, named
 from fleetrisk.operators import summary
 from fleetrisk.operators.cleaning import present_columns
+from fleetrisk.operators.joins import drop_unmatchable
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.batches import AppendTable, KeyedTable, content_id
 from fleetrisk.sources.tables import scan_parquet
@@ -23,8 +24,9 @@ def new_alarms(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     names = present_columns(stored, ALARM_IDENTITY)
     identity = F.struct(*names).alias("_identity")
     # Both sides are made distinct first, so an alarm that was resent a million times is joined once.
-    candidates = delivered.withColumn("_identity", identity).dropDuplicates(["_identity"])
-    return candidates.join(stored.select(identity).distinct(), "_identity", "left_anti").drop("_identity")
+    candidates = materialize(delivered.dropDuplicates(names))
+    known = drop_unmatchable(stored, candidates, names).select(*names).distinct().select(identity)
+    return candidates.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")
 
 
 def append_new_alarms(spark: SparkSession, table_path: str, delivered: DataFrame) -> DataFrame:
@@ -49,11 +51,10 @@ def fold_into_summary(table: KeyedTable, alarms: DataFrame, accidents: DataFrame
     tallies = summary.tally_drivers(alarms)
     first_export = F.lit(export_id)
     if table.commits():
-        known = table.read().select(*tallies.columns, "first_export")
+        known = table.read().join(tallies, "driver", "left_semi").select(*tallies.columns, "first_export")
         both = tallies.unionByName(known, allowMissingColumns=True)
-        in_export = F.bool_or(F.col("first_export").isNull()).alias("in_export")
-        merged = summary.merge_tallies(both, F.any_value("first_export", True).alias("first_export"), in_export)
-        tallies, first_export = merged.where("in_export").drop("in_export"), F.coalesce("first_export", first_export)
+        tallies = summary.merge_tallies(both, F.max("first_export").alias("first_export"))
+        first_export = F.coalesce("first_export", first_export)
     tallies = tallies.withColumns({"first_export": first_export, "last_export": F.lit(export_id)})
     table.upsert(summary.with_summary_columns(tallies, accidents), export_id)
 

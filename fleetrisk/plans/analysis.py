@@ -8,7 +8,6 @@ from fleetrisk.ml import baseline, metrics
 from fleetrisk.operators import kpis, scores, summary
 from fleetrisk.operators.alarm_types import LEADING_TYPES, first_alarm_types
 from fleetrisk.plans.inputs import Inputs
-from fleetrisk.scratch import materialize
 from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
 
@@ -27,7 +26,7 @@ def baseline_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The hold-out metrics, drivers per band, riskiest drivers and feature importances are stored beside it.
     """
-    result = baseline.baseline_risk(materialize(_baseline_summary(spark, data_dir, with_routes=True)))
+    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=True))
     store = TableFolder.for_output(spark, out_dir)
     if result.trained:
         scored = _store_baseline(store, result)
@@ -39,13 +38,13 @@ def baseline_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def baseline_feature_importance(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the features that the baseline forest relies on most."""
-    result = baseline.baseline_risk(materialize(_baseline_summary(spark, data_dir, with_routes=False)))
+    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=False))
     return result.importances.where(F.col("place") <= places)
 
 
 def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the baseline forest's AUC and accuracy on its training and its hold-out drivers, to show overfitting."""
-    result = baseline.baseline_risk(materialize(_baseline_summary(spark, data_dir, with_routes=False)))
+    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=False))
     return _metrics_by_split(result.scored)
 
 
@@ -58,12 +57,12 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
     inputs.folder.require("alarms", "accidents")
     cleaned = store.write_all({"clean_alarms": inputs.alarms(), "clean_accidents": inputs.accidents()})
-    drivers = materialize(summary.detailed_summary(cleaned["clean_alarms"], cleaned["clean_accidents"]))
-    result = baseline.baseline_risk(drivers)
+    result = baseline.baseline_risk(summary.detailed_summary(cleaned["clean_alarms"], cleaned["clean_accidents"]))
     if result.trained:
         drivers = _store_baseline(store, result).drop("is_test")
     else:
         _empty_earlier_baseline(store)
+        drivers = result.scored.drop(*baseline.SCORE_TYPES)
     return kpis.run_summary(store.write("driver_summary", drivers), cleaned["clean_accidents"])
 
 
@@ -75,7 +74,8 @@ def _baseline_summary(spark: SparkSession, data_dir: str, with_routes: bool) ->
 
 
 def _metrics_by_split(scored: DataFrame) -> DataFrame:
-    return metrics.holdout_metrics(scored.where(F.col("is_test").isNotNull()), "risk_score", "has_accident", ["is_test"])
+    with_score = scored.where(F.col("is_test").isNotNull())
+    return metrics.holdout_metrics(with_score, "risk_score", "has_accident", ["is_test"])
 
 
 def _store_baseline(store: TableFolder, result: baseline.BaselineResult) -> DataFrame:

@@ -21,7 +21,8 @@ def _pair_counts(table: str, group: str, score: str, label: str) -> str:
 
 
 _RESULTS = f"""
-pairs AS ({_pair_counts("(SELECT DISTINCT * FROM prior_predictions)", "run_month, task, model", "probability", "actual")}),
+predictions AS (SELECT DISTINCT * FROM prior_predictions),
+pairs AS ({_pair_counts("predictions", "run_month, task, model", "probability", "actual")}),
 rounded AS (SELECT run_month, task, model, {half_even("points", "possible_points", 3)} AS auc FROM pairs),
 results AS (
     SELECT *, coalesce(auc = max(auc) OVER (PARTITION BY run_month, task), false) AS is_best,

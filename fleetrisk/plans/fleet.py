@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.routes import is_on_any_route
 from fleetrisk.operators import distributions, features, filters, kpis, ranking
-from fleetrisk.operators.cleaning import project_columns
+from fleetrisk.operators.alarm_types import type_columns
+from fleetrisk.operators.cleaning import present_columns, project_columns
+from fleetrisk.operators.routes import distinct_routes
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
 
@@ -26,14 +28,16 @@ def total_alarms_histogram(
     spark: SparkSession, data_dir: str, least_alarms: int | None = 5, most_alarms: int | None = 200
 ) -> DataFrame:
     """Give the histogram of total alarms per driver within a range; with both ends ``None``, of every driver."""
-    return distributions.histogram(_totals_in_range(spark, data_dir, least_alarms, most_alarms), "total_alarms")
+    totals = features.alarms_per_driver(Inputs(spark, data_dir).alarms())
+    return kpis.total_alarms_histogram(totals, least_alarms, most_alarms)
 
 
 def total_alarms_density(
     spark: SparkSession, data_dir: str, least_alarms: int | None = 5, most_alarms: int | None = 200
 ) -> DataFrame:
     """Give the smooth curve over the histogram of total alarms per driver."""
-    return distributions.kde_curve(_totals_in_range(spark, data_dir, least_alarms, most_alarms), "total_alarms")
+    totals = features.alarms_per_driver(Inputs(spark, data_dir).alarms())
+    return kpis.total_alarms_density(totals, least_alarms, most_alarms)
 
 
 def alarms_by_accident_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,23 +81,32 @@ def driver_report(
     untrimmed_match = is_on_any_route(F.col("routes"), list(routes), trim=False) if routes else F.lit(False)
     store = TableFolder.for_output(spark, out_dir)
     drivers = store.write("driver_report", drivers.withColumn("untrimmed_match", untrimmed_match))
-    figures = {"kpis": kpis.fleet_kpis(drivers), **driver_figures(drivers, places)}
+    figures = {"kpis": kpis.fleet_kpis(drivers), **_driver_figures(drivers, places)}
     store.write_all({f"driver_report_{name}": table for name, table in figures.items()})
     return drivers
 
 
-def driver_figures(drivers: DataFrame, places: int = 10) -> dict[str, DataFrame]:
+def write_fleet_report(store: TableFolder, summary: DataFrame) -> None:
+    """Store the report's figures for the whole fleet, and the ranges and routes that its filters can offer."""
+    engineered = [*present_columns(summary, features.ENGINEERED_FEATURES), *type_columns(summary)]
+    tables = {
+        "fleet_kpis": kpis.kpis_by_accident_mode(summary),
+        "column_ranges": features.column_ranges(summary, engineered),
+        **_driver_figures(summary),
+    }
+    if "routes" in summary.columns:
+        tables["route_choices"] = distinct_routes(summary)
+    store.write_all(tables)
+
+
+def _driver_figures(drivers: DataFrame, places: int = 10) -> dict[str, DataFrame]:
     """The report's rankings and distributions for a set of summary rows, by table name."""
     figures = {
         "top_drivers": ranking.top_drivers(drivers, places=places),
-        "total_alarms_histogram": distributions.histogram(drivers, "total_alarms"),
-        "total_alarms_density": distributions.kde_curve(drivers, "total_alarms"),
+        "total_alarms_histogram": kpis.total_alarms_histogram(drivers),
+        "total_alarms_density": kpis.total_alarms_density(drivers),
         "alarms_by_accident_box": distributions.box_stats(drivers, "total_alarms", ["has_accident"]),
     }
     if "avg_speed" in drivers.columns:
         figures["speed_vs_alarms"] = kpis.speed_vs_alarms(drivers)
     return figures
-
-
-def _totals_in_range(spark: SparkSession, data_dir: str, least: int | None, most: int | None) -> DataFrame:
-    return filters.filter_alarm_range(features.alarms_per_driver(Inputs(spark, data_dir).alarms()), least, most)

@@ -123,7 +123,8 @@ stats AS (
     FROM samples GROUP BY grp),
 binned AS (SELECT grp, least(floor(30 * (v - first_edge) / span), 29) AS bin FROM samples JOIN stats USING (grp)),
 histogram AS (
-    SELECT grp, bin::INT AS bin, first_edge + bin * span / 30 AS bin_low, first_edge + (bin + 1) * span / 30 AS bin_high,
+    SELECT grp, bin::INT AS bin,
+        first_edge + bin * span / 30 AS bin_low, first_edge + (bin + 1) * span / 30 AS bin_high,
         (SELECT count(*) FROM binned WHERE binned.grp = bins.grp AND binned.bin = bins.bin) AS drivers
     FROM (SELECT *, unnest(range(30)) AS bin FROM stats) bins),
 boxes AS (
@@ -136,7 +137,8 @@ outliers AS (
     SELECT samples.*, if(v < low_fence, 'low', 'high') AS side, if(v < low_fence, low_fence, high_fence) AS fence
     FROM samples JOIN stats USING (grp) WHERE v < low_fence OR v > high_fence),
 curve_sums AS (
-    SELECT grp, point::INT AS point, x, avg(exp(-pow((x - v) / h, 2) / 2) / h / sqrt(2 * pi()) * n * (hi - lo) / 30) AS y
+    SELECT grp, point::INT AS point, x,
+        avg(exp(-pow((x - v) / h, 2) / 2) / h / sqrt(2 * pi()) * n * (hi - lo) / 30) AS y
     FROM (SELECT *, lo + point * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point FROM stats))
     JOIN samples USING (grp) WHERE lo < hi GROUP BY ALL),
 curve AS (SELECT grp, point, x, if(y < 1e-12, 0, y) AS height FROM curve_sums),

@@ -143,8 +143,10 @@ def score_speeding_from_saved_model(model_path: str, alarms: DataFrame) -> DataF
     return classifiers.score_probability(model, drivers, SPEEDING.score)
 
 
-def driver_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = SEGMENTS) -> DataFrame:
-    """Group drivers into behaviour profiles for coaching, and store each one's size and means as ``segment_profiles``."""
+def driver_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
+    """Group drivers into behaviour profiles for coaching; store their sizes and means as ``segment_profiles``."""
     segmentation = segment_drivers(behaviour_profiles(Inputs(spark, data_dir).alarms()), segments)
     TableFolder.for_output(spark, out_dir).write("segment_profiles", segmentation.profiles)
     return segmentation.members

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.operators import kpis
+from fleetrisk.ml.selection import auc_by_task_model
 from fleetrisk.operators.scores import RiskScores
 from fleetrisk.plans.alarm_types import write_alarm_type_report
 from fleetrisk.plans.analysis import analysis_run
-from fleetrisk.plans.fleet import driver_figures
+from fleetrisk.plans.fleet import write_fleet_report
 from fleetrisk.plans.models import run_model_stage
 from fleetrisk.plans.scores import write_risk_report
 from fleetrisk.session import run_together
@@ -66,13 +66,14 @@ def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def run_report_stage(store: TableFolder) -> None:
-    """Store the alarm type, driver and risk reports, all from this run's own tables."""
-    drivers = store.read("driver_summary")
+    """Store the alarm type, driver, risk and model reports, all from this run's own tables."""
     scores = RiskScores(*map(store.read, ("accident_risk", "fatigue_risk", "speeding_risk")))
+    model_aucs = auc_by_task_model(store.read_csv("model_comparison", COMPARISON_SCHEMA))
     reports = [
         partial(write_alarm_type_report, store, store),
-        partial(store.write_all, {"fleet_kpis": kpis.kpis_by_accident_mode(drivers), **driver_figures(drivers)}),
+        partial(write_fleet_report, store, store.read("driver_summary")),
         partial(write_risk_report, store, scores, store.read("clean_accidents")),
+        partial(store.write, "auc_by_task_model", model_aucs),
     ]
     run_together(store.spark, reports)
 

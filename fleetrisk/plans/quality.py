@@ -15,7 +15,8 @@ from fleetrisk.sources.workbooks import ACCIDENT_LAYOUT, ALARM_LAYOUT
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every uploaded workbook: whether it is readable and has its key column, its rows, and what it copies."""
     inputs = Inputs(spark, data_dir)
-    audits = [partial(quality.audit_workbooks, inputs.workbooks(kind), kind) for kind in (ALARM_LAYOUT, ACCIDENT_LAYOUT)]
+    layouts = (ALARM_LAYOUT, ACCIDENT_LAYOUT)
+    audits = [partial(quality.audit_workbooks, inputs.workbooks(layout), layout) for layout in layouts]
     alarm_files, accident_files = run_together(spark, audits)
     return alarm_files.union(accident_files)
 

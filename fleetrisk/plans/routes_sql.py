@@ -29,6 +29,7 @@ FROM marked JOIN summary USING (driver) WHERE operation_line IS NOT NULL GROUP B
 
 TOP_DRIVERS_PER_ROUTE = f"""
 WITH {FLEET}
-SELECT operation_line, (row_number() OVER (PARTITION BY operation_line ORDER BY sum(weight) DESC, driver))::INT AS place,
+SELECT operation_line,
+    (row_number() OVER (PARTITION BY operation_line ORDER BY sum(weight) DESC, driver))::INT AS place,
     driver, count(*) AS alarms, sum(weight)::DOUBLE AS severity_score
 FROM marked WHERE operation_line IS NOT NULL GROUP BY operation_line, driver QUALIFY place <= 10"""

@@ -6,7 +6,8 @@ _BOARDS = """
 combined AS (
     SELECT driver, risk_score, coalesce(f.fatigue_probability, 0) AS fatigue_probability,
         coalesce(s.speeding_probability, 0) AS speeding_probability,
-        (risk_score + coalesce(f.fatigue_probability, 0) + coalesce(s.speeding_probability, 0)) / 3 AS overall_risk_index
+        (risk_score + coalesce(f.fatigue_probability, 0) + coalesce(s.speeding_probability, 0)) / 3
+            AS overall_risk_index
     FROM (SELECT DISTINCT * FROM prior_accident_scores)
     LEFT JOIN prior_fatigue_scores f USING (driver) LEFT JOIN prior_speeding_scores s USING (driver)),
 samples (grp, driver, v) AS (

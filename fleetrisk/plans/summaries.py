@@ -19,7 +19,9 @@ def driver_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return cleaning.project_columns(stored, summary.SUMMARY_COLUMNS)
 
 
-def sample_driver_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 1000) -> DataFrame:
+def sample_driver_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rows: int = 1000
+) -> DataFrame:
     """Try the summary on the first rows of the raw export, storing it apart as ``sample_driver_summary``."""
     inputs = Inputs(spark, data_dir)
     head = cleaning.head_sample(cleaning.normalize_headers(inputs.folder.read("alarms")), rows)

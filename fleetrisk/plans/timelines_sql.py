@@ -26,7 +26,8 @@ gaps AS (
     SELECT *, alarm_start_time - lag(alarm_start_time) OVER (PARTITION BY driver ORDER BY alarm_start_time) AS gap
     FROM marked WHERE alarm_start_time IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 300 SECONDS) OVER (PARTITION BY driver ORDER BY alarm_start_time) AS episode
+    SELECT *,
+        count(*) FILTER (gap > INTERVAL 300 SECONDS) OVER (PARTITION BY driver ORDER BY alarm_start_time) AS episode
     FROM gaps)
 SELECT driver, min(alarm_start_time) AS first_alarm, max(alarm_start_time) AS last_alarm, count(*) AS alarms,
     sum(weight)::DOUBLE AS severity

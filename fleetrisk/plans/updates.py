@@ -34,7 +34,9 @@ def upsert_driver_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
     return updates.summary_changes(table.read(), late_export)
 
 
-def upsert_accident_register(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_accident_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Bring the stored table of accident cases up to date with the register, and return each case's current row.
 
     The register is applied in ``batches`` stretches of its filing order, so a long load that is stopped keeps its

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.sources.files import is_same_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -18,10 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it gets a temporary folder that goes when the process ends.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and not is_same_path(spark, configured, f"{current}/..")):
+            context.setCheckpointDir(configured or _local_folder(context.master))
         return context.getCheckpointDir()
 
 

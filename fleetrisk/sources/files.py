@@ -17,8 +17,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name one place."""
-    (first_system, first_location), (second_system, second_location) = _locate(spark, first), _locate(spark, second)
-    return first_system.makeQualified(first_location) == second_system.makeQualified(second_location)
+    return _qualified(spark, first) == _qualified(spark, second)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
@@ -29,6 +28,11 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -41,7 +41,7 @@ def raise_alerts(
 
 
 def numbered_hits(alarms: DataFrame, rules: Sequence[AlarmRule]) -> DataFrame:
-    """Each driver's first alarms under each rule, numbered in ``place``. Later ones cannot fire and are not shuffled."""
+    """Each driver's first alarms under each rule, numbered in ``place``. Later ones cannot fire."""
     checks = [
         F.struct(
             F.lit(rule.name).alias("rule"),

@@ -1,4 +1,4 @@
-"""Builders for test input. Every id, text and file here is made up for the tests, and much of it is dirty on purpose."""
+"""Builders for test input. Every id, text and file here is made up for the tests, and much is dirty on purpose."""
 
 import io
 import os
@@ -48,7 +48,7 @@ def arrow_schema(name):
 
 
 def write_tables(folder, **rows_by_table):
-    """A data folder with all tables. Rows are dicts; absent columns are null, absent tables empty, ``row_no`` counts."""
+    """A data folder with all tables. Rows are dicts; absent columns are null and absent tables empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
         rows = [{"row_no": number, **row} for number, row in enumerate(rows_by_table.get(name, []), 1)]
@@ -84,20 +84,21 @@ def accidents(spark, columns, *rows):
 def odd_tables():
     """A small fleet with nulls in every column, repeats, a login with a third of all rows, and a clock change."""
     draw = random.Random(7)
-    ids = [str(number) for number in range(100, 125)] + ["T7", "t7", "007", "None", "\U0001f68c", "～", "12.0"]
+    ids = [str(number) for number in range(100, 125)] + ["T7", "t7", "007", "None", "\U0001f68c", "\uff5e", "12.0"]
     types = ["yawn", "YAWNING", "speeding", "Overspeed", "fatigue at speed", "harsh braking", "Harsh Braking"]
-    types += ["harsh braking ", "swaying", "nan", "", None, "it's `odd`, v2.1", "\U0001f68c", "～"]
+    types += ["harsh braking ", "swaying", "nan", "", None, "it's `odd`, v2.1", "\U0001f68c", "\uff5e"]
     numbers = ["47.3", " 47.3\xa0", "+5", "4.75e+01", ".5", "5.", "-1.0", "1e999", "0x1p3", "47,5", "12d", "inf", "nan"]
     lines = ["2", "10", "36A", "36a", " 10", "10,2", "2.0", "236", "", "nan", None]
 
     def staff_number():
-        spelling = draw.choice(["{}", "{}.0", "{}.0", " {}.0\n", "　{}\xa0"])
+        spelling = draw.choice(["{}", "{}.0", "{}.0", " {}.0\n", "\u3000{}\xa0"])
         if draw.random() < 0.08:
             return draw.choice([None, "", " NaN ", ".0", "nan.0", "\t", "NaT"])
         return spelling.format("999" if draw.random() < 0.34 else ids[int(draw.random() ** 2 * len(ids))])
 
     def moment():
-        return datetime(2024, 3, 10, 1) + timedelta(days=draw.choice([-8, -7, -6, 0, 0, 7]), seconds=150 * draw.randrange(60))
+        offset = timedelta(days=draw.choice([-8, -7, -6, 0, 0, 7]), seconds=150 * draw.randrange(60))
+        return datetime(2024, 3, 10, 1) + offset
 
     def time():
         odd = [None, "NaT", "2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01T10:00:00", "2000-01-01 23:00:01"]
@@ -160,7 +161,7 @@ def odd_tables():
     ]
     return {
         "alarms": [{**row, "row_no": 2**33 - 5 * index} for index, row in enumerate(raw_alarms)],
-        "late_alarms": [*late_alarms, *late_alarms[:9], {}, {"driver": 500.0, "alarm_type": "lone type", "alarm_duration": 7}],
+        "late_alarms": [*late_alarms, *late_alarms[:9], {}, {**lone, "driver": 500.0, "alarm_duration": 7}],
         "accidents": [*register, *register[:5], {}],
         "prior_accident_scores": accident_scores + accident_scores[:9],
         "prior_fatigue_scores": [{"driver": name, "fatigue_probability": draw.random()} for name in ids[:20]],
@@ -204,7 +205,7 @@ def workbook(rows, book_properties="", addressed=True):
         sheet += f"<row {position}>{''.join(cells)}</row>" if row else ""
 
     def links(*targets):
-        entries = (f'<Relationship Id="{name}" Type="{_OFFICE}/{kind}" Target="{path}"/>' for name, kind, path in targets)
+        entries = (f'<Relationship Id="{key}" Type="{_OFFICE}/{kind}" Target="{to}"/>' for key, kind, to in targets)
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(entries)}</Relationships>'
 
     notes = '<row r="1"><c r="A1" t="inlineStr"><is><t>Driver</t></is></c></row><row r="2"><c r="A2"><v>0</v></c></row>'

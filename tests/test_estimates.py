@@ -21,7 +21,8 @@ def assert_near_quantiles(row, values, shares, rank_error):
 @ALL_DATA
 def test_type_quartiles_are_within_their_rank_error(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    groups = {name: counts.to_numpy() for name, counts in run_sql(data_dir, DRIVER_TYPE_COUNTS).df().groupby("alarm_type").alarms}
+    exact = run_sql(data_dir, DRIVER_TYPE_COUNTS).df()
+    groups = {name: counts.to_numpy() for name, counts in exact.groupby("alarm_type").alarms}
     rows = estimates.approx_type_quartiles(spark, data_dir).collect()
     assert sorted(row.alarm_type for row in rows) == sorted(groups)
     for row in rows:
@@ -51,20 +52,25 @@ def test_route_drivers_are_close_and_follow_from_the_stored_sketches(spark, requ
             FROM (SELECT *, {periods} AS period FROM ({CLEAN_ALARMS}))
             WHERE operation_line IS NOT NULL AND period IS NOT NULL GROUP BY ALL""",
     )
-    estimated, exact = sorted_rows(estimates.approx_daily_route_drivers(spark, data_dir, out_dir)), sorted(exact.fetchall())
+    exact = sorted(exact.fetchall())
+    estimated = sorted_rows(estimates.approx_daily_route_drivers(spark, data_dir, out_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=1)
-    assert_same_rows(sketches.route_drivers_by_period(TableFolder(spark, out_dir).read("daily_route_sketches")), estimated)
+    stored = TableFolder(spark, out_dir).read("daily_route_sketches")
+    assert_same_rows(sketches.route_drivers_by_period(stored), estimated)
 
 
 def test_sketches_stay_small_and_do_not_count_a_driver_once_per_day(spark):
     days = F.lit(["2024-03-01", "2024-03-02"]).cast("array<timestamp_ntz>")
     alarms = spark.range(100_000).select(
-        F.col("id").cast("string").alias("driver"), F.lit("10").alias("operation_line"), F.explode(days).alias("alarm_start_time")
+        F.col("id").cast("string").alias("driver"),
+        F.lit("10").alias("operation_line"),
+        F.explode(days).alias("alarm_start_time"),
     )
     daily = sketches.daily_route_sketches(alarms)
     assert max(len(row.driver_sketch) for row in daily.collect()) < 9000
-    assert [row[3] for row in sorted_rows(sketches.route_drivers_by_period(daily))] == pytest.approx([100_000] * 3, rel=0.05)
+    estimated = [row.drivers for row in sketches.route_drivers_by_period(daily).collect()]
+    assert estimated == pytest.approx([100_000] * 3, rel=0.05)
 
 
 def test_a_source_just_above_the_share_is_found_in_a_long_tail(spark):

@@ -1,10 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fleetrisk.ml import metrics, selection, uncertainty
 from fleetrisk.plans import evaluation
-from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.literals import small_table
 from tests.support import pairwise_auc, run_sql, session_settings, sorted_rows
 
@@ -22,7 +20,8 @@ def test_auc_is_exact_when_a_group_is_spread_over_many_ranges(spark):
     table = small_table(spark, zip(scores, labels), "score double, label int").repartition(5)
     with session_settings(spark, MANY_SMALL_TASKS):
         result = metrics.holdout_metrics(table, "score", "label").first()
-    assert result == pytest.approx((2000, labels.sum(), pairwise_auc(scores, labels), np.mean((scores > 0.5) == labels)))
+    accuracy = np.mean((scores > 0.5) == labels)
+    assert result == pytest.approx((2000, labels.sum(), pairwise_auc(scores, labels), accuracy))
 
 
 def test_pair_counts_do_not_overflow_for_very_large_fleets(spark):
@@ -34,12 +33,14 @@ def test_pair_counts_do_not_overflow_for_very_large_fleets(spark):
 def test_a_tie_flags_both_models_and_the_earlier_candidate_wins(spark):
     rows = [("task", "Gradient Boosting", 0.61), ("task", "Random Forest", 0.61), ("task", "Logistic Regression", None)]
     results = small_table(spark, rows, "task string, model string, auc double")
-    assert [row[3:] for row in sorted_rows(selection.flag_best_model(results))] == [(True, False), (False, False), (True, True)]
+    flags = [row[3:] for row in sorted_rows(selection.flag_best_model(results))]
+    assert flags == [(True, False), (False, False), (True, True)]
     assert sorted_rows(selection.pick_best_model(results)) == [rows[1]]
 
 
 def test_the_bootstrap_agrees_with_the_analytic_standard_error(spark, medium_data):
-    groups = dict(iter(run_sql(medium_data, "SELECT DISTINCT * FROM prior_predictions").df().groupby(["run_month", "task", "model"])))
+    predictions = run_sql(medium_data, "SELECT DISTINCT * FROM prior_predictions").df()
+    groups = dict(iter(predictions.groupby(["run_month", "task", "model"])))
     rows = evaluation.auc_uncertainty(spark, medium_data).collect()
     assert sorted(row[:3] for row in rows) == sorted(groups)
     for row in rows:
@@ -48,7 +49,7 @@ def test_the_bootstrap_agrees_with_the_analytic_standard_error(spark, medium_dat
         delong = np.sqrt(sum(wins.mean(axis=1 - side).var(ddof=1) / wins.shape[side] for side in (0, 1)))
         assert row.auc == pytest.approx(wins.mean())
         assert row.std_error == pytest.approx(delong, rel=0.2)
-        assert (row.ci_low, row.ci_high) == pytest.approx((row.auc - 1.96 * delong, row.auc + 1.96 * delong), abs=delong)
+        assert (row.auc - row.ci_low, row.ci_high - row.auc) == pytest.approx([1.96 * delong] * 2, abs=delong)
 
 
 def test_the_bootstrap_depends_on_the_seed_but_not_on_tasks_or_batches(spark, odd_data):
@@ -60,7 +61,8 @@ def test_the_bootstrap_depends_on_the_seed_but_not_on_tasks_or_batches(spark, od
 
 
 def test_resamples_without_both_classes_are_left_out(spark, empty_data):
-    pair = small_table(spark, [("a", "m", 0.9, 1), ("b", "m", 0.1, 0)], "driver string, model string, score double, label int")
+    rows = [("a", "m", 0.9, 1), ("b", "m", 0.1, 0)]
+    pair = small_table(spark, rows, "driver string, model string, score double, label int")
     aucs = [row.auc for row in uncertainty.resampled_aucs(pair, "score", "label", ["model"], 1000, 42).collect()]
     assert set(aucs) == {1.0} and len(aucs) == pytest.approx(1000 * (1 - np.exp(-1)) ** 2, rel=0.15)
-    assert uncertainty.auc_uncertainty(Inputs(spark, empty_data).prior_predictions(), "probability", "actual", ["model"]).count() == 0
+    assert evaluation.auc_uncertainty(spark, empty_data).count() == 0

@@ -28,7 +28,7 @@ def outcomes(store):
 def test_the_run_lists_its_tables_and_logs_its_stages(month, medium_data):
     store, listed = month
     drivers, _, alarms, accidents = run_sql(medium_data, summaries_sql.RUN_SUMMARY).fetchall()[0]
-    per_driver = [(name, "models", drivers) for name in ("accident_risk", "fatigue_risk", "speeding_risk", "combined_risk")]
+    per_driver = [(f"{risk}_risk", "models", drivers) for risk in ("accident", "fatigue", "speeding", "combined")]
     assert_same_rows(
         listed,
         [
@@ -85,7 +85,8 @@ def test_the_combined_table_and_the_leaderboards_use_the_stored_scores(month):
         board = sorted_rows(store.read("risk_report").where(f"board = '{name}'").select("place", "driver", "score"))
         assert [row[1:] for row in board] == sorted(scores, key=lambda row: (-row[1], row[0]))[:20]
     rows = combined.toPandas()
-    assert rows.overall_risk_index.tolist() == pytest.approx(rows[[task.score for task in tasks.RISK_TASKS]].mean(axis=1).tolist())
+    mean_score = rows[[task.score for task in tasks.RISK_TASKS]].mean(axis=1)
+    assert rows.overall_risk_index.tolist() == pytest.approx(mean_score.tolist())
     banded = store.read("accident_risk").toPandas()
     limits = [banded.risk_score <= limit for limit in (0, 0.3, 0.7)]
     assert banded.risk_category.tolist() == np.select(limits, [None, "Low", "Medium"], "High").tolist()

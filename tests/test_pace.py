@@ -33,5 +33,6 @@ def test_too_many_lines_to_broadcast_give_the_same_solution(spark, odd_data, mon
 
 def test_nothing_to_solve(spark, empty_data):
     assert routes.route_adjusted_speed(spark, empty_data).count() == 0
-    steady = made_up.alarms(spark, "driver speed_kmh operation_line", ("1", "40", "a"), ("2", "40", "b"), ("3", "9", None))
+    rows = [("1", "40", "a"), ("2", "40", "b"), ("3", "9", None)]
+    steady = made_up.alarms(spark, "driver speed_kmh operation_line", *rows)
     assert sorted_rows(pace.route_adjusted_speed(steady)) == [("1", 1, 40.0, 40.0), ("2", 1, 40.0, 40.0)]

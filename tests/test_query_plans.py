@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.cli import jobs
-from fleetrisk.operators import skew
+from fleetrisk.operators import joins
 from tests.support import assert_same_rows, session_settings, sql_by_job
 
 # As on a large cluster: no table is small enough to broadcast, and no shuffle small enough to merge.
@@ -51,7 +51,7 @@ def test_a_salted_join_spreads_a_hot_key_and_equals_the_plain_join(spark, how):
     rows = spark.range(4000).select(key.alias("key"), "id")
     lookup = spark.range(0, 5000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with session_settings(spark, LARGE_DATA):
-        joined = skew.salted_join(rows, lookup, ["key"], "id", how)
+        joined = joins.salted_join(rows, lookup, ["key"], "id", how)
         assert_same_rows(joined, rows.join(lookup, "key", how))
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 3

@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, column, run_sql, sorted_rows
 @pytest.fixture
 def drivers(spark):
     rows = [("a", 5, 1, 30.0, "10, 2"), ("b", 200, 0, None, "2, 40"), ("c", 201, 1, 30.0 + 1e-12, "2.0, 236")]
-    return small_table(spark, rows, "driver string, total_alarms bigint, has_accident int, avg_speed double, routes string")
+    schema = "driver string, total_alarms bigint, has_accident int, avg_speed double, routes string"
+    return small_table(spark, rows, schema)
 
 
 def test_the_alarm_range_includes_both_ends_and_is_open_by_default(drivers):
@@ -71,7 +72,8 @@ def test_the_type_report_says_what_is_missing_instead_of_failing(spark, out_dir,
 def test_chosen_bands_narrow_the_accident_board_only(spark, odd_data, out_dir):
     high = scores.risk_report(spark, odd_data, out_dir, bands=("High",))
     assert set(column(high.where("board = 'accident'"), "risk_category")) == {"High"}
-    assert set(column(scores.risk_report(spark, odd_data, out_dir, bands=()), "board")) == {"fatigue", "speeding", "overall"}
+    none = scores.risk_report(spark, odd_data, out_dir, bands=())
+    assert set(column(none, "board")) == {"fatigue", "speeding", "overall"}
     other_boards = f"SELECT * FROM ({scores_sql.SCORE_HISTOGRAMS}) WHERE board <> 'accident'"
     assert_matches_sql(TableFolder(spark, out_dir).read("score_histograms"), odd_data, other_boards)
     with pytest.raises(ValueError, match="High Risk"):

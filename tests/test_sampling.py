@@ -7,15 +7,17 @@ from tests.support import assert_matches_sql, pairwise_auc, sorted_rows
 
 
 def labelled(spark, drivers, positives):
-    return spark.range(drivers).select(F.col("id").cast("string").alias("driver"), (F.col("id") < positives).cast("int").alias("label"))
+    label = (F.col("id") < positives).cast("int").alias("label")
+    return spark.range(drivers).select(F.col("id").cast("string").alias("driver"), label)
 
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
 def test_every_class_of_every_task_is_split_70_to_30(spark, request, data):
     data_dir = request.getfixturevalue(data)
     split = evaluation.stratified_split(spark, data_dir)
-    assert_matches_sql(split.drop("is_test"), data_dir, f"SELECT * EXCLUDE (weight) FROM ({evaluation_sql.BALANCED_WEIGHTS})")
-    for size, held_out in split.groupBy("task", "label").agg(F.count("*"), F.count_if("is_test")).drop("task", "label").collect():
+    labels = f"SELECT * EXCLUDE (weight) FROM ({evaluation_sql.BALANCED_WEIGHTS})"
+    assert_matches_sql(split.drop("is_test"), data_dir, labels)
+    for *_, size, held_out in split.groupBy("task", "label").agg(F.count("*"), F.count_if("is_test")).collect():
         assert abs(held_out - 0.3 * size) <= 0.5 + 1e-9
 
 
@@ -33,11 +35,15 @@ def test_a_class_of_two_has_a_driver_on_each_side(spark):
 
 
 def test_folds_are_even_within_each_class(spark):
-    sizes = sorted_rows(sampling.stratified_folds(labelled(spark, 60_007, 7), "label", 5).groupBy("label", "fold").count())
+    folds = sampling.stratified_folds(labelled(spark, 60_007, 7), "label", 5)
+    sizes = sorted_rows(folds.groupBy("label", "fold").count())
     assert sizes[:5] == [(0, fold, 12_000) for fold in range(5)]
     assert sorted(size for _, _, size in sizes[5:]) == [1, 1, 1, 2, 2]
 
 
 def test_balanced_weights(spark):
-    assert sorted_rows(sampling.balanced_weights(labelled(spark, 10, 2), "label").drop("driver").distinct()) == [(0, 0.625), (1, 2.5)]
-    assert sorted_rows(sampling.balanced_weights(labelled(spark, 3, 0), "label").drop("driver").distinct()) == [(0, 1.0)]
+    def weights(drivers):
+        return sorted_rows(sampling.balanced_weights(drivers, "label").drop("driver").distinct())
+
+    assert weights(labelled(spark, 10, 2)) == [(0, 0.625), (1, 2.5)]
+    assert weights(labelled(spark, 3, 0)) == [(0, 1.0)]

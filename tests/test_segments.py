@@ -15,7 +15,10 @@ FROM summary JOIN fatigue USING (driver)"""
 
 
 def segments_of_speeds(spark, tmp_path, speeds):
-    alarms = [{"driver": f"{index:03d}", "alarm_type": "swaying", "speed_kmh": str(speed)} for index, speed in enumerate(speeds)]
+    alarms = [
+        {"driver": f"{index:03d}", "alarm_type": "swaying", "speed_kmh": str(speed)}
+        for index, speed in enumerate(speeds)
+    ]
     return models.driver_segments(spark, made_up.write_tables(tmp_path, alarms=alarms * 3 + alarms[:1]))
 
 
@@ -32,7 +35,8 @@ def test_segments_are_a_converged_k_means_grouping(spark, request, data, out_dir
     assert (distances.argmin(axis=1) == members.segment).mean() >= 0.99
     order = [(-len(group), group.index.min()) for _, group in members.groupby("segment")]
     assert len(order) == 5 and order == sorted(order)
-    expected = [(number, len(group), *group[list(PROFILE_FEATURES)].mean()) for number, group in profiles.groupby(members.segment)]
+    groups = profiles[list(PROFILE_FEATURES)].groupby(members.segment)
+    expected = [(number, len(group), *group.mean()) for number, group in groups]
     assert_same_rows(TableFolder(spark, out_dir).read("segment_profiles"), expected)
 
 

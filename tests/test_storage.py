@@ -85,6 +85,7 @@ def test_content_ids_follow_the_rows_alone(spark):
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.new_folder(spark) != scratch.new_folder(spark)
+    assert scratch.shared_folder(spark) == scratch.shared_folder(spark)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -54,7 +54,8 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, name, tmp_pat
 
 def test_an_alert_is_stored_in_the_batch_in_which_it_fires(spark, tmp_path, out_dir):
     for first in (1, 4, 7):
-        deliver(tmp_path, "alarms", [{"row_no": first + step, "driver": "7", "alarm_type": "speeding"} for step in range(3)])
+        alarms = [{"row_no": first + step, "driver": "7", "alarm_type": "speeding"} for step in range(3)]
+        deliver(tmp_path, "alarms", alarms)
     assert sorted_rows(streams.stream_risk_watchlist(spark, str(tmp_path), out_dir, 1)) == [("7", "speeding", 4, None)]
     batches = AppendTable(spark, f"{out_dir}/risk_alerts").commits()
     assert [spark.read.parquet(batch.path).count() for batch in batches] == [0, 1, 0]

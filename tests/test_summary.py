@@ -19,7 +19,8 @@ def no_accidents(spark):
 
 def long_form(pivot):
     types = alarm_types.type_columns(pivot)
-    return [(row.driver, name, row[column]) for row in pivot.collect() for column, name in types.items() if row[column] != 0]
+    counts = [(row.driver, name, row[column]) for row in pivot.collect() for column, name in types.items()]
+    return [count for count in counts if count[2] != 0]
 
 
 def test_summary_of_hand_counted_drivers(spark):

@@ -55,7 +55,8 @@ def test_register_batches_may_be_shuffled_overlapping_stopped_and_repeated(spark
     accidents = Inputs(spark, odd_data).accidents()
     numbers = column(accidents, "row_no")
     random.Random(2).shuffle(numbers)
-    first, second, third = (accidents.where(F.col("row_no").isin(part)) for part in (numbers[:30], numbers[20:60], numbers[55:]))
+    parts = numbers[:30], numbers[20:60], numbers[55:]
+    first, second, third = (accidents.where(F.col("row_no").isin(part)) for part in parts)
     CaseRegister.at(spark, out_dir).apply(first)
     stop_before_write("accident_cases/")
     with pytest.raises(InterruptedError):

@@ -14,7 +14,7 @@ from tests.support import column, sorted_rows
 GOOD = workbook([["Driver", "Vehicle"], [7, "V-1"], [7, "V-1"]])
 KEYLESS = workbook([["Vehicle", "Depot"], ["V-1"], [("t='e'", "<v>#N/A</v>")]])
 # Damaged on purpose: cut off, altered inside, not a workbook, empty and absent.
-DAMAGED = (GOOD[:-40], GOOD.replace(b"<v>0</v></c></row></sheetData>", b"<v>1</v></c></row></sheetData>"), b"sorry", b"", None)
+DAMAGED = (GOOD[:-40], GOOD.replace(b'<c r="A2"><v>0', b'<c r="A2"><v>1'), b"sorry", b"", None)
 
 
 def ingest_files(spark, tmp_path, *contents):
@@ -78,7 +78,7 @@ def test_rare_headers_beyond_the_column_limit_are_kept_as_json(spark, tmp_path,
 def test_bad_files_are_listed_with_a_reason_and_do_not_stop_the_load(spark, tmp_path, out_dir):
     assert column(ingest_files(spark, tmp_path, GOOD, GOOD, KEYLESS, *DAMAGED), "file_id") == [1, 1, 2, 2]
     skipped = sorted_rows(TableFolder(spark, out_dir).read("skipped_alarm_workbooks"))
-    assert [(row[0], row[2]) for row in skipped] == [(3, "missing key"), *((number, "unreadable") for number in range(4, 9))]
+    assert [(row[0], row[2]) for row in skipped] == list(enumerate(["missing key"] + ["unreadable"] * 5, 3))
     assert all(reason for *_, reason in skipped)
 
 
@@ -112,7 +112,8 @@ def test_folders_of_files_load_into_tables_that_the_summary_can_read(spark, tmp_
 
 def test_the_audit_gives_status_rows_and_originals(spark, tmp_path):
     alarm_files = uploads(GOOD, KEYLESS, GOOD, None, None, b"", b"", workbook([[], ["Driver"]]))
-    data_dir = made_up.write_tables(tmp_path, alarm_workbooks=alarm_files[::-1], accident_workbooks=uploads(GOOD, first_id=9))
+    register_files = uploads(GOOD, first_id=9)
+    data_dir = made_up.write_tables(tmp_path, alarm_workbooks=alarm_files[::-1], accident_workbooks=register_files)
     assert sorted_rows(quality.workbook_audit(spark, data_dir)) == [
         ("accident", 9, "missing key", 2, None),
         ("alarm", 1, "ok", 2, None),
@@ -134,4 +135,5 @@ def test_the_audit_counts_the_rows_that_are_loaded(spark, medium_data):
 
 
 def test_no_files(spark, empty_data):
-    assert ingest.ingest_alarm_workbooks(spark, empty_data).count() == quality.workbook_audit(spark, empty_data).count() == 0
+    assert ingest.ingest_alarm_workbooks(spark, empty_data).count() == 0
+    assert quality.workbook_audit(spark, empty_data).count() == 0
