@@ -71,11 +71,11 @@ def severity_weight(
 
     It is a decimal, so sums do not depend on row order and equal severities tie exactly in rankings.
     """
-    exact = _decimal_type([default, *weights.values()])
-    weight = F.when(alarm_type.isNull(), F.lit(0).cast(exact))
+    weight = F.when(alarm_type.isNull(), "0")
     for name, value in weights.items():
-        weight = weight.when(alarm_type == name, F.lit(str(value)).cast(exact))
-    return weight.otherwise(F.lit(str(default)).cast(exact))
+        weight = weight.when(alarm_type == name, str(value))
+    # The optimiser folds the cast into each branch, so no text is parsed per row.
+    return weight.otherwise(str(default)).cast(_decimal_type([default, *weights.values()]))
 
 
 def _decimal_type(values: list[float]) -> DecimalType:

@@ -16,7 +16,7 @@ def flag_accidents(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
 
     ``drivers`` is aggregated already, to a few rows per driver at most, so neither side has a hot key.
     """
-    named = accidents.select("driver").distinct().withColumn("hit", F.lit(1))
+    named = _naming_someone(accidents).select("driver").distinct().withColumn("hit", F.lit(1))
     return drivers.join(named, "driver", "left").select(*drivers.columns, F.zeroifnull("hit").alias("has_accident"))
 
 
@@ -25,15 +25,21 @@ def repeat_per_accident(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
 
     This is a view for looking up cases. Counting or training on it would weigh a driver once per accident.
     """
-    register = accidents.select("driver", F.col("row_no").alias("accident_row_no"))
+    register = _naming_someone(accidents).select("driver", F.col("row_no").alias("accident_row_no"))
     matched = salted_join(register, drivers, ["driver"], "accident_row_no", how="right")
     has_accident = F.col("accident_row_no").isNotNull().cast("int").alias("has_accident")
     return matched.select(*drivers.columns, has_accident, "accident_row_no")
 
 
+def timed_accidents(accidents: DataFrame) -> DataFrame:
+    """The register rows with a readable ``accident_time``, which is given as a time."""
+    time = F.col("accident_time")
+    return accidents.withColumn("accident_time", parse_timestamp(time)).where(time.isNotNull())
+
+
 def accidents_since(accidents: DataFrame, start: str) -> DataFrame:
     """The register rows with a readable ``accident_time`` at or after ``start``."""
-    return accidents.where(parse_timestamp(F.col("accident_time")) >= wall_time(start))
+    return timed_accidents(accidents).where(F.col("accident_time") >= wall_time(start))
 
 
 def unmatched_accidents(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -51,6 +57,7 @@ def accident_rate_by_alarm_type(alarms: DataFrame, accidents: DataFrame) -> Data
     types = types.agg(F.count("*").alias("drivers"), F.sum("has_accident").alias("drivers_with_accident"))
 
     def of_the_others(count: str) -> Column:
+        # The window holds one row per type, and one without a type for the whole fleet.
         in_fleet = F.max(F.when(F.col("alarm_type").isNull(), F.col(count))).over(Window.partitionBy())
         return in_fleet - F.col(count)
 
@@ -60,3 +67,7 @@ def accident_rate_by_alarm_type(alarms: DataFrame, accidents: DataFrame) -> Data
     }
     compared = types.withColumns(rates).withColumn("relative_risk", F.try_divide("rate_with", "rate_without"))
     return compared.where(F.col("alarm_type").isNotNull())
+
+
+def _naming_someone(accidents: DataFrame) -> DataFrame:
+    return accidents.where(F.col("driver").isNotNull())

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,12 @@ def union_parts(*exports: DataFrame) -> DataFrame:
 
 
 def drop_blank_rows(table: DataFrame) -> DataFrame:
-    """Drop rows that are null in every data column."""
+    """Drop rows that are null in every data column.
+
+    This reads all columns, unless the only later filter is that one of them is not null: Spark then drops this test.
+    """
     filled = (named(name).isNotNull() for name in _data_columns(table))
-    return table.where(reduce(lambda left, right: left | right, filled, F.lit(False)))
+    return table.where(reduce(or_, filled, F.lit(False)))
 
 
 def clean_alarms(raw_alarms: DataFrame, time_pattern: str | None = None) -> DataFrame:
@@ -84,12 +88,12 @@ def clean_accidents(raw_accidents: DataFrame) -> DataFrame:
     Rows with an unusable id stay, since the accident did happen; they just match no driver. A register that has
     both columns is keyed by the employee number, and its own ``driver`` column is kept as ``driver_as_filed``.
     """
-    accidents = drop_blank_rows(normalize_headers(raw_accidents))
+    accidents = normalize_headers(raw_accidents)
     if "employee_no" in accidents.columns:
         accidents = accidents.withColumnRenamed("driver", "driver_as_filed").withColumnRenamed("employee_no", "driver")
     elif "driver" not in accidents.columns:
         require_columns(accidents, "the accident register", "employee_no", "driver")
-    return accidents.withColumn("driver", normalize_id(_text(accidents, "driver")))
+    return drop_blank_rows(accidents.withColumn("driver", normalize_id(_text(accidents, "driver"))))
 
 
 def head_sample(table: DataFrame, rows: int, order_by: Sequence[str] = ("row_no",)) -> DataFrame:

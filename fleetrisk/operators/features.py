@@ -193,6 +193,7 @@ def feature_ranges(alarms: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(F.count("*").alias("drivers"), F.min("value").alias("least"), F.max("value").alias("max_value"))
     )
+    # The window holds one row per feature.
     everyone_has_it = F.col("drivers") == F.max("drivers").over(Window.partitionBy())
     least = F.when(everyone_has_it, F.col("least")).otherwise(0.0)
     return ranges.select("feature", least.alias("min_value"), "max_value")

@@ -64,7 +64,9 @@ def frequent_sources(
     candidates alone, so the long tail of ids is never shuffled.
     """
     fields = present_columns(alarms, fields)
-    candidates = alarms.freqItems(fields, share).toDF(*fields).unpivot([], fields, "field", "values")
+    # One task merges all the counters, so there is one set of them per core rather than per input split.
+    per_core = alarms.coalesce(alarms.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems(fields, share).toDF(*fields).unpivot([], fields, "field", "values")
     candidates = candidates.select("field", F.explode("values").alias("value"), F.lit(True).alias("is_candidate"))
     values = alarms.unpivot([], fields, "field", "value").join(F.broadcast(candidates), ["field", "value"], "left")
     candidate = F.when(F.col("is_candidate"), F.col("value")).alias("value")

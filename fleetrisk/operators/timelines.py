@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.alarms import severity_weight
 from fleetrisk.functions.clock import clock_seconds
-from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.numbers import whole_quotient
+from fleetrisk.operators.accidents import timed_accidents
 from fleetrisk.operators.joins import drop_unmatchable, salted_join
 
 WEEK = 7
@@ -39,8 +39,7 @@ def alarms_before_accident(alarms: DataFrame, accidents: DataFrame, days: int =
     instead reads the running totals of the days it reaches into, and adds those few readings up.
     """
     moment = ["driver", "accident_time"]
-    register = accidents.select("row_no", "driver", parse_timestamp(F.col("accident_time")).alias("accident_time"))
-    register = register.where(F.col("accident_time").isNotNull())
+    register = timed_accidents(accidents).select("row_no", *moment)
     readings = _read_day_totals(alarms, _lookback_readings(register.select(*moment).distinct(), days))
     sign = F.col("sign")
     count = F.sum(sign * F.col("alarms"))

@@ -1,6 +1,7 @@
 """The input tables of a data folder, in the form that jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetrisk.errors import InputError
 from fleetrisk.operators import cleaning, summary
@@ -25,6 +26,12 @@ class Inputs:
         """The cleaned accident register."""
         return cleaning.clean_accidents(self.folder.read("accidents"))
 
+    def accident_times(self) -> DataFrame:
+        """The cleaned register's drivers and accident times, without reading its long texts."""
+        register = cleaning.normalize_headers(self.folder.read("accidents"))
+        needed = cleaning.project_columns(register, ["row_no", "employee_no", "driver", "accident_time"])
+        return cleaning.clean_accidents(needed)
+
     def late_alarms(self) -> DataFrame:
         """The late export, cleaned as it would have been as part of the main one, of which no row is read."""
         no_rows = self.folder.read("alarms").where("false")
@@ -49,15 +56,20 @@ class Inputs:
         """The scores left by an earlier run, each driver once. If ``optional``, a missing table counts as empty."""
         read = self.folder.read_optional if optional else self.folder.read
         return RiskScores(
-            read("prior_accident_scores", schemas.ACCIDENT_SCORES).distinct(),
+            _once_per_driver(read("prior_accident_scores", schemas.ACCIDENT_SCORES)),
             read("prior_fatigue_scores", schemas.FATIGUE_SCORES),
             read("prior_speeding_scores", schemas.SPEEDING_SCORES),
         )
 
     def prior_accident_scores(self) -> DataFrame:
         """The accident scores left by an earlier run, each driver once."""
-        return self.folder.read("prior_accident_scores", schemas.ACCIDENT_SCORES).distinct()
+        return _once_per_driver(self.folder.read("prior_accident_scores", schemas.ACCIDENT_SCORES))
 
     def prior_predictions(self) -> DataFrame:
         """The hold-out predictions of earlier runs, without repeats."""
         return self.folder.read("prior_predictions", schemas.PREDICTIONS).distinct()
+
+
+def _once_per_driver(accident_scores: DataFrame) -> DataFrame:
+    """A driver's rows are copies. Grouping by the driver alone leaves them partitioned for the joins that follow."""
+    return accident_scores.groupBy("driver").agg(F.max("risk_score").alias("risk_score"))

@@ -119,7 +119,7 @@ def cross_validated_models(spark: SparkSession, data_dir: str, out_dir: str | No
 def forward_accident_risk(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
     """Predict accidents from the cut-off on from alarms before it, so that no accident precedes its predictors."""
     inputs = Inputs(spark, data_dir)
-    drivers = tasks.later_accident_drivers(inputs.alarms(), inputs.accidents(), cutoff)
+    drivers = tasks.later_accident_drivers(inputs.alarms(), inputs.accident_times(), cutoff)
     scored = selection.holdout_scores(drivers, tasks.LATER_ACCIDENT, classifiers.fit_baseline_forest)
     return scored.select("driver", "total_alarms", "label", "is_test", "probability")
 

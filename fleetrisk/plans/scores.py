@@ -43,7 +43,7 @@ def score_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_backtest(spark: SparkSession, data_dir: str, scored_on: str = "2024-03-01") -> DataFrame:
     """Check the stored scores against what drivers did after they were scored, by score range."""
     inputs = Inputs(spark, data_dir)
-    outcomes = driver_labels(inputs.alarms(), accidents_since(inputs.accidents(), scored_on))
+    outcomes = driver_labels(inputs.alarms(), accidents_since(inputs.accident_times(), scored_on))
     return scores.score_backtest(inputs.prior_scores(), outcomes)
 
 

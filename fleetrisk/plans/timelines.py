@@ -14,7 +14,7 @@ def rolling_driver_severity(spark: SparkSession, data_dir: str, days: int = time
 def alarms_before_accident(spark: SparkSession, data_dir: str, days: int = timelines.WEEK) -> DataFrame:
     """Summarise, for each accident record, the driver's alarms in the week leading up to it."""
     inputs = Inputs(spark, data_dir)
-    return timelines.alarms_before_accident(inputs.alarms(), inputs.accidents(), days)
+    return timelines.alarms_before_accident(inputs.alarms(), inputs.accident_times(), days)
 
 
 def alarm_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = timelines.EPISODE_GAP_SECONDS) -> DataFrame:

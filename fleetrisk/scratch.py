@@ -44,4 +44,4 @@ def _local_folder(master: str) -> str:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")
     folder = tempfile.mkdtemp(prefix="fleetrisk-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return f"file:{folder}"

@@ -1,7 +1,7 @@
 """Unpacks the first sheet of ``.xlsx`` files into rows of text, inside Spark tasks.
 
 Spark has no reader for the format. This module is sent to executors by value, so it imports nothing from the
-package. A task holds one sheet at a time, and the format limits a sheet to about a million rows.
+package. A sheet is never held whole: it is first checked for damage and then read row by row.
 """
 
 import io
@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.parsers import expat
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,16 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 _RECORDS_PER_BATCH = 10_000
+_ROW_NUMBER = re.compile("[1-9][0-9]{0,8}")
 
 # The built-in number formats of Office Open XML that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 _DAMAGED_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
-_DAMAGED_CONTENT = (ParseError, LookupError, ValueError)
+_DAMAGED_CONTENT = (ParseError, expat.ExpatError, LookupError, ValueError)
+# A cell that its own type cannot explain, such as a date in the year 100,000, counts as an error cell.
+_IMPOSSIBLE_VALUE = (IndexError, OverflowError, ValueError)
 
 
 def unpack_files(batches: Iterator[pa.RecordBatch], key_header: str, with_rows: bool) -> Iterator[pa.RecordBatch]:
@@ -60,23 +64,37 @@ def _record_batch(files: pa.RecordBatch, owners: list[int], records: list[dict])
 
 def _file_records(content: bytes | None, key_header: str, with_rows: bool) -> Iterator[dict]:
     try:
-        rows = dict(_FirstSheet(content).rows())
+        sheet = _FirstSheet(content)
     except _DAMAGED_ARCHIVE + _DAMAGED_CONTENT as error:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
-    names = {}
-    for column, text in sorted(rows.pop(1, {}).items()):
-        header = text.strip().lower()
-        if header and header not in names.values():
-            names[column] = header
-    for column in sorted({column for cells in rows.values() for column in cells} - names.keys()):
-        names[column] = f"unnamed {column}"
-        while list(names.values()).count(names[column]) > 1:
-            names[column] += "_"
-    yield {"headers": list(names.values()), "data_rows": len(rows)}
-    if with_rows and key_header in names.values():
-        for number, cells in rows.items():
-            yield {"sheet_row": number, "cells": [(names[column], text) for column, text in cells.items()]}
+    headers, data_rows = _Headers({}), 0
+    for number, cells in sheet.rows():
+        if number == 1:
+            headers = _Headers(cells)
+            continue
+        data_rows += 1
+        if with_rows and key_header in headers.values():
+            yield {"sheet_row": number, "cells": [(headers[column], text) for column, text in cells.items()]}
+    yield {"headers": list(headers.values()), "data_rows": data_rows}
+
+
+class _Headers(dict):
+    """Trimmed, lower-cased headers by column number. A column whose header is blank or taken gets a made-up one."""
+
+    def __init__(self, first_row: dict[int, str]):
+        super().__init__()
+        for column, text in sorted(first_row.items()):
+            header = text.strip().lower()
+            if header and header not in self.values():
+                self[column] = header
+
+    def __missing__(self, column: int) -> str:
+        header = f"unnamed {column}"
+        while header in self.values():
+            header += "_"
+        self[column] = header
+        return header
 
 
 class _FirstSheet:
@@ -92,6 +110,7 @@ class _FirstSheet:
         book, links = self._part(book_path), self._links(book_path)
         first_tab = book.findall("{*}sheets/{*}sheet")[0]
         self.path = links[{_local(name): value for name, value in first_tab.items()}["id"]]
+        expat.ParserCreate(namespace_separator="}").ParseFile(self.archive.open(self.path))
         self.strings = [_rich_text(item) for item in self._part(links.get("sharedStrings")).iterfind("{*}si")]
         self.date_styles = _date_styles(self._part(links.get("styles")))
         self.counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
@@ -102,12 +121,15 @@ class _FirstSheet:
         for _, row in iterparse(self.archive.open(self.path)):
             if not row.tag.endswith("}row"):
                 continue
-            number, column, cells = int(row.get("r", number + 1)), 0, {}
-            if not 0 < number < 2**31:
-                raise ValueError(f"row number {number} is out of range")
+            number = int(row.get("r")) if _ROW_NUMBER.fullmatch(row.get("r", "")) else number + 1
+            column, cells = 0, {}
             for cell in row:
-                column = _column_number(cell.get("r")) or column + 1
-                if text := self._text(cell):
+                column = _column_number(cell.get("r", "")) or column + 1
+                try:
+                    text = self._text(cell)
+                except _IMPOSSIBLE_VALUE:
+                    text = None
+                if text:
                     cells[column] = text
             row.clear()
             if cells:
@@ -156,9 +178,9 @@ def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-def _column_number(address: str | None) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in (address or "").rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -178,9 +200,6 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, number_format in enumerate(formats) if is_date.get(number_format)}
 
 
-def _time_text(start: datetime, seconds: float) -> str | None:
-    """The time so many seconds after ``start``, to the nearest second; no value if no calendar has it."""
-    try:
-        return (start + timedelta(seconds=(seconds + 0.5) // 1)).isoformat(" ")
-    except (OverflowError, ValueError):
-        return None
+def _time_text(start: datetime, seconds: float) -> str:
+    """The time so many seconds after ``start``, to the nearest second."""
+    return (start + timedelta(seconds=(seconds + 0.5) // 1)).isoformat(" ")

@@ -1,7 +1,8 @@
 """One alert per driver and rule, raised by the alarm that takes the driver over the rule's threshold."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,5 +51,6 @@ def numbered_hits(alarms: DataFrame, rules: Sequence[AlarmRule]) -> DataFrame:
         )
         for rule in rules
     ]
+    alarms = alarms.where(reduce(or_, (rule.matches(F.col("alarm_type")) for rule in rules)))
     hits = alarms.select("driver", "row_no", "alarm_start_time", F.inline(F.array(*checks))).where("is_hit")
     return top_rows(hits.drop("is_hit"), ["row_no"], max(rule.threshold for rule in rules) + 1, COUNT_KEY)

@@ -41,6 +41,16 @@ def test_scans_read_only_the_columns_that_are_used(plan_of):
     assert alarm_scans(plan_of("balanced_weights")) == ["driver:string,alarm_type:string"]
 
 
+@pytest.mark.parametrize("name", ["fleet_kpis", "driver_accident_rows", "score_backtest", "alarms_before_accident"])
+def test_matching_the_register_does_not_read_its_narratives(plan_of, name):
+    assert "narrative" not in plan_of(name)
+
+
+def test_severity_is_summed_as_integers(plan_of):
+    plan = plan_of("severity_score")
+    assert "partial_sum(UnscaledValue(CASE" in plan and "as decimal" not in plan
+
+
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_drivers_per_route"))
 

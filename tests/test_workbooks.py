@@ -13,8 +13,9 @@ from tests.support import column, sorted_rows
 
 GOOD = workbook([["Driver", "Vehicle"], [7, "V-1"], [7, "V-1"]])
 KEYLESS = workbook([["Vehicle", "Depot"], ["V-1"], [("t='e'", "<v>#N/A</v>")]])
-# Damaged on purpose: cut off, altered inside, not a workbook, empty and absent.
-DAMAGED = (GOOD[:-40], GOOD.replace(b'<c r="A2"><v>0', b'<c r="A2"><v>1'), b"sorry", b"", None)
+# Damaged on purpose: broken after a good row, cut off, altered inside, not a workbook, empty and absent.
+MALFORMED = workbook([["Driver"], [7], [("", "<v>8")]])
+DAMAGED = (MALFORMED, GOOD[:-40], GOOD.replace(b'<c r="A2"><v>0', b'<c r="A2"><v>1'), b"sorry", b"", None)
 
 
 def ingest_files(spark, tmp_path, *contents):
@@ -78,7 +79,7 @@ def test_rare_headers_beyond_the_column_limit_are_kept_as_json(spark, tmp_path,
 def test_bad_files_are_listed_with_a_reason_and_do_not_stop_the_load(spark, tmp_path, out_dir):
     assert column(ingest_files(spark, tmp_path, GOOD, GOOD, KEYLESS, *DAMAGED), "file_id") == [1, 1, 2, 2]
     skipped = sorted_rows(TableFolder(spark, out_dir).read("skipped_alarm_workbooks"))
-    assert [(row[0], row[2]) for row in skipped] == list(enumerate(["missing key"] + ["unreadable"] * 5, 3))
+    assert [(row[0], row[2]) for row in skipped] == list(enumerate(["missing key"] + ["unreadable"] * 6, 3))
     assert all(reason for *_, reason in skipped)
 
 
