@@ -75,7 +75,9 @@ def _fleet_mean_and_line_bytes(cells: DataFrame) -> tuple[float, int]:
 
 def _line_effects(totals: _Totals, penalty: float, allowed_error: float) -> DataFrame:
     """Solve for each line's ``effect`` by conjugate gradients, preconditioned with the diagonal."""
-    by_driver = totals.cells.repartition("driver").sortWithinPartitions("driver").persist()
+    # Cached by driver, the totals stay where they are in every pass. A lost part is read again from the checkpoint.
+    partitions = max(1, totals.cells.rdd.getNumPartitions())
+    by_driver = totals.cells.repartition(partitions, "driver").sortWithinPartitions("driver").persist()
     totals = _Totals(by_driver, totals.few_lines)
     residual, direction = F.col("residual"), F.col("direction")
     try:
