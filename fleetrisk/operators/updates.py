@@ -44,7 +44,8 @@ def fold_into_summary(table: KeyedTable, alarms: DataFrame, accidents: DataFrame
     """Add one export's alarms to a stored driver summary, unless that export is in it already.
 
     The table keeps each driver's tally beside the summary columns, so earlier exports are not read again, and only
-    this export's drivers are written. ``first_export`` and ``last_export`` say which exports touched a driver.
+    this export's drivers are written and matched to the register anew. ``first_export`` and ``last_export`` say which
+    exports touched a driver.
     """
     if table.has(export_id):
         return

@@ -8,11 +8,8 @@ from fleetrisk.ml import baseline, metrics
 from fleetrisk.operators import kpis, scores, summary
 from fleetrisk.operators.alarm_types import LEADING_TYPES, first_alarm_types
 from fleetrisk.plans.inputs import Inputs
-from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
 
-BASELINE_TABLES = ("baseline_risk", "baseline_feature_importance", "baseline_metrics", "baseline_bands", "top_at_risk")
-
 
 def baseline_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the baseline forest's features and label; store in ``baseline_type_legend`` what each count means."""
@@ -28,11 +25,9 @@ def baseline_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=True))
     store = TableFolder.for_output(spark, out_dir)
-    if result.trained:
-        scored = _store_baseline(store, result)
-    else:
-        _empty_earlier_baseline(store)
-        scored = store.write("baseline_risk", result.scored)
+    scored = _store_baseline(store, result)
+    if not result.trained:
+        scored = store.write("baseline_risk", scored)
     return scored.select("driver", "total_alarms", "has_accident", "is_test", "risk_score", "risk_category")
 
 
@@ -58,11 +53,8 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     inputs.folder.require("alarms", "accidents")
     cleaned = store.write_all({"clean_alarms": inputs.alarms(), "clean_accidents": inputs.accidents()})
     result = baseline.baseline_risk(summary.detailed_summary(cleaned["clean_alarms"], cleaned["clean_accidents"]))
-    if result.trained:
-        drivers = _store_baseline(store, result).drop("is_test")
-    else:
-        _empty_earlier_baseline(store)
-        drivers = result.scored.drop(*baseline.SCORE_TYPES)
+    scored = _store_baseline(store, result)
+    drivers = scored.drop("is_test") if result.trained else scored.drop(*baseline.SCORE_TYPES)
     return kpis.run_summary(store.write("driver_summary", drivers), cleaned["clean_accidents"])
 
 
@@ -79,19 +71,19 @@ def _metrics_by_split(scored: DataFrame) -> DataFrame:
 
 
 def _store_baseline(store: TableFolder, result: baseline.BaselineResult) -> DataFrame:
-    scored = store.write("baseline_risk", result.scored)
-    store.write_all(
-        {
-            "baseline_feature_importance": result.importances,
-            "baseline_metrics": _metrics_by_split(scored),
-            "baseline_bands": scores.risk_distribution(scored, [CLOSED_BANDS]),
-            "top_at_risk": scores.top_at_risk(scored),
-        }
-    )
-    return scored
-
+    """Store a trained model's tables and return the scored summary.
 
-def _empty_earlier_baseline(store: TableFolder) -> None:
-    """Keep the model output of an earlier run from passing for this one's."""
-    for name in filter(store.has, BASELINE_TABLES):
-        store.write(name, small_table(store.spark, [], store.read(name).schema))
+    Without a model, those of an earlier run are emptied instead, so that they cannot pass for this one's.
+    """
+    scored = store.write("baseline_risk", result.scored) if result.trained else result.scored
+    reports = {
+        "baseline_feature_importance": result.importances,
+        "baseline_metrics": _metrics_by_split(scored),
+        "baseline_bands": scores.risk_distribution(scored, [CLOSED_BANDS]),
+        "top_at_risk": scores.top_at_risk(scored),
+    }
+    if not result.trained:
+        tables = {"baseline_risk": scored, **reports}
+        reports = {name: table.where("false") for name, table in tables.items() if store.has(name)}
+    store.write_all(reports)
+    return scored

@@ -91,7 +91,7 @@ def write_fleet_report(store: TableFolder, summary: DataFrame) -> None:
     engineered = [*present_columns(summary, features.ENGINEERED_FEATURES), *type_columns(summary)]
     tables = {
         "fleet_kpis": kpis.kpis_by_accident_mode(summary),
-        "column_ranges": features.column_ranges(summary, engineered),
+        "feature_ranges": features.column_ranges(summary, engineered),
         **_driver_figures(summary),
     }
     if "routes" in summary.columns:

@@ -6,7 +6,16 @@ import pytest
 
 from fleetrisk.errors import InputError
 from fleetrisk.ml import tasks
-from fleetrisk.plans import alarm_types_sql, analysis, features_sql, fleet_sql, ingest_sql, monthly, summaries_sql
+from fleetrisk.plans import (
+    alarm_types_sql,
+    analysis,
+    features_sql,
+    fleet_sql,
+    ingest_sql,
+    monthly,
+    routes_sql,
+    summaries_sql,
+)
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, column, pairwise_auc, run_sql, sorted_rows
@@ -57,6 +66,8 @@ def test_the_run_lists_its_tables_and_logs_its_stages(month, medium_data):
         ("alarm_type_report", alarm_types_sql.ALARM_TYPE_REPORT),
         ("fleet_kpis", fleet_sql.FLEET_KPIS),
         ("top_drivers", fleet_sql.TOP_DRIVERS),
+        ("route_choices", routes_sql.ROUTE_CHOICES),
+        ("feature_ranges", features_sql.FEATURE_RANGES),
     ],
     ids=lambda value: value if value.isidentifier() else "sql",
 )
@@ -103,7 +114,8 @@ def test_a_run_stopped_in_the_reports_resumes_without_refitting(spark, month, me
 
 
 def test_a_failed_stage_stops_the_run_and_leaves_no_earlier_baseline_standing(spark, month, tmp_path, out_dir):
-    shutil.copytree(month[0].root, out_dir)
+    shutil.copytree(month[0].root, out_dir, ignore=shutil.ignore_patterns("baseline_bands.parquet"))
+    Path(out_dir, "baseline_bands.parquet", "_temporary").mkdir(parents=True)
     data_dir = made_up.write_tables(tmp_path / "data", alarms=[{"driver": "1"}, {"driver": "2"}])
     with pytest.raises(monthly.StageFailed, match="the models stage failed: Accident Risk needs"):
         monthly.monthly_run(spark, data_dir, out_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.cli import jobs
 from fleetrisk.operators import joins
-from tests.support import assert_same_rows, session_settings, sql_by_job
+from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_by_job
 
 # As on a large cluster: no table is small enough to broadcast, and no shuffle small enough to merge.
 LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -51,6 +51,13 @@ def test_severity_is_summed_as_integers(plan_of):
     assert "partial_sum(UnscaledValue(CASE" in plan and "as decimal" not in plan
 
 
+@pytest.mark.parametrize("name", ["alarms_before_accident", "append_late_alarms"])
+def test_too_many_keys_to_broadcast_give_the_same_result(spark, odd_data, name, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    with session_settings(spark, LARGE_DATA):
+        assert_matches_sql(jobs()[name](spark, odd_data), odd_data, sql_by_job()[name])
+
+
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_drivers_per_route"))
 

@@ -1,6 +1,8 @@
 import statistics
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from fleetrisk.errors import InputError
 from fleetrisk.operators import alarm_types, features, summary
@@ -49,9 +51,11 @@ def test_summary_of_hand_counted_drivers(spark):
 def test_speed_spread_keeps_its_digits_when_speeds_are_nearly_equal(spark, no_accidents):
     speeds = {"steady": [47.3] * 7, "close": [1e6 + step / 1000 for step in (1, 2, 4, 8, 9, 9, 11)]}
     rows = [(name, str(speed), "abccddd"[index]) for name in speeds for index, speed in enumerate(speeds[name])]
-    result = summary.driver_summary(made_up.alarms(spark, "driver speed_kmh operation_line", *rows), no_accidents)
-    spread = dict(result.select("driver", "speed_std").collect())
-    assert spread == {"steady": 0.0, "close": pytest.approx(statistics.stdev(speeds["close"]), rel=1e-6)}
+    alarms = made_up.alarms(spark, "driver speed_kmh operation_line", *rows)
+    per_line = (summary.tally_drivers(alarms.where(alarms.operation_line == line)) for line in "abcd")
+    for tallies in (summary.tally_drivers(alarms), summary.merge_tallies(reduce(DataFrame.union, per_line))):
+        spread = dict(summary.with_summary_columns(tallies, no_accidents).select("driver", "speed_std").collect())
+        assert spread == {"steady": 0.0, "close": pytest.approx(statistics.stdev(speeds["close"]), rel=1e-6)}
 
 
 def test_features_without_a_source_column_are_left_out(spark, no_accidents):

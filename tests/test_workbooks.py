@@ -1,6 +1,12 @@
+import html
+import io
 import json
 import random
+import re
+import zipfile
+from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from fleetrisk.errors import InputError
@@ -9,7 +15,7 @@ from fleetrisk.sources import workbooks
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
 from tests.made_up import uploads, workbook
-from tests.support import column, sorted_rows
+from tests.support import assert_same_rows, column, sorted_rows
 
 GOOD = workbook([["Driver", "Vehicle"], [7, "V-1"], [7, "V-1"]])
 KEYLESS = workbook([["Vehicle", "Depot"], ["V-1"], [("t='e'", "<v>#N/A</v>")]])
@@ -128,11 +134,46 @@ def test_the_audit_gives_status_rows_and_originals(spark, tmp_path):
     ]
 
 
-def test_the_audit_counts_the_rows_that_are_loaded(spark, medium_data):
-    audited = quality.workbook_audit(spark, medium_data).where("status = 'ok' AND data_rows > 0")
-    for kind, load in [("alarm", ingest.ingest_alarm_workbooks), ("accident", ingest.ingest_accident_workbooks)]:
-        counted = sorted_rows(audited.where(audited.kind == kind).select("file_id", "data_rows"))
-        assert counted and counted == sorted_rows(load(spark, medium_data).groupBy("file_id").count())
+def read_by_patterns(content):
+    """The first tab of a sample workbook as {row: {column letter: text}}, read without an XML parser."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+    link = re.search(r'r:id="(\w+)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(rf'Id="{link}"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"])[1]]
+    strings = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)
+    formats = re.findall(r'<xf numFmtId="(\d+)"', parts["styles.xml"])
+    rows = defaultdict(dict)
+    cells = re.findall(r'<c r="(\D+)(\d+)"(?: s="(\d+)")?(?: t="(\w+)")?>(.*?)</c>', sheet, re.DOTALL)
+    for letter, number, style, kind, inner in cells:
+        value = html.unescape(re.sub("<.*?>", "", strings[int(inner[3:-4])] if kind == "s" else inner))
+        if kind == "b":
+            value = str(value == "1")
+        elif not kind and formats[int(style or 0)] in ("22", "164"):
+            value = str(pd.to_datetime(float(value), unit="D", origin="1899-12-30").round("s"))
+        elif not kind:
+            value = repr(float(value)).removesuffix(".0")
+        if kind != "e":
+            rows[int(number)][letter] = value
+    return rows
+
+
+@pytest.mark.parametrize("layout", [workbooks.ALARM_LAYOUT, workbooks.ACCIDENT_LAYOUT], ids=lambda layout: layout.kind)
+def test_sample_workbooks_match_a_second_reading(spark, medium_data, layout):
+    expected, audit = [], []
+    for file in pd.read_parquet(f"{medium_data}/{layout.kind}_workbooks.parquet").itertuples():
+        if not zipfile.is_zipfile(io.BytesIO(file.file_bytes or b"")):
+            audit.append((file.file_id, "unreadable", None))
+            continue
+        rows = read_by_patterns(file.file_bytes)
+        letters = {header.strip().lower(): letter for letter, header in reversed(rows.pop(1, {}).items())}
+        audit.append((file.file_id, "ok" if layout.key_header in letters else "missing key", len(rows)))
+        if layout.key_header in letters:
+            wanted = [letters.get(header) for header in layout.column_by_header]
+            expected += [(file.file_id, number, *map(cells.get, wanted)) for number, cells in rows.items()]
+    assert expected
+    assert_same_rows(getattr(ingest, f"ingest_{layout.kind}_workbooks")(spark, medium_data), expected)
+    audited = quality.workbook_audit(spark, medium_data).where(f"kind = '{layout.kind}'")
+    assert_same_rows(audited.select("file_id", "status", "data_rows"), audit)
 
 
 def test_no_files(spark, empty_data):
