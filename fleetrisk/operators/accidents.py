@@ -1,6 +1,6 @@
 """Matching drivers to the accident register."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.clock import wall_time
@@ -9,6 +9,7 @@ from fleetrisk.functions.text import is_missing_id
 from fleetrisk.operators.cleaning import project_columns
 from fleetrisk.operators.features import by_driver_and_type
 from fleetrisk.operators.joins import salted_join
+from fleetrisk.scratch import materialize
 
 
 def flag_accidents(drivers: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -54,19 +55,12 @@ def unmatched_accidents(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
 def accident_rate_by_alarm_type(alarms: DataFrame, accidents: DataFrame) -> DataFrame:
     """For each type, the accident rate of the drivers who raised it and of those who did not, and their ratio."""
     types = flag_accidents(by_driver_and_type(alarms), accidents).groupBy("alarm_type")
-    types = types.agg(F.count("*").alias("drivers"), F.sum("has_accident").alias("drivers_with_accident"))
-
-    def of_the_others(count: str) -> Column:
-        # The window holds one row per type, and one without a type for the whole fleet.
-        in_fleet = F.max(F.when(F.col("alarm_type").isNull(), F.col(count))).over(Window.partitionBy())
-        return in_fleet - F.col(count)
-
-    rates = {
-        "rate_with": F.col("drivers_with_accident") / F.col("drivers"),
-        "rate_without": F.try_divide(of_the_others("drivers_with_accident"), of_the_others("drivers")),
-    }
-    compared = types.withColumns(rates).withColumn("relative_risk", F.try_divide("rate_with", "rate_without"))
-    return compared.where(F.col("alarm_type").isNotNull())
+    types = materialize(types.agg(F.count("*").alias("drivers"), F.sum("has_accident").alias("drivers_with_accident")))
+    drivers, involved = F.col("drivers"), F.col("drivers_with_accident")
+    fleet, fleet_involved = types.where(F.col("alarm_type").isNull()).select(drivers, involved).first() or (0, 0)
+    rates = {"rate_with": involved / drivers, "rate_without": F.try_divide(fleet_involved - involved, fleet - drivers)}
+    compared = types.where(F.col("alarm_type").isNotNull()).withColumns(rates)
+    return compared.withColumn("relative_risk", F.try_divide("rate_with", "rate_without"))
 
 
 def _naming_someone(accidents: DataFrame) -> DataFrame:

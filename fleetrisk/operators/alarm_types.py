@@ -3,30 +3,30 @@
 Types always compare exactly, so case and space variants and the text ``nan`` are types of their own.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetrisk.errors import InputError
 from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS, severity_weight
-from fleetrisk.operators.ranking import number_vocabulary
+from fleetrisk.operators.ranking import number_rows
+
+log = logging.getLogger(__name__)
 
 # The key under which a count column's metadata holds its alarm type. Spark keeps metadata in Parquet files.
 TYPE_METADATA = "alarm_type"
 
-MAX_TYPE_COLUMNS = 1000
-
-# The first types in code point order always get a summary column, because the baseline model uses them.
+# The first types in code point order always get a column, because the baseline model uses them.
 LEADING_TYPES = 10
-SUMMARY_TYPE_COLUMNS = 200
+MAX_TYPE_COLUMNS = 500
 
 
 def alarm_type_frequency(alarms: DataFrame) -> DataFrame:
     """The fleet's ``alarms`` per type, with ``place`` 1 for the most frequent."""
     counts = _typed(alarms).groupBy("alarm_type").agg(F.count("*").alias("alarms"))
-    return number_vocabulary(counts, [F.desc("alarms"), "alarm_type"])
+    return number_rows(counts, [F.desc("alarms"), "alarm_type"])
 
 
 def distinct_alarm_types(alarms: DataFrame) -> DataFrame:
@@ -41,14 +41,6 @@ def first_alarm_types(alarms: DataFrame, count: int) -> list[str]:
     return [row.alarm_type for row in distinct_alarm_types(alarms).take(count)]
 
 
-def all_alarm_types(alarms: DataFrame) -> list[str]:
-    """Every type, for use as columns. Like Spark's own pivot, it refuses more than a table can sensibly have."""
-    types = first_alarm_types(alarms, MAX_TYPE_COLUMNS + 1)
-    if len(types) > MAX_TYPE_COLUMNS:
-        raise InputError(f"over {MAX_TYPE_COLUMNS} alarm types; name the ones to count, or use driver_type_counts")
-    return types
-
-
 def driver_type_counts(alarms: DataFrame) -> DataFrame:
     """``alarms`` per driver and type. A pair that never occurs has no row."""
     return _typed(alarms).groupBy("driver", "alarm_type").agg(F.count("*").alias("alarms"))
@@ -97,15 +89,17 @@ def type_count_aggregates(types: Sequence[str]) -> list[Column]:
     ]
 
 
-def discovered_type_aggregates(alarms: DataFrame, columns: int = SUMMARY_TYPE_COLUMNS) -> list[Column]:
+def discovered_type_aggregates(alarms: DataFrame, columns: int = MAX_TYPE_COLUMNS) -> list[Column]:
     """One count for every type in the data.
 
     If free text has leaked into the type column and there are more than ``columns`` types, only the leading and the
-    most frequent ones get a count of their own, and ``alarms_of_other_types`` counts all the rest.
+    most frequent ones get a count of their own, and ``alarms_of_other_types`` counts all the rest. Their
+    single counts are in ``driver_type_counts``.
     """
     types = first_alarm_types(alarms, columns + 1)
     if len(types) <= columns:
         return type_count_aggregates(types)
+    log.warning("there are over %d alarm types; the rarer ones are counted together", columns)
     frequent = _typed(alarms).groupBy("alarm_type").count().orderBy(F.desc("count"), "alarm_type").take(columns)
     types = sorted({*types[:LEADING_TYPES], *(row.alarm_type for row in frequent)})
     return [*type_count_aggregates(types), F.count_if(~F.col("alarm_type").isin(types)).alias("alarms_of_other_types")]
@@ -118,7 +112,7 @@ def type_columns(table: DataFrame) -> dict[str, str]:
 
 def alarm_type_pivot(alarms: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One row per driver with a zero-filled count for each listed type, or for every type in the data."""
-    counts = type_count_aggregates(all_alarm_types(alarms) if types is None else types)
+    counts = discovered_type_aggregates(alarms) if types is None else type_count_aggregates(types)
     return alarms.groupBy("driver").agg(*counts) if counts else alarms.select("driver").distinct()
 
 

@@ -7,7 +7,7 @@ within tasks first: a login with a third of all alarms sends one row per task, l
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import require_columns
@@ -23,6 +23,7 @@ from fleetrisk.functions.alarms import (
 from fleetrisk.functions.clock import hour_of_day, is_night
 from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.cleaning import present_columns
+from fleetrisk.scratch import materialize
 from fleetrisk.sources.schemas import ORIGIN_COLUMNS
 
 ENGINEERED_FEATURES = ("total_alarms", "severity_score", "speed_mean", "speed_std")
@@ -187,13 +188,12 @@ def feature_ranges(alarms: DataFrame) -> DataFrame:
 
     overall = [entry(F.lit(name), name) for name in ENGINEERED_FEATURES]
     of_type = entry(F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type"), "total_alarms")
-    ranges = (
+    ranges = materialize(
         by_driver_and_type(alarms, total_aggregate(), severity_aggregate(), *speed_aggregates())
         .select(F.inline(F.when(F.col("alarm_type").isNull(), F.array(*overall)).otherwise(F.array(of_type))))
         .groupBy("feature")
         .agg(F.count("*").alias("drivers"), F.min("value").alias("least"), F.max("value").alias("max_value"))
     )
-    # The window holds one row per feature.
-    everyone_has_it = F.col("drivers") == F.max("drivers").over(Window.partitionBy())
+    everyone_has_it = F.col("drivers") == ranges.agg(F.max("drivers")).scalar()
     least = F.when(everyone_has_it, F.col("least")).otherwise(0.0)
     return ranges.select("feature", least.alias("min_value"), "max_value")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.numbers import stable
 from fleetrisk.operators.cleaning import present_columns
+from fleetrisk.scratch import materialize
 
 DRIVER_ORDERS = ("total_alarms", "avg_speed")
 
@@ -22,9 +23,18 @@ def top_rows(table: DataFrame, order: Sequence[Column | str], places: int, by: S
     return table.withColumn("place", place).where(F.col("place") <= places)
 
 
-def number_vocabulary(vocabulary: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number a list of alarm types or routes. It is sorted in one task, so it is not for lists that grow with data."""
-    return vocabulary.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def number_rows(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 in ``place``.
+
+    A window over the whole table would sort it in one task. Here each range of the order is numbered on its own, and
+    only the sizes of the ranges, one row per partition, are added up in one place.
+    """
+    positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ordered = materialize(table.orderBy(*order).withColumns(positions))
+    ranges = ordered.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
+    offsets = ranges.select("_range", (F.sum("rows").over(Window.orderBy("_range")) - F.col("last")).alias("_offset"))
+    place = (F.col("_position") + F.col("_offset")).cast("int")
+    return ordered.join(F.broadcast(offsets), "_range").select(*table.columns, place.alias("place"))
 
 
 def top_drivers(summary: DataFrame, sorted_by: Sequence[str] | None = None, places: int = 10) -> DataFrame:

@@ -9,12 +9,12 @@ from fleetrisk.functions.routes import route_pieces
 from fleetrisk.operators.accidents import flag_accidents
 from fleetrisk.operators.features import severity_aggregate
 from fleetrisk.operators.kpis import kpis_by_accident_mode
-from fleetrisk.operators.ranking import number_vocabulary, top_rows
+from fleetrisk.operators.ranking import number_rows, top_rows
 
 
 def distinct_routes(summary: DataFrame) -> DataFrame:
     """The routes that the report's filter can offer, numbered in code point order."""
-    return number_vocabulary(_per_route(summary).select("route").distinct(), ["route"])
+    return number_rows(_per_route(summary).select("route").distinct(), ["route"])
 
 
 def route_kpis(summary: DataFrame) -> DataFrame:

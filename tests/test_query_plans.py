@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.cli import jobs
-from fleetrisk.operators import joins
+from fleetrisk.operators import joins, ranking
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_by_job
 
 # As on a large cluster: no table is small enough to broadcast, and no shuffle small enough to merge.
@@ -16,7 +16,12 @@ LAZY_JOBS = [name for name in sql_by_job() if "out_dir" not in inspect.signature
 
 
 @pytest.fixture
-def plan_of(spark, small_data, capsys):
+def plan_of(spark, small_data, capsys, monkeypatch):
+    """The plans of a job's result and of every table that it checkpoints on the way."""
+    table_class = type(spark.range(0))
+    checkpoint = table_class.checkpoint
+    monkeypatch.setattr(table_class, "checkpoint", lambda table: table.explain() or checkpoint(table))
+
     def plan_of(name):
         with session_settings(spark, LARGE_DATA | {"spark.sql.maxMetadataStringLength": "1000"}):
             jobs()[name](spark, small_data).explain()
@@ -58,6 +63,13 @@ def test_too_many_keys_to_broadcast_give_the_same_result(spark, odd_data, name,
         assert_matches_sql(jobs()[name](spark, odd_data), odd_data, sql_by_job()[name])
 
 
+def test_rows_are_numbered_across_many_ranges(spark):
+    with session_settings(spark, LARGE_DATA):
+        numbered = ranking.number_rows(spark.range(5000).repartition(3), [F.desc("id")])
+        assert_same_rows(numbered, [(number, 5000 - number) for number in range(5000)])
+        assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_drivers_per_route"))
 

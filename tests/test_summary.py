@@ -103,8 +103,8 @@ def test_a_flood_of_types_is_counted_whole_in_a_bounded_number_of_columns(spark)
     alarms = made_up.alarms(spark, "driver alarm_type", *rows)
     counts = alarms.agg(*alarm_types.discovered_type_aggregates(alarms, columns=12)).first()
     assert (len(counts), counts.alarm_yawn, counts.alarm_junk_0009, sum(counts)) == (13, 3, 1, 1103)
-    with pytest.raises(InputError, match="driver_type_counts"):
-        alarm_types.alarm_type_pivot(alarms)
+    driver, *counts = alarm_types.alarm_type_pivot(alarms).first()
+    assert (driver, len(counts), sum(counts)) == ("1", alarm_types.MAX_TYPE_COLUMNS + 1, 1103)
 
 
 def test_counts_can_be_narrowed_to_one_exact_type(spark, odd_data):
