@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetrisk.sources.files import is_folder
 
-# State grows with the fleet, so it is kept on disk and only its changes are checkpointed, unless the session says else.
+# State grows with the fleet, so it is kept on disk, only its changes are checkpointed, and no key is read just to
+# count the keys. A session that sets one of these itself keeps its own value.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _settings_lock = threading.Lock()
