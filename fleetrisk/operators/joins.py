@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.scratch import materialize
+from fleetrisk.session import SHUFFLE_PARTITIONS
 
 _SALT = "_salt"
 _MAX_SALTS = 1024
@@ -55,5 +56,5 @@ def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
 
 def _salt_count(rows: DataFrame) -> int:
     """Enough salts for a hot key to reach nearly every shuffle partition."""
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    partitions = rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)
     return min(4 * int(partitions), _MAX_SALTS) if partitions.isdigit() else _MAX_SALTS

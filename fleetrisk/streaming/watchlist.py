@@ -22,7 +22,11 @@ ALERT_SCHEMA = "driver string, rule string, row_no bigint, alarm_start_time time
 def keep_watchlist(
     alarms: DataFrame, alerts: AppendTable, counts: KeyedTable, rules: Sequence[AlarmRule] = WATCHED_RULES
 ) -> DataStreamWriter:
-    """Append each alert in the batch in which it fires. Batches must follow each other in ``row_no`` order."""
+    """Append each alert in the batch in which it fires.
+
+    Batches should follow each other in ``row_no`` order. If they do not, the same drivers are still alerted once,
+    but the alarm named is the one that crossed the threshold in order of delivery.
+    """
     return alarms.writeStream.foreachBatch(partial(raise_alerts, alerts=alerts, counts=counts, rules=rules))
 
 
