@@ -16,7 +16,7 @@ from fleetrisk.ml.examples import LEAST_PER_CLASS, arrange
 from fleetrisk.ml.sampling import stratified_split
 from fleetrisk.ml.tasks import BASELINE, RiskTask
 from fleetrisk.operators.alarm_types import LEADING_TYPES, type_columns
-from fleetrisk.operators.features import TYPE_FEATURE_PREFIX
+from fleetrisk.operators.features import feature_labels
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.literals import small_table
 
@@ -97,8 +97,7 @@ def baseline_risk(summary: DataFrame) -> BaselineResult:
 
 def feature_importance(forest: PipelineModel, summary: DataFrame) -> DataFrame:
     """Each feature's share of the forest's impurity reduction, with ``place`` 1 for the largest."""
-    types = type_columns(summary)
-    names = [TYPE_FEATURE_PREFIX + types[name] if name in types else name for name in model_features(forest)]
+    names = feature_labels(summary, model_features(forest))
     shares = dict(zip(names, forest.stages[-1].featureImportances.toArray().tolist()))
     ranked = sorted(names, key=lambda name: (-shares[name], name))
     rows = [(place, name, shares[name]) for place, name in enumerate(ranked, 1)]

@@ -22,6 +22,7 @@ from fleetrisk.functions.alarms import (
 )
 from fleetrisk.functions.clock import hour_of_day, is_night
 from fleetrisk.functions.routes import routes_text
+from fleetrisk.operators.alarm_types import type_columns
 from fleetrisk.operators.cleaning import present_columns
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.schemas import ORIGIN_COLUMNS
@@ -164,9 +165,16 @@ def join_driver_features(base: DataFrame, *features: DataFrame) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, "driver", "left"), features, base)
 
 
+def feature_labels(table: DataFrame, names: Sequence[str]) -> list[str]:
+    """How reports name columns: a type count as ``type:`` and the type it counts, any other by its own name."""
+    types = type_columns(table)
+    return [TYPE_FEATURE_PREFIX + types[name] if name in types else name for name in names]
+
+
 def column_ranges(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named numeric column, as ``feature``, with its ``min_value`` and ``max_value``."""
-    values = table.unpivot([], [F.col(name).cast("double").alias(name) for name in names], "feature", "value")
+    entries = (_feature_value(F.lit(label), name) for label, name in zip(feature_labels(table, names), names))
+    values = table.select(F.inline(F.array(*entries)))
     return values.groupBy("feature").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
@@ -182,12 +190,8 @@ def feature_ranges(alarms: DataFrame) -> DataFrame:
 
     Type counts stay in long form, so any number of types works: a type's least count is 0 unless every driver has it.
     """
-
-    def entry(feature: Column, source: str) -> Column:
-        return F.struct(feature.alias("feature"), F.col(source).cast("double").alias("value"))
-
-    overall = [entry(F.lit(name), name) for name in ENGINEERED_FEATURES]
-    of_type = entry(F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type"), "total_alarms")
+    overall = [_feature_value(F.lit(name), name) for name in ENGINEERED_FEATURES]
+    of_type = _feature_value(F.concat(F.lit(TYPE_FEATURE_PREFIX), "alarm_type"), "total_alarms")
     ranges = materialize(
         by_driver_and_type(alarms, total_aggregate(), severity_aggregate(), *speed_aggregates())
         .select(F.inline(F.when(F.col("alarm_type").isNull(), F.array(*overall)).otherwise(F.array(of_type))))
@@ -197,3 +201,7 @@ def feature_ranges(alarms: DataFrame) -> DataFrame:
     everyone_has_it = F.col("drivers") == ranges.agg(F.max("drivers")).scalar()
     least = F.when(everyone_has_it, F.col("least")).otherwise(0.0)
     return ranges.select("feature", least.alias("min_value"), "max_value")
+
+
+def _feature_value(feature: Column, source: str) -> Column:
+    return F.struct(feature.alias("feature"), F.col(source).cast("double").alias("value"))

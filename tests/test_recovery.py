@@ -16,8 +16,8 @@ def lose_executor_data(spark):
 
 
 @pytest.mark.parametrize("name", ["route_adjusted_speed", "route_choices", "forward_accident_risk"])
-def test_losing_executor_data_after_every_step_changes_nothing(spark, odd_data, name, monkeypatch):
-    expected = jobs()[name](spark, odd_data).collect()
+def test_losing_executor_data_after_every_step_changes_nothing(spark, small_data, name, monkeypatch):
+    expected = jobs()[name](spark, small_data).collect()
     table_class = type(spark.range(0))
     checkpoint = table_class.checkpoint
 
@@ -27,6 +27,6 @@ def test_losing_executor_data_after_every_step_changes_nothing(spark, odd_data,
         return stored
 
     monkeypatch.setattr(table_class, "checkpoint", checkpoint_then_lose)
-    result = jobs()[name](spark, odd_data)
+    result = jobs()[name](spark, small_data)
     lose_executor_data(spark)
     assert_same_rows(result, expected)
