@@ -40,7 +40,7 @@ def stringify_columns(table: DataFrame, mark_missing: bool = False) -> DataFrame
 def union_parts(*exports: DataFrame) -> DataFrame:
     """Append any number of exports by column name into one all-text table, keeping every row.
 
-    An export that is all text passes unchanged. One that still has a spreadsheet's types is turned into text with
+    The first export passes unchanged if it is all text. Any other, whatever its types, is turned into text with
     its gaps marked. A column that an export lacks is ``nan``, or null if it only says where a row came from.
     """
     if not exports:
@@ -48,12 +48,13 @@ def union_parts(*exports: DataFrame) -> DataFrame:
     parts = [normalize_headers(export) for export in exports]
     names = list(dict.fromkeys(name for part in parts for name in _data_columns(part)))
 
-    def aligned(part: DataFrame) -> DataFrame:
-        if not all(_is_text(part, name) for name in _data_columns(part)):
+    def aligned(number: int, part: DataFrame) -> DataFrame:
+        if number > 0 or not all(_is_text(part, name) for name in _data_columns(part)):
             part = stringify_columns(part, mark_missing=True)
         return part.withColumns({name: F.lit(MISSING_VALUE) for name in names if name not in part.columns})
 
-    return reduce(lambda merged, part: merged.unionByName(part, allowMissingColumns=True), map(aligned, parts))
+    tables = [aligned(number, part) for number, part in enumerate(parts)]
+    return reduce(lambda merged, part: merged.unionByName(part, allowMissingColumns=True), tables)
 
 
 def drop_blank_rows(table: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Loading, merging and cleaning the raw exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetrisk.errors import InputError
 from fleetrisk.operators import cleaning
@@ -36,7 +35,7 @@ def clean_alarms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
 ) -> DataFrame:
     """Store ``clean_alarms``: the alarms that name a driver, with normalised ids and typed numbers and times."""
-    alarms = cleaning.clean_alarms(TableFolder(spark, data_dir).read("alarms"), time_pattern)
+    alarms = Inputs(spark, data_dir, time_pattern).alarms()
     return TableFolder.for_output(spark, out_dir).write("clean_alarms", alarms)
 
 
@@ -46,12 +45,17 @@ def clean_accidents(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, layout: workbooks.Layout) -> DataFrame:
-    """Store all columns, with a unique ``row_no`` so that other jobs can read the table; return the expected ones."""
+    """Store all columns and return the expected ones.
+
+    ``row_no`` orders the stored rows by file and sheet row. ``file_digest`` and ``sheet_row`` identify a row across
+    uploads, whose row numbers start anew.
+    """
     files = workbooks.spread_files(Inputs(spark, data_dir).workbooks(layout))
+    files = files.withColumn("file_digest", workbooks.content_digest())
     records = materialize(workbooks.unpack_workbooks(files, layout))
     rows = workbooks.sheet_rows(records, layout, keep_other_columns=True)
     tables = {
-        f"{layout.kind}s": rows.withColumn("row_no", F.monotonically_increasing_id()),
+        f"{layout.kind}s": workbooks.number_sheet_rows(rows, records),
         f"skipped_{layout.kind}_workbooks": workbooks.skipped_files(records, layout),
     }
     stored = TableFolder.for_output(spark, out_dir).write_all(tables)

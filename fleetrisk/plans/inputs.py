@@ -1,26 +1,42 @@
 """The input tables of a data folder, in the form that jobs start from."""
 
+import logging
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import InputError
-from fleetrisk.operators import cleaning, summary
+from fleetrisk.operators import cleaning, features, summary
 from fleetrisk.operators.scores import RiskScores
 from fleetrisk.sources import schemas, workbooks
 from fleetrisk.sources.files import is_folder
 from fleetrisk.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
+OWN_SCORES = {
+    "accident_risk": schemas.ACCIDENT_SCORES,
+    "fatigue_risk": schemas.FATIGUE_SCORES,
+    "speeding_risk": schemas.SPEEDING_SCORES,
+}
+
 
 class Inputs:
-    """Reads the tables in ``data_dir``."""
+    """Reads the raw tables in ``data_dir``. ``time_pattern`` is for alarm times in another form than the usual."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, time_pattern: str | None = None):
+        self.spark, self.time_pattern = spark, time_pattern
         self.folder = TableFolder(spark, data_dir)
 
     def alarms(self) -> DataFrame:
         """The cleaned alarms."""
-        return cleaning.clean_alarms(self.folder.read("alarms"))
+        return cleaning.clean_alarms(self.folder.read("alarms"), self.time_pattern)
+
+    def sample_alarms(self, rows: int) -> DataFrame:
+        """The first rows of the raw export, cleaned."""
+        head = cleaning.head_sample(cleaning.normalize_headers(self.folder.read("alarms")), rows)
+        return cleaning.clean_alarms(head, self.time_pattern)
 
     def accidents(self) -> DataFrame:
         """The cleaned accident register."""
@@ -70,6 +86,62 @@ class Inputs:
         return self.folder.read("prior_predictions", schemas.PREDICTIONS).distinct()
 
 
+class Results(Inputs):
+    """What reports read: a table that a job has stored and finished, or else the same rows from the raw tables.
+
+    Stored tables are looked for in ``data_dir`` and then in ``also_in``. They may hold late deliveries that the raw
+    tables lack, so they go first, and a report never replaces them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, time_pattern: str | None = None, also_in: str | None = None):
+        super().__init__(spark, data_dir, time_pattern)
+        self._folders = [self.folder, TableFolder(spark, also_in)] if also_in else [self.folder]
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The finished table of that name, if there is one."""
+        for folder in self._folders:
+            if folder.has_finished(name):
+                log.info("reading the stored table %s", folder.path(name))
+                return folder.read(name)
+        return None
+
+    def alarms(self) -> DataFrame:
+        """The cleaned alarms."""
+        return self.stored("clean_alarms") or super().alarms()
+
+    def accidents(self) -> DataFrame:
+        """The cleaned accident register."""
+        return self.stored("clean_accidents") or super().accidents()
+
+    def summary(self, *source_columns: str) -> DataFrame:
+        """Alarm totals and accident flags per driver, with the summary features of the named alarm columns."""
+        stored = self.stored("driver_summary")
+        if stored is None:
+            return super().summary(*source_columns)
+        others = [names for source, names in summary.FEATURES_BY_SOURCE.items() if source not in source_columns]
+        return cleaning.project_columns(stored, summary.SUMMARY_COLUMNS).drop(*chain.from_iterable(others))
+
+    def detailed_summary(self) -> DataFrame:
+        """The whole summary, with its counts per type and hour."""
+        return self.stored("driver_summary") or summary.detailed_summary(self.alarms(), self.accidents())
+
+    def alarm_totals(self) -> DataFrame:
+        """Each driver's ``total_alarms``, for which no register is needed."""
+        drivers = self.stored("driver_summary") or features.alarms_per_driver(self.alarms())
+        return drivers.select("driver", "total_alarms")
+
+    def scores(self, optional: bool = False) -> RiskScores:
+        """The scores of a model stage that was run into ``data_dir``, or else those left there by an earlier run."""
+        if not any(map(self.folder.has_finished, OWN_SCORES)):
+            return self.prior_scores(optional)
+        read = self.folder.read_optional if optional else self.folder.read
+        return RiskScores(*[read(name, schema) for name, schema in OWN_SCORES.items()])
+
+    def accident_scores(self) -> DataFrame:
+        """The accident scores among ``scores``."""
+        return (self.stored("accident_risk") or self.prior_accident_scores()).select("driver", "risk_score")
+
+
 def _once_per_driver(accident_scores: DataFrame) -> DataFrame:
     """A driver's rows are copies. Grouping by the driver alone leaves them partitioned for the joins that follow."""
     return accident_scores.groupBy("driver").agg(F.max("risk_score").alias("risk_score"))

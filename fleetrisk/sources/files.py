@@ -28,6 +28,23 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def empty_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files of no bytes in and below a folder whose names end in ``suffix``, in any case. Readers pass them by."""
+    file_system, location = _locate(spark, folder)
+    entries, found = file_system.listFiles(location, True), []
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getLen() == 0 and (path := entry.getPath().toString()).lower().endswith(suffix):
+            found.append(path)
+    return found
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")

@@ -20,7 +20,7 @@ ACCIDENT_HEADERS = {
 COLUMN_BY_HEADER = {**ALARM_HEADERS, **ACCIDENT_HEADERS, "timestamp": "logged_at", "entered at": "entered_at"}
 
 # These say where a row came from. They are not data: they keep their types and do not make a row non-blank.
-ORIGIN_COLUMNS = ("row_no", "file_id", "sheet_row")
+ORIGIN_COLUMNS = ("row_no", "file_id", "file_digest", "sheet_row")
 
 ALARMS = (
     "row_no bigint, driver string, alarm_type string, speed_kmh string, alarm_duration string, "

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetrisk.operators.cleaning import present_columns
+from fleetrisk.operators.ranking import number_rows
 from fleetrisk.sources import schemas, xlsx
+from fleetrisk.sources.files import empty_files
+from fleetrisk.sources.literals import small_table
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 OK, MISSING_KEY, UNREADABLE = "ok", "missing key", "unreadable"
 
-# Unexpected headers beyond this many are kept together as JSON, so that stray files cannot make the table too wide.
-MAX_OTHER_COLUMNS = 100
-OVERFLOW_COLUMN = "other_cells"
+# Each file has this many row numbers to itself, which is more than a sheet can have rows.
+_ROWS_PER_FILE = 2**31
 
 
 @dataclass(frozen=True)
@@ -39,9 +42,11 @@ ACCIDENT_LAYOUT = Layout("accident", "employee no", schemas.ACCIDENT_HEADERS)
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``.xlsx`` files in and below a folder, with their paths as ids."""
+    """The ``.xlsx`` files in and below a folder, with their paths as ids."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    return reader.load(folder).select(
+    empty = [(path, b"") for path in empty_files(spark, folder, ".xlsx")]
+    files = reader.load(folder).select("path", "content").union(small_table(spark, empty, "path string, bytes binary"))
+    return files.select(
         F.col("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
@@ -93,23 +98,25 @@ def sheet_rows(records: DataFrame, layout: Layout, keep_other_columns: bool = Fa
     if keep_other_columns:
         columns |= _other_columns(records, layout)
     data = records.where(F.col("sheet_row").isNotNull())
-    return data.select("file_id", "sheet_row", *(value.alias(name) for name, value in columns.items()))
+    origin = present_columns(data, schemas.ORIGIN_COLUMNS)
+    return data.select(*origin, *(value.alias(name) for name, value in columns.items()))
+
+
+def number_sheet_rows(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add a unique ``row_no`` that rises, with gaps, in (``file_id``, ``sheet_row``) order. Only files are sorted."""
+    files = number_rows(records.where(F.col("sheet_row").isNull()).select("file_id"), ["file_id"])
+    starts = files.select("file_id", ((F.col("place").cast("long") - 1) * _ROWS_PER_FILE).alias("row_no"))
+    return rows.join(starts, "file_id").withColumn("row_no", F.col("row_no") + F.col("sheet_row"))
 
 
 def _other_columns(records: DataFrame, layout: Layout) -> dict[str, Column]:
-    expected = list(layout.column_by_header)
-    most_common = (
-        records.where(F.array_contains("headers", layout.key_header))
-        .select(F.explode(F.array_except("headers", F.lit(expected))).alias("header"))
-        .groupBy("header")
-        .count()
-        .orderBy(F.desc("count"), "header")
-        .take(MAX_OTHER_COLUMNS + 1)
-    )
-    taken = {*schemas.ORIGIN_COLUMNS, OVERFLOW_COLUMN, *layout.column_by_header.values()}
-    headers = sorted({row.header for row in most_common[:MAX_OTHER_COLUMNS]} - taken)
-    columns = {header: F.col("cells")[header] for header in headers}
-    if len(headers) < len(most_common):
-        rest = F.map_filter("cells", lambda header, _: ~header.isin(expected + headers))
-        columns[OVERFLOW_COLUMN] = F.when(F.size(rest) > 0, F.to_json(rest))
+    """A column for every further header. One that is named like a column of the library gets underscores added."""
+    others = F.explode(F.array_except("headers", F.lit(list(layout.column_by_header)))).alias("header")
+    found = records.where(F.array_contains("headers", layout.key_header)).select(others).distinct()
+    reserved, columns = {*schemas.ORIGIN_COLUMNS, *layout.column_by_header.values()}, {}
+    for header in sorted(found.toArrow()["header"].to_pylist()):
+        name = header
+        while name in reserved or name in columns:
+            name += "_"
+        columns[name] = F.col("cells")[header]
     return columns

@@ -1,6 +1,5 @@
 import html
 import io
-import json
 import random
 import re
 import zipfile
@@ -70,16 +69,27 @@ def test_columns_are_aligned_by_header_and_all_are_stored(spark, tmp_path, out_d
         (2, 4, None, None),
     ]
     stored = TableFolder(spark, out_dir).read("alarms")
-    assert stored.columns[8:] == ["unnamed 3", "unnamed 4", "vehicle", "row_no"]
+    assert stored.columns[9:] == ["unnamed 3", "unnamed 4", "vehicle", "row_no"]
     assert column(stored, "unnamed 4") == ["stray", None, None, None]
     assert len(set(column(stored, "row_no"))) == 4
 
 
-def test_rare_headers_beyond_the_column_limit_are_kept_as_json(spark, tmp_path, out_dir, monkeypatch):
-    monkeypatch.setattr(workbooks, "MAX_OTHER_COLUMNS", 1)
-    ingest_files(spark, tmp_path, GOOD, workbook([["Driver", "Vehicle", "No. 1", "file_id"], [8, "V-2", "a", "b"]]))
+def test_every_header_gets_its_own_column(spark, tmp_path, out_dir):
+    headers = ["Driver", *(f"No. {number}" for number in range(150)), "Timestamp", "file_id"]
+    ingest_files(spark, tmp_path, GOOD, workbook([headers, [header.upper() for header in headers]], addressed=False))
     row = TableFolder(spark, out_dir).read("alarms").where("file_id = 2").first()
-    assert (row.vehicle, json.loads(row.other_cells)) == ("V-2", {"no. 1": "a", "file_id": "b"})
+    assert [row[f"no. {number}"] for number in range(150)] == [f"NO. {number}" for number in range(150)]
+    assert (row.timestamp, row.file_id_, row.vehicle) == ("TIMESTAMP", "FILE_ID", None)
+
+
+def test_row_numbers_follow_file_and_sheet_order_under_any_partitioning(spark, tmp_path, out_dir, monkeypatch):
+    numberings = []
+    for tasks in (1, 5):
+        monkeypatch.setattr(workbooks, "spread_files", lambda files, tasks=tasks: files.repartition(tasks, "file_id"))
+        ingest_files(spark, tmp_path, *[GOOD] * 12)
+        numberings.append(sorted_rows(TableFolder(spark, out_dir).read("alarms").select("row_no", "file_id", "sheet_row")))
+    assert numberings[0] == numberings[1]
+    assert [row[1:] for row in numberings[0]] == [(file_id, row) for file_id in range(1, 13) for row in (2, 3)]
 
 
 def test_bad_files_are_listed_with_a_reason_and_do_not_stop_the_load(spark, tmp_path, out_dir):
@@ -104,6 +114,7 @@ def test_folders_of_files_load_into_tables_that_the_summary_can_read(spark, tmp_
     files = {
         "alarm_workbooks/north/march.xlsx": GOOD,
         "alarm_workbooks/south/march.XLSX": GOOD,
+        "alarm_workbooks/south/empty.xlsx": b"",
         "alarm_workbooks/notes.txt": b"not an upload",
         "accident_workbooks/register.xlsx": workbook([["Injury", "Employee No"], [True, 7]]),
     }
@@ -111,6 +122,8 @@ def test_folders_of_files_load_into_tables_that_the_summary_can_read(spark, tmp_
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
     ingest.ingest_alarm_workbooks(spark, str(tmp_path), out_dir)
+    skipped = TableFolder(spark, out_dir).read("skipped_alarm_workbooks")
+    assert sorted_rows(skipped.select("file_name", "status")) == [("empty.xlsx", "unreadable")]
     assert ingest.ingest_accident_workbooks(spark, str(tmp_path), out_dir).first().injury == "True"
     assert summaries.driver_summary(spark, out_dir).first()[:3] == ("7", 4, 1)
     with pytest.raises(InputError, match="neither a table"):
