@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.risk import risk_band
+from fleetrisk.functions.text import named
 from fleetrisk.ml.classifiers import fit_baseline_forest, model_features, score_probability
 from fleetrisk.ml.examples import LEAST_PER_CLASS, arrange
 from fleetrisk.ml.sampling import stratified_split
-from fleetrisk.ml.tasks import BASELINE, RiskTask
+from fleetrisk.ml.tasks import BASELINE, MAX_TRAINING_DRIVERS, RiskTask
 from fleetrisk.operators.alarm_types import LEADING_TYPES, type_columns
 from fleetrisk.operators.features import feature_labels
 from fleetrisk.scratch import materialize
@@ -80,18 +81,20 @@ def training_gate(drivers: DataFrame, *tasks: RiskTask) -> DataFrame:
     return drivers.agg(F.array(*checks).alias("tasks")).select(F.inline("tasks"))
 
 
-def baseline_risk(summary: DataFrame) -> BaselineResult:
+def baseline_risk(summary: DataFrame, max_training_drivers: int | None = MAX_TRAINING_DRIVERS) -> BaselineResult:
     """Fit the forest on 70% of the drivers, then score and band all of them."""
     summary = materialize(summary)
-    task = baseline_task(summary)
+    task = baseline_task(summary).bounded_to(max_training_drivers)
     gate = training_gate(summary, task).first()
     if not gate.trainable:
         log.warning("too little data for the baseline model: %s", gate.asDict())
         unscored = summary.withColumns({name: F.lit(None).cast(kind) for name, kind in SCORE_TYPES.items()})
         return BaselineResult(False, unscored, small_table(summary.sparkSession, [], IMPORTANCE_SCHEMA))
-    examples = arrange(stratified_split(summary, task.label), gate.drivers)
+    needed = summary.select("driver", task.label, *map(named, task.features))
+    examples = arrange(stratified_split(needed, task.label), gate.drivers)
     model = fit_baseline_forest(examples.where(~F.col("is_test")), task)
     scored = score_probability(model, examples, task.score).withColumn("risk_category", risk_band(F.col(task.score)))
+    scored = summary.join(scored.select("driver", *SCORE_TYPES), "driver")
     return BaselineResult(True, scored, feature_importance(model, summary))
 
 

@@ -1,6 +1,5 @@
 """The classifiers. Each fit gives a pipeline that carries its feature list, so a saved model can score by itself."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -15,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.ml.examples import ClassSizes, class_sizes
+from fleetrisk.ml.examples import ClassSizes, bounded_examples, class_sizes
 from fleetrisk.ml.sampling import SEED, balanced_weight
 from fleetrisk.ml.tasks import RiskTask, model_input
 
@@ -23,14 +22,11 @@ Fit = Callable[[DataFrame, RiskTask], PipelineModel]
 
 TREES = 100
 DEEPEST_MLLIB_TREE = 30
-# A forest is held in one place and broadcast for scoring, so it must not grow with the fleet. Beyond this many
-# training drivers, a leaf has to hold more than one.
-MAX_LEAVES = 10_000
 
 
-def fit_logistic(examples: DataFrame, task: RiskTask) -> PipelineModel:
+def fit_logistic(examples: DataFrame, task: RiskTask, sizes: ClassSizes | None = None) -> PipelineModel:
     """Minimise the class-balanced logistic loss plus half the squared coefficients, in the features' own units."""
-    sizes = class_sizes(examples, task.label)
+    sizes = sizes or class_sizes(examples, task.label)
     # MLlib averages the loss over the weights, which sum to the number of drivers; the penalty is scaled to match.
     logistic = LogisticRegression(
         maxIter=1000, tol=1e-10, regParam=1 / sizes.drivers, standardization=False, weightCol="weight"
@@ -39,13 +35,12 @@ def fit_logistic(examples: DataFrame, task: RiskTask) -> PipelineModel:
 
 
 def fit_random_forest(examples: DataFrame, task: RiskTask, depth: int = DEEPEST_MLLIB_TREE) -> PipelineModel:
-    """100 class-balanced trees, by default as deep as MLlib allows."""
-    sizes = class_sizes(examples, task.label)
+    """100 class-balanced trees, by default as deep as MLlib allows, on at most ``task.max_training_drivers``."""
+    examples, sizes = bounded_examples(examples, task)
     forest = RandomForestClassifier(
         numTrees=TREES,
         maxDepth=depth,
         featureSubsetStrategy="sqrt",
-        minInstancesPerNode=math.ceil(sizes.drivers / MAX_LEAVES),
         weightCol="weight",
         # Without this, the whole forest grown so far is sent to every task at every level.
         cacheNodeIds=True,

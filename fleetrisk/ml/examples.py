@@ -1,13 +1,14 @@
 """Laying out a task's drivers for fitting."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import NotTrainableError
-from fleetrisk.ml.sampling import stratified_folds, stratified_split
+from fleetrisk.ml.sampling import stratified_folds, stratified_sample, stratified_split
 from fleetrisk.ml.tasks import RiskTask
 from fleetrisk.scratch import materialize
 
@@ -31,6 +32,35 @@ def class_sizes(drivers: DataFrame, label: str) -> ClassSizes:
     return ClassSizes(*drivers.agg(F.count("*"), F.count_if(F.col(label) == 1)).first())
 
 
+def checked_class_sizes(
+    drivers: DataFrame, tasks: Sequence[RiskTask], least_per_class: int = LEAST_PER_CLASS
+) -> list[ClassSizes]:
+    """Count the classes of all tasks in one pass, and raise ``NotTrainableError`` if one is too small."""
+    count, *positives = drivers.agg(F.count("*"), *[F.count_if(F.col(task.label) == 1) for task in tasks]).first()
+    all_sizes = [ClassSizes(count, positive) for positive in positives]
+    for task, sizes in zip(tasks, all_sizes):
+        if sizes.smaller_class < least_per_class:
+            raise NotTrainableError(
+                f"{task.name} needs at least {least_per_class} drivers in each class, "
+                f"but {sizes.positives} of {sizes.drivers} have {task.label} = 1"
+            )
+    return all_sizes
+
+
+def bounded_examples(examples: DataFrame, task: RiskTask) -> tuple[DataFrame, ClassSizes]:
+    """At most ``task.max_training_drivers`` of the examples, in their class shares; no class is left out."""
+    sizes, bound = class_sizes(examples, task.label), task.max_training_drivers
+    if bound is None or sizes.drivers <= bound:
+        return examples, sizes
+    if bound < 2:
+        raise ValueError("max_training_drivers must leave room for both classes")
+    least = min(sizes.smaller_class, 1)
+    positives = min(max(round(bound * sizes.positives / sizes.drivers), least), bound - least)
+    needed = examples.select("driver", task.label, *task.features)
+    sample = stratified_sample(needed, task.label, bound - positives, positives)
+    return arrange(sample, bound), ClassSizes(bound, positives)
+
+
 def all_examples(drivers: DataFrame, task: RiskTask) -> DataFrame:
     """The drivers, ready for a fit on all of them."""
     drivers, count = _checked(drivers, task, LEAST_PER_CLASS)
@@ -62,10 +92,4 @@ def arrange(drivers: DataFrame, count: int) -> DataFrame:
 
 def _checked(drivers: DataFrame, task: RiskTask, least_per_class: int) -> tuple[DataFrame, int]:
     drivers = materialize(drivers)
-    sizes = class_sizes(drivers, task.label)
-    if sizes.smaller_class < least_per_class:
-        raise NotTrainableError(
-            f"{task.name} needs at least {least_per_class} drivers in each class, "
-            f"but {sizes.positives} of {sizes.drivers} have {task.label} = 1"
-        )
-    return drivers, sizes.drivers
+    return drivers, checked_class_sizes(drivers, [task], least_per_class)[0].drivers

@@ -32,11 +32,17 @@ def stratified_folds(drivers: DataFrame, label: str, folds: int, seed: int = SEE
     return _in_random_order(drivers, [label], seed).select(*drivers.columns, fold.alias("fold"))
 
 
-def balanced_weights(drivers: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+def stratified_sample(drivers: DataFrame, label: str, negatives: int, positives: int, seed: int = SEED + 1) -> DataFrame:
+    """So many drivers of each class, drawn independently of the hold-out split."""
+    wanted = F.when(F.col(label) == 1, positives).otherwise(negatives)
+    return _in_random_order(drivers, [label], seed).where(F.col("_position") < wanted).select(*drivers.columns)
+
+
+def balanced_weights(drivers: DataFrame, label: str, by: Sequence[str] = (), fixed_groups: bool = False) -> DataFrame:
     """Add a ``weight`` under which both classes have the same total and all weights sum to the number of drivers."""
     sizes = drivers.groupBy(*by).agg(F.count("*").alias("_drivers"), F.sum(label).alias("_positives"))
     weight = balanced_weight(F.col(label), F.col("_drivers"), F.col("_positives"))
-    return attach_group_values(drivers, sizes, by).select(*drivers.columns, weight.alias("weight"))
+    return attach_group_values(drivers, sizes, by, fixed_groups).select(*drivers.columns, weight.alias("weight"))
 
 
 def balanced_weight(label: Column, drivers: Column, positives: Column) -> Column:

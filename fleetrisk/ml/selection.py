@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.ml.classifiers import CANDIDATES, Fit, fit_logistic, score_probability
-from fleetrisk.ml.examples import all_examples, fold_examples, holdout_examples
+from fleetrisk.ml.examples import arrange, checked_class_sizes, fold_examples, holdout_examples
 from fleetrisk.ml.metrics import AUC_PLACES, roc_auc
 from fleetrisk.ml.tasks import RiskTask
 from fleetrisk.scratch import materialize
@@ -105,12 +105,17 @@ def fold_aucs(predictions: DataFrame) -> DataFrame:
     return aucs.withColumns({"mean_auc": F.avg("auc").over(model), "std_auc": F.stddev_samp("auc").over(model)})
 
 
-def logistic_coefficients(drivers: DataFrame, task: RiskTask) -> DataFrame:
-    """The intercept and each feature's coefficient in the logistic model fitted on all drivers."""
-    logistic = fit_logistic(all_examples(drivers, task), task).stages[-1]
-    terms = zip(("intercept", *task.features), (logistic.intercept, *logistic.coefficients.toArray()))
-    rows = [(task.name, term, float(coefficient)) for term, coefficient in terms]
-    return small_table(drivers.sparkSession, rows, "task string, term string, coefficient double")
+def logistic_coefficients(drivers: DataFrame, *tasks: RiskTask) -> DataFrame:
+    """The intercept and each feature's coefficient in each task's logistic model, fitted on all stored drivers."""
+    spark, sizes = drivers.sparkSession, checked_class_sizes(drivers, tasks)
+    examples = arrange(drivers, sizes[0].drivers)
+    models = run_together(spark, [partial(fit_logistic, examples, *pair) for pair in zip(tasks, sizes)])
+    rows = []
+    for task, model in zip(tasks, models):
+        logistic = model.stages[-1]
+        terms = zip(("intercept", *task.features), (logistic.intercept, *logistic.coefficients.toArray()))
+        rows += [(task.name, term, float(coefficient)) for term, coefficient in terms]
+    return small_table(spark, rows, "task string, term string, coefficient double")
 
 
 def _predict_unseen(examples: DataFrame, task: RiskTask, name: str, is_unseen: Column, *kept: str) -> DataFrame:

@@ -14,15 +14,26 @@ from fleetrisk.operators import features
 from fleetrisk.operators.accidents import accidents_since, flag_accidents
 from fleetrisk.operators.cleaning import present_columns
 
+MAX_TRAINING_DRIVERS = 50_000
+
 
 @dataclass(frozen=True)
 class RiskTask:
-    """Predict the 0/1 column ``label`` from ``features``, giving the probability column ``score``."""
+    """Predict the 0/1 column ``label`` from ``features``, giving the probability column ``score``.
+
+    A forest grows with the drivers that it learns from and is held in one place. So it learns from a seeded,
+    stratified sample of at most ``max_training_drivers``, or from all if that is ``None``. Every driver is scored.
+    """
 
     name: str
     features: tuple[str, ...]
     label: str
     score: str
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS
+
+    def bounded_to(self, max_training_drivers: int | None) -> "RiskTask":
+        """The task with another bound on a forest's training drivers."""
+        return replace(self, max_training_drivers=max_training_drivers)
 
     def with_features(self, more: Iterable[str]) -> "RiskTask":
         """The task with further features."""

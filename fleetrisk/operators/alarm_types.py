@@ -3,7 +3,6 @@
 Types always compare exactly, so case and space variants and the text ``nan`` are types of their own.
 """
 
-import logging
 import re
 from collections.abc import Mapping, Sequence
 
@@ -12,15 +11,13 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS, severity_weight
 from fleetrisk.operators.ranking import number_rows
-
-log = logging.getLogger(__name__)
+from fleetrisk.scratch import materialize
 
 # The key under which a count column's metadata holds its alarm type. Spark keeps metadata in Parquet files.
 TYPE_METADATA = "alarm_type"
 
-# The first types in code point order always get a column, because the baseline model uses them.
+# The baseline model uses the counts of so many types, the first in code point order.
 LEADING_TYPES = 10
-MAX_TYPE_COLUMNS = 500
 
 
 def alarm_type_frequency(alarms: DataFrame) -> DataFrame:
@@ -70,14 +67,15 @@ def type_column_names(types: Sequence[str]) -> dict[str, str]:
     in code point order, so a stray variant never changes what an existing column means.
     """
     words = {name: re.findall(r"[^\W_]+", name.casefold()) for name in types}
-    columns: dict[str, str] = {}
+    types_by_column: dict[str, str] = {}
     for name in sorted(words, key=lambda name: (name != " ".join(words[name]), name)):
         column = stem = "_".join(["alarm", *(words[name] or ["unnamed"])])
         spelling = 1
-        while column in columns.values():
+        while column in types_by_column:
             spelling += 1
             column = f"{stem}_{spelling}"
-        columns[name] = column
+        types_by_column[column] = name
+    columns = {name: column for column, name in types_by_column.items()}
     return {name: columns[name] for name in words}
 
 
@@ -89,20 +87,19 @@ def type_count_aggregates(types: Sequence[str]) -> list[Column]:
     ]
 
 
-def discovered_type_aggregates(alarms: DataFrame, columns: int = MAX_TYPE_COLUMNS) -> list[Column]:
-    """One count for every type in the data.
+def type_map_aggregate() -> Column:
+    """``type_counts``: a map from type to ``alarms``, out of rows that have each type at most once per group."""
+    entry = F.when(F.col("alarm_type").isNotNull(), F.struct("alarm_type", "alarms"))
+    return F.map_from_entries(F.collect_list(entry)).alias("type_counts")
 
-    If free text has leaked into the type column and there are more than ``columns`` types, only the leading and the
-    most frequent ones get a count of their own, and ``alarms_of_other_types`` counts all the rest. Their
-    single counts are in ``driver_type_counts``.
-    """
-    types = first_alarm_types(alarms, columns + 1)
-    if len(types) <= columns:
-        return type_count_aggregates(types)
-    log.warning("there are over %d alarm types; the rarer ones are counted together", columns)
-    frequent = _typed(alarms).groupBy("alarm_type").count().orderBy(F.desc("count"), "alarm_type").take(columns)
-    types = sorted({*types[:LEADING_TYPES], *(row.alarm_type for row in frequent)})
-    return [*type_count_aggregates(types), F.count_if(~F.col("alarm_type").isin(types)).alias("alarms_of_other_types")]
+
+def spread_type_counts(stored_drivers: DataFrame) -> list[Column]:
+    """One zero-filled column, carrying its type as metadata, for every type in any driver's ``type_counts``."""
+    found = stored_drivers.select(F.explode(F.map_keys("type_counts")).alias("alarm_type")).distinct()
+    return [
+        F.zeroifnull(F.try_element_at("type_counts", F.lit(name))).alias(column, metadata={TYPE_METADATA: name})
+        for name, column in type_column_names(sorted(found.toArrow()["alarm_type"].to_pylist())).items()
+    ]
 
 
 def type_columns(table: DataFrame) -> dict[str, str]:
@@ -112,7 +109,11 @@ def type_columns(table: DataFrame) -> dict[str, str]:
 
 def alarm_type_pivot(alarms: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One row per driver with a zero-filled count for each listed type, or for every type in the data."""
-    counts = discovered_type_aggregates(alarms) if types is None else type_count_aggregates(types)
+    if types is None:
+        pairs = alarms.groupBy("driver", "alarm_type").agg(F.count("*").alias("alarms"))
+        drivers = materialize(pairs.groupBy("driver").agg(type_map_aggregate()))
+        return drivers.select("driver", *spread_type_counts(drivers))
+    counts = type_count_aggregates(types)
     return alarms.groupBy("driver").agg(*counts) if counts else alarms.select("driver").distinct()
 
 

@@ -4,7 +4,8 @@ The input has one row per driver and group, and group keys are not null.
 
 An integer column is taken to hold counts. Counts that sum to N take fewer than sqrt(2N) distinct values, so a group
 shrinks to a short frequency table on which windows are cheap and all results exact. Any other column, such as a
-score, can differ for every driver; it is only ever aggregated, never sorted or gathered by group.
+score, can differ for every driver; it is only ever aggregated, never sorted or gathered by group. With
+``fixed_groups``, a caller promises that the groups do not grow with the data, and their statistics are broadcast.
 """
 
 import math
@@ -25,14 +26,16 @@ NEGLIGIBLE_DENSITY = 1e-12
 _POOLING_WIDTH = 1 / 32
 
 
-def histogram(table: DataFrame, column: str, by: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+def histogram(
+    table: DataFrame, column: str, by: Sequence[str] = (), bins: int = BINS, fixed_groups: bool = False
+) -> DataFrame:
     """``drivers`` in equal bins from each group's least to its greatest value, empty bins included.
 
     The greatest value is in the last bin. If all values are equal, the bins reach 0.5 to either side.
     """
     low, high = F.col("low"), F.col("high")
     margin = F.when(low == high, 0.5).otherwise(0.0)
-    values = _weighted_values(table, column, by).withColumns({"low": low - margin, "high": high + margin})
+    values = _weighted_values(table, column, by, fixed_groups).withColumns({"low": low - margin, "high": high + margin})
     position = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1)).cast("int")
     filled = (
         values.groupBy(*by, "low", "high", position.alias("bin"))
@@ -50,12 +53,19 @@ def histogram(table: DataFrame, column: str, by: Sequence[str] = (), bins: int =
     )
 
 
-def kde_curve(table: DataFrame, column: str, by: Sequence[str] = (), points: int = 200, bins: int = BINS) -> DataFrame:
+def kde_curve(
+    table: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    points: int = 200,
+    bins: int = BINS,
+    fixed_groups: bool = False,
+) -> DataFrame:
     """A Gaussian density over each group's range, with its ``height`` scaled to lie over the histogram.
 
     The bandwidth follows Scott's rule. A group with fewer than two distinct values has no curve.
     """
-    values = _with_bandwidth(_weighted_values(table, column, by))
+    values = _with_bandwidth(_weighted_values(table, column, by, fixed_groups))
     if not _holds_counts(table, column):
         values = _pool_close_values(values, by)
     height = F.col("density") * F.col("drivers") * (F.col("high") - F.col("low")) / bins
@@ -99,7 +109,7 @@ def _holds_counts(table: DataFrame, column: str) -> bool:
     return isinstance(table.schema[column].dataType, IntegralType)
 
 
-def _weighted_values(table: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def _weighted_values(table: DataFrame, column: str, by: Sequence[str], fixed_groups: bool) -> DataFrame:
     """Each distinct ``value`` and its ``weight``, with the group's ``drivers``, ``low``, ``high`` and ``deviation``."""
     if _holds_counts(table, column):
         return _frequencies(table, column, by)
@@ -110,7 +120,7 @@ def _weighted_values(table: DataFrame, column: str, by: Sequence[str]) -> DataFr
         F.max(value).alias("high"),
         F.stddev_samp(value).alias("deviation"),
     )
-    return attach_group_values(_distinct_values(table, column, by), groups, by)
+    return attach_group_values(_distinct_values(table, column, by), groups, by, fixed_groups)
 
 
 def _distinct_values(table: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

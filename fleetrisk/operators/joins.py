@@ -30,11 +30,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_b
     return salted.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
-def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str], fixed_groups: bool = False) -> DataFrame:
     """Add to each row the columns of its group's one row in ``groups``, where groups are few and large.
 
     Every group's row is copied to every salt. Without ``by`` there is one group, and the salt is the whole key.
+    ``fixed_groups`` says that the code, not the data, decides which groups there are, so they can be broadcast.
     """
+    if by and fixed_groups:
+        return rows.join(F.broadcast(groups), list(by))
     copies = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_salt_count(rows) - 1))))
     return rows.withColumn(_SALT, _salt(rows, rows.columns)).join(copies, [*by, _SALT]).drop(_SALT)
 

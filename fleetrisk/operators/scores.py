@@ -55,6 +55,12 @@ def risk_leaderboards(boards: DataFrame, accidents: DataFrame, places: int = BOA
     return flag_accidents(leaders.select("board", "place", "driver", "score", band), accidents)
 
 
+def overall_leaderboard(scores: RiskScores, places: int = BOARD_PLACES) -> DataFrame:
+    """The drivers with the highest overall index, each with the three scores that make it up."""
+    combined = join_risk_scores(scores).select("driver", *SCORE_COLUMNS, "overall_risk_index")
+    return top_rows(combined, [F.desc("overall_risk_index"), "driver"], places).select("place", *combined.columns)
+
+
 def top_at_risk(scored_summary: DataFrame, places: int = 10) -> DataFrame:
     """The drivers with the highest ``risk_score``, with their alarm total, accident flag and band."""
     leaders = top_rows(scored_summary, [F.desc("risk_score"), "driver"], places)

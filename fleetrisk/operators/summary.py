@@ -13,15 +13,16 @@ from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS, severit
 from fleetrisk.functions.clock import hour_of_day
 from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.accidents import flag_accidents
-from fleetrisk.operators.alarm_types import discovered_type_aggregates, type_count_aggregates
-from fleetrisk.operators.cleaning import project_columns
+from fleetrisk.operators.alarm_types import spread_type_counts, type_map_aggregate
+from fleetrisk.operators.cleaning import present_columns, project_columns
 from fleetrisk.operators.features import (
+    HOUR_COLUMNS,
     distinct_lines,
     hour_aggregates,
     join_driver_features,
-    routes_per_driver,
     total_aggregate,
 )
+from fleetrisk.scratch import materialize
 
 SUMMARY_COLUMNS = (
     "driver",
@@ -35,6 +36,12 @@ SUMMARY_COLUMNS = (
     "speed_max",
     "speed_min",
 )
+# The summary columns that come from each optional alarm column.
+FEATURES_BY_SOURCE = {
+    "alarm_type": ("severity_score",),
+    "speed_kmh": ("avg_speed", "speed_mean", "speed_std", "speed_max", "speed_min"),
+    "operation_line": ("routes",),
+}
 
 
 def driver_summary(
@@ -51,20 +58,23 @@ def driver_summary(
     return project_columns(with_summary_columns(tallies, accidents), SUMMARY_COLUMNS)
 
 
-def detailed_summary(
-    alarms: DataFrame, accidents: DataFrame, types: Sequence[str] | None = None, time_column: str | None = "logged_at"
-) -> DataFrame:
-    """The summary with each driver's alarms per type (every type in the data unless listed) and per hour of day."""
-    counts = discovered_type_aggregates(alarms) if types is None else type_count_aggregates(types)
+def detailed_summary(alarms: DataFrame, accidents: DataFrame, time_column: str | None = "logged_at") -> DataFrame:
+    """The summary with each driver's alarms per hour of day and per type, for every type in the data.
+
+    One scan finds each driver's types and lines, and a second one the figures of fixed width. Reading two columns
+    again costs less than shuffling all those figures once per driver and type or line.
+    """
+    hours = []
     if time_column in alarms.columns:
         alarms = alarms.withColumn("_hour", hour_of_day(F.col(time_column)))
-        counts += hour_aggregates(F.col("_hour"))
-    tallies = tally_drivers(alarms.drop("operation_line"), other_aggregates=counts)
-    count_columns = tallies.columns[len(tallies.columns) - len(counts) :]
-    if "operation_line" in alarms.columns:
-        # Reading two columns again costs less than shuffling all the counts once per driver and line.
-        tallies = join_driver_features(tallies, routes_per_driver(alarms))
-    return project_columns(with_summary_columns(tallies, accidents), [*SUMMARY_COLUMNS, *count_columns])
+        hours = hour_aggregates(F.col("_hour"))
+    tallies, type_counts = tally_drivers(alarms.drop("operation_line"), other_aggregates=hours), []
+    if listed := present_columns(alarms, ["alarm_type", "operation_line"]):
+        lists = materialize(_types_and_lines(alarms, listed))
+        tallies = join_driver_features(tallies, lists)
+        type_counts = spread_type_counts(lists) if "alarm_type" in listed else []
+    table = with_summary_columns(tallies, accidents)
+    return table.select(*present_columns(table, SUMMARY_COLUMNS), *type_counts, *present_columns(table, HOUR_COLUMNS))
 
 
 def tally_drivers(
@@ -129,6 +139,13 @@ def with_summary_columns(tallies: DataFrame, accidents: DataFrame) -> DataFrame:
     return flag_accidents(tallies.withColumns(columns), accidents)
 
 
+def _types_and_lines(alarms: DataFrame, listed: Sequence[str]) -> DataFrame:
+    """Each driver's ``type_counts`` and ``lines``, as far as their source columns are listed."""
+    folds = {"alarm_type": type_map_aggregate(), "operation_line": F.collect_list("operation_line").alias("lines")}
+    pairs = alarms.groupingSets([["driver", name] for name in listed], "driver", *listed)
+    return pairs.agg(F.count("*").alias("alarms")).groupBy("driver").agg(*[folds[name] for name in listed])
+
+
 def _deviations_between_tallies() -> Column:
     """The sum over tallies of ``readings * (their mean - overall mean) ** 2``.
 

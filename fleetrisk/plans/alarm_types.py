@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS
 from fleetrisk.operators import accidents, alarm_types, distributions
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.plans.inputs import Results
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
@@ -20,27 +20,27 @@ _BY_TYPE = ("alarm_type",)
 
 def alarm_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fleet's alarms per type, most frequent first."""
-    return alarm_types.alarm_type_frequency(Inputs(spark, data_dir).alarms())
+    return alarm_types.alarm_type_frequency(Results(spark, data_dir).alarms())
 
 
 def distinct_alarm_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alarm types that occur, in code point order."""
-    return alarm_types.distinct_alarm_types(Inputs(spark, data_dir).alarms())
+    return alarm_types.distinct_alarm_types(Results(spark, data_dir).alarms())
 
 
 def driver_type_counts(spark: SparkSession, data_dir: str, alarm_type: str | None = None) -> DataFrame:
     """Count alarms per driver and type, optionally for one type only."""
-    return alarm_types.filter_alarm_type(alarm_types.driver_type_counts(Inputs(spark, data_dir).alarms()), alarm_type)
+    return alarm_types.filter_alarm_type(alarm_types.driver_type_counts(Results(spark, data_dir).alarms()), alarm_type)
 
 
 def alarm_type_pivot(spark: SparkSession, data_dir: str, types: tuple[str, ...] = WEIGHTED_TYPES) -> DataFrame:
     """Spread each driver's alarm counts into one column per listed type, by default the ten with a weight."""
-    return alarm_types.alarm_type_pivot(Inputs(spark, data_dir).alarms(), types)
+    return alarm_types.alarm_type_pivot(Results(spark, data_dir).alarms(), types)
 
 
 def alarm_type_pivot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each driver's alarm counts into one column for every type in the data, spelling variants apart."""
-    return alarm_types.alarm_type_pivot(Inputs(spark, data_dir).alarms())
+    return alarm_types.alarm_type_pivot(Results(spark, data_dir).alarms())
 
 
 def severity_breakdown(
@@ -50,12 +50,12 @@ def severity_breakdown(
     default_weight: float = DEFAULT_WEIGHT,
 ) -> DataFrame:
     """Explain each driver's severity score by the alarm types that make it up."""
-    return alarm_types.severity_breakdown(Inputs(spark, data_dir).alarms(), weights, default_weight)
+    return alarm_types.severity_breakdown(Results(spark, data_dir).alarms(), weights, default_weight)
 
 
 def accident_rate_by_alarm_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare accident rates of drivers with and without each type, as evidence for the severity weights."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Results(spark, data_dir)
     return accidents.accident_rate_by_alarm_type(inputs.alarms(), inputs.accidents())
 
 
@@ -82,23 +82,15 @@ def type_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_type_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store box statistics, histogram, density and violin of alarms per driver for every type; return the first.
 
-    ``data_dir`` is the output folder of an analysis run, or holds raw alarms, which are then cleaned and stored first.
+    It reads the stored ``clean_alarms`` of ``data_dir`` or ``out_dir``, late alarms included, or else the raw alarms.
+    If there are none, or they have no types, it says so and leaves the report empty.
     """
-    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
-    if not inputs.folder.has("alarms"):
-        return write_alarm_type_report(inputs.folder, store)
-    store.write("clean_alarms", inputs.alarms())
-    return write_alarm_type_report(store, store)
-
-
-def write_alarm_type_report(analysis: TableFolder, store: TableFolder) -> DataFrame:
-    """Report on the stored cleaned alarms. If they or their types are missing, say so and leave the report empty."""
-    needed = "driver string, alarm_type string"
-    alarms = analysis.read("clean_alarms") if analysis.has("clean_alarms") else None
+    results = Results(spark, data_dir, also_in=out_dir)
+    alarms = results.alarms() if results.folder.has("alarms") else results.stored("clean_alarms")
     if alarms is None or "alarm_type" not in alarms.columns:
         problem = "is missing" if alarms is None else "has no alarm_type column"
-        log.warning("%s %s, so the alarm type report is empty", analysis.path("clean_alarms"), problem)
-        alarms = small_table(store.spark, [], needed)
+        log.warning("the alarm table of %s %s, so the alarm type report is empty", data_dir, problem)
+        alarms = small_table(spark, [], "driver string, alarm_type string")
     counts = materialize(alarm_types.driver_type_counts(alarms).drop("driver"))
     tables = {
         "alarm_type_report": distributions.box_stats(counts, "alarms", _BY_TYPE),
@@ -106,4 +98,4 @@ def write_alarm_type_report(analysis: TableFolder, store: TableFolder) -> DataFr
         "type_count_density": distributions.kde_curve(counts, "alarms", _BY_TYPE),
         "type_count_violin": distributions.violin_profile(counts, "alarms", _BY_TYPE),
     }
-    return store.write_all(tables)["alarm_type_report"]
+    return TableFolder.for_output(spark, out_dir).write_all(tables)["alarm_type_report"]

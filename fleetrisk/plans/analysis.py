@@ -1,68 +1,92 @@
-"""The analysis stage: cleaning, the driver summary and the baseline accident forest."""
+"""The analysis stage: cleaning, the driver summary and the baseline accident forest.
+
+``max_training_drivers`` bounds the stratified sample that the forest learns from; all drivers are scored all the same.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.risk import CLOSED_BANDS
 from fleetrisk.ml import baseline, metrics
+from fleetrisk.ml.tasks import MAX_TRAINING_DRIVERS
 from fleetrisk.operators import kpis, scores, summary
-from fleetrisk.operators.alarm_types import LEADING_TYPES, first_alarm_types
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
 
 
 def baseline_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble the baseline forest's features and label; store in ``baseline_type_legend`` what each count means."""
-    drivers = _baseline_summary(spark, data_dir, with_routes=False)
+    drivers = _feature_summary(spark, data_dir)
     TableFolder.for_output(spark, out_dir).write("baseline_type_legend", baseline.baseline_type_legend(drivers))
     return baseline.baseline_features(drivers)
 
 
-def baseline_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Fit the baseline forest and store ``baseline_risk``: every driver scored and banded, or null on too little data.
 
     The hold-out metrics, drivers per band, riskiest drivers and feature importances are stored beside it.
     """
-    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=True))
-    store = TableFolder.for_output(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
+    result = baseline.baseline_risk(summary.detailed_summary(inputs.alarms(), inputs.accidents()), max_training_drivers)
     scored = _store_baseline(store, result)
     if not result.trained:
         scored = store.write("baseline_risk", scored)
     return scored.select("driver", "total_alarms", "has_accident", "is_test", "risk_score", "risk_category")
 
 
-def baseline_feature_importance(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def baseline_feature_importance(
+    spark: SparkSession, data_dir: str, places: int = 10, max_training_drivers: int | None = MAX_TRAINING_DRIVERS
+) -> DataFrame:
     """List the features that the baseline forest relies on most."""
-    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=False))
+    result = baseline.baseline_risk(_feature_summary(spark, data_dir), max_training_drivers)
     return result.importances.where(F.col("place") <= places)
 
 
-def baseline_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_holdout_metrics(
+    spark: SparkSession, data_dir: str, max_training_drivers: int | None = MAX_TRAINING_DRIVERS
+) -> DataFrame:
     """Give the baseline forest's AUC and accuracy on its training and its hold-out drivers, to show overfitting."""
-    result = baseline.baseline_risk(_baseline_summary(spark, data_dir, with_routes=False))
+    result = baseline.baseline_risk(_feature_summary(spark, data_dir), max_training_drivers)
     return _metrics_by_split(result.scored)
 
 
-def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+    sample_rows: int | None = None,
+) -> DataFrame:
     """Run the analysis stage and return its totals.
 
     Stores ``clean_alarms``, ``clean_accidents`` and ``driver_summary``. With enough data for the baseline forest the
-    summary carries its scores, and the tables of ``baseline_risk`` are stored too.
+    summary carries its scores, and the tables of ``baseline_risk`` are stored too. With ``sample_rows`` it is a trial
+    on the first rows of the export, stored apart in the folder ``sample``, on which the reports can then be run.
     """
-    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
     inputs.folder.require("alarms", "accidents")
-    cleaned = store.write_all({"clean_alarms": inputs.alarms(), "clean_accidents": inputs.accidents()})
-    result = baseline.baseline_risk(summary.detailed_summary(cleaned["clean_alarms"], cleaned["clean_accidents"]))
+    alarms = inputs.alarms()
+    if sample_rows is not None:
+        alarms, store = inputs.sample_alarms(sample_rows), TableFolder(spark, store.path("sample", extension=""))
+    cleaned = store.write_all({"clean_alarms": alarms, "clean_accidents": inputs.accidents()})
+    drivers = summary.detailed_summary(cleaned["clean_alarms"], cleaned["clean_accidents"])
+    result = baseline.baseline_risk(drivers, max_training_drivers)
     scored = _store_baseline(store, result)
     drivers = scored.drop("is_test") if result.trained else scored.drop(*baseline.SCORE_TYPES)
     return kpis.run_summary(store.write("driver_summary", drivers), cleaned["clean_accidents"])
 
 
-def _baseline_summary(spark: SparkSession, data_dir: str, with_routes: bool) -> DataFrame:
+def _feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary without the routes and hours, which the forest does not use; for jobs that store no summary."""
     inputs = Inputs(spark, data_dir)
-    alarms = inputs.alarms() if with_routes else inputs.alarms().drop("operation_line")
-    types = first_alarm_types(alarms, LEADING_TYPES)
-    return summary.detailed_summary(alarms, inputs.accidents(), types, time_column=None)
+    return summary.detailed_summary(inputs.alarms().drop("operation_line"), inputs.accidents(), time_column=None)
 
 
 def _metrics_by_split(scored: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_speed_percentiles(Inputs(spark, data_dir).alarms())
 
 
-def approx_daily_route_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_daily_route_drivers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
+) -> DataFrame:
     """Store ``daily_route_sketches``, and estimate from them the distinct drivers per line by day and by month."""
-    daily = sketches.daily_route_sketches(Inputs(spark, data_dir).alarms())
+    daily = sketches.daily_route_sketches(Inputs(spark, data_dir, time_pattern).alarms())
     return sketches.route_drivers_by_period(TableFolder.for_output(spark, out_dir).write("daily_route_sketches", daily))
 
 

@@ -26,7 +26,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = sampling.SE
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight drivers so that both classes of each task count equally."""
-    return sampling.balanced_weights(_task_labels(spark, data_dir), "label", ["task"])
+    return sampling.balanced_weights(_task_labels(spark, data_dir), "label", ["task"], fixed_groups=True)
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from fleetrisk.operators import features
 from fleetrisk.plans.inputs import Inputs
 
 
-def alarm_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_flags(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
     """Show for each alarm what it contributes to the features: hour, night, fatigue, speeding and weight."""
-    return features.alarm_flags(Inputs(spark, data_dir).alarms())
+    return features.alarm_flags(Inputs(spark, data_dir, time_pattern).alarms())
 
 
 def alarms_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,16 @@ def severity_score(
     return features.severity_score(Inputs(spark, data_dir).alarms(), weights, default_weight)
 
 
-def hourly_alarm_profile(spark: SparkSession, data_dir: str, time_column: str = "logged_at") -> DataFrame:
+def hourly_alarm_profile(
+    spark: SparkSession, data_dir: str, time_column: str = "logged_at", time_pattern: str | None = None
+) -> DataFrame:
     """Count each driver's alarms in each of the 24 hours of the day."""
-    return features.hourly_alarm_profile(Inputs(spark, data_dir).alarms(), time_column)
+    return features.hourly_alarm_profile(Inputs(spark, data_dir, time_pattern).alarms(), time_column)
 
 
-def fatigue_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def fatigue_features(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
     """Build each driver's features and label for the fatigue task."""
-    return features.fatigue_features(Inputs(spark, data_dir).alarms())
+    return features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
 
 
 def speeding_features(spark: SparkSession, data_dir: str) -> DataFrame:

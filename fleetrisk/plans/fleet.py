@@ -1,4 +1,7 @@
-"""The driver report: headline figures, rankings and distributions over the driver summary."""
+"""The driver report: headline figures, rankings and distributions over the driver summary.
+
+``data_dir`` is the output folder of a finished run, whose stored summary is then all that is read, or holds raw tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from fleetrisk.operators import distributions, features, filters, kpis, ranking
 from fleetrisk.operators.alarm_types import type_columns
 from fleetrisk.operators.cleaning import present_columns, project_columns
 from fleetrisk.operators.routes import distinct_routes
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.plans.inputs import Results
 from fleetrisk.sources.tables import TableFolder
 
 REPORT_COLUMNS = ("driver", "total_alarms", "has_accident", "avg_speed", "routes")
@@ -16,66 +19,66 @@ REPORT_COLUMNS = ("driver", "total_alarms", "has_accident", "avg_speed", "routes
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give drivers, drivers with an accident and mean alarms for each choice of accident involvement."""
-    return kpis.kpis_by_accident_mode(Inputs(spark, data_dir).summary())
+    return kpis.kpis_by_accident_mode(Results(spark, data_dir).summary())
 
 
 def top_drivers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Find the drivers with the most alarms and the fastest ones, and show whether they had an accident."""
-    return ranking.top_drivers(Inputs(spark, data_dir).summary("speed_kmh"), places=places)
+    return ranking.top_drivers(Results(spark, data_dir).summary("speed_kmh"), places=places)
 
 
 def total_alarms_histogram(
-    spark: SparkSession, data_dir: str, least_alarms: int | None = 5, most_alarms: int | None = 200
+    spark: SparkSession, data_dir: str, least_alarms: int | None = None, most_alarms: int | None = None
 ) -> DataFrame:
-    """Give the histogram of total alarms per driver within a range; with both ends ``None``, of every driver."""
-    totals = features.alarms_per_driver(Inputs(spark, data_dir).alarms())
+    """Give the histogram of total alarms per driver, of every driver or of those within a range."""
+    totals = Results(spark, data_dir).alarm_totals()
     return kpis.total_alarms_histogram(totals, least_alarms, most_alarms)
 
 
 def total_alarms_density(
-    spark: SparkSession, data_dir: str, least_alarms: int | None = 5, most_alarms: int | None = 200
+    spark: SparkSession, data_dir: str, least_alarms: int | None = None, most_alarms: int | None = None
 ) -> DataFrame:
     """Give the smooth curve over the histogram of total alarms per driver."""
-    totals = features.alarms_per_driver(Inputs(spark, data_dir).alarms())
+    totals = Results(spark, data_dir).alarm_totals()
     return kpis.total_alarms_density(totals, least_alarms, most_alarms)
 
 
 def alarms_by_accident_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare total alarms of drivers with and without an accident by box statistics."""
-    return distributions.box_stats(Inputs(spark, data_dir).summary(), "total_alarms", ["has_accident"])
+    return distributions.box_stats(Results(spark, data_dir).summary(), "total_alarms", ["has_accident"])
 
 
 def alarms_by_accident_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the drivers whose total alarms lie beyond the whiskers of drivers with the same accident flag."""
-    return distributions.box_outliers(Inputs(spark, data_dir).summary(), "total_alarms", ["has_accident"])
+    return distributions.box_outliers(Results(spark, data_dir).summary(), "total_alarms", ["has_accident"])
 
 
 def speed_vs_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each driver's point in the scatter of average speed against total alarms."""
-    return kpis.speed_vs_alarms(Inputs(spark, data_dir).summary("speed_kmh"))
+    return kpis.speed_vs_alarms(Results(spark, data_dir).summary("speed_kmh"))
 
 
 def speed_vs_alarms_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the scatter of average speed against total alarms into counted cells, by accident involvement."""
-    return kpis.speed_vs_alarms_grid(Inputs(spark, data_dir).summary("speed_kmh"))
+    return kpis.speed_vs_alarms_grid(Results(spark, data_dir).summary("speed_kmh"))
 
 
 def driver_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    least_alarms: int | None = 5,
-    most_alarms: int | None = 200,
-    accident_mode: str = "With Accident",
-    routes: tuple[str, ...] = ("2", "36A"),
+    least_alarms: int | None = None,
+    most_alarms: int | None = None,
+    accident_mode: str = filters.AccidentMode.ALL.value,
+    routes: tuple[str, ...] = (),
     places: int = 10,
 ) -> DataFrame:
     """Store the drivers that pass the range, accident and route filters, and the report's figures about them.
 
-    No routes keeps drivers of all routes. ``untrimmed_match`` marks the drivers that a plain split of ``routes`` at
+    A filter that is not given keeps all. ``untrimmed_match`` marks the drivers that a plain split of ``routes`` at
     commas would find too, which helps to reconcile the report with spreadsheets that filter that way.
     """
-    drivers = project_columns(Inputs(spark, data_dir).summary("speed_kmh", "operation_line"), REPORT_COLUMNS)
+    drivers = project_columns(Results(spark, data_dir).summary("speed_kmh", "operation_line"), REPORT_COLUMNS)
     drivers = filters.filter_alarm_range(drivers, least_alarms, most_alarms)
     drivers = filters.filter_routes(filters.filter_accident(drivers, accident_mode), routes)
     untrimmed_match = is_on_any_route(F.col("routes"), list(routes), trim=False) if routes else F.lit(False)

@@ -2,6 +2,12 @@
 
 from fleetrisk.plans.inputs_sql import ACCIDENT_MODES, DISTRIBUTIONS, FLEET, HEADLINE_FIGURES, stripped
 
+# The filters for which two of the statements are written. Without options, the jobs keep every driver.
+OPTIONS = {
+    "total_alarms_histogram": {"least_alarms": 5, "most_alarms": 200},
+    "driver_report": {"least_alarms": 5, "most_alarms": 200, "accident_mode": "With Accident", "routes": ("2", "36A")},
+}
+
 FLEET_KPIS = f"""
 WITH {FLEET}, {ACCIDENT_MODES}
 SELECT accident_filter, {HEADLINE_FIGURES}
@@ -22,7 +28,9 @@ samples AS (SELECT 0 AS grp, total_alarms AS v FROM summary WHERE total_alarms B
 
 TOTAL_ALARMS_HISTOGRAM = f"WITH {_IN_RANGE} SELECT * EXCLUDE (grp) FROM histogram"
 
-TOTAL_ALARMS_DENSITY = f"WITH {_IN_RANGE} SELECT * EXCLUDE (grp) FROM curve"
+TOTAL_ALARMS_DENSITY = f"""
+WITH {FLEET}, samples AS (SELECT 0 AS grp, total_alarms AS v FROM summary), {DISTRIBUTIONS}
+SELECT * EXCLUDE (grp) FROM curve"""
 
 _BY_FLAG = f"{FLEET}, samples AS (SELECT has_accident AS grp, driver, total_alarms AS v FROM summary), {DISTRIBUTIONS}"
 

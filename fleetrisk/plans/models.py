@@ -1,4 +1,7 @@
-"""The model stage, its three risk tasks one by one, and single models for audit."""
+"""The model stage, its three risk tasks one by one, and single models for audit.
+
+``max_training_drivers`` bounds the stratified sample that a forest learns from; all drivers are scored all the same.
+"""
 
 from functools import partial
 
@@ -10,9 +13,9 @@ from fleetrisk.functions.risk import risk_band_open
 from fleetrisk.ml import classifiers, selection, tasks
 from fleetrisk.ml.examples import all_examples, holdout_examples
 from fleetrisk.ml.segments import SEGMENTS, behaviour_profiles, segment_drivers
-from fleetrisk.ml.tasks import ACCIDENT, FATIGUE, SPEEDING, RiskTask
+from fleetrisk.ml.tasks import ACCIDENT, FATIGUE, MAX_TRAINING_DRIVERS, SPEEDING, RiskTask
 from fleetrisk.operators import cleaning, features, scores, summary
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.plans.inputs import Inputs, Results
 from fleetrisk.scratch import materialize
 from fleetrisk.session import run_together
 from fleetrisk.sources import workbooks
@@ -21,85 +24,112 @@ from fleetrisk.sources.tables import TableFolder
 AUDIT_COLUMNS = ("driver", "label", "is_test", "probability")
 
 
-def accident_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def accident_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Choose, refit and apply the best model of accident involvement; store the scored summary as ``accident_risk``."""
-    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
-    result = _score_accidents(store, summary.driver_summary(inputs.alarms(), inputs.accidents()))
+    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
+    drivers = summary.detailed_summary(inputs.alarms(), inputs.accidents())
+    result = _score_accidents(store, drivers, ACCIDENT.bounded_to(max_training_drivers))
     store.write_csv("accident_model_comparison", result.comparison)
     shown = ["driver", *ACCIDENT.features, ACCIDENT.label, ACCIDENT.score, "risk_category"]
     return cleaning.project_columns(result.scored, shown)
 
 
-def fatigue_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fatigue_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Choose, refit and apply the best model of frequent fatigue alarms; store the scores as ``fatigue_risk``."""
     store = TableFolder.for_output(spark, out_dir)
-    result = _score_behaviour(store, features.fatigue_features(Inputs(spark, data_dir).alarms()), FATIGUE)
+    drivers = features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
+    result = _score_behaviour(store, drivers, FATIGUE.bounded_to(max_training_drivers))
     store.write_csv("fatigue_model_comparison", result.comparison)
     return result.scored
 
 
-def speeding_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def speeding_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Choose, refit and apply the best model of frequent speeding alarms; store the scores as ``speeding_risk``."""
     store = TableFolder.for_output(spark, out_dir)
-    result = _score_behaviour(store, features.speeding_features(Inputs(spark, data_dir).alarms()), SPEEDING)
+    drivers = features.speeding_features(Inputs(spark, data_dir).alarms())
+    result = _score_behaviour(store, drivers, SPEEDING.bounded_to(max_training_drivers))
     store.write_csv("speeding_model_comparison", result.comparison)
     return result.scored
 
 
-def combined_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def combined_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Run the model stage: all three risk tasks, one overall index per driver and the model table.
 
-    ``data_dir`` is the output folder of an analysis run, or holds the raw tables, from which the cleaned alarms and
-    the summary are then stored first.
+    It reads the stored ``driver_summary`` and ``clean_alarms`` of ``data_dir`` or ``out_dir``, late alarms included,
+    and works out from the raw tables whichever is not stored. It stores the three score tables, ``combined_risk`` and
+    ``model_comparison.csv``.
     """
-    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
-    if not inputs.folder.has("alarms"):
-        return run_model_stage(inputs.folder, store)
-    alarms = store.write("clean_alarms", inputs.alarms())
-    store.write("driver_summary", summary.detailed_summary(alarms, inputs.accidents()))
-    return run_model_stage(store, store)
-
-
-def run_model_stage(analysis: TableFolder, store: TableFolder) -> DataFrame:
-    """From the stored summary and alarms, store the three score tables, ``combined_risk`` and the model table."""
-    analysis.require("driver_summary", "clean_alarms")
-    behaviour = materialize(features.behaviour_features(analysis.read("clean_alarms")))
+    analysis, store = Results(spark, data_dir, time_pattern, also_in=out_dir), TableFolder.for_output(spark, out_dir)
+    accident, fatigue, speeding = (task.bounded_to(max_training_drivers) for task in tasks.RISK_TASKS)
+    behaviour = materialize(features.behaviour_features(analysis.alarms()))
     fits = [
-        partial(_score_accidents, store, analysis.read("driver_summary")),
-        partial(_score_behaviour, store, behaviour.select(*features.FATIGUE_COLUMNS), FATIGUE),
-        partial(_score_behaviour, store, behaviour.select(*features.SPEEDING_COLUMNS), SPEEDING),
+        partial(_score_accidents, store, analysis.detailed_summary(), accident),
+        partial(_score_behaviour, store, behaviour.select(*features.FATIGUE_COLUMNS), fatigue),
+        partial(_score_behaviour, store, behaviour.select(*features.SPEEDING_COLUMNS), speeding),
     ]
-    results = run_together(store.spark, fits)
+    results = run_together(spark, fits)
     store.write_csv("model_comparison", selection.union_model_results(*(result.comparison for result in results)))
     combined = scores.join_risk_scores(scores.RiskScores(*(result.scored for result in results)))
     return store.write("combined_risk", combined)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Compare four classifiers on each risk task by hold-out AUC, and store the rows as ``model_comparison.csv``."""
+    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_pattern))
 
-    def compare(drivers: DataFrame, task: RiskTask) -> DataFrame:
-        return selection.compare_models(holdout_examples(drivers, task), task)
+    def compare(task: RiskTask) -> DataFrame:
+        return selection.compare_models(holdout_examples(drivers, task), task.bounded_to(max_training_drivers))
 
-    results = run_together(spark, [partial(compare, *pair) for pair in _task_tables(spark, data_dir)])
+    results = run_together(spark, [partial(compare, task) for task in risk_tasks])
     return TableFolder.for_output(spark, out_dir).write_csv("model_comparison", selection.union_model_results(*results))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
     """Fit each risk task's balanced logistic model on all drivers, and show what each feature contributes."""
-    fits = [partial(selection.logistic_coefficients, *pair) for pair in _task_tables(spark, data_dir)]
-    return selection.union_model_results(*run_together(spark, fits))
+    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_pattern))
+    return selection.logistic_coefficients(drivers, *risk_tasks)
 
 
-def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_scores(
+    spark: SparkSession, data_dir: str, max_training_drivers: int | None = MAX_TRAINING_DRIVERS
+) -> DataFrame:
     """Fit only the random forest on the accident task and return its predictions for audit."""
-    drivers, task = _accident_table(spark, data_dir)
+    drivers, task = _accident_table(spark, data_dir, max_training_drivers)
     return selection.holdout_scores(drivers, task, classifiers.fit_random_forest).select(*AUDIT_COLUMNS)
 
 
-def boosting_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_holdout_scores(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
     """Fit only the gradient-boosted trees on the fatigue task and return their predictions for audit."""
-    drivers = features.fatigue_features(Inputs(spark, data_dir).alarms())
+    drivers = features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
     return selection.holdout_scores(drivers, FATIGUE, classifiers.fit_gradient_boosting).select(*AUDIT_COLUMNS)
 
 
@@ -109,18 +139,31 @@ def network_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.holdout_scores(drivers, SPEEDING, classifiers.fit_neural_network).select(*AUDIT_COLUMNS)
 
 
-def cross_validated_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 5) -> DataFrame:
+def cross_validated_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folds: int = 5,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Give out-of-fold predictions of the four accident models, and store their AUCs as ``cross_validation.csv``."""
-    predictions = selection.cross_validate(*_accident_table(spark, data_dir), folds)
+    predictions = selection.cross_validate(*_accident_table(spark, data_dir, max_training_drivers), folds)
     TableFolder.for_output(spark, out_dir).write_csv("cross_validation", selection.fold_aucs(predictions))
     return predictions
 
 
-def forward_accident_risk(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
+def forward_accident_risk(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2024-04-01 00:00:00",
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Predict accidents from the cut-off on from alarms before it, so that no accident precedes its predictors."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, time_pattern)
     drivers = tasks.later_accident_drivers(inputs.alarms(), inputs.accident_times(), cutoff)
-    scored = selection.holdout_scores(drivers, tasks.LATER_ACCIDENT, classifiers.fit_baseline_forest)
+    task = tasks.LATER_ACCIDENT.bounded_to(max_training_drivers)
+    scored = selection.holdout_scores(drivers, task, classifiers.fit_baseline_forest)
     return scored.select("driver", "total_alarms", "label", "is_test", "probability")
 
 
@@ -144,30 +187,33 @@ def score_speeding_from_saved_model(model_path: str, alarms: DataFrame) -> DataF
 
 
 def driver_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = SEGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    segments: int = SEGMENTS,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Group drivers into behaviour profiles for coaching; store their sizes and means as ``segment_profiles``."""
-    segmentation = segment_drivers(behaviour_profiles(Inputs(spark, data_dir).alarms()), segments)
+    segmentation = segment_drivers(behaviour_profiles(Inputs(spark, data_dir, time_pattern).alarms()), segments)
     TableFolder.for_output(spark, out_dir).write("segment_profiles", segmentation.profiles)
     return segmentation.members
 
 
-def _accident_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RiskTask]:
+def _accident_table(spark: SparkSession, data_dir: str, max_training_drivers: int | None) -> tuple[DataFrame, RiskTask]:
     drivers = tasks.accident_drivers(Inputs(spark, data_dir).summary("speed_kmh", "operation_line"))
-    task = ACCIDENT.narrowed_to(drivers)
+    task = ACCIDENT.narrowed_to(drivers).bounded_to(max_training_drivers)
     return drivers.select("driver", *task.features, task.label), task
 
 
-def _task_tables(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, RiskTask]]:
-    inputs = Inputs(spark, data_dir)
+def _all_tasks(inputs: Inputs) -> tuple[DataFrame, list[RiskTask]]:
     drivers = materialize(tasks.task_drivers(inputs.alarms(), inputs.accidents()))
-    return [(drivers, task.narrowed_to(drivers)) for task in tasks.RISK_TASKS]
+    return drivers, [task.narrowed_to(drivers) for task in tasks.RISK_TASKS]
 
 
-def _score_accidents(store: TableFolder, driver_summary: DataFrame) -> selection.TaskResult:
+def _score_accidents(store: TableFolder, driver_summary: DataFrame, task: RiskTask) -> selection.TaskResult:
     """A baseline score and band in the summary give way to those of the chosen model."""
     drivers = tasks.accident_drivers(driver_summary.drop("risk_score", "risk_category"))
-    result = selection.fit_best_model(drivers, ACCIDENT.narrowed_to(drivers))
+    result = selection.fit_best_model(drivers, task.narrowed_to(drivers))
     banded = result.scored.withColumn("risk_category", risk_band_open(F.col(ACCIDENT.score)))
     return selection.TaskResult(store.write("accident_risk", banded), result.comparison)
 

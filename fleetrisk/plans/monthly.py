@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.ml.selection import auc_by_task_model
-from fleetrisk.operators.scores import RiskScores
-from fleetrisk.plans.alarm_types import write_alarm_type_report
+from fleetrisk.ml.tasks import MAX_TRAINING_DRIVERS
+from fleetrisk.plans.alarm_types import alarm_type_report
 from fleetrisk.plans.analysis import analysis_run
 from fleetrisk.plans.fleet import write_fleet_report
-from fleetrisk.plans.models import run_model_stage
-from fleetrisk.plans.scores import write_risk_report
+from fleetrisk.plans.models import combined_risk
+from fleetrisk.plans.scores import risk_report
 from fleetrisk.session import run_together
 from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
@@ -34,7 +34,14 @@ class StageFailed(RuntimeError):
     """A stage of the monthly run failed, and the later ones were not started."""
 
 
-def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+def monthly_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = False,
+    time_pattern: str | None = None,
+    max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
+) -> DataFrame:
     """Run analysis, models and reports in order, and return the row count of each main stored table.
 
     Each stage reads what the earlier ones stored and replaces its own tables whole, so a run that was stopped
@@ -44,8 +51,8 @@ def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     TableFolder(spark, data_dir).require("alarms", "accidents")
     store = TableFolder.for_output(spark, out_dir)
     stages = {
-        "analysis": partial(analysis_run, spark, data_dir, store.root),
-        "models": partial(run_model_stage, store, store),
+        "analysis": partial(analysis_run, spark, data_dir, store.root, time_pattern, max_training_drivers),
+        "models": partial(combined_risk, spark, store.root, store.root, max_training_drivers=max_training_drivers),
         "reports": partial(run_report_stage, store),
     }
     outcomes = _succeeded_stages(store) if resume else {}
@@ -67,12 +74,11 @@ def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def run_report_stage(store: TableFolder) -> None:
     """Store the alarm type, driver, risk and model reports, all from this run's own tables."""
-    scores = RiskScores(*map(store.read, ("accident_risk", "fatigue_risk", "speeding_risk")))
     model_aucs = auc_by_task_model(store.read_csv("model_comparison", COMPARISON_SCHEMA))
     reports = [
-        partial(write_alarm_type_report, store, store),
+        partial(alarm_type_report, store.spark, store.root, store.root),
         partial(write_fleet_report, store, store.read("driver_summary")),
-        partial(write_risk_report, store, scores, store.read("clean_accidents")),
+        partial(risk_report, store.spark, store.root, store.root),
         partial(store.write, "auc_by_task_model", model_aucs),
     ]
     run_together(store.spark, reports)

@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import features, pace, routes
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.plans.inputs import Results
 
 
 def route_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the routes that the driver report's filter can offer."""
-    return routes.distinct_routes(features.routes_per_driver(Inputs(spark, data_dir).alarms()))
+    results = Results(spark, data_dir)
+    return routes.distinct_routes(results.stored("driver_summary") or features.routes_per_driver(results.alarms()))
 
 
 def route_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the driver report's headline figures for every single route and accident filter."""
-    return routes.route_kpis(Inputs(spark, data_dir).summary("operation_line"))
+    return routes.route_kpis(Results(spark, data_dir).summary("operation_line"))
 
 
-def route_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_scorecard(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
     """Summarise safety per operation line, to tell hard routes from risky drivers."""
-    inputs = Inputs(spark, data_dir)
-    return routes.route_scorecard(inputs.alarms(), inputs.accidents())
+    results = Results(spark, data_dir, time_pattern)
+    return routes.route_scorecard(results.alarms(), results.accidents())
 
 
 def top_drivers_per_route(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Give every operation line its drivers with the highest alarm severity on that line."""
-    return routes.top_drivers_per_route(Inputs(spark, data_dir).alarms(), places)
+    return routes.top_drivers_per_route(Results(spark, data_dir).alarms(), places)
 
 
 def route_adjusted_speed(spark: SparkSession, data_dir: str, penalty: float = pace.PENALTY) -> DataFrame:
     """Separate each driver's own pace from the pace of the lines driven, for a fair speed ranking."""
-    return pace.route_adjusted_speed(Inputs(spark, data_dir).alarms(), penalty)
+    return pace.route_adjusted_speed(Results(spark, data_dir).alarms(), penalty)

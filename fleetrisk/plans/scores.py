@@ -1,6 +1,7 @@
-"""Reports on the scores that an earlier run stored. Nothing here fits a model."""
+"""Reports on stored scores. Nothing here fits a model.
 
-from collections.abc import Sequence
+``data_dir`` is the output folder of a finished run, or holds the ``prior_`` score tables of an earlier one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,43 +9,43 @@ from fleetrisk.functions.risk import OPEN_BANDS
 from fleetrisk.ml.tasks import driver_labels
 from fleetrisk.operators import distributions, scores
 from fleetrisk.operators.accidents import accidents_since
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.plans.inputs import Results
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.tables import TableFolder
 
 
 def overall_risk_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the three stored score tables into ``overall_risk_index``, one index per driver."""
-    combined = scores.join_risk_scores(Inputs(spark, data_dir).prior_scores())
+    combined = scores.join_risk_scores(Results(spark, data_dir).scores())
     return TableFolder.for_output(spark, out_dir).write("overall_risk_index", combined)
 
 
 def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count drivers per accident risk band under both banding schemes."""
-    return scores.risk_distribution(Inputs(spark, data_dir).prior_accident_scores())
+    return scores.risk_distribution(Results(spark, data_dir).accident_scores())
 
 
 def top_at_risk(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the drivers with alarms this month who have the highest stored accident scores."""
-    inputs = Inputs(spark, data_dir)
-    return scores.top_at_risk(inputs.summary().join(inputs.prior_accident_scores(), "driver"), places)
+    results = Results(spark, data_dir)
+    return scores.top_at_risk(results.summary().join(results.accident_scores(), "driver"), places)
 
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histograms of the stored accident, fatigue, speeding and overall scores."""
-    return distributions.histogram(scores.board_scores(Inputs(spark, data_dir).prior_scores()), "score", ["board"])
+    return _histograms(scores.board_scores(Results(spark, data_dir).scores()))
 
 
 def score_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the smooth curves over the four score histograms."""
-    return distributions.kde_curve(scores.board_scores(Inputs(spark, data_dir).prior_scores()), "score", ["board"])
+    return _densities(scores.board_scores(Results(spark, data_dir).scores()))
 
 
 def score_backtest(spark: SparkSession, data_dir: str, scored_on: str = "2024-03-01") -> DataFrame:
     """Check the stored scores against what drivers did after they were scored, by score range."""
-    inputs = Inputs(spark, data_dir)
-    outcomes = driver_labels(inputs.alarms(), accidents_since(inputs.accident_times(), scored_on))
-    return scores.score_backtest(inputs.prior_scores(), outcomes)
+    results = Results(spark, data_dir)
+    outcomes = driver_labels(results.alarms(), accidents_since(results.accident_times(), scored_on))
+    return scores.score_backtest(results.scores(), outcomes)
 
 
 def risk_report(
@@ -54,23 +55,25 @@ def risk_report(
     bands: tuple[str, ...] = OPEN_BANDS.labels,
     places: int = scores.BOARD_PLACES,
 ) -> DataFrame:
-    """Store the four risk leaderboards with each score's histogram and curve. A missing score table counts as empty."""
-    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
-    return write_risk_report(store, inputs.prior_scores(optional=True), inputs.accidents(), bands, places)
+    """Store the four risk leaderboards with each score's histogram and curve. A missing score table counts as empty.
 
-
-def write_risk_report(
-    store: TableFolder,
-    risk_scores: scores.RiskScores,
-    accidents: DataFrame,
-    bands: Sequence[str] = OPEN_BANDS.labels,
-    places: int = scores.BOARD_PLACES,
-) -> DataFrame:
-    """Store ``risk_report``, ``score_histograms`` and ``score_densities``, and return the first."""
+    ``overall_leaderboard`` shows the overall board once more, with the three scores behind each index.
+    """
+    results, store = Results(spark, data_dir), TableFolder.for_output(spark, out_dir)
+    risk_scores, accidents = results.scores(optional=True), results.accidents()
     boards = materialize(scores.board_scores(risk_scores, bands))
     tables = {
         "risk_report": scores.risk_leaderboards(boards, accidents, places),
-        "score_histograms": distributions.histogram(boards, "score", ["board"]),
-        "score_densities": distributions.kde_curve(boards, "score", ["board"]),
+        "overall_leaderboard": scores.overall_leaderboard(risk_scores, places),
+        "score_histograms": _histograms(boards),
+        "score_densities": _densities(boards),
     }
     return store.write_all(tables)["risk_report"]
+
+
+def _histograms(boards: DataFrame) -> DataFrame:
+    return distributions.histogram(boards, "score", ["board"], fixed_groups=True)
+
+
+def _densities(boards: DataFrame) -> DataFrame:
+    return distributions.kde_curve(boards, "score", ["board"], fixed_groups=True)

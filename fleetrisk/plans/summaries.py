@@ -8,12 +8,14 @@ from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
 
 
-def driver_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def driver_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
+) -> DataFrame:
     """Store ``driver_summary``: each driver's alarm total, accident flag, routes, severity and speed statistics.
 
     The stored table also counts each driver's alarms per type and per hour of day.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, time_pattern)
     table = summary.detailed_summary(inputs.alarms(), inputs.accidents())
     stored = TableFolder.for_output(spark, out_dir).write("driver_summary", table)
     return cleaning.project_columns(stored, summary.SUMMARY_COLUMNS)
@@ -24,8 +26,7 @@ def sample_driver_summary(
 ) -> DataFrame:
     """Try the summary on the first rows of the raw export, storing it apart as ``sample_driver_summary``."""
     inputs = Inputs(spark, data_dir)
-    head = cleaning.head_sample(cleaning.normalize_headers(inputs.folder.read("alarms")), rows)
-    table = summary.driver_summary(cleaning.clean_alarms(head), inputs.accidents())
+    table = summary.driver_summary(inputs.sample_alarms(rows), inputs.accidents())
     return TableFolder.for_output(spark, out_dir).write("sample_driver_summary", table)
 
 

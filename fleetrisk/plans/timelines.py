@@ -6,17 +6,26 @@ from fleetrisk.operators import timelines
 from fleetrisk.plans.inputs import Inputs
 
 
-def rolling_driver_severity(spark: SparkSession, data_dir: str, days: int = timelines.WEEK) -> DataFrame:
+def rolling_driver_severity(
+    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_pattern: str | None = None
+) -> DataFrame:
     """Track each driver's daily and trailing seven-day alarm load, to show who is getting worse."""
-    return timelines.rolling_driver_severity(Inputs(spark, data_dir).alarms(), days)
+    return timelines.rolling_driver_severity(Inputs(spark, data_dir, time_pattern).alarms(), days)
 
 
-def alarms_before_accident(spark: SparkSession, data_dir: str, days: int = timelines.WEEK) -> DataFrame:
+def alarms_before_accident(
+    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_pattern: str | None = None
+) -> DataFrame:
     """Summarise, for each accident record, the driver's alarms in the week leading up to it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, time_pattern)
     return timelines.alarms_before_accident(inputs.alarms(), inputs.accident_times(), days)
 
 
-def alarm_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = timelines.EPISODE_GAP_SECONDS) -> DataFrame:
+def alarm_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: int = timelines.EPISODE_GAP_SECONDS,
+    time_pattern: str | None = None,
+) -> DataFrame:
     """Group a finished month's alarms into each driver's bursts, so that a burst is looked at as one incident."""
-    return timelines.alarm_episodes(Inputs(spark, data_dir).alarms(), gap_seconds)
+    return timelines.alarm_episodes(Inputs(spark, data_dir, time_pattern).alarms(), gap_seconds)

@@ -6,8 +6,9 @@ import re
 import pytest
 
 from fleetrisk.session import build_session
-from fleetrisk.sources import batches
+from fleetrisk.sources import batches, tables
 from tests import made_up
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,21 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every Parquet table that is written during the test, by its path."""
+    write, plans = tables.sink_parquet, {}
+
+    def record(table, path):
+        plans[path] = table._jdf.queryExecution().executedPlan().toString()
+        return write(table, path)
+
+    for module in (tables, batches):
+        monkeypatch.setattr(module, "sink_parquet", record)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans
+
+
 @pytest.fixture
 def stop_before_write(monkeypatch):
     """Make the next write of a batch folder whose path matches a pattern fail, as if the job were stopped there."""

@@ -2,14 +2,16 @@
 
 import importlib
 import importlib.util
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 
 from fleetrisk.cli import jobs
+from fleetrisk.plans.fleet_sql import OPTIONS
 
 SPARK_TYPE_BY_DUCKDB_TYPE = {
     "VARCHAR": "string",
@@ -31,6 +33,19 @@ def sql_by_job():
     return {name: statement for name, statement in statements.items() if statement}
 
 
+def run_as_stated(spark, name, data_dir):
+    """Run a job with the options for which its SQL statement is written."""
+    return jobs()[name](spark, data_dir, **OPTIONS.get(name, {}))
+
+
+def physical_plan(table):
+    """The plan as ``explain`` prints it, with paths and filters in full."""
+    with session_settings(table.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            table.select("*").explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir, statement):
     """Run a statement in DuckDB with each table of the folder as a view."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ from tests.support import sorted_rows
 
 def test_options_follow_the_parameters_of_a_job():
     words = ["driver_report", "data", "--routes", "10", "36A", "--least-alarms", "none", "--places", "30"]
-    options = cli.build_parser().parse_args(words)
+    options = cli.build_parser().parse_args([*words, "--most-alarms", "200"])
     assert (options.routes, options.least_alarms, options.most_alarms, options.places) == (["10", "36A"], None, 200, 30)
     assert cli.build_parser().parse_args(["monthly_run", "data", "--resume"]).resume is True
 

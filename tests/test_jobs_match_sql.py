@@ -4,8 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fleetrisk.cli import jobs
-from tests.support import assert_matches_sql, sql_by_job
+from tests.support import assert_matches_sql, run_as_stated, sql_by_job
 
 STATEMENTS = sql_by_job()
 
@@ -17,7 +16,7 @@ def comparisons(request, spark):
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
     def compare(name):
-        assert_matches_sql(jobs()[name](spark, data_dir), data_dir, STATEMENTS[name])
+        assert_matches_sql(run_as_stated(spark, name, data_dir), data_dir, STATEMENTS[name])
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}

@@ -1,3 +1,4 @@
+import re
 import shutil
 from pathlib import Path
 
@@ -14,11 +15,21 @@ from fleetrisk.plans import (
     ingest_sql,
     monthly,
     routes_sql,
+    scores,
     summaries_sql,
 )
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, column, pairwise_auc, run_sql, sorted_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    pairwise_auc,
+    physical_plan,
+    run_as_stated,
+    run_sql,
+    sorted_rows,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -91,10 +102,10 @@ def test_the_combined_table_and_the_leaderboards_use_the_stored_scores(month):
     store, _ = month
     combined = store.read("combined_risk")
     for name, task in zip(("accident", "fatigue", "speeding"), tasks.RISK_TASKS):
-        scores = sorted_rows(store.read(f"{name}_risk").select("driver", task.score))
-        assert sorted_rows(combined.select("driver", task.score)) == scores
+        stored = sorted_rows(store.read(f"{name}_risk").select("driver", task.score))
+        assert sorted_rows(combined.select("driver", task.score)) == stored
         board = sorted_rows(store.read("risk_report").where(f"board = '{name}'").select("place", "driver", "score"))
-        assert [row[1:] for row in board] == sorted(scores, key=lambda row: (-row[1], row[0]))[:20]
+        assert [row[1:] for row in board] == sorted(stored, key=lambda row: (-row[1], row[0]))[:20]
     rows = combined.toPandas()
     mean_score = rows[[task.score for task in tasks.RISK_TASKS]].mean(axis=1)
     assert rows.overall_risk_index.tolist() == pytest.approx(mean_score.tolist())
@@ -103,12 +114,32 @@ def test_the_combined_table_and_the_leaderboards_use_the_stored_scores(month):
     assert banded.risk_category.tolist() == np.select(limits, [None, "Low", "Medium"], "High").tolist()
 
 
+@pytest.mark.parametrize("name", ["driver_report", "fleet_kpis", "top_drivers", "total_alarms_histogram"])
+def test_driver_reports_run_on_the_stored_summary_alone(spark, month, medium_data, name, written_plans):
+    report = run_as_stated(spark, name, month[0].root)
+    assert_matches_sql(report, medium_data, getattr(fleet_sql, name.upper()))
+    plans = physical_plan(report) + "".join(written_plans.values())
+    assert "driver_summary.parquet" in plans and not re.search(r"/(clean_)?alarms\.parquet", plans)
+    assert name != "driver_report" or "GreaterThanOrEqual(total_alarms,5)" in plans
+
+
+def test_the_risk_report_takes_the_scores_of_a_finished_run(spark, month, out_dir):
+    store, _ = month
+    board = scores.risk_report(spark, store.root, out_dir, bands=("Medium",)).where("board = 'accident'")
+    medium = column(store.read("accident_risk").where("risk_category = 'Medium'"), "risk_score")
+    assert column(board, "score") == medium[-20:]
+    overall = TableFolder(spark, out_dir).read("overall_leaderboard").drop("place")
+    assert overall.columns == ["driver", *(task.score for task in tasks.RISK_TASKS), "overall_risk_index"]
+    combined = sorted_rows(store.read("combined_risk").select(overall.columns))
+    assert_same_rows(overall, sorted(combined, key=lambda row: (-row[-1], row[0]))[:20])
+
+
 def test_a_run_stopped_in_the_reports_resumes_without_refitting(spark, month, medium_data, out_dir, monkeypatch):
     shutil.copytree(month[0].root, out_dir, ignore=shutil.ignore_patterns("fleet_kpis.parquet"))
     Path(out_dir, "fleet_kpis.parquet", "_temporary").mkdir(parents=True)
     store = TableFolder(spark, out_dir)
     store.write("run_log", month[0].read("run_log").where("stage <> 'reports'"))
-    monkeypatch.setattr(monthly, "run_model_stage", lambda *_: pytest.fail("the models were fitted again"))
+    monkeypatch.setattr(monthly, "combined_risk", lambda *_, **__: pytest.fail("the models were fitted again"))
     assert sorted_rows(monthly.monthly_run(spark, medium_data, out_dir, resume=True)) == month[1]
     assert outcomes(store) == ["succeeded"] * 3
 

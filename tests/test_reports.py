@@ -3,7 +3,7 @@ import logging
 import pytest
 
 from fleetrisk.operators import filters, ranking
-from fleetrisk.plans import alarm_types, alarm_types_sql, fleet, ingest, scores, scores_sql, summaries_sql
+from fleetrisk.plans import alarm_types, alarm_types_sql, analysis, fleet, ingest, scores, scores_sql, summaries_sql
 from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
@@ -54,6 +54,21 @@ def test_the_driver_report_stores_figures_about_the_filtered_drivers(spark, odd_
     assert store.read("driver_report_speed_vs_alarms").count() == expected.avg_speed.count() < len(expected)
 
 
+def test_without_options_the_reports_cover_every_driver(spark, odd_data):
+    everyone = run_sql(odd_data, summaries_sql.DRIVER_SUMMARY).df()
+    assert column(fleet.driver_report(spark, odd_data), "driver") == sorted(everyone.driver)
+    assert sum(column(fleet.total_alarms_histogram(spark, odd_data), "drivers")) == len(everyone)
+    curve = column(fleet.total_alarms_density(spark, odd_data), "x")
+    assert (curve[0], curve[-1]) == (everyone.total_alarms.min(), everyone.total_alarms.max())
+
+
+def test_a_trial_analysis_is_stored_apart_and_can_be_reported_on(spark, small_data, out_dir):
+    totals = analysis.analysis_run(spark, small_data, out_dir, sample_rows=1000).first()
+    sampled = run_sql(small_data, summaries_sql.SAMPLE_DRIVER_SUMMARY).df()
+    assert totals.total_alarms == sampled.total_alarms.sum() and not TableFolder(spark, out_dir).has("clean_alarms")
+    assert column(fleet.driver_report(spark, f"{out_dir}/sample"), "driver") == sorted(sampled.driver)
+
+
 def test_the_type_report_reads_stored_alarms_and_stores_all_four_views(spark, odd_data, out_dir):
     ingest.clean_alarms(spark, odd_data, out_dir)
     alarm_types.alarm_type_report(spark, out_dir, out_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from fleetrisk.errors import InputError
 from fleetrisk.operators import alarm_types, features, summary
 from fleetrisk.plans import alarm_types as type_jobs
-from fleetrisk.plans import alarm_types_sql, features_sql, summaries
+from fleetrisk.plans import alarm_types_sql, features_sql, monthly, summaries
+from fleetrisk.plans import features as feature_jobs
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
@@ -98,13 +99,24 @@ def test_the_plain_spelling_of_a_type_keeps_the_plain_column_name():
     }
 
 
-def test_a_flood_of_types_is_counted_whole_in_a_bounded_number_of_columns(spark):
-    rows = [("1", f"junk {number:04d}") for number in range(1100)] + [("1", "yawn")] * 3 + [("1", None)]
-    alarms = made_up.alarms(spark, "driver alarm_type", *rows)
-    counts = alarms.agg(*alarm_types.discovered_type_aggregates(alarms, columns=12)).first()
-    assert (len(counts), counts.alarm_yawn, counts.alarm_junk_0009, sum(counts)) == (13, 3, 1, 1103)
-    driver, *counts = alarm_types.alarm_type_pivot(alarms).first()
-    assert (driver, len(counts), sum(counts)) == ("1", alarm_types.MAX_TYPE_COLUMNS + 1, 1103)
+def test_each_of_a_flood_of_types_gets_its_column(spark, tmp_path, out_dir):
+    rows = [("1", f"junk {number:04d}") for number in range(1099)] + [("1", None)] + [("2", "yawn")] * 3
+    data_dir = made_up.write_tables(tmp_path, alarms=[{"driver": name, "alarm_type": kind} for name, kind in rows])
+    summaries.driver_summary(spark, data_dir, out_dir)
+    stored = TableFolder(spark, out_dir).read("driver_summary")
+    for table in (type_jobs.alarm_type_pivot_discovered(spark, data_dir), stored):
+        assert len(alarm_types.type_columns(table)) == 1100
+        assert_same_rows(long_form(table), [(*row, 1) for row in rows[:1099]] + [("2", "yawn", 3)])
+
+
+def test_a_time_pattern_reaches_the_feature_jobs_and_the_analysis(spark, tmp_path, out_dir):
+    times = ["01/03/2024 23:00", "13/03/2024 12:00"]
+    data_dir = made_up.write_tables(tmp_path, alarms=[{"driver": "7", "alarm_start_time": time} for time in times])
+    assert feature_jobs.fatigue_features(spark, data_dir).first().night_share == 0
+    assert feature_jobs.fatigue_features(spark, data_dir, "dd/MM/yyyy HH:mm").first().night_share == 0.5
+    with pytest.raises(monthly.StageFailed, match="the models stage"):
+        monthly.monthly_run(spark, data_dir, out_dir, time_pattern="dd/MM/yyyy HH:mm")
+    assert features.fatigue_features(TableFolder(spark, out_dir).read("clean_alarms")).first().night_share == 0.5
 
 
 def test_counts_can_be_narrowed_to_one_exact_type(spark, odd_data):
