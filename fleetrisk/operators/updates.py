@@ -12,11 +12,16 @@ from fleetrisk.operators.cleaning import present_columns
 from fleetrisk.operators.joins import drop_unmatchable
 from fleetrisk.scratch import materialize
 from fleetrisk.sources.batches import AppendTable, KeyedTable, content_id
-from fleetrisk.sources.tables import scan_parquet
+from fleetrisk.sources.files import create_marker
+from fleetrisk.sources.tables import LOADED_MARKER, scan_parquet
 
 # Two cleaned alarms are the same alarm if they agree in all of these; null equals null.
 ALARM_IDENTITY = ("driver", "alarm_type", "speed_kmh", "alarm_duration", "alarm_start_time", "operation_line")
 CASE_COLUMNS = ("row_no", "driver", "accident_time", "entered_at", "case_status")
+# Of two versions of a case, the later one is greater in these. A missing value is least.
+_VERSION_ORDER = ("entered_at", "upload_no", "row_no", "row_key")
+_VERSION_COLUMNS = (*CASE_COLUMNS, "upload_no", "row_key")
+_OPTIONAL_COLUMNS = ("case_no", "accident_time", "entered_at", "case_status", "file_id", "file_digest", "sheet_row")
 
 
 def new_alarms(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -36,6 +41,7 @@ def append_new_alarms(spark: SparkSession, table_path: str, delivered: DataFrame
     """
     stored = scan_parquet(spark, table_path)
     inserted = materialize(new_alarms(stored, delivered.select(*map(named, stored.columns))))
+    create_marker(spark, f"{table_path}/{LOADED_MARKER}")
     inserted.write.mode("append").parquet(table_path)
     return inserted
 
@@ -70,10 +76,10 @@ def summary_changes(stored_summary: DataFrame, export_id: str) -> DataFrame:
     return stored_summary.select(*present_columns(stored_summary, summary.SUMMARY_COLUMNS), change.alias("change"))
 
 
-def current_cases(versions: DataFrame) -> DataFrame:
-    """Each case's latest row and its number of ``versions``. A missing entry time is oldest; ties go by ``row_no``."""
-    latest = F.max_by(F.struct(*CASE_COLUMNS), F.struct("entered_at", "row_no")).alias("latest")
-    cases = versions.groupBy("case_no").agg(latest, F.count("*").alias("versions"))
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Each case's latest row, with the sum of the ``versions`` that the rows stand for."""
+    latest = F.max_by(F.struct(*_VERSION_COLUMNS), F.struct(*_VERSION_ORDER)).alias("latest")
+    cases = rows.groupBy("case_no").agg(latest, F.sum("versions").alias("versions"))
     return cases.select("case_no", "latest.*", "versions")
 
 
@@ -94,22 +100,46 @@ class CaseRegister:
             AppendTable(spark, f"{folder}/accidents_without_case"),
         )
 
+    def current(self) -> DataFrame:
+        """Each case's latest row, by entry time, upload and ``row_no``, and its number of ``versions``."""
+        return self.cases.read().select("case_no", *CASE_COLUMNS, "versions")
+
     def apply(self, accidents: DataFrame) -> None:
         """Apply a batch of cleaned register rows. Batches may come in any order, overlap or be repeated.
 
-        A row is recognised by its ``row_no``, and each case in the batch is worked out anew from all its versions.
+        A row from a workbook is recognised by its file's digest and its sheet row, any other by its ``row_no``. A
+        column that the batch lacks counts as null.
         """
         batch_id = content_id(accidents)
+        absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in accidents.columns}
+        row_key = F.coalesce(F.concat("file_digest", F.lit(":"), "sheet_row"), F.col("row_no").cast("string"))
+        rows = accidents.withColumns(absent).withColumn("row_key", row_key)
+
         has_case = F.col("case_no").isNotNull() & ~F.col("case_no").isin("", MISSING_VALUE)
-        times = {name: parse_timestamp(F.col(name)) for name in ("accident_time", "entered_at")}
-        numbered = accidents.where(has_case).withColumns(times).select("case_no", *CASE_COLUMNS)
-        _append_unseen(self.unnumbered, accidents.where(~has_case), batch_id)
-        _append_unseen(self.versions, numbered, batch_id)
-        touched = numbered.select("case_no").distinct()
-        self.cases.upsert(current_cases(self.versions.read()).join(touched, "case_no", "left_semi"), batch_id)
+        typed = {name: parse_timestamp(F.col(name)) for name in ("accident_time", "entered_at")}
+        numbered = rows.where(has_case).withColumns({**typed, "upload_no": F.col("file_id").try_cast("long")})
+        _append_unseen(self.unnumbered, rows.where(~has_case).drop(*absent), batch_id)
+        _append_unseen(self.versions, numbered.select("case_no", *_VERSION_COLUMNS), batch_id)
+        folded = {commit.batch_id for commit in self.cases.commits()}
+        for commit in self.versions.commits():
+            if commit.batch_id not in folded:
+                self._fold_in(scan_parquet(accidents.sparkSession, commit.path), commit.batch_id)
+
+    def _fold_in(self, new_versions: DataFrame, batch_id: str) -> None:
+        """Merge new versions with the current rows of their cases. Older versions are not needed for that."""
+        changed = merge_versions(new_versions.withColumn("versions", F.lit(1)))
+        if self.cases.commits():
+            touched = new_versions.select("case_no").distinct()
+            known = drop_unmatchable(self.cases.read(), touched, ["case_no"]).join(touched, "case_no", "left_semi")
+            changed = merge_versions(changed.unionByName(known))
+        self.cases.upsert(changed, batch_id)
 
 
 def _append_unseen(table: AppendTable, rows: DataFrame, batch_id: str) -> None:
+    if table.has(batch_id):
+        return
+    unseen = rows.groupBy("row_key").agg(F.min_by(F.struct("*"), "row_no").alias("first"))
     if table.commits():
-        rows = rows.join(table.read().select("row_no"), "row_no", "left_anti").select(*map(named, rows.columns))
-    table.append(rows, batch_id)
+        seen = drop_unmatchable(table.read().select("row_key"), rows, ["row_key"])
+        unseen = unseen.join(seen, "row_key", "left_anti")
+    table.append(unseen.select("first.*"), batch_id)

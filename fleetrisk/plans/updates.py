@@ -48,4 +48,4 @@ def upsert_accident_register(
     edges = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
     for start, end in pairwise(edges):
         register.apply(accidents.where(F.col("row_no").between(start, end - 1)))
-    return register.cases.read()
+    return register.current()

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 Schema = StructType | str
 
 SUCCESS_MARKER = "_SUCCESS"
+# Says that a table was whole before rows were appended. An append may take Spark's own marker away; this one stays.
+LOADED_MARKER = "_LOADED"
 
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -86,7 +88,7 @@ class TableFolder:
 
     def has_finished(self, name: str) -> bool:
         """Whether a write of the Parquet table ran to its end."""
-        return path_exists(self.spark, f"{self.path(name)}/{SUCCESS_MARKER}")
+        return any(path_exists(self.spark, f"{self.path(name)}/{marker}") for marker in (SUCCESS_MARKER, LOADED_MARKER))
 
     def require(self, *names: str) -> None:
         """Raise ``InputError`` unless all the named Parquet tables exist."""

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from fleetrisk.operators.summary import SUMMARY_COLUMNS, driver_summary
 from fleetrisk.operators.updates import CaseRegister, fold_into_summary
-from fleetrisk.plans import ingest_sql, summaries_sql, updates, updates_sql
+from fleetrisk.plans import alarm_types, ingest, ingest_sql, summaries_sql, updates, updates_sql
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.batches import KeyedTable
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, column
+from tests.made_up import uploads, workbook
+from tests.support import assert_matches_sql, assert_same_rows, column, sorted_rows
 
 
 def test_merging_a_late_export_again_inserts_nothing_and_stored_rows_stay(spark, odd_data, out_dir):
@@ -64,5 +65,43 @@ def test_register_batches_may_be_shuffled_overlapping_stopped_and_repeated(spark
     register = CaseRegister.at(spark, out_dir)
     for batch in (third, second, first):
         register.apply(batch)
-    assert_matches_sql(register.cases.read(), odd_data, updates_sql.UPSERT_ACCIDENT_REGISTER)
-    assert_same_rows(register.unnumbered.read(), accidents.where("coalesce(case_no, '') IN ('', 'nan')"))
+    assert_matches_sql(register.current(), odd_data, updates_sql.UPSERT_ACCIDENT_REGISTER)
+    without_case = accidents.where("coalesce(case_no, '') IN ('', 'nan')")
+    assert_same_rows(register.unnumbered.read().drop("row_key"), without_case)
+
+
+def test_late_alarms_survive_a_report_and_a_lost_success_marker(spark, tmp_path, out_dir):
+    def deliver_late(driver):
+        tables = {"alarms": [{"driver": "1", "alarm_type": "yawn"}], "late_alarms": [{"driver": driver, "alarm_type": "yawn"}]}
+        data_dir = made_up.write_tables(tmp_path / str(driver), **tables)
+        updates.append_late_alarms(spark, data_dir, out_dir)
+        return alarm_types.alarm_type_report(spark, data_dir, out_dir).first().drivers
+
+    assert deliver_late(2.0) == 2
+    Path(out_dir, "clean_alarms.parquet", "_SUCCESS").unlink()
+    assert deliver_late(3.0) == 3
+    assert column(TableFolder(spark, out_dir).read("clean_alarms"), "driver") == ["1", "2", "3"]
+
+
+def test_successive_uploads_are_upserted_without_loss(spark, tmp_path, out_dir):
+    def upload(file_id, *rows):
+        files = uploads(workbook([["Employee No", "Case No", "Case Status"], *rows]), first_id=file_id)
+        ingest.ingest_accident_workbooks(spark, made_up.write_tables(tmp_path / "in", accident_workbooks=files), out_dir)
+        cases = updates.upsert_accident_register(spark, out_dir, out_dir, batches=1)
+        return sorted_rows(cases.select("case_no", "case_status", "versions"))
+
+    upload(1, [7, "C-0", "open"], [7, "C-1", "open"])
+    after = upload(2, [7, "C-1", "closed"], [8, "C-2", "open"])
+    assert after == [("C-0", "open", 1), ("C-1", "closed", 2), ("C-2", "open", 1)]
+
+
+def test_the_sample_register_workbooks_can_be_upserted(spark, small_data, out_dir):
+    rows = ingest.ingest_accident_workbooks(spark, small_data, out_dir)
+    cases = updates.upsert_accident_register(spark, out_dir, out_dir)
+    assert column(cases, "case_no") == sorted(set(column(rows, "case_no")) - {None, "", "nan"}) != []
+
+
+def test_a_batch_is_merged_with_current_rows_and_not_with_the_history(spark, odd_data, out_dir, written_plans):
+    updates.upsert_accident_register(spark, odd_data, out_dir)
+    (plan,) = [plan for path, plan in written_plans.items() if "accident_cases/00000002" in path]
+    assert "accident_case_versions/00000002" in plan and "accident_case_versions/00000001" not in plan
