@@ -59,7 +59,7 @@ def stream_risk_watchlist(
     """Append to ``risk_alerts`` once, as soon as a driver passes the fatigue or the speeding threshold."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
     alerts = AppendTable(spark, f"{root}/risk_alerts", watchlist.ALERT_SCHEMA)
-    counts = KeyedTable(spark, f"{root}/risk_alert_counts", watchlist.COUNT_KEY)
+    counts = KeyedTable(spark, f"{root}/risk_alert_counts", watchlist.COUNT_KEY, watchlist.COUNT_SCHEMA)
     _catch_up(spark, root, risk_alerts=watchlist.keep_watchlist(alarms, alerts, counts))
     return alerts.read()
 
@@ -69,7 +69,7 @@ def stream_alarm_episodes(
 ) -> DataFrame:
     """Keep each driver's bursts of alarms in ``alarm_episodes``, so that a burst is looked at as one incident."""
     alarms, root = _alarm_feed(spark, data_dir, files_per_batch), TableFolder.for_output(spark, out_dir).root
-    table = KeyedTable(spark, f"{root}/alarm_episodes", episodes.EPISODE_KEY, episodes.EPISODE_SCHEMA)
+    table = episodes.episode_table(spark, f"{root}/alarm_episodes")
     _catch_up(spark, root, alarm_episodes=episodes.keep_episodes(alarms, table))
     return table.read().withColumn("severity", F.col("severity").cast("double"))
 

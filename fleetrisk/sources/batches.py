@@ -96,7 +96,8 @@ class KeyedTable(_BatchFolders):
     """A table with one current row per key. Key columns are never null.
 
     A batch writes only the keys it changes. Every ``snapshot_every`` batches the whole table is written instead, so
-    a reader never merges more versions of a key than that.
+    a reader never merges more versions of a key than that. A table that ``grows_along`` a time column is stored in that
+    order, so that filters on it skip files, and is written whole only when its batches have doubled in number.
     """
 
     def __init__(
@@ -106,9 +107,10 @@ class KeyedTable(_BatchFolders):
         key: Sequence[str],
         schema: Schema | None = None,
         snapshot_every: int = 20,
+        grows_along: str | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.key, self.snapshot_every = list(key), snapshot_every
+        self.key, self.snapshot_every, self.grows_along = list(key), snapshot_every, grows_along
 
     def upsert(self, rows: DataFrame, batch_id: str | int, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the other keys in ``removed``, unless this batch is stored already."""
@@ -122,7 +124,7 @@ class KeyedTable(_BatchFolders):
         if removed is not None:
             changes = changes.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), True)
         changes = changes.withColumn(_SEQUENCE, F.lit(self._next_sequence()).cast("long"))
-        if len(live) < self.snapshot_every:
+        if len(live) < max(self.snapshot_every, live[0].sequence if self.grows_along else 0):
             self._commit(changes, "changes", batch_id)
         else:
             self._commit(self._apply(self.read(), changes), "snapshot", batch_id)
@@ -141,6 +143,9 @@ class KeyedTable(_BatchFolders):
         live = self._live_commits()
         return [commit.path for commit in self.commits() if commit not in live]
 
+    def _commit(self, rows: DataFrame, kind: str, batch_id: str | int) -> None:
+        super()._commit(rows.orderBy(self.grows_along) if self.grows_along else rows, kind, batch_id)
+
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
         start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)

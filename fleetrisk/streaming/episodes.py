@@ -1,12 +1,16 @@
 """A stored table of each driver's alarm bursts, kept current as alarms arrive in any order.
 
 Spark's session windows need a watermark, which would drop late alarms, or else rewrite every session in each batch.
-Here the stored episodes are the state, and a batch rewrites only those that it extends or joins.
+Here the stored episodes are the state, and a batch rewrites only those that it extends or joins. They are stored in
+time order, and a batch reads only the days that its alarms can reach, however late these are.
 """
 
-from functools import partial
+from datetime import date
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,11 +19,19 @@ from fleetrisk.operators.timelines import EPISODE_GAP_SECONDS, alarm_spans, merg
 from fleetrisk.sources.batches import KeyedTable
 from fleetrisk.streaming.feeds import cached
 
-EPISODE_KEY = ("driver", "first_alarm")
+# With both times in the key, a filter on them reaches the files of every stored batch.
+EPISODE_KEY = ("driver", "first_alarm", "last_alarm")
 EPISODE_SCHEMA = (
     "driver string, first_alarm timestamp_ntz, last_alarm timestamp_ntz, alarms bigint, severity decimal(18,1)"
 )
 
+_MAX_PERIODS = 32
+
+
+def episode_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The episodes stored, or to be stored, at a path."""
+    return KeyedTable(spark, path, EPISODE_KEY, EPISODE_SCHEMA, grows_along="first_alarm")
+
 
 def keep_episodes(alarms: DataFrame, table: KeyedTable, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataStreamWriter:
     """Keep one row per episode, each driver's still open one included. Severity is stored as an exact decimal."""
@@ -27,24 +39,45 @@ def keep_episodes(alarms: DataFrame, table: KeyedTable, gap_seconds: int = EPISO
 
 
 def extend_episodes(alarms: DataFrame, batch_id: int, table: KeyedTable, gap_seconds: int) -> None:
-    """Merge one batch into the stored episodes. An episode that becomes part of an earlier one is removed."""
+    """Merge one batch into the stored episodes. An episode that becomes part of a longer one is removed."""
     spans = alarm_spans(alarms, gap_seconds)
     if not table.commits():
         table.upsert(merge_spans(with_episode_start(spans, gap_seconds)), batch_id)
         return
     with cached(spans):
-        stored = _episodes_within_reach(table.read(), spans, gap_seconds)
+        stored = episodes_within_reach(table.read(), spans, gap_seconds)
         both = spans.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         placed = with_episode_start(both, gap_seconds)
         changed = merge_spans(placed, F.bool_or("is_new").alias("is_new")).where("is_new").drop("is_new")
-        absorbed = placed.where(~F.col("is_new") & (F.col("first_alarm") != F.col("episode_start")))
+        renewed = changed.select("driver", F.col("first_alarm").alias("episode_start"))
+        absorbed = placed.where(~F.col("is_new")).join(renewed, ["driver", "episode_start"], "semi")
         table.upsert(changed, batch_id, removed=absorbed)
 
 
-def _episodes_within_reach(episodes: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+def episodes_within_reach(episodes: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The episodes that the spans might extend or join: those of their drivers, on the days that they reach."""
+    episodes = episodes.where(_on_days_reached(spans, gap_seconds))
     first, last = clock_seconds(F.col("first_alarm")), clock_seconds(F.col("last_alarm"))
     reach = spans.groupBy(F.col("driver").alias("batch_driver")).agg(
         (F.min(first) - gap_seconds).alias("reach_start"), (F.max(last) + gap_seconds).alias("reach_end")
     )
     same_driver = F.col("driver") == F.col("batch_driver")
     return episodes.join(reach, same_driver & (last >= F.col("reach_start")) & (first <= F.col("reach_end")), "semi")
+
+
+def _on_days_reached(spans: DataFrame, gap_seconds: int) -> Column:
+    """A filter that Parquet can test against its statistics. If the days are many, the shortest breaks are read too."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    first_day = F.greatest((F.col("first_alarm") - gap).cast("date"), F.lit(str(date.min)).cast("date"))
+    last_day = F.least((F.col("last_alarm") + gap).cast("date"), F.lit(str(date.max)).cast("date"))
+    reached = spans.select(F.explode(F.sequence(first_day, F.greatest(first_day, last_day))).alias("day")).distinct()
+    days = sorted(reached.toArrow()["day"].to_pylist())
+    breaks = [pair for pair in pairwise(days) if (pair[1] - pair[0]).days > 1]
+    breaks = sorted(sorted(breaks, key=lambda pair: pair[0] - pair[1])[: _MAX_PERIODS - 1])
+    edges = [*days[:1], *(day for pair in breaks for day in pair), *days[-1:]]
+
+    def overlaps(start: date, end: date) -> Column:
+        begun = F.col("first_alarm") <= F.lit(f"{end} 23:59:59.999999").cast("timestamp_ntz")
+        return begun if start == date.min else begun & (F.col("last_alarm") >= F.lit(str(start)).cast("timestamp_ntz"))
+
+    return reduce(or_, map(overlaps, edges[::2], edges[1::2]), F.lit(False))

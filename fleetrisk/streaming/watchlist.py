@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetrisk.errors import InputError
 from fleetrisk.functions.alarms import FATIGUE_RULE, SPEEDING_RULE, AlarmRule
 from fleetrisk.operators.ranking import top_rows
 from fleetrisk.sources.batches import AppendTable, KeyedTable
@@ -15,6 +16,7 @@ from fleetrisk.streaming.feeds import cached
 
 WATCHED_RULES = (FATIGUE_RULE, SPEEDING_RULE)
 COUNT_KEY = ("driver", "rule")
+COUNT_SCHEMA = "driver string, rule string, alarms int, last_row_no bigint"
 ALERT_COLUMNS = (*COUNT_KEY, "row_no", "alarm_start_time")
 ALERT_SCHEMA = "driver string, rule string, row_no bigint, alarm_start_time timestamp_ntz"
 
@@ -24,8 +26,8 @@ def keep_watchlist(
 ) -> DataStreamWriter:
     """Append each alert in the batch in which it fires.
 
-    Batches should follow each other in ``row_no`` order. If they do not, the same drivers are still alerted once,
-    but the alarm named is the one that crossed the threshold in order of delivery.
+    Batches must follow each other in ``row_no`` order. One that brings an alarm from before those already counted for
+    its driver and rule would make the alert name another alarm, so it stops the stream before anything of it is stored.
     """
     return alarms.writeStream.foreachBatch(partial(raise_alerts, alerts=alerts, counts=counts, rules=rules))
 
@@ -36,13 +38,18 @@ def raise_alerts(
     """Process one batch. Counts are stored last, so a batch that is cut short is redone from the same counts."""
     if counts.has(batch_id):
         return
-    hits = numbered_hits(alarms, rules)
-    if counts.commits():
-        hits = hits.join(counts.read(), list(COUNT_KEY), "left")
-        hits = hits.withColumn("place", F.col("place") + F.zeroifnull("alarms"))
-    with cached(hits.where(F.col("place") <= F.col("fires_at"))) as counted:
+    hits = numbered_hits(alarms, rules).join(counts.read(), list(COUNT_KEY), "left")
+    with cached(hits.withColumn("place", F.col("place") + F.zeroifnull("alarms"))) as hits:
+        if early := hits.where(F.col("row_no") < F.col("last_row_no")).first():
+            raise InputError(
+                f"batch {batch_id} is out of turn: row {early.row_no} of driver {early.driver} comes after row "
+                f"{early.last_row_no} was counted. Deliver the files in row_no order, or read them as one batch into a "
+                "new output folder"
+            )
+        counted = hits.where(F.col("place") <= F.col("fires_at"))
         alerts.append(counted.where(F.col("place") == F.col("fires_at")).select(*ALERT_COLUMNS), batch_id)
-        counts.upsert(counted.groupBy(*COUNT_KEY).agg(F.max("place").alias("alarms")), batch_id)
+        totals = F.max("place").alias("alarms"), F.max("row_no").alias("last_row_no")
+        counts.upsert(counted.groupBy(*COUNT_KEY).agg(*totals), batch_id)
 
 
 def numbered_hits(alarms: DataFrame, rules: Sequence[AlarmRule]) -> DataFrame:

@@ -66,6 +66,14 @@ def test_upserts_and_removals_hold_across_snapshots(spark, out_dir):
     assert table.superseded_folders() == [commit.path for commit in table.commits()[:3]]
 
 
+def test_a_growing_table_is_written_whole_ever_more_rarely(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["key"], snapshot_every=2, grows_along="value")
+    for number, key in enumerate("abcdefg"):
+        table.upsert(pairs(spark, **{key: number}), number)
+    assert [commit.sequence for commit in table.commits() if commit.kind == "snapshot"] == [1, 3, 6]
+    assert sorted_rows(table.read()) == list(zip("abcdefg", range(7)))
+
+
 def test_a_write_that_fails_leaves_the_old_table_and_can_be_repeated(spark, out_dir):
     table = KeyedTable(spark, out_dir, ["key"])
     table.upsert(pairs(spark, a=1), "first")

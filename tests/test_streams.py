@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetrisk.operators.timelines import alarm_spans
 from fleetrisk.plans import ingest_sql, streams, streams_sql
 from fleetrisk.sources.batches import AppendTable
 from fleetrisk.sources.tables import TableFolder
 from fleetrisk.streaming import feeds
+from fleetrisk.streaming.episodes import episode_table, episodes_within_reach
 from tests import made_up
 from tests.made_up import deliver, uploads, workbook
-from tests.support import assert_matches_sql, column, sorted_rows
+from tests.support import assert_matches_sql, column, physical_plan, sorted_rows
 
 # Each job with the last write of its second batch.
 ALARM_STREAMS = {
@@ -61,6 +63,28 @@ def test_an_alert_is_stored_in_the_batch_in_which_it_fires(spark, tmp_path, out_
     assert [spark.read.parquet(batch.path).count() for batch in batches] == [0, 1, 0]
 
 
+def test_alarms_out_of_turn_give_the_right_alert_or_a_clear_error(spark, tmp_path):
+    for first in (5, 1):
+        alarms = [{"row_no": first + step, "driver": "7", "alarm_type": "speeding"} for step in range(4)]
+        deliver(tmp_path, "alarms", alarms)
+    assert sorted_rows(streams.stream_risk_watchlist(spark, str(tmp_path))) == [("7", "speeding", 4, None)]
+    with pytest.raises(StreamingQueryException, match="batch 1 is out of turn"):
+        streams.stream_risk_watchlist(spark, str(tmp_path), files_per_batch=1)
+
+
+def test_a_batch_reads_only_the_episodes_of_the_days_that_it_reaches(spark, tmp_path, out_dir):
+    times = ["2024-03-01 23:58:00", "2024-03-20 10:00:00", "2024-03-02 00:01:00", "0001-01-01 00:00:00"]
+    for batch in (times[:2], times[2:]):
+        deliver(tmp_path, "alarms", [{"driver": "7", "alarm_start_time": time} for time in batch])
+    assert column(streams.stream_alarm_episodes(spark, str(tmp_path), out_dir, 1), "alarms") == [1, 1, 2]
+
+    spans = alarm_spans(made_up.alarms(spark, "driver alarm_start_time", ("7", "2024-03-20 10:02:00")), 300)
+    reached = episodes_within_reach(episode_table(spark, f"{out_dir}/alarm_episodes").read(), spans, 300)
+    scans = [line for line in physical_plan(reached).splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(last_alarm,2024-03-20T00:00)" in scan for scan in scans)
+    assert reached.count() == 1
+
+
 def test_a_late_alarm_joins_two_episodes_and_leaves_neither_behind(spark, tmp_path, out_dir):
     def episodes_after(*minutes):
         times = [f"2024-03-01 10:{minute:02d}:00" for minute in minutes]
