@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.operators.cleaning import present_columns
 from fleetrisk.operators.distributions import QUARTILES
+from fleetrisk.scratch import materialize
 
 SPEED_PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
 SOURCE_FIELDS = ("driver", "vehicle", "operation_line")
@@ -60,19 +61,14 @@ def frequent_sources(
 ) -> DataFrame:
     """The drivers, vehicles and lines with more than ``share`` of all alarms, and how many they have.
 
-    A first pass keeps ``1 / share`` counters per field, which cannot miss such a value. A second pass counts those
-    candidates alone, so the long tail of ids is never shuffled.
+    One scan, in the input's own splits, counts every value, so the counts are exact. Each task adds up its own rows
+    first, and a value with a third of all alarms is shuffled as one row per task.
     """
     fields = present_columns(alarms, fields)
-    # One task merges all the counters, so there is one set of them per core rather than per input split.
-    per_core = alarms.coalesce(alarms.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(fields, share).toDF(*fields).unpivot([], fields, "field", "values")
-    candidates = candidates.select("field", F.explode("values").alias("value"), F.lit(True).alias("is_candidate"))
-    values = alarms.unpivot([], fields, "field", "value").join(F.broadcast(candidates), ["field", "value"], "left")
-    candidate = F.when(F.col("is_candidate"), F.col("value")).alias("value")
-    counts = values.groupBy("field", candidate).agg(F.count("*").alias("alarms"))
-    counts = counts.withColumn("threshold", share * F.sum("alarms").over(Window.partitionBy("field")))
-    return counts.where(F.col("value").isNotNull() & (F.col("alarms") > F.col("threshold"))).drop("threshold")
+    values = alarms.unpivot([], fields, "field", "value")
+    counts = materialize(values.groupBy("field", "value").agg(F.count("*").alias("alarms")))
+    all_alarms = counts.agg(F.sum("alarms") / len(fields)).scalar()
+    return counts.where(F.col("value").isNotNull() & (F.col("alarms") > share * all_alarms))
 
 
 def _estimated_quantiles(column: str, shares: Mapping[str, float]) -> list[Column]:

@@ -38,7 +38,7 @@ def alarm_scans(plan):
 def test_no_cross_join_no_python_and_one_pass_over_the_alarms(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
-    assert len(alarm_scans(plan)) <= (2 if name == "approx_frequent_sources" else 1)
+    assert len(alarm_scans(plan)) <= 1
 
 
 def test_scans_read_only_the_columns_that_are_used(plan_of):
@@ -51,6 +51,24 @@ def test_matching_the_register_does_not_read_its_narratives(plan_of, name):
     assert "narrative" not in plan_of(name)
 
 
+def test_frequent_sources_are_counted_in_the_splits_of_the_scan(plan_of):
+    plan = plan_of("approx_frequent_sources")
+    assert "Coalesce" not in plan and "partial_count" in plan and len(alarm_scans(plan)) == 1
+
+
+def test_the_stored_summary_reads_the_alarms_twice(plan_of, written_plans):
+    assert len(alarm_scans(plan_of("driver_summary") + "".join(written_plans.values()))) == 2
+
+
+def test_the_type_report_reads_two_columns_once(plan_of, written_plans):
+    plans = plan_of("alarm_type_report") + "".join(written_plans.values())
+    assert alarm_scans(plans) == ["driver:string,alarm_type:string"]
+
+
+def test_the_three_logistic_fits_share_their_checkpoints(plan_of):
+    assert plan_of("logistic_coefficients").count("== Physical Plan ==") == 2
+
+
 def test_severity_is_summed_as_integers(plan_of):
     plan = plan_of("severity_score")
     assert "partial_sum(UnscaledValue(CASE" in plan and "as decimal" not in plan
