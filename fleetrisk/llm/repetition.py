@@ -27,10 +27,14 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """The limits within which a text is kept. A value exactly at its limit passes."""
+    """The limits within which a text is kept. A value exactly at its limit passes.
+
+    Up to ``harmless_chars`` repeated characters break no limit on a share: a short page may have its title twice.
+    """
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
+    harmless_chars: int = 100
     max_dup_line_char_share: float = 0.20
     max_ngram_char_shares: Mapping[int, float] = field(default_factory=MAX_NGRAM_SHARES.copy)
 
@@ -77,7 +81,7 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules | None = None, text:
 
 def _failures(counts: Column, rules: RepetitionRules) -> dict[str, Column]:
     def share(name: str) -> Column:
-        return counts[name] / F.greatest(counts["word_chars"], F.lit(1))
+        return F.when(counts[name] > rules.harmless_chars, counts[name] / counts["word_chars"]).otherwise(0.0)
 
     return {
         "few_words": counts["n_words"] < rules.min_words,
