@@ -159,7 +159,8 @@ class Decoder:
         for piece, number in vocabulary.ids.items():
             surfaces[number] = piece.encode()
             self._loses_space[number] = piece[0] == " " and (vocabulary.leading_space or vocabulary.trims_spaces)
-        self._opens_text = np.array([bool(surface) for surface in surfaces])
+        self._is_control = np.array([not surface for surface in surfaces])
+        self._opens_text = ~self._is_control
         if vocabulary.trims_spaces and " " in vocabulary.ids:
             self._opens_text[vocabulary.ids[" "]] = False
         self._vocabulary, self._surfaces = vocabulary, pa.array(surfaces, pa.binary())
@@ -168,6 +169,7 @@ class Decoder:
         """The text of each list. It begins at the first piece that shows, less the space that encoding put there."""
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < self._vocabulary.size), ids, self._vocabulary.unknown_id)
+        self._break_characters_at_controls(ids)
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
         data, offsets = bytes_and_offsets(self._surfaces.take(ids))
 
@@ -177,6 +179,12 @@ class Decoder:
         texts = cut_bytes(data, offsets[bounds]).to_pylist()
         return pa.array([_to_text(text[skip:]) for text, skip in zip(texts, skipped)], pa.string())
 
+    def _break_characters_at_controls(self, ids: np.ndarray) -> None:
+        """A byte after a control id continues no character, so one that is never valid takes its place."""
+        if byte_ids := self._vocabulary.byte_ids:
+            after = np.flatnonzero(self._is_control[ids[:-1]]) + 1
+            ids[after[np.isin(ids[after], byte_ids[0x80:0xC0])]] = byte_ids[0xFF]
+
 
 def _to_text(data: bytes) -> str:
     try:
