@@ -52,11 +52,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules that start from a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -65,11 +65,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="fleetrisk", description="Driver-safety analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="fleetrisk", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -81,10 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES) -> int:
     """Run one job. The exit status is 1 if its input is unusable or a stage fails."""
-    options = vars(build_parser().parse_args(arguments))
-    job, rows, save_path = jobs()[options.pop("job")], options.pop("show"), options.pop("save")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, rows, save_path = jobs(modules)[options.pop("job")], options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetrisk").setLevel(logging.INFO)
     spark = build_session()

@@ -32,10 +32,10 @@ def stratified_folds(drivers: DataFrame, label: str, folds: int, seed: int = SEE
     return _in_random_order(drivers, [label], seed).select(*drivers.columns, fold.alias("fold"))
 
 
-def stratified_sample(drivers: DataFrame, label: str, negatives: int, positives: int, seed: int = SEED + 1) -> DataFrame:
+def stratified_sample(drivers: DataFrame, label: str, negatives: int, positives: int, seed: int = SEED) -> DataFrame:
     """So many drivers of each class, drawn independently of the hold-out split."""
     wanted = F.when(F.col(label) == 1, positives).otherwise(negatives)
-    return _in_random_order(drivers, [label], seed).where(F.col("_position") < wanted).select(*drivers.columns)
+    return _in_random_order(drivers, [label], seed + 1).where(F.col("_position") < wanted).select(*drivers.columns)
 
 
 def balanced_weights(drivers: DataFrame, label: str, by: Sequence[str] = (), fixed_groups: bool = False) -> DataFrame:

@@ -65,7 +65,11 @@ EXPECTED = {
         ("Medium", "open", 0, 0.0),
         ("High", "open", 2, 50.0),
     ],
-    "top_at_risk": [(1, "a", 4, 1, 1.0, "High Risk"), (2, "c", 1, 1, 0.9, "High Risk"), (3, "b", 5, 0, 0.0, "Low Risk")],
+    "top_at_risk": [
+        (1, "a", 4, 1, 1.0, "High Risk"),
+        (2, "c", 1, 1, 0.9, "High Risk"),
+        (3, "b", 5, 0, 0.0, "Low Risk"),
+    ],
     "auc_by_task_model": [("Fatigue Risk", 0.625, 0.5, None, None)],
 }
 

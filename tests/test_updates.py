@@ -72,8 +72,8 @@ def test_register_batches_may_be_shuffled_overlapping_stopped_and_repeated(spark
 
 def test_late_alarms_survive_a_report_and_a_lost_success_marker(spark, tmp_path, out_dir):
     def deliver_late(driver):
-        tables = {"alarms": [{"driver": "1", "alarm_type": "yawn"}], "late_alarms": [{"driver": driver, "alarm_type": "yawn"}]}
-        data_dir = made_up.write_tables(tmp_path / str(driver), **tables)
+        first, late = ([{"driver": name, "alarm_type": "yawn"}] for name in ("1", driver))
+        data_dir = made_up.write_tables(tmp_path / str(driver), alarms=first, late_alarms=late)
         updates.append_late_alarms(spark, data_dir, out_dir)
         return alarm_types.alarm_type_report(spark, data_dir, out_dir).first().drivers
 
@@ -86,7 +86,8 @@ def test_late_alarms_survive_a_report_and_a_lost_success_marker(spark, tmp_path,
 def test_successive_uploads_are_upserted_without_loss(spark, tmp_path, out_dir):
     def upload(file_id, *rows):
         files = uploads(workbook([["Employee No", "Case No", "Case Status"], *rows]), first_id=file_id)
-        ingest.ingest_accident_workbooks(spark, made_up.write_tables(tmp_path / "in", accident_workbooks=files), out_dir)
+        data_dir = made_up.write_tables(tmp_path / "in", accident_workbooks=files)
+        ingest.ingest_accident_workbooks(spark, data_dir, out_dir)
         cases = updates.upsert_accident_register(spark, out_dir, out_dir, batches=1)
         return sorted_rows(cases.select("case_no", "case_status", "versions"))
 

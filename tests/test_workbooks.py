@@ -87,7 +87,8 @@ def test_row_numbers_follow_file_and_sheet_order_under_any_partitioning(spark, t
     for tasks in (1, 5):
         monkeypatch.setattr(workbooks, "spread_files", lambda files, tasks=tasks: files.repartition(tasks, "file_id"))
         ingest_files(spark, tmp_path, *[GOOD] * 12)
-        numberings.append(sorted_rows(TableFolder(spark, out_dir).read("alarms").select("row_no", "file_id", "sheet_row")))
+        stored = TableFolder(spark, out_dir).read("alarms")
+        numberings.append(sorted_rows(stored.select("row_no", "file_id", "sheet_row")))
     assert numberings[0] == numberings[1]
     assert [row[1:] for row in numberings[0]] == [(file_id, row) for file_id in range(1, 13) for row in (2, 3)]
 
