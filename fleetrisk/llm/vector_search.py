@@ -5,15 +5,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.ball_tree import LEAF_ROWS, NO_SCORE, Ball, Search
 from fleetrisk.llm.rows import store_with_ids
 from fleetrisk.operators.ranking import top_rows
 from fleetrisk.scratch import materialize
+from fleetrisk.sources.literals import small_table
 
 _HITS = "row_id bigint, query_id bigint, vec_id bigint, score bigint"
+_WAVE_GROWTH = 8
+_MAX_TASKS = 100_000
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -40,8 +43,8 @@ def top_inner_products(
     matches its own id, and ties go to the smaller ``vec_id``.
 
     Candidates are dealt to shards of about ``shard_rows``, and a task holds one shard and about ``block_rows`` queries.
-    A query first searches one shard. The kth score from there goes with it to all the others, which skip every ball
-    that cannot beat it and so return about ``k`` rows each at most, often none.
+    A query searches one shard, and then the others in waves that each cover several times as many. It takes its
+    current kth score along, so shards skip every ball that cannot beat it and a whole wave returns a few times ``k``.
 
     Rows with a null id, vector or component take no part. A shorter vector, even an empty one, counts as padded with
     zeros. Repeated candidates each take a rank, and repeated queries each get a list. If either table is empty, so is
@@ -54,16 +57,16 @@ def top_inner_products(
     candidates = candidates.withColumn("shard", _deal("shard", shards))
     queries = queries.withColumn("home", _deal("shard", shards))
 
-    no_floor = F.lit(None).cast("struct<score: bigint, vec_id: bigint>")
-    at_home = queries.withColumns({"shard": F.col("home"), "floor": no_floor})
-    hits = materialize(_search(at_home, candidates, shards, _parts(query_count, shards * block_rows), k, leaf_rows))
-    if shards > 1:
-        worst = F.min_by(F.struct("score", "vec_id"), F.struct("score", F.bitwise_not("vec_id")))
-        floors = hits.groupBy("row_id").agg(F.when(F.count("*") == k, worst).alias("floor"))
-        away = queries.join(floors, "row_id", "left").withColumn("shard", _each(shards)).where("shard != home")
-        hits = hits.union(_search(away, candidates, shards, _parts(query_count, block_rows), k, leaf_rows))
-    ranked = top_rows(hits, [F.desc("score"), "vec_id"], k, ["row_id"])
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    best, searched = small_table(queries.sparkSession, [], f"{_HITS}, place int"), 0
+    while searched < shards:
+        wave = range(searched, min(max(1, searched * _WAVE_GROWTH), shards))
+        floors = best.where(F.col("place") == k).select("row_id", F.struct("score", "vec_id").alias("floor"))
+        visits = queries.join(floors, "row_id", "left").withColumn("step", _each(wave))
+        visits = visits.withColumn("shard", (F.col("home") + F.col("step")) % shards)
+        hits = _search(visits, candidates, shards, _parts(query_count * len(wave), shards * block_rows), k, leaf_rows)
+        best = materialize(top_rows(best.drop("place").union(hits), [F.desc("score"), "vec_id"], k, ["row_id"]))
+        searched = wave.stop
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def _deal(purpose: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), "row_id"), F.lit(parts)).cast("int")
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _search(queries: DataFrame, candidates: DataFrame, shards: int, blocks: int, k: int, leaf_rows: int) -> DataFrame:
@@ -91,12 +94,13 @@ def _search(queries: DataFrame, candidates: DataFrame, shards: int, blocks: int,
         columns = _search_shard(block, shard, k, leaf_rows) if len(block) and len(shard) else [[]] * 4
         return pa.table([pa.array(column, pa.int64()) for column in columns], ["row_id", "query_id", "vec_id", "score"])
 
-    def groups(table: DataFrame, block: Column):
+    def groups(table: DataFrame, block: Column) -> GroupedData:
         # The work of a group is far greater than its bytes suggest, so groups are not merged by size.
-        tasks = min(shards * blocks, 100_000)
+        tasks = min(shards * blocks, _MAX_TASKS)
         return table.withColumn("block", block).repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    return groups(queries, _deal("block", blocks)).cogroup(groups(candidates, _each(blocks))).applyInArrow(search, _HITS)
+    pairs = groups(queries, _deal("block", blocks)).cogroup(groups(candidates, _each(range(blocks))))
+    return pairs.applyInArrow(search, _HITS)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> list[np.ndarray]:
@@ -104,8 +108,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> l
     floors = [pc.struct_field(block["floor"], name).fill_null(NO_SCORE).to_numpy() for name in ("score", "vec_id")]
     search = Search(block["vec_id"].to_numpy(), _matrix(block["vector"], width), k, *floors)
     search.run(Ball(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_rows))
-    rows = np.nonzero(search.found)[0]
-    return [block["row_id"].to_numpy()[rows], search.query_ids[rows], search.ids[search.found], search.scores[search.found]]
+    rows, found = np.nonzero(search.found)[0], search.found
+    return [block["row_id"].to_numpy()[rows], search.query_ids[rows], search.ids[found], search.scores[found]]
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
