@@ -32,7 +32,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 def _is_settled(forest: DataFrame) -> bool:
     """Whether every node has one parent, and no parent has one."""
     roles = forest.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, as_child, as_parent)")
-    return roles.groupBy("node").agg((F.sum("as_child") + F.max("as_parent")).alias("roles")).where("roles > 1").isEmpty()
+    counted = roles.groupBy("node").agg((F.sum("as_child") + F.max("as_parent")).alias("roles"))
+    return counted.where("roles > 1").isEmpty()
 
 
 def _skip_to_grandparents(forest: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def fit_language_model(
     table = table.sort_by([("label", "ascending"), ("place", "ascending")])
 
     labels, truth = np.unique(np.array(table["label"].to_pylist(), object), return_inverse=True)
-    examples = np.frombuffer(b"".join(table["example"].to_pylist()), np.int32).reshape(-1, EXAMPLE_PLACES, LONGEST_SUBWORD)
+    examples = np.frombuffer(b"".join(table["example"].to_pylist()), np.int32)
+    examples = examples.reshape(-1, EXAMPLE_PLACES, LONGEST_SUBWORD)
     held_back = table["place"].to_numpy() % _CALIBRATE_EVERY == 0
     steps = max(_MIN_STEPS, _STEPS_PER_LANGUAGE * len(labels))
     model = train(examples[~held_back], truth[~held_back], list(labels), steps, seed)
@@ -82,8 +83,8 @@ def identify_languages(docs: DataFrame, model: SubwordModel, text: str = "text")
     def guesses(texts: pa.Array) -> pa.Array:
         return pa.array(map(guess, texts.to_pylist()), pa.struct([("label", pa.string()), ("score", pa.float64())]))
 
-    guessed = pack(docs, guess=map_slices(readable(F.col(text)), lambda: guesses, "struct<label: string, score: double>"))
-    score = F.col("guess.score")
+    best = map_slices(readable(F.col(text)), lambda: guesses, "struct<label: string, score: double>")
+    guessed, score = pack(docs, guess=best), F.col("guess.score")
     return unpack(guessed, lang_pred=F.col("guess.label"), score=score, rejected=score < model.threshold)
 
 

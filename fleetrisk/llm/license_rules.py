@@ -3,8 +3,8 @@
 Patterns apply to normalised sentences: lower case, with single spaces in place of all punctuation but version dots.
 """
 
-# Every known or legal sentence holds one of these, so a text or sentence with none needs no closer look.
-HINTS = ("licen", "copyright", "reserved", "distribut", "released", "permission", "warrant", "liab", "domain", "advertis")
+# A sentence counts as legal only if it holds one of these, so a text with none needs no closer look.
+HINTS = "licen copyright reserved distribut released permission warrant liab domain advertis".split()
 
 # What makes a sentence that is not known a legal one, which then interrupts a sequence.
 LEGAL_WORDS = r"\b(?:licen[sc]|copyright|redistribut|warrant(?:y|ies)|liab(?:le|ility)|permission is)"

@@ -164,9 +164,9 @@ def _packed_ranges(stored: DataFrame, block_words: int) -> DataFrame:
     """For each block of a source, the ``length`` words from ``first`` on of each row in it, and their ``offset``."""
     rows = lay_end_to_end(stored.select("row_id", "source", "size", "order").where("size > 0"), "size", by=["source"])
     start, end, block_start = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block_words
-    touched = rows.withColumn("block", F.explode(F.sequence(quotient(start, block_words), quotient(end - 1, block_words))))
+    touched = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
     begin = F.greatest(start, block_start)
-    return touched.select(
+    return rows.withColumn("block", F.explode(touched)).select(
         "row_id",
         "source",
         "block",

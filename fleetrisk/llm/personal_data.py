@@ -33,7 +33,8 @@ def truncate(term: Column) -> Column:
 
 def taxonomy(broader_terms: Mapping[str, str]) -> Callable[[Column], Column]:
     """Generalise by a short table of lower-case terms, such as ``{"insulin": "medicine"}``."""
-    return lambda term: F.try_element_at(F.create_map(*[F.lit(x) for pair in broader_terms.items() for x in pair]), term)
+    entries = [name for pair in broader_terms.items() for name in pair]
+    return lambda term: F.try_element_at(F.create_map(*map(F.lit, entries)), term)
 
 
 @dataclass(frozen=True)
@@ -141,8 +142,8 @@ def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each revealing (``entity``, ``term``) its ``broader`` form, or null if that is revealing too."""
     terms = revealing.select("entity", F.col("form").alias("term"), policy.generalize(F.col("form")).alias("broader"))
     unsafe = revealing.select("entity", F.col("form").alias("broader"), F.lit(True).alias("unsafe"))
-    safe_form = F.when(F.col("unsafe").isNull(), F.col("broader"))
-    return salted_join(terms, unsafe, ["entity", "broader"], "term").select("entity", "term", safe_form.alias("broader"))
+    safe_form = F.when(F.col("unsafe").isNull(), F.col("broader")).alias("broader")
+    return salted_join(terms, unsafe, ["entity", "broader"], "term").select("entity", "term", safe_form)
 
 
 def _replacements_per_row(hits: DataFrame) -> DataFrame:

@@ -173,7 +173,8 @@ def _cells(part: Part, buckets: np.ndarray, cell_rows: int) -> np.ndarray:
 
 
 def _cell_rows(number: int, buckets: np.ndarray, salts: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([np.full(len(buckets), number, np.int8), buckets, salts, fingerprints], [*_CELL, "fingerprint"])
+    parts = np.full(len(buckets), number, np.int8)
+    return pa.record_batch([parts, buckets, salts, fingerprints], [*_CELL, "fingerprint"])
 
 
 def _expand(distinct: DataFrame, rows_of: Callable[[np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:

@@ -88,7 +88,7 @@ def scan_secrets(
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """The distinct ``owners`` and ``repositories`` of each ``digest``, reduced step by step so that none is gathered."""
+    """The distinct ``owners`` and ``repositories`` of each ``digest``, counted in steps that gather none."""
     holders = candidates.select("digest", "owner", "repository").distinct()
     per_owner = holders.groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
     return per_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
