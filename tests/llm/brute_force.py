@@ -10,7 +10,7 @@ import xxhash
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 SECRET_PATTERNS = {
-    "assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
+    "assign": re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "hex": re.compile(r"[0-9a-f]+"),
 }
@@ -51,8 +51,9 @@ def repetition_counts(text, lengths=range(5, 11)):
 
 
 def secret_spans(text):
-    passes = {"assign": lambda m: len(m[2]) >= 12, "access": lambda m: len(m[0]) >= 18, "hex": lambda m: len(m[0]) >= 16}
-    found = [(kind, *m.span()) for kind, p in SECRET_PATTERNS.items() for m in p.finditer(text or "") if passes[kind](m)]
+    least = {"assign": 12, "access": 18, "hex": 16}
+    matches = [(kind, match) for kind, pattern in SECRET_PATTERNS.items() for match in pattern.finditer(text or "")]
+    found = [(kind, *match.span()) for kind, match in matches if len(match[match.lastindex or 0]) >= least[kind]]
     return sorted(found, key=lambda span: span[1])
 
 
