@@ -8,4 +8,4 @@
 ``plans``      complete jobs from an input folder to stored results
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -66,7 +66,8 @@ def test_the_type_report_reads_two_columns_once(plan_of, written_plans):
 
 
 def test_the_three_logistic_fits_share_their_checkpoints(plan_of):
-    assert plan_of("logistic_coefficients").count("== Physical Plan ==") == 2
+    *checkpoints, _result = plan_of("logistic_coefficients").split("== Physical Plan ==")[1:]
+    assert len(checkpoints) == 2
 
 
 def test_severity_is_summed_as_integers(plan_of):
