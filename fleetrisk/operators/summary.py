@@ -52,7 +52,8 @@ def driver_summary(
 ) -> DataFrame:
     """One row per driver with alarms: their number, accident flag, routes, severity and speed statistics.
 
-    Features whose source column ``alarms`` lacks are left out, so selecting fewer columns gives a cheaper summary.
+    Without a type column the severity is 0. Other features whose source column ``alarms`` lacks are left out, so
+    selecting fewer columns gives a cheaper summary.
     """
     tallies = tally_drivers(alarms, weights, default_weight)
     return project_columns(with_summary_columns(tallies, accidents), SUMMARY_COLUMNS)
@@ -121,11 +122,10 @@ def merge_tallies(tallies: DataFrame, *other_aggregates: Column) -> DataFrame:
 
 def with_summary_columns(tallies: DataFrame, accidents: DataFrame) -> DataFrame:
     """Add to each tally the summary columns that follow from it."""
-    columns = {}
+    severity = F.col("weight_sum") if "weight_sum" in tallies.columns else F.lit(0)
+    columns = {"severity_score": severity.cast("double")}
     if "lines" in tallies.columns:
         columns["routes"] = routes_text(F.col("lines"))
-    if "weight_sum" in tallies.columns:
-        columns["severity_score"] = F.col("weight_sum").cast("double")
     if "readings" in tallies.columns:
         mean = F.try_divide("reading_sum", "readings")
         deviation = F.sqrt(F.try_divide("squared_deviations", F.col("readings") - 1))

@@ -1,6 +1,7 @@
 """The input tables of a data folder, in the form that jobs start from."""
 
 import logging
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class Inputs:
     def summary(self, *source_columns: str) -> DataFrame:
         """Alarm totals and accident flags per driver, with the summary features of the named alarm columns."""
         alarms = cleaning.project_columns(self.alarms(), ["driver", *source_columns])
-        return summary.driver_summary(alarms, self.accidents())
+        return _with_features_of(source_columns, summary.driver_summary(alarms, self.accidents()))
 
     def workbooks(self, layout: workbooks.Layout) -> DataFrame:
         """Uploads of one kind, from a table such as ``alarm_workbooks.parquet`` or a folder ``alarm_workbooks``."""
@@ -116,10 +117,7 @@ class Results(Inputs):
     def summary(self, *source_columns: str) -> DataFrame:
         """Alarm totals and accident flags per driver, with the summary features of the named alarm columns."""
         stored = self.stored("driver_summary")
-        if stored is None:
-            return super().summary(*source_columns)
-        others = [names for source, names in summary.FEATURES_BY_SOURCE.items() if source not in source_columns]
-        return cleaning.project_columns(stored, summary.SUMMARY_COLUMNS).drop(*chain.from_iterable(others))
+        return _with_features_of(source_columns, stored) if stored else super().summary(*source_columns)
 
     def detailed_summary(self) -> DataFrame:
         """The whole summary, with its counts per type and hour."""
@@ -132,8 +130,11 @@ class Results(Inputs):
 
     def scores(self, optional: bool = False) -> RiskScores:
         """The scores of a model stage that was run into ``data_dir``, or else those left there by an earlier run."""
-        if not any(map(self.folder.has_finished, OWN_SCORES)):
-            return self.prior_scores(optional)
+        has_own = any(map(self.folder.has_finished, OWN_SCORES))
+        return self.own_scores(optional) if has_own else self.prior_scores(optional)
+
+    def own_scores(self, optional: bool = False) -> RiskScores:
+        """The scores of a model stage. If ``optional``, a missing table counts as empty."""
         read = self.folder.read_optional if optional else self.folder.read
         return RiskScores(*[read(name, schema) for name, schema in OWN_SCORES.items()])
 
@@ -142,6 +143,11 @@ class Results(Inputs):
         return (self.stored("accident_risk") or self.prior_accident_scores()).select("driver", "risk_score")
 
 
+def _with_features_of(source_columns: Sequence[str], drivers: DataFrame) -> DataFrame:
+    others = [names for source, names in summary.FEATURES_BY_SOURCE.items() if source not in source_columns]
+    return cleaning.project_columns(drivers, summary.SUMMARY_COLUMNS).drop(*chain.from_iterable(others))
+
+
 def _once_per_driver(accident_scores: DataFrame) -> DataFrame:
     """A driver's rows are copies. Grouping by the driver alone leaves them partitioned for the joins that follow."""
     return accident_scores.groupBy("driver").agg(F.max("risk_score").alias("risk_score"))

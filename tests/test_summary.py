@@ -59,9 +59,9 @@ def test_speed_spread_keeps_its_digits_when_speeds_are_nearly_equal(spark, no_ac
         assert spread == {"steady": 0.0, "close": pytest.approx(statistics.stdev(speeds["close"]), rel=1e-6)}
 
 
-def test_features_without_a_source_column_are_left_out(spark, no_accidents):
+def test_without_source_columns_severity_is_zero_and_other_features_are_left_out(spark, no_accidents):
     alarms = made_up.alarms(spark, "driver", ("1",))
-    assert sorted_rows(summary.detailed_summary(alarms.select("driver"), no_accidents)) == [("1", 1, 0)]
+    assert sorted_rows(summary.detailed_summary(alarms.select("driver"), no_accidents)) == [("1", 1, 0, 0.0)]
     with pytest.raises(InputError, match="alarm_duration"):
         features.fatigue_features(alarms.drop("alarm_duration"))
 
