@@ -1,5 +1,6 @@
 """Between the text of an export and typed values. Unreadable text becomes null, with or without ANSI mode."""
 
+import re
 import sys
 
 from pyspark.sql import Column
@@ -10,8 +11,9 @@ from fleetrisk.functions.text import has_ends_within
 
 _DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*\z"
 _TIMESTAMP = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
+TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
+TIME_PATTERNS = (TIME_PATTERN,)
 TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
@@ -27,17 +29,18 @@ def coerce_numeric(text: Column) -> Column:
     return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
 
 
-def parse_timestamp(text: Column, pattern: str | None = None, strict: bool = False) -> Column:
-    """A wall-clock time without a zone, from exactly ``yyyy-MM-dd HH:mm:ss`` or from a Spark datetime pattern.
+def parse_timestamp(text: Column, pattern: str = TIME_PATTERN, strict: bool = False) -> Column:
+    """A wall-clock time without a zone, from text that follows a Spark datetime pattern exactly.
 
     Other text and impossible dates give null, or fail the job if ``strict``.
     """
-    if pattern is None:
+    if pattern == TIME_PATTERN:
         time = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
     else:
         # try_to_timestamp would pass through the session's zone and shift times that fall in a clock change.
         record = F.to_json(F.struct(text.alias("time")))
         time = F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
+        time = F.when(text.rlike(_shape_of(pattern)), time)
     if strict:
         return F.coalesce(time, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unreadable time: "), text))))
     return time
@@ -50,7 +53,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, TIME_TYPES):
-        return F.substring(value.cast("timestamp_ntz").cast("string"), 1, _TIMESTAMP_LENGTH)
+        return F.substring(value.cast("timestamp_ntz").cast("string"), 1, len(TIME_PATTERN))
     if isinstance(data_type, T.FloatType):
         return _plain_decimal(value.cast("string").cast("double"))
     if isinstance(data_type, T.DoubleType):
@@ -87,3 +90,19 @@ def _without_exponent(scientific: Column) -> Column:
     return F.when(point > 0, F.overlay(padded, F.lit("."), point + 1, 0)).otherwise(
         F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
     )
+
+
+def _shape_of(pattern: str) -> str:
+    """What text in a datetime pattern looks like: its numbers unsigned and at full width, and no year 0.
+
+    A pattern with quoted or optional parts is left to the parser alone.
+    """
+
+    def field(letters: re.Match) -> str:
+        if letters[0] == "yyyy":
+            return r"(?!0000)\d{4}"
+        return r"\d\d" if letters[0] in ("yy", "MM", "dd", "HH", "hh", "mm", "ss") else ".*?"
+
+    if re.search(r"['\[]", pattern):
+        return ""
+    return "^" + re.sub(r"([A-Za-z])\1*", field, re.escape(pattern)) + r"\z"

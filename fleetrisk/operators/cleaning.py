@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetrisk.errors import InputError, require_columns
-from fleetrisk.functions.conversion import TIME_TYPES, as_text, coerce_numeric, parse_timestamp
+from fleetrisk.functions.conversion import TIME_PATTERNS, TIME_TYPES, as_text, coerce_numeric, parse_timestamp
 from fleetrisk.functions.text import MISSING_TIME, MISSING_VALUE, is_usable_id, named, normalize_id
 from fleetrisk.sources.schemas import COLUMN_BY_HEADER, ORIGIN_COLUMNS
 
@@ -66,11 +66,11 @@ def drop_blank_rows(table: DataFrame) -> DataFrame:
     return table.where(reduce(or_, filled, F.lit(False)))
 
 
-def clean_alarms(raw_alarms: DataFrame, time_pattern: str | None = None) -> DataFrame:
+def clean_alarms(raw_alarms: DataFrame, time_patterns: Sequence[str] = TIME_PATTERNS) -> DataFrame:
     """Keep the alarms that name a driver, normalise the id, and type numbers and times; unreadable ones are null.
 
-    Repeated alarms stay and unknown columns pass through. Only ``driver`` is required. ``time_pattern`` is for
-    exports whose times are text in another form than ``yyyy-MM-dd HH:mm:ss``. Works on streams too.
+    Repeated alarms stay and unknown columns pass through. Only ``driver`` is required. Each time takes the first
+    of the ``time_patterns`` that reads it. Works on streams too.
     """
     alarms = normalize_headers(raw_alarms)
     require_columns(alarms, "the alarm export", "driver")
@@ -79,10 +79,18 @@ def clean_alarms(raw_alarms: DataFrame, time_pattern: str | None = None) -> Data
     for name in present_columns(alarms, NUMBER_COLUMNS):
         typed[name] = coerce_numeric(_text(alarms, name))
     for name in present_columns(alarms, TIME_COLUMNS):
-        typed[name] = parse_timestamp(_text(alarms, name), time_pattern if _is_text(alarms, name) else None)
+        typed[name] = read_times(alarms, name, time_patterns)
     return alarms.where(is_usable_id(driver)).withColumns(typed)
 
 
+def read_times(table: DataFrame, name: str, patterns: Sequence[str]) -> Column:
+    """A column as wall-clock times, each by the first pattern that reads it. A column of times needs no pattern."""
+    if isinstance(patterns, str) or not patterns:
+        raise ValueError(f"time patterns must be a list of at least one, such as {list(TIME_PATTERNS)}")
+    usable = patterns if _is_text(table, name) else TIME_PATTERNS
+    return F.coalesce(*[parse_timestamp(_text(table, name), pattern) for pattern in usable])
+
+
 def clean_accidents(raw_accidents: DataFrame) -> DataFrame:
     """Drop blank rows and turn the employee number into ``driver``.
 

@@ -61,6 +61,23 @@ def overall_leaderboard(scores: RiskScores, places: int = BOARD_PLACES) -> DataF
     return top_rows(combined, [F.desc("overall_risk_index"), "driver"], places).select("place", *combined.columns)
 
 
+def drivers_with_places(
+    summary: DataFrame, scores: RiskScores, top_drivers: DataFrame, leaderboards: DataFrame
+) -> DataFrame:
+    """Each driver's scores and band, and place in the list of top drivers and on each board; null where absent."""
+    listed = leaderboards.unionByName(top_drivers.withColumn("board", F.lit("alarms")), allowMissingColumns=True)
+    boards = ("alarms", "accident", "fatigue", "speeding", "overall")
+    places = [F.min(F.when(F.col("board") == name, F.col("place"))).alias(f"{name}_place") for name in boards]
+    return join_driver_features(
+        summary.select("driver", "total_alarms", "has_accident"),
+        scores.accident.select("driver", "risk_score", risk_band_open(F.col("risk_score")).alias("risk_category")),
+        scores.fatigue.select("driver", "fatigue_probability"),
+        scores.speeding.select("driver", "speeding_probability"),
+        join_risk_scores(scores).select("driver", "overall_risk_index"),
+        listed.groupBy("driver").agg(*places),
+    )
+
+
 def top_at_risk(scored_summary: DataFrame, places: int = 10) -> DataFrame:
     """The drivers with the highest ``risk_score``, with their alarm total, accident flag and band."""
     leaders = top_rows(scored_summary, [F.desc("risk_score"), "driver"], places)

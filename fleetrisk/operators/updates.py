@@ -1,9 +1,11 @@
 """Bringing stored tables up to date with late deliveries. Each step can be repeated or resumed without harm."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetrisk.functions.conversion import parse_timestamp
 from fleetrisk.functions.text import MISSING_VALUE, named
@@ -22,6 +24,11 @@ CASE_COLUMNS = ("row_no", "driver", "accident_time", "entered_at", "case_status"
 _VERSION_ORDER = ("entered_at", "upload_no", "row_no", "row_key")
 _VERSION_COLUMNS = (*CASE_COLUMNS, "upload_no", "row_key")
 _OPTIONAL_COLUMNS = ("case_no", "accident_time", "entered_at", "case_status", "file_id", "file_digest", "sheet_row")
+_REGISTER_SCHEMA = (
+    "row_key string, row_no bigint, file_id string, file_digest string, sheet_row int, case_no string, driver string, "
+    "accident_time string, entered_at string, case_status string, narrative string, injury string"
+)
+_FIRST_BATCH = "first"
 
 
 def new_alarms(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -112,18 +119,15 @@ class CaseRegister:
         """
         batch_id = content_id(accidents)
         absent = {name: F.lit(None).cast("string") for name in _OPTIONAL_COLUMNS if name not in accidents.columns}
-        row_key = F.coalesce(F.concat("file_digest", F.lit(":"), "sheet_row"), F.col("row_no").cast("string"))
-        rows = accidents.withColumns(absent).withColumn("row_key", row_key)
+        rows = accidents.withColumns(absent).withColumn("row_key", _row_key())
 
         has_case = F.col("case_no").isNotNull() & ~F.col("case_no").isin("", MISSING_VALUE)
         typed = {name: parse_timestamp(F.col(name)) for name in ("accident_time", "entered_at")}
         numbered = rows.where(has_case).withColumns({**typed, "upload_no": F.col("file_id").try_cast("long")})
         _append_unseen(self.unnumbered, rows.where(~has_case).drop(*absent), batch_id)
         _append_unseen(self.versions, numbered.select("case_no", *_VERSION_COLUMNS), batch_id)
-        folded = {commit.batch_id for commit in self.cases.commits()}
-        for commit in self.versions.commits():
-            if commit.batch_id not in folded:
-                self._fold_in(scan_parquet(accidents.sparkSession, commit.path), commit.batch_id)
+        for new_versions, stored_id in _batches_not_in(self.cases, self.versions):
+            self._fold_in(new_versions, stored_id)
 
     def _fold_in(self, new_versions: DataFrame, batch_id: str) -> None:
         """Merge new versions with the current rows of their cases. Older versions are not needed for that."""
@@ -135,10 +139,58 @@ class CaseRegister:
         self.cases.upsert(changed, batch_id)
 
 
+@dataclass(frozen=True)
+class AccidentFlags:
+    """A stored accident register, and a stored driver summary whose flags and record counts follow it."""
+
+    summary: KeyedTable
+    register: AppendTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "AccidentFlags":
+        """The tables stored in, or to be started in, a folder."""
+        drivers = KeyedTable(spark, f"{folder}/flagged_driver_summary", ["driver"])
+        return cls(drivers, AppendTable(spark, f"{folder}/accident_register", _REGISTER_SCHEMA))
+
+    def start(self, drivers: DataFrame, accidents: DataFrame) -> None:
+        """Store the summary and the cleaned register that its flags came from."""
+        self.register.append(self._as_stored(accidents), _FIRST_BATCH)
+        counted = drivers.join(self.register.read().groupBy("driver").count(), "driver", "left")
+        counts = {"accident_records": F.zeroifnull("count"), "uploaded_records": F.lit(0).cast("long")}
+        self.summary.upsert(counted.withColumns(counts).drop("count"), _FIRST_BATCH)
+
+    def add(self, uploaded: DataFrame) -> None:
+        """Add the workbook rows that the register lacks, and rewrite the summary rows of the drivers that they name."""
+        rows = self._as_stored(uploaded)
+        _append_unseen(self.register, rows, content_id(rows.select("row_key")))
+        for new_rows, batch_id in _batches_not_in(self.summary, self.register):
+            named_drivers = self.summary.read().join(new_rows.groupBy("driver").count(), "driver")
+            counts = {name: F.col(name) + F.col("count") for name in ("accident_records", "uploaded_records")}
+            self.summary.upsert(named_drivers.withColumns({**counts, "has_accident": F.lit(1)}).drop("count"), batch_id)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(_REGISTER_SCHEMA)
+        values = [F.col(field.name) if field.name in rows.columns else F.lit(None) for field in fields]
+        aligned = rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)])
+        return aligned.withColumn("row_key", _row_key())
+
+
+def _row_key() -> Column:
+    return F.coalesce(F.concat("file_digest", F.lit(":"), "sheet_row"), F.col("row_no").cast("string"))
+
+
+def _batches_not_in(derived: KeyedTable, source: AppendTable) -> Iterator[tuple[DataFrame, str]]:
+    """The rows and id of each stored batch that the derived table has yet to take in, also after a stop."""
+    done = {commit.batch_id for commit in derived.commits()}
+    for commit in source.commits():
+        if commit.batch_id not in done:
+            yield scan_parquet(source.spark, commit.path), commit.batch_id
+
+
 def _append_unseen(table: AppendTable, rows: DataFrame, batch_id: str) -> None:
     if table.has(batch_id):
         return
-    unseen = rows.groupBy("row_key").agg(F.min_by(F.struct("*"), "row_no").alias("first"))
+    unseen = rows.groupBy("row_key").agg(F.min_by(F.struct("*"), F.struct("row_no")).alias("first"))
     if table.commits():
         seen = drop_unmatchable(table.read().select("row_key"), rows, ["row_key"])
         unseen = unseen.join(seen, "row_key", "left_anti")

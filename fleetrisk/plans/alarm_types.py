@@ -87,10 +87,15 @@ def alarm_type_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     results = Results(spark, data_dir, also_in=out_dir)
     alarms = results.alarms() if results.folder.has("alarms") else results.stored("clean_alarms")
+    return write_alarm_type_report(TableFolder.for_output(spark, out_dir), alarms)
+
+
+def write_alarm_type_report(store: TableFolder, alarms: DataFrame | None) -> DataFrame:
+    """Store the four views of the cleaned alarms, which may be missing, and return the box statistics."""
     if alarms is None or "alarm_type" not in alarms.columns:
         problem = "is missing" if alarms is None else "has no alarm_type column"
-        log.warning("the alarm table of %s %s, so the alarm type report is empty", data_dir, problem)
-        alarms = small_table(spark, [], "driver string, alarm_type string")
+        log.warning("the cleaned alarm table %s, so the alarm type report is empty", problem)
+        alarms = small_table(store.spark, [], "driver string, alarm_type string")
     counts = materialize(alarm_types.driver_type_counts(alarms).drop("driver"))
     tables = {
         "alarm_type_report": distributions.box_stats(counts, "alarms", _BY_TYPE),
@@ -98,4 +103,4 @@ def alarm_type_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         "type_count_density": distributions.kde_curve(counts, "alarms", _BY_TYPE),
         "type_count_violin": distributions.violin_profile(counts, "alarms", _BY_TYPE),
     }
-    return TableFolder.for_output(spark, out_dir).write_all(tables)["alarm_type_report"]
+    return store.write_all(tables)["alarm_type_report"]

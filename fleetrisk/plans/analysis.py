@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.functions.risk import CLOSED_BANDS
 from fleetrisk.ml import baseline, metrics
 from fleetrisk.ml.tasks import MAX_TRAINING_DRIVERS
@@ -25,14 +26,14 @@ def baseline_risk(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Fit the baseline forest and store ``baseline_risk``: every driver scored and banded, or null on too little data.
 
     The hold-out metrics, drivers per band, riskiest drivers and feature importances are stored beside it.
     """
-    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, time_patterns), TableFolder.for_output(spark, out_dir)
     result = baseline.baseline_risk(summary.detailed_summary(inputs.alarms(), inputs.accidents()), max_training_drivers)
     scored = _store_baseline(store, result)
     if not result.trained:
@@ -60,7 +61,7 @@ def analysis_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
     sample_rows: int | None = None,
 ) -> DataFrame:
@@ -70,7 +71,7 @@ def analysis_run(
     summary carries its scores, and the tables of ``baseline_risk`` are stored too. With ``sample_rows`` it is a trial
     on the first rows of the export, stored apart in the folder ``sample``, on which the reports can then be run.
     """
-    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, time_patterns), TableFolder.for_output(spark, out_dir)
     inputs.folder.require("alarms", "accidents")
     alarms = inputs.alarms()
     if sample_rows is not None:

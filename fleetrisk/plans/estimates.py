@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import sketches
 from fleetrisk.operators.alarm_types import driver_type_counts
 from fleetrisk.plans.inputs import Inputs
@@ -19,10 +20,10 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_route_drivers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Store ``daily_route_sketches``, and estimate from them the distinct drivers per line by day and by month."""
-    daily = sketches.daily_route_sketches(Inputs(spark, data_dir, time_pattern).alarms())
+    daily = sketches.daily_route_sketches(Inputs(spark, data_dir, time_patterns).alarms())
     return sketches.route_drivers_by_period(TableFolder.for_output(spark, out_dir).write("daily_route_sketches", daily))
 
 

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import features
 from fleetrisk.plans.inputs import Inputs
 
 
-def alarm_flags(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
+def alarm_flags(spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS) -> DataFrame:
     """Show for each alarm what it contributes to the features: hour, night, fatigue, speeding and weight."""
-    return features.alarm_flags(Inputs(spark, data_dir, time_pattern).alarms())
+    return features.alarm_flags(Inputs(spark, data_dir, time_patterns).alarms())
 
 
 def alarms_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +46,15 @@ def severity_score(
 
 
 def hourly_alarm_profile(
-    spark: SparkSession, data_dir: str, time_column: str = "logged_at", time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, time_column: str = "logged_at", time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Count each driver's alarms in each of the 24 hours of the day."""
-    return features.hourly_alarm_profile(Inputs(spark, data_dir, time_pattern).alarms(), time_column)
+    return features.hourly_alarm_profile(Inputs(spark, data_dir, time_patterns).alarms(), time_column)
 
 
-def fatigue_features(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
+def fatigue_features(spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS) -> DataFrame:
     """Build each driver's features and label for the fatigue task."""
-    return features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
+    return features.fatigue_features(Inputs(spark, data_dir, time_patterns).alarms())
 
 
 def speeding_features(spark: SparkSession, data_dir: str) -> DataFrame:

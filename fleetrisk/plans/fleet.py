@@ -3,6 +3,8 @@
 ``data_dir`` is the output folder of a finished run, whose stored summary is then all that is read, or holds raw tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,7 @@ def driver_report(
     accident_mode: str = filters.AccidentMode.ALL.value,
     routes: tuple[str, ...] = (),
     places: int = 10,
+    sorted_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Store the drivers that pass the range, accident and route filters, and the report's figures about them.
 
@@ -84,7 +87,7 @@ def driver_report(
     untrimmed_match = is_on_any_route(F.col("routes"), list(routes), trim=False) if routes else F.lit(False)
     store = TableFolder.for_output(spark, out_dir)
     drivers = store.write("driver_report", drivers.withColumn("untrimmed_match", untrimmed_match))
-    figures = {"kpis": kpis.fleet_kpis(drivers), **_driver_figures(drivers, places)}
+    figures = {"kpis": kpis.fleet_kpis(drivers), **_driver_figures(drivers, places, sorted_by)}
     store.write_all({f"driver_report_{name}": table for name, table in figures.items()})
     return drivers
 
@@ -102,10 +105,10 @@ def write_fleet_report(store: TableFolder, summary: DataFrame) -> None:
     store.write_all(tables)
 
 
-def _driver_figures(drivers: DataFrame, places: int = 10) -> dict[str, DataFrame]:
+def _driver_figures(drivers: DataFrame, places: int = 10, sorted_by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The report's rankings and distributions for a set of summary rows, by table name."""
     figures = {
-        "top_drivers": ranking.top_drivers(drivers, places=places),
+        "top_drivers": ranking.top_drivers(drivers, sorted_by, places),
         "total_alarms_histogram": kpis.total_alarms_histogram(drivers),
         "total_alarms_density": kpis.total_alarms_density(drivers),
         "alarms_by_accident_box": distributions.box_stats(drivers, "total_alarms", ["has_accident"]),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.errors import InputError
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import cleaning
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.scratch import materialize
@@ -32,10 +33,10 @@ def merge_alarm_exports(
 
 
 def clean_alarms(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Store ``clean_alarms``: the alarms that name a driver, with normalised ids and typed numbers and times."""
-    alarms = Inputs(spark, data_dir, time_pattern).alarms()
+    alarms = Inputs(spark, data_dir, time_patterns).alarms()
     return TableFolder.for_output(spark, out_dir).write("clean_alarms", alarms)
 
 

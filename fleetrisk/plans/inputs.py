@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import InputError
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import cleaning, features, summary
 from fleetrisk.operators.scores import RiskScores
 from fleetrisk.sources import schemas, workbooks
@@ -24,20 +25,20 @@ OWN_SCORES = {
 
 
 class Inputs:
-    """Reads the raw tables in ``data_dir``. ``time_pattern`` is for alarm times in another form than the usual."""
+    """Reads the raw tables in ``data_dir``. An alarm time takes the first of the ``time_patterns`` that reads it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, time_pattern: str | None = None):
-        self.spark, self.time_pattern = spark, time_pattern
+    def __init__(self, spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS):
+        self.spark, self.time_patterns = spark, time_patterns
         self.folder = TableFolder(spark, data_dir)
 
     def alarms(self) -> DataFrame:
         """The cleaned alarms."""
-        return cleaning.clean_alarms(self.folder.read("alarms"), self.time_pattern)
+        return cleaning.clean_alarms(self.folder.read("alarms"), self.time_patterns)
 
     def sample_alarms(self, rows: int) -> DataFrame:
         """The first rows of the raw export, cleaned."""
         head = cleaning.head_sample(cleaning.normalize_headers(self.folder.read("alarms")), rows)
-        return cleaning.clean_alarms(head, self.time_pattern)
+        return cleaning.clean_alarms(head, self.time_patterns)
 
     def accidents(self) -> DataFrame:
         """The cleaned accident register."""
@@ -94,8 +95,14 @@ class Results(Inputs):
     tables lack, so they go first, and a report never replaces them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, time_pattern: str | None = None, also_in: str | None = None):
-        super().__init__(spark, data_dir, time_pattern)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        time_patterns: tuple[str, ...] = TIME_PATTERNS,
+        also_in: str | None = None,
+    ):
+        super().__init__(spark, data_dir, time_patterns)
         self._folders = [self.folder, TableFolder(spark, also_in)] if also_in else [self.folder]
 
     def stored(self, name: str) -> DataFrame | None:

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.functions.risk import risk_band_open
 from fleetrisk.ml import classifiers, selection, tasks
 from fleetrisk.ml.examples import all_examples, holdout_examples
@@ -28,11 +29,11 @@ def accident_risk(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Choose, refit and apply the best model of accident involvement; store the scored summary as ``accident_risk``."""
-    inputs, store = Inputs(spark, data_dir, time_pattern), TableFolder.for_output(spark, out_dir)
+    inputs, store = Inputs(spark, data_dir, time_patterns), TableFolder.for_output(spark, out_dir)
     drivers = summary.detailed_summary(inputs.alarms(), inputs.accidents())
     result = _score_accidents(store, drivers, ACCIDENT.bounded_to(max_training_drivers))
     store.write_csv("accident_model_comparison", result.comparison)
@@ -44,12 +45,12 @@ def fatigue_risk(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Choose, refit and apply the best model of frequent fatigue alarms; store the scores as ``fatigue_risk``."""
     store = TableFolder.for_output(spark, out_dir)
-    drivers = features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
+    drivers = features.fatigue_features(Inputs(spark, data_dir, time_patterns).alarms())
     result = _score_behaviour(store, drivers, FATIGUE.bounded_to(max_training_drivers))
     store.write_csv("fatigue_model_comparison", result.comparison)
     return result.scored
@@ -73,7 +74,7 @@ def combined_risk(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Run the model stage: all three risk tasks, one overall index per driver and the model table.
@@ -82,7 +83,7 @@ def combined_risk(
     and works out from the raw tables whichever is not stored. It stores the three score tables, ``combined_risk`` and
     ``model_comparison.csv``.
     """
-    analysis, store = Results(spark, data_dir, time_pattern, also_in=out_dir), TableFolder.for_output(spark, out_dir)
+    analysis, store = Results(spark, data_dir, time_patterns, also_in=out_dir), TableFolder.for_output(spark, out_dir)
     accident, fatigue, speeding = (task.bounded_to(max_training_drivers) for task in tasks.RISK_TASKS)
     behaviour = materialize(features.behaviour_features(analysis.alarms()))
     fits = [
@@ -100,11 +101,11 @@ def model_comparison(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Compare four classifiers on each risk task by hold-out AUC, and store the rows as ``model_comparison.csv``."""
-    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_pattern))
+    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_patterns))
 
     def compare(task: RiskTask) -> DataFrame:
         return selection.compare_models(holdout_examples(drivers, task), task.bounded_to(max_training_drivers))
@@ -113,9 +114,11 @@ def model_comparison(
     return TableFolder.for_output(spark, out_dir).write_csv("model_comparison", selection.union_model_results(*results))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS
+) -> DataFrame:
     """Fit each risk task's balanced logistic model on all drivers, and show what each feature contributes."""
-    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_pattern))
+    drivers, risk_tasks = _all_tasks(Inputs(spark, data_dir, time_patterns))
     return selection.logistic_coefficients(drivers, *risk_tasks)
 
 
@@ -127,9 +130,11 @@ def forest_holdout_scores(
     return selection.holdout_scores(drivers, task, classifiers.fit_random_forest).select(*AUDIT_COLUMNS)
 
 
-def boosting_holdout_scores(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
+def boosting_holdout_scores(
+    spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS
+) -> DataFrame:
     """Fit only the gradient-boosted trees on the fatigue task and return their predictions for audit."""
-    drivers = features.fatigue_features(Inputs(spark, data_dir, time_pattern).alarms())
+    drivers = features.fatigue_features(Inputs(spark, data_dir, time_patterns).alarms())
     return selection.holdout_scores(drivers, FATIGUE, classifiers.fit_gradient_boosting).select(*AUDIT_COLUMNS)
 
 
@@ -156,11 +161,11 @@ def forward_accident_risk(
     spark: SparkSession,
     data_dir: str,
     cutoff: str = "2024-04-01 00:00:00",
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Predict accidents from the cut-off on from alarms before it, so that no accident precedes its predictors."""
-    inputs = Inputs(spark, data_dir, time_pattern)
+    inputs = Inputs(spark, data_dir, time_patterns)
     drivers = tasks.later_accident_drivers(inputs.alarms(), inputs.accident_times(), cutoff)
     task = tasks.LATER_ACCIDENT.bounded_to(max_training_drivers)
     scored = selection.holdout_scores(drivers, task, classifiers.fit_baseline_forest)
@@ -191,10 +196,10 @@ def driver_segments(
     data_dir: str,
     out_dir: str | None = None,
     segments: int = SEGMENTS,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
 ) -> DataFrame:
     """Group drivers into behaviour profiles for coaching; store their sizes and means as ``segment_profiles``."""
-    segmentation = segment_drivers(behaviour_profiles(Inputs(spark, data_dir, time_pattern).alarms()), segments)
+    segmentation = segment_drivers(behaviour_profiles(Inputs(spark, data_dir, time_patterns).alarms()), segments)
     TableFolder.for_output(spark, out_dir).write("segment_profiles", segmentation.profiles)
     return segmentation.members
 

@@ -7,14 +7,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrisk.errors import InputError
+from fleetrisk.functions.conversion import TIME_PATTERNS
+from fleetrisk.functions.risk import OPEN_BANDS
 from fleetrisk.ml.selection import auc_by_task_model
 from fleetrisk.ml.tasks import MAX_TRAINING_DRIVERS
-from fleetrisk.plans.alarm_types import alarm_type_report
+from fleetrisk.operators.filters import AccidentMode
+from fleetrisk.operators.scores import BOARD_PLACES, drivers_with_places
+from fleetrisk.plans.alarm_types import alarm_type_report, write_alarm_type_report
 from fleetrisk.plans.analysis import analysis_run
-from fleetrisk.plans.fleet import write_fleet_report
+from fleetrisk.plans.fleet import driver_report, write_fleet_report
+from fleetrisk.plans.inputs import Results
 from fleetrisk.plans.models import combined_risk
-from fleetrisk.plans.scores import risk_report
+from fleetrisk.plans.scores import risk_report, write_risk_report
 from fleetrisk.session import run_together
+from fleetrisk.sources.files import is_same_path, path_exists
 from fleetrisk.sources.literals import small_table
 from fleetrisk.sources.tables import TableFolder
 
@@ -39,7 +46,7 @@ def monthly_run(
     data_dir: str,
     out_dir: str | None = None,
     resume: bool = False,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
     max_training_drivers: int | None = MAX_TRAINING_DRIVERS,
 ) -> DataFrame:
     """Run analysis, models and reports in order, and return the row count of each main stored table.
@@ -51,7 +58,7 @@ def monthly_run(
     TableFolder(spark, data_dir).require("alarms", "accidents")
     store = TableFolder.for_output(spark, out_dir)
     stages = {
-        "analysis": partial(analysis_run, spark, data_dir, store.root, time_pattern, max_training_drivers),
+        "analysis": partial(analysis_run, spark, data_dir, store.root, time_patterns, max_training_drivers),
         "models": partial(combined_risk, spark, store.root, store.root, max_training_drivers=max_training_drivers),
         "reports": partial(run_report_stage, store),
     }
@@ -72,6 +79,48 @@ def monthly_run(
     return reduce(DataFrame.union, counts)
 
 
+def finished_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    least_alarms: int | None = None,
+    most_alarms: int | None = None,
+    accident_mode: str = AccidentMode.ALL.value,
+    routes: tuple[str, ...] = (),
+    sorted_by: str = "total_alarms",
+    places: int = 10,
+    bands: tuple[str, ...] = OPEN_BANDS.labels,
+) -> DataFrame:
+    """Store the whole report for one choice of filters from a finished run; return each driver's scores and places.
+
+    ``data_dir`` is the output folder of ``monthly_run``. Its tables are only read: if it is also ``out_dir``, the
+    report goes to its folder ``report``. Only if it holds raw alarms and no run is one made, in ``run`` under
+    ``out_dir``. Any table but the summary may be missing; that is logged, and its part of the report is empty.
+
+    The driver filters, ``sorted_by`` and ``places`` touch only the driver figures and ``alarms_place``, and the
+    ``bands`` only the accident board with its histogram and curve.
+    """
+    run, store = Results(spark, data_dir), TableFolder.for_output(spark, out_dir)
+    if is_same_path(spark, data_dir, store.root):
+        store = TableFolder(spark, store.path("report", extension=""))
+    if run.folder.has("alarms") and not any(map(run.folder.has, ("run_log", "driver_summary"))):
+        run = Results(spark, store.path("run", extension=""))
+        monthly_run(spark, data_dir, run.folder.root)
+    summary = run.stored("driver_summary")
+    if summary is None:
+        raise InputError(f"missing input: {run.folder.path('driver_summary')}")
+
+    scores, choices = run.own_scores(optional=True), (least_alarms, most_alarms, accident_mode, routes, places)
+    parts = [
+        partial(write_risk_report, store, scores, summary.where("has_accident = 1"), bands, BOARD_PLACES),
+        partial(driver_report, spark, run.folder.root, store.root, *choices, sorted_by=(sorted_by,)),
+        partial(write_alarm_type_report, store, run.stored("clean_alarms")),
+        partial(_write_model_report, store, run.folder),
+    ]
+    leaderboards, *_ = run_together(spark, parts)
+    return drivers_with_places(summary, scores, store.read("driver_report_top_drivers"), leaderboards)
+
+
 def run_report_stage(store: TableFolder) -> None:
     """Store the alarm type, driver, risk and model reports, all from this run's own tables."""
     model_aucs = auc_by_task_model(store.read_csv("model_comparison", COMPARISON_SCHEMA))
@@ -84,6 +133,15 @@ def run_report_stage(store: TableFolder) -> None:
     run_together(store.spark, reports)
 
 
+def _write_model_report(store: TableFolder, run: TableFolder) -> None:
+    if path_exists(run.spark, run.path("model_comparison", ".csv")):
+        comparison = run.read_csv("model_comparison", COMPARISON_SCHEMA)
+    else:
+        log.warning("%s is missing and is treated as empty", run.path("model_comparison", ".csv"))
+        comparison = small_table(run.spark, [], COMPARISON_SCHEMA)
+    store.write("auc_by_task_model", auc_by_task_model(store.write_csv("model_comparison", comparison)))
+
+
 def _succeeded_stages(store: TableFolder) -> dict[str, tuple]:
     succeeded = store.read_optional("run_log", RUN_LOG_SCHEMA).where(F.col("outcome") == "succeeded")
     return {row.stage: row[1:] for row in succeeded.take(len(STAGE_TABLES))}

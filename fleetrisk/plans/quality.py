@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetrisk.operators import quality
+from fleetrisk.functions.conversion import TIME_PATTERNS
+from fleetrisk.operators import quality, time_formats
 from fleetrisk.operators.accidents import unmatched_accidents
 from fleetrisk.plans.inputs import Inputs
+from fleetrisk.scratch import materialize
 from fleetrisk.session import run_together
 from fleetrisk.sources.tables import TableFolder
 from fleetrisk.sources.workbooks import ACCIDENT_LAYOUT, ALARM_LAYOUT
@@ -26,6 +28,15 @@ def alarm_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.alarm_quality_profile(TableFolder(spark, data_dir).read("alarms"))
 
 
+def recover_alarm_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_patterns: tuple[str, ...] = TIME_PATTERNS
+) -> DataFrame:
+    """Show per driver what further time formats recover; store in ``unreadable_times`` how much none of them reads."""
+    recovered = materialize(time_formats.recover_times(TableFolder(spark, data_dir).read("alarms"), time_patterns))
+    TableFolder.for_output(spark, out_dir).write("unreadable_times", time_formats.unreadable_times(recovered))
+    return recovered.drop("unreadable")
+
+
 def accident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accident records that reach no driver's summary, and why."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the validation jobs in DuckDB SQL, for tests to compare with."""
 
-from fleetrisk.plans.inputs_sql import FLEET, number, staff_id, stripped, time
+from fleetrisk.plans.inputs_sql import FLEET, cleaned, number, staff_id, stripped, time
 
 ALARM_QUALITY_PROFILE = f"""
 WITH profiled (column_name) AS (
@@ -25,3 +25,17 @@ ACCIDENT_RECONCILIATION = f"""
 WITH {FLEET}
 SELECT row_no, case_no, driver, if(lower(coalesce(driver, '')) IN ('', 'nan'), 'no id', 'no alarms') AS reason
 FROM register ANTI JOIN clean USING (driver)"""
+
+# The formats for which the next statement is written. Without options, the job tries only the first.
+OPTIONS = {"recover_alarm_times": {"time_patterns": ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm")}}
+
+RECOVER_ALARM_TIMES = f"""
+WITH reordered AS (
+    SELECT *, CASE WHEN regexp_full_match(alarm_start_time, '../../.... ..:..')
+        THEN regexp_replace(alarm_start_time, '(..)/(..)/(....) (.*)', '\\3-\\2-\\1 \\4:00') END AS day_first
+    FROM alarms),
+read AS (SELECT driver, alarm_start_time AS usual, {time("day_first")} AS other FROM ({cleaned("reordered")}))
+SELECT driver, count(*) AS total_alarms, count(other) AS recovered_times,
+    count(*) - count(usual) - count(other) AS missing_times, max(coalesce(usual, other)) AS last_alarm,
+    avg(coalesce(hour(coalesce(usual, other)) NOT BETWEEN 6 AND 21, false)::INT) AS night_share
+FROM read GROUP BY driver"""

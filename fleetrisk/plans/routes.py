@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import features, pace, routes
 from fleetrisk.plans.inputs import Results
 
@@ -17,9 +18,9 @@ def route_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_kpis(Results(spark, data_dir).summary("operation_line"))
 
 
-def route_scorecard(spark: SparkSession, data_dir: str, time_pattern: str | None = None) -> DataFrame:
+def route_scorecard(spark: SparkSession, data_dir: str, time_patterns: tuple[str, ...] = TIME_PATTERNS) -> DataFrame:
     """Summarise safety per operation line, to tell hard routes from risky drivers."""
-    results = Results(spark, data_dir, time_pattern)
+    results = Results(spark, data_dir, time_patterns)
     return routes.route_scorecard(results.alarms(), results.accidents())
 
 

@@ -3,6 +3,8 @@
 ``data_dir`` is the output folder of a finished run, or holds the ``prior_`` score tables of an earlier one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.functions.risk import OPEN_BANDS
@@ -60,7 +62,13 @@ def risk_report(
     ``overall_leaderboard`` shows the overall board once more, with the three scores behind each index.
     """
     results, store = Results(spark, data_dir), TableFolder.for_output(spark, out_dir)
-    risk_scores, accidents = results.scores(optional=True), results.accidents()
+    return write_risk_report(store, results.scores(optional=True), results.accidents(), bands, places)
+
+
+def write_risk_report(
+    store: TableFolder, risk_scores: scores.RiskScores, accidents: DataFrame, bands: Sequence[str], places: int
+) -> DataFrame:
+    """Store the tables of ``risk_report`` for these scores, and return the leaderboards."""
     boards = materialize(scores.board_scores(risk_scores, bands))
     tables = {
         "risk_report": scores.risk_leaderboards(boards, accidents, places),

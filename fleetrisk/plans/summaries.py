@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import cleaning, features, kpis, summary
 from fleetrisk.operators.accidents import repeat_per_accident
 from fleetrisk.plans.inputs import Inputs
@@ -9,13 +10,13 @@ from fleetrisk.sources.tables import TableFolder
 
 
 def driver_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Store ``driver_summary``: each driver's alarm total, accident flag, routes, severity and speed statistics.
 
     The stored table also counts each driver's alarms per type and per hour of day.
     """
-    inputs = Inputs(spark, data_dir, time_pattern)
+    inputs = Inputs(spark, data_dir, time_patterns)
     table = summary.detailed_summary(inputs.alarms(), inputs.accidents())
     stored = TableFolder.for_output(spark, out_dir).write("driver_summary", table)
     return cleaning.project_columns(stored, summary.SUMMARY_COLUMNS)

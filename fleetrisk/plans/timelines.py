@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.functions.conversion import TIME_PATTERNS
 from fleetrisk.operators import timelines
 from fleetrisk.plans.inputs import Inputs
 
 
 def rolling_driver_severity(
-    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Track each driver's daily and trailing seven-day alarm load, to show who is getting worse."""
-    return timelines.rolling_driver_severity(Inputs(spark, data_dir, time_pattern).alarms(), days)
+    return timelines.rolling_driver_severity(Inputs(spark, data_dir, time_patterns).alarms(), days)
 
 
 def alarms_before_accident(
-    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_pattern: str | None = None
+    spark: SparkSession, data_dir: str, days: int = timelines.WEEK, time_patterns: tuple[str, ...] = TIME_PATTERNS
 ) -> DataFrame:
     """Summarise, for each accident record, the driver's alarms in the week leading up to it."""
-    inputs = Inputs(spark, data_dir, time_pattern)
+    inputs = Inputs(spark, data_dir, time_patterns)
     return timelines.alarms_before_accident(inputs.alarms(), inputs.accident_times(), days)
 
 
@@ -25,7 +26,7 @@ def alarm_episodes(
     spark: SparkSession,
     data_dir: str,
     gap_seconds: int = timelines.EPISODE_GAP_SECONDS,
-    time_pattern: str | None = None,
+    time_patterns: tuple[str, ...] = TIME_PATTERNS,
 ) -> DataFrame:
     """Group a finished month's alarms into each driver's bursts, so that a burst is looked at as one incident."""
-    return timelines.alarm_episodes(Inputs(spark, data_dir, time_pattern).alarms(), gap_seconds)
+    return timelines.alarm_episodes(Inputs(spark, data_dir, time_patterns).alarms(), gap_seconds)

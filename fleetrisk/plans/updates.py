@@ -5,11 +5,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrisk.functions.text import normalize_id
 from fleetrisk.operators import updates
-from fleetrisk.operators.cleaning import project_columns
-from fleetrisk.plans.inputs import Inputs
+from fleetrisk.operators.cleaning import clean_alarms, project_columns
+from fleetrisk.operators.history import SummaryHistory, monthly_standings
+from fleetrisk.operators.summary import driver_summary
+from fleetrisk.plans.inputs import Inputs, Results
 from fleetrisk.sources.batches import KeyedTable, content_id
 from fleetrisk.sources.tables import TableFolder
+from fleetrisk.sources.workbooks import ACCIDENT_LAYOUT, ALARM_LAYOUT, load_distinct_files
 
 FIRST_EXPORT = "first"
 
@@ -49,3 +53,51 @@ def upsert_accident_register(
     for start, end in pairwise(edges):
         register.apply(accidents.where(F.col("row_no").between(start, end - 1)))
     return register.current()
+
+
+def refresh_accident_flags(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Add uploaded register workbooks to ``accident_register``, and update the flags in ``flagged_driver_summary``.
+
+    The first run starts both from the summary and the register; no alarm is read after that. Each distinct file counts
+    once, and the files are applied in ``batches``, so a long load that is stopped keeps its progress.
+    """
+    results, store = Results(spark, data_dir, also_in=out_dir), TableFolder.for_output(spark, out_dir)
+    flags = updates.AccidentFlags.at(spark, store.root)
+    if not flags.summary.commits():
+        flags.start(results.detailed_summary(), results.accidents())
+    rows, skipped = load_distinct_files(results.workbooks(ACCIDENT_LAYOUT), ACCIDENT_LAYOUT)
+    store.write("skipped_accident_workbooks", skipped)
+    uploaded = rows.withColumn("driver", normalize_id(F.col("employee_no")))
+    for batch in range(batches):
+        flags.add(uploaded.where(F.pmod(F.xxhash64("file_digest"), F.lit(batches)) == batch))
+    only_uploaded = (F.col("has_accident") == 1) & (F.col("accident_records") == F.col("uploaded_records"))
+    shown = "driver", "total_alarms", "accident_records", "uploaded_records", "has_accident"
+    return flags.summary.read().select(*shown, only_uploaded.alias("newly_flagged"))
+
+
+def month_over_month(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_month: str | None = None,
+    workbook_month: str | None = None,
+) -> DataFrame:
+    """Add months to the stored ``summary_history``, and show how each driver's standing in the fleet has moved.
+
+    The table ``alarms`` is loaded as ``export_month`` and the distinct alarm workbooks as ``workbook_month``, both
+    written like 2024-03. A month that is loaded again is replaced; an export whose month is not given is not read.
+    """
+    if export_month and export_month == workbook_month:
+        raise ValueError("the export and the workbooks must be of different months, or one would replace the other")
+    inputs, store = Inputs(spark, data_dir), TableFolder.for_output(spark, out_dir)
+    history = SummaryHistory(spark, store.path("summary_history"))
+    if export_month:
+        history.store(export_month, driver_summary(inputs.alarms(), inputs.accidents()))
+    if workbook_month:
+        rows, skipped = load_distinct_files(inputs.workbooks(ALARM_LAYOUT), ALARM_LAYOUT)
+        store.write("skipped_alarm_workbooks", skipped)
+        history.store(workbook_month, driver_summary(clean_alarms(rows), inputs.accidents()))
+    shown = "run_month", "driver", "total_alarms", "has_accident", "severity_score"
+    return monthly_standings(history.read().select(*shown)).select(*shown, "standing", "standing_change")

@@ -16,13 +16,15 @@ from pyspark.sql.types import StructType
 
 from fleetrisk.operators.cleaning import present_columns
 from fleetrisk.operators.ranking import number_rows
+from fleetrisk.scratch import materialize
 from fleetrisk.sources import schemas, xlsx
 from fleetrisk.sources.files import empty_files
 from fleetrisk.sources.literals import small_table
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-OK, MISSING_KEY, UNREADABLE = "ok", "missing key", "unreadable"
+OK, MISSING_KEY, UNREADABLE, COPY = "ok", "missing key", "unreadable", "copy"
+COPY_REASON = "the same file was uploaded before"
 
 # Each file has this many row numbers to itself, which is more than a sheet can have rows.
 _ROWS_PER_FILE = 2**31
@@ -102,6 +104,18 @@ def sheet_rows(records: DataFrame, layout: Layout, keep_other_columns: bool = Fa
     return data.select(*origin, *(value.alias(name) for name, value in columns.items()))
 
 
+def load_distinct_files(files: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The rows of each distinct file once, with its ``file_digest``, and the files that were skipped or are copies."""
+    uploads = materialize(files.select("file_id", "file_name", content_digest().alias("file_digest")))
+    without_bytes = F.when(F.col("file_digest").isNull(), F.col("file_id"))
+    firsts = uploads.groupBy("file_digest", without_bytes).agg(F.min("file_id").alias("file_id"))
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    distinct = files.join(firsts.select("file_id", "file_digest"), "file_id").repartition(tasks, "file_id")
+    records = materialize(unpack_workbooks(distinct, layout))
+    copies = uploads.join(firsts, "file_id", "anti").select("file_id", "file_name", F.lit(COPY), F.lit(COPY_REASON))
+    return sheet_rows(records, layout), skipped_files(records, layout).union(copies)
+
+
 def number_sheet_rows(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Add a unique ``row_no`` that rises, with gaps, in (``file_id``, ``sheet_row``) order. Only files are sorted."""
     files = number_rows(records.where(F.col("sheet_row").isNull()).select("file_id"), ["file_id"])

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetrisk.operators.cleaning import clean_alarms
 from fleetrisk.sources import workbooks
 from fleetrisk.sources.batches import AppendTable
+from fleetrisk.sources.workbooks import COPY, COPY_REASON
 from fleetrisk.streaming.feeds import cached
 
-COPY = "copy"
 ALARM_SCHEMA = (
     "file_id bigint, sheet_row int, driver string, alarm_type string, speed_kmh double, alarm_duration double, "
     "alarm_start_time timestamp_ntz, operation_line string"
@@ -34,7 +34,7 @@ def load_uploads(files: DataFrame, batch_id: int, alarms: AppendTable, upload_lo
         with cached(workbooks.unpack_workbooks(new_files.repartition(tasks, "file_id"), layout)) as records:
             alarms.append(clean_alarms(workbooks.sheet_rows(records, layout)), batch_id)
             outcomes = uploads.join(workbooks.file_outcomes(records, layout), "file_id", "left")
-            reason = F.when(F.col("status").isNull(), "the same file was uploaded before").otherwise(F.col("reason"))
+            reason = F.when(F.col("status").isNull(), COPY_REASON).otherwise(F.col("reason"))
             upload_log.append(outcomes.withColumn("reason", reason).fillna({"status": COPY}), batch_id)
 
 

@@ -11,7 +11,9 @@ import duckdb
 import numpy as np
 
 from fleetrisk.cli import jobs
-from fleetrisk.plans.fleet_sql import OPTIONS
+from fleetrisk.plans import fleet_sql, quality_sql
+
+OPTIONS = fleet_sql.OPTIONS | quality_sql.OPTIONS
 
 SPARK_TYPE_BY_DUCKDB_TYPE = {
     "VARCHAR": "string",

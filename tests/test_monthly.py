@@ -134,6 +134,37 @@ def test_the_risk_report_takes_the_scores_of_a_finished_run(spark, month, out_di
     assert_same_rows(overall, sorted(combined, key=lambda row: (-row[-1], row[0]))[:20])
 
 
+def test_the_report_on_a_finished_run_gives_its_scores_and_places_and_changes_nothing(spark, month, out_dir):
+    store, _ = month
+    files = {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*")}
+    report = monthly.finished_run_report(spark, store.root, out_dir, most_alarms=50, bands=("Low",))
+    stored = ["driver", *(task.score for task in tasks.RISK_TASKS), "overall_risk_index"]
+    assert sorted_rows(report.select(stored)) == sorted_rows(store.read("combined_risk").select(stored))
+    rows = report.toPandas()
+    lists = {
+        "alarms": (rows[rows.total_alarms <= 50], "total_alarms", 10),
+        "accident": (rows[rows.risk_category == "Low"], "risk_score", 20),
+        "fatigue": (rows, "fatigue_probability", 20),
+        "speeding": (rows, "speeding_probability", 20),
+        "overall": (rows, "overall_risk_index", 20),
+    }
+    for name, (ranked, value, places) in lists.items():
+        leaders = ranked.sort_values([value, "driver"], ascending=[False, True])[f"{name}_place"][:places]
+        assert leaders.tolist() == list(range(1, places + 1)) and rows[f"{name}_place"].count() == places
+    assert TableFolder(spark, out_dir).read_csv("model_comparison", monthly.COMPARISON_SCHEMA).count() == 12
+    assert {path: path.stat().st_mtime_ns for path in Path(store.root).rglob("*")} == files
+
+
+def test_the_report_goes_on_without_any_table_but_the_summary(spark, month, out_dir, caplog):
+    with pytest.raises(InputError, match="driver_summary"):
+        monthly.finished_run_report(spark, out_dir)
+    for name in ("driver_summary", "fatigue_risk"):
+        shutil.copytree(month[0].path(name), f"{out_dir}/{name}.parquet")
+    rows = monthly.finished_run_report(spark, out_dir, out_dir).toPandas()
+    assert rows.risk_score.isna().all() and rows.fatigue_place.count() == 20 and rows.alarms_place.count() == 10
+    assert caplog.text.count("is missing") == 4 and Path(out_dir, "report", "risk_report.parquet").exists()
+
+
 def test_a_run_stopped_in_the_reports_resumes_without_refitting(spark, month, medium_data, out_dir, monkeypatch):
     shutil.copytree(month[0].root, out_dir, ignore=shutil.ignore_patterns("fleet_kpis.parquet"))
     Path(out_dir, "fleet_kpis.parquet", "_temporary").mkdir(parents=True)

@@ -1,4 +1,5 @@
 import statistics
+from datetime import datetime
 from functools import reduce
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetrisk.errors import InputError
 from fleetrisk.operators import alarm_types, features, summary
 from fleetrisk.plans import alarm_types as type_jobs
-from fleetrisk.plans import alarm_types_sql, features_sql, monthly, summaries
+from fleetrisk.plans import alarm_types_sql, features_sql, monthly, quality, summaries
 from fleetrisk.plans import features as feature_jobs
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.tables import TableFolder
@@ -113,12 +114,23 @@ def test_a_time_pattern_reaches_the_feature_jobs_and_the_analysis(spark, tmp_pat
     times = ["01/03/2024 23:00", "13/03/2024 12:00"]
     data_dir = made_up.write_tables(tmp_path, alarms=[{"driver": "7", "alarm_start_time": time} for time in times])
     assert feature_jobs.fatigue_features(spark, data_dir).first().night_share == 0
-    assert feature_jobs.fatigue_features(spark, data_dir, "dd/MM/yyyy HH:mm").first().night_share == 0.5
+    assert feature_jobs.fatigue_features(spark, data_dir, ("dd/MM/yyyy HH:mm",)).first().night_share == 0.5
     with pytest.raises(monthly.StageFailed, match="the models stage"):
-        monthly.monthly_run(spark, data_dir, out_dir, time_pattern="dd/MM/yyyy HH:mm")
+        monthly.monthly_run(spark, data_dir, out_dir, time_patterns=("dd/MM/yyyy HH:mm",))
     assert features.fatigue_features(TableFolder(spark, out_dir).read("clean_alarms")).first().night_share == 0.5
 
 
+def test_each_time_takes_the_first_format_that_it_follows_exactly(spark, tmp_path, out_dir):
+    unreadable = ["1/03/2024 23:00", "31/04/2024 10:00", " 01/03/2024 23:00", "01/03/2024 24:00", "01/03/0000 10:00"]
+    unreadable += ["01/03/+12024 10:00", "01/03/2024 23:00:00", "01/03/2024", "2024-03-01", "NaT"]
+    times = ["2024-03-02 12:00:00", "01/03/2024 23:00", "10/03/2024 02:30", "29/02/2024 12:00", None, None, *unreadable]
+    data_dir = made_up.write_tables(tmp_path, alarms=[{"driver": "7", "alarm_start_time": time} for time in times])
+    recovered = quality.recover_alarm_times(spark, data_dir, out_dir, ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"))
+    assert sorted_rows(recovered) == [("7", 16, 3, 12, datetime(2024, 3, 10, 2, 30), 0.125)]
+    report = TableFolder(spark, out_dir).read("unreadable_times")
+    assert dict(report.collect()) == {"alarm_start_time": 10, "logged_at": 0}
+
+
 def test_counts_can_be_narrowed_to_one_exact_type(spark, odd_data):
     expected = [row for row in run_sql(odd_data, alarm_types_sql.DRIVER_TYPE_COUNTS).fetchall() if row[1] == "yawn"]
     assert_same_rows(type_jobs.driver_type_counts(spark, odd_data, "yawn"), expected)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.operators.summary import SUMMARY_COLUMNS, driver_summary
-from fleetrisk.operators.updates import CaseRegister, fold_into_summary
+from fleetrisk.operators.updates import AccidentFlags, CaseRegister, fold_into_summary
 from fleetrisk.plans import alarm_types, ingest, ingest_sql, summaries_sql, updates, updates_sql
 from fleetrisk.plans.inputs import Inputs
 from fleetrisk.sources.batches import KeyedTable
@@ -106,3 +106,50 @@ def test_a_batch_is_merged_with_current_rows_and_not_with_the_history(spark, odd
     updates.upsert_accident_register(spark, odd_data, out_dir)
     (plan,) = [plan for path, plan in written_plans.items() if "accident_cases/00000002" in path]
     assert "accident_case_versions/00000002" in plan and "accident_case_versions/00000001" not in plan
+
+
+def test_uploads_refresh_the_flags_once_whatever_their_order_and_without_the_alarms(
+    spark, tmp_path, out_dir, stop_before_write
+):
+    header = ["Employee No", "Case No"]
+    first, second = workbook([header, [2, "C-5"], [2, "C-5"], [9, "C-6"], [None, "C-7"]]), workbook([header, ["1.0"]])
+    fleet = {"alarms": [{"driver": name} for name in "1233"], "accidents": [{"employee_no": "1"}] * 2}
+    whole = made_up.write_tables(tmp_path / "whole", **fleet, accident_workbooks=uploads(first, second, first, None))
+    expected = [("1", 1, 3, 1, 1, False), ("2", 1, 2, 2, 1, True), ("3", 2, 0, 0, 0, False)]
+    assert sorted_rows(updates.refresh_accident_flags(spark, whole, f"{out_dir}/at_once")) == expected
+    skipped = TableFolder(spark, f"{out_dir}/at_once").read("skipped_accident_workbooks")
+    assert sorted_rows(skipped.select("file_id", "status")) == [(3, "copy"), (4, "unreadable")]
+
+    early = made_up.write_tables(tmp_path / "early", **fleet, accident_workbooks=uploads(second))
+    stop_before_write("flagged_driver_summary/.*changes")
+    with pytest.raises(InterruptedError):
+        updates.refresh_accident_flags(spark, early, out_dir, batches=1)
+    no_alarms = made_up.write_tables(tmp_path / "later", accident_workbooks=uploads(first, second))
+    for batches in (1, 2):
+        assert sorted_rows(updates.refresh_accident_flags(spark, no_alarms, out_dir, batches)) == expected
+    stored = AccidentFlags.at(spark, out_dir)
+    assert column(stored.register.read(), "driver") == ["1", "1", "1", "2", "2", "9", None]
+    assert set(SUMMARY_COLUMNS) < set(stored.summary.read().columns)
+
+
+def test_standings_are_compared_with_the_month_before_from_the_stored_history(spark, tmp_path, out_dir):
+    april = workbook([["Driver", "Alarm Type"], [1, "yawn"], [1, "yawn"], [3, "swaying"], [5, None], [6, None]])
+    march = [{"driver": name, "alarm_type": "other"} for name in "1233444"]
+    data_dir = made_up.write_tables(tmp_path / "both", alarms=march, alarm_workbooks=uploads(april, april))
+    expected = [
+        ("2024-03", "1", 1, 0, 1.0, 0.0, None),
+        ("2024-03", "2", 1, 0, 1.0, 0.0, None),
+        ("2024-03", "3", 2, 0, 2.0, 0.5, None),
+        ("2024-03", "4", 3, 0, 3.0, 0.75, None),
+        ("2024-04", "1", 2, 0, 3.0, 0.75, 0.75),
+        ("2024-04", "3", 1, 0, 0.8, 0.5, 0.0),
+        ("2024-04", "5", 1, 0, 0.0, 0.0, None),
+        ("2024-04", "6", 1, 0, 0.0, 0.0, None),
+    ]
+    assert sorted_rows(updates.month_over_month(spark, data_dir, out_dir, "2024-03", "2024-04")) == expected
+
+    corrected = made_up.write_tables(tmp_path / "later", alarm_workbooks=uploads(workbook([["Driver"], [4]])))
+    updates.month_over_month(spark, corrected, out_dir, workbook_month="2024-04")
+    after_a_gap = updates.month_over_month(spark, corrected, out_dir, workbook_month="2024-06")
+    later_rows = [("2024-04", "4", 1, 0, 0.0, 0.0, -0.75), ("2024-06", "4", 1, 0, 0.0, 0.0, None)]
+    assert sorted_rows(after_a_gap) == expected[:4] + later_rows
