@@ -17,6 +17,14 @@ def distinct_routes(summary: DataFrame) -> DataFrame:
     return number_rows(_per_route(summary).select("route").distinct(), ["route"])
 
 
+def routes_in_alarms(alarms: DataFrame) -> DataFrame:
+    """``distinct_routes`` without a summary: the pieces of every line, and ``''`` if some driver has no line."""
+    levels = alarms.groupingSets([["operation_line"], ["driver"]], "operation_line", "driver")
+    counted = levels.agg(F.count("operation_line").alias("on_a_line"))
+    offered = F.col("operation_line").isNotNull() | F.col("driver").isNotNull() & (F.col("on_a_line") == 0)
+    return distinct_routes(counted.where(offered).select(F.coalesce("operation_line", F.lit("")).alias("routes")))
+
+
 def route_kpis(summary: DataFrame) -> DataFrame:
     """The report's headline figures for every single route under every accident filter."""
     return kpis_by_accident_mode(_per_route(summary), ["route"])

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.functions.conversion import TIME_PATTERNS
-from fleetrisk.operators import features, pace, routes
+from fleetrisk.operators import pace, routes
 from fleetrisk.plans.inputs import Results
 
 
 def route_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the routes that the driver report's filter can offer."""
     results = Results(spark, data_dir)
-    return routes.distinct_routes(results.stored("driver_summary") or features.routes_per_driver(results.alarms()))
+    summary = results.stored("driver_summary")
+    return routes.distinct_routes(summary) if summary else routes.routes_in_alarms(results.alarms())
 
 
 def route_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Unpacks the first sheet of ``.xlsx`` files into rows of text, inside Spark tasks.
 
 Spark has no reader for the format. This module is sent to executors by value, so it imports nothing from the
-package. A sheet is never held whole: it is first checked for damage and then read row by row.
+package. A damaged sheet must give no rows. A short one is parsed once and held; a long one is checked for damage
+before its first row is given, and then read on row by row.
 """
 
 import io
@@ -12,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import chain, islice
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from xml.parsers import expat
 
@@ -65,11 +67,15 @@ def _record_batch(files: pa.RecordBatch, owners: list[int], records: list[dict])
 def _file_records(content: bytes | None, key_header: str, with_rows: bool) -> Iterator[dict]:
     try:
         sheet = _FirstSheet(content)
+        rows = sheet.rows()
+        first_rows = list(islice(rows, _RECORDS_PER_BATCH))
+        if len(first_rows) == _RECORDS_PER_BATCH:
+            sheet.check()
     except _DAMAGED_ARCHIVE + _DAMAGED_CONTENT as error:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
     headers, data_rows = _Headers({}), 0
-    for number, cells in sheet.rows():
+    for number, cells in chain(first_rows, rows):
         if number == 1:
             headers = _Headers(cells)
             continue
@@ -110,11 +116,14 @@ class _FirstSheet:
         book, links = self._part(book_path), self._links(book_path)
         first_tab = book.findall("{*}sheets/{*}sheet")[0]
         self.path = links[{_local(name): value for name, value in first_tab.items()}["id"]]
-        expat.ParserCreate(namespace_separator="}").ParseFile(self.archive.open(self.path))
         self.strings = [_rich_text(item) for item in self._part(links.get("sharedStrings")).iterfind("{*}si")]
         self.date_styles = _date_styles(self._part(links.get("styles")))
         self.counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
 
+    def check(self) -> None:
+        """Raise if the sheet is damaged anywhere."""
+        expat.ParserCreate(namespace_separator="}").ParseFile(self.archive.open(self.path))
+
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row that holds a value: its number, and its texts by column number."""
         number = 0

@@ -6,11 +6,12 @@ import zipfile
 from collections import defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fleetrisk.errors import InputError
 from fleetrisk.plans import ingest, quality, summaries
-from fleetrisk.sources import workbooks
+from fleetrisk.sources import workbooks, xlsx
 from fleetrisk.sources.tables import TableFolder
 from tests import made_up
 from tests.made_up import uploads, workbook
@@ -100,6 +101,12 @@ def test_bad_files_are_listed_with_a_reason_and_do_not_stop_the_load(spark, tmp_
     assert all(reason for *_, reason in skipped)
 
 
+def test_a_long_sheet_that_is_damaged_late_gives_no_rows(monkeypatch):
+    monkeypatch.setattr(xlsx, "_RECORDS_PER_BATCH", 2)
+    (records,) = xlsx.unpack_files([pa.record_batch({"file_bytes": [DAMAGED[0]]})], "driver", with_rows=True)
+    assert [(record["sheet_row"], bool(record["error"])) for record in records.to_pylist()] == [(None, True)]
+
+
 def test_random_sheets_come_back_exactly(spark, tmp_path):
     draw = random.Random(5)
     headers, files, expected = list(workbooks.ALARM_LAYOUT.column_by_header), [], []
