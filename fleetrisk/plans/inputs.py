@@ -106,9 +106,9 @@ class Results(Inputs):
         self._folders = [self.folder, TableFolder(spark, also_in)] if also_in else [self.folder]
 
     def stored(self, name: str) -> DataFrame | None:
-        """The finished table of that name, if there is one."""
+        """The table of that name, if there is one that is finished or is a single file."""
         for folder in self._folders:
-            if folder.has_finished(name):
+            if folder.has(name) and (folder.has_finished(name) or not is_folder(self.spark, folder.path(name))):
                 log.info("reading the stored table %s", folder.path(name))
                 return folder.read(name)
         return None
@@ -121,6 +121,10 @@ class Results(Inputs):
         """The cleaned accident register."""
         return self.stored("clean_accidents") or super().accidents()
 
+    def accident_times(self) -> DataFrame:
+        """The cleaned register with at least its drivers and accident times."""
+        return self.stored("clean_accidents") or super().accident_times()
+
     def summary(self, *source_columns: str) -> DataFrame:
         """Alarm totals and accident flags per driver, with the summary features of the named alarm columns."""
         stored = self.stored("driver_summary")

@@ -72,6 +72,23 @@ def assert_same_rows(actual, expected):
         assert len(left) == len(right) and all(map(_same_value, left, right)), f"{left} != {right}"
 
 
+def assert_survives_lost_executors(spark, job, data_dir, monkeypatch):
+    """The job gives the same rows if all that executors hold is lost after each checkpoint and before the result."""
+    expected = job(spark, data_dir).collect()
+    table_class = type(spark.range(0))
+    checkpoint = table_class.checkpoint
+
+    def checkpoint_then_lose(table):
+        stored = checkpoint(table)
+        _lose_executor_data(spark)
+        return stored
+
+    monkeypatch.setattr(table_class, "checkpoint", checkpoint_then_lose)
+    result = job(spark, data_dir)
+    _lose_executor_data(spark)
+    assert_same_rows(result, expected)
+
+
 def sorted_rows(table):
     """The rows as tuples, in an order that noise in doubles does not change."""
 
@@ -127,6 +144,15 @@ def balanced_logistic_fit(features, labels):
     return beta
 
 
+def _lose_executor_data(spark):
+    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def _same_value(left, right):
     if isinstance(left, float) and isinstance(right, (float, int)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)

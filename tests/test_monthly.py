@@ -128,6 +128,7 @@ def test_the_risk_report_takes_the_scores_of_a_finished_run(spark, month, out_di
     board = scores.risk_report(spark, store.root, out_dir, bands=("Medium",)).where("board = 'accident'")
     medium = column(store.read("accident_risk").where("risk_category = 'Medium'"), "risk_score")
     assert column(board, "score") == medium[-20:]
+    assert sum(column(scores.score_backtest(spark, store.root), "drivers")) == 3 * store.read("driver_summary").count()
     overall = TableFolder(spark, out_dir).read("overall_leaderboard").drop("place")
     assert overall.columns == ["driver", *(task.score for task in tasks.RISK_TASKS), "overall_risk_index"]
     combined = sorted_rows(store.read("combined_risk").select(overall.columns))

@@ -3,30 +3,9 @@
 import pytest
 
 from fleetrisk.cli import jobs
-from tests.support import assert_same_rows
-
-
-def lose_executor_data(spark):
-    """Drop all shuffle output and cached blocks, as the loss of every executor would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().removeRdd(rdd_id)
+from tests.support import assert_survives_lost_executors
 
 
 @pytest.mark.parametrize("name", ["route_adjusted_speed", "route_choices", "forward_accident_risk"])
 def test_losing_executor_data_after_every_step_changes_nothing(spark, small_data, name, monkeypatch):
-    expected = jobs()[name](spark, small_data).collect()
-    table_class = type(spark.range(0))
-    checkpoint = table_class.checkpoint
-
-    def checkpoint_then_lose(table):
-        stored = checkpoint(table)
-        lose_executor_data(spark)
-        return stored
-
-    monkeypatch.setattr(table_class, "checkpoint", checkpoint_then_lose)
-    result = jobs()[name](spark, small_data)
-    lose_executor_data(spark)
-    assert_same_rows(result, expected)
+    assert_survives_lost_executors(spark, jobs()[name], small_data, monkeypatch)
