@@ -8,9 +8,8 @@ and is compatible with the last piece before it. One pass fills that table, and
 import math
 import re
 from array import array
-from functools import cache, lru_cache
+from collections.abc import Callable, Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 from fleetrisk.llm.batches import bytes_and_offsets, cut_bytes, map_slices, readable
 from fleetrisk.llm.vocabulary import SPACE_MARK, Vocabulary, WordSplitter
 
-# How many words and how many pairs of pieces a task remembers.
-CACHE_ENTRIES = 1 << 18
+# How many words, and how many pairs of pieces, a task remembers, and up to what length.
+CACHE_ENTRIES = 1 << 19
+LONGEST_CACHED = 64
 
 _NEVER = -math.inf
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -56,12 +56,20 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return map_slices(F.coalesce(ids, F.array()), lambda: Decoder(vocabulary).decode, "string")
 
 
-class _Merge(NamedTuple):
-    """The next merge within a piece that is being built, and the parts at its two ends until then."""
+class _Memo(dict):
+    """The results of a function by its argument. When it is full it starts anew, which costs less than evicting."""
 
-    score: float
-    head: str
-    tail: str
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str | tuple):
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        result = self._compute(key)
+        if len(key) <= LONGEST_CACHED:
+            self[key] = result
+        return result
 
 
 class PrefixTableEncoder:
@@ -70,17 +78,18 @@ class PrefixTableEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._splitter = vocabulary, WordSplitter(vocabulary)
         self._automaton = ahocorasick.Automaton()
-        for piece in {*vocabulary.ids, *"".join(vocabulary.ids)}:
-            self._automaton.add_word(piece, piece)
+        for piece in vocabulary.ids:
+            if len(piece) > 1:
+                self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        self._history = cache(self._find_history)
-        self._compatible = lru_cache(CACHE_ENTRIES)(self._test_pair)
-        self._word_ids = lru_cache(CACHE_ENTRIES)(self._encode_word)
+        self._histories = _Memo(self._find_history)
+        self._compatible = _Memo(self._test_pair)
+        self._word_ids = _Memo(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words = self._splitter.split(texts)
-        packed = pa.array([self._word_ids(word) for word in words.distinct], pa.binary())
+        packed = pa.array([self._word_ids[word] for word in words.distinct], pa.binary())
         data, offsets = bytes_and_offsets(packed.take(words.sequence))
         ids, bounds = data.view(np.int32), offsets[words.bounds] // 4
         if not self._vocabulary.byte_ids:
@@ -88,16 +97,15 @@ class PrefixTableEncoder:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def _encode_word(self, word: str) -> bytes:
-        # last[n] is the last piece of word[:n]. It stays empty after a character that occurs in no piece.
-        last = [""] * (len(word) + 1)
+        # last[n] is the last piece of word[:n]: the one longer match that is compatible, or else the character itself.
+        last, settled, compatible = ["", *word], -1, self._compatible
         for position, piece in self._automaton.iter(word):
-            end = position + 1
-            if not last[end] and self._compatible(last[end - len(piece)], piece):
-                last[end] = piece
+            if position != settled and compatible[last[position + 1 - len(piece)], piece]:
+                last[position + 1], settled = piece, position
 
         known, ids, end = self._vocabulary.ids, array("i"), len(word)
         while end:
-            piece = last[end] or word[end - 1]
+            piece = last[end]
             if piece in known:
                 ids.append(known[piece])
             else:
@@ -105,35 +113,36 @@ class PrefixTableEncoder:
             end -= len(piece)
         return ids[::-1].tobytes()
 
-    def _test_pair(self, left: str, right: str) -> bool:
-        """Whether ``left + right`` encodes as these two: no merge across the join ever beats the next one within."""
-        right_merges = self._history(right)
-        if not left or not right_merges:
-            return bool(right_merges)
-        lefts, rights = iter(self._history(left)), iter(right_merges)
-        in_left, in_right = next(lefts), next(rights)
+    def _test_pair(self, pair: tuple[str, str]) -> bool:
+        """Whether two pieces, joined, encode as these two: no merge across the join ever beats the next one within."""
+        left, right = pair
+        in_right = self._histories[right]
+        if not left or not in_right:
+            return bool(in_right)
+        score_of = self._vocabulary.scores.get
+        (left_score, _, tail, next_left), (right_score, head, _, next_right) = self._histories[left], in_right
         while True:
-            across = self._vocabulary.scores.get(in_left.tail + in_right.head, _NEVER)
-            if across > in_left.score and across >= in_right.score:
+            across = score_of(tail + head, _NEVER)
+            if across > left_score and across >= right_score:
                 return False
-            if in_left.score == in_right.score == _NEVER:
-                return True
-            if in_left.score >= in_right.score:
-                in_left = next(lefts)
+            if left_score < right_score:
+                right_score, head, _, next_right = next_right
+            elif next_left:
+                left_score, _, tail, next_left = next_left
             else:
-                in_right = next(rights)
-
-    def _find_history(self, piece: str) -> list[_Merge]:
-        """How the piece arises from its characters, ending with the piece itself; empty if it never does."""
-        parts, history = list(piece), []
-        while len(parts) > 1:
-            scores = [self._vocabulary.scores.get(first + second, _NEVER) for first, second in pairwise(parts)]
-            at = scores.index(max(scores))
-            if scores[at] == _NEVER:
-                return []
-            history.append(_Merge(scores[at], parts[0], parts[-1]))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*history, _Merge(_NEVER, piece, piece)]
+                return True
+
+    def _find_history(self, parts: Sequence[str]) -> tuple | None:
+        """How a piece arises from its parts, at first its characters; ``None`` if it never does.
+
+        A history is the score of the next merge, the first and last part until then, and the history after it.
+        """
+        if len(parts) == 1:
+            return _NEVER, parts[0], parts[0], None
+        scores = [self._vocabulary.scores.get(first + second, _NEVER) for first, second in pairwise(parts)]
+        at = scores.index(max(scores))
+        later = scores[at] > _NEVER and self._find_history([*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]])
+        return (scores[at], parts[0], parts[-1], later) if later else None
 
     def _unknown_ids(self, character: str) -> list[int]:
         if not self._vocabulary.byte_ids:

@@ -1,8 +1,8 @@
 """The pieces of a SentencePiece model, and cutting texts into words that no piece can span."""
 
 import os
-import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -57,7 +57,6 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     ids = {p.piece.replace(SPACE_MARK, " "): n for n, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
     unsupported = {
         "user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces),
-        "pieces that span words": any(re.search("[^ ] ", piece) for piece in ids),
         "unmarked or trailing spaces": not normalizer.escape_whitespaces or trainer.treat_whitespace_as_suffix,
         "rules for denormalising": bool(model.denormalizer_spec.precompiled_charsmap),
     }
@@ -79,18 +78,25 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
 
 
 class WordSplitter:
-    """Normalises texts as the model asks, and cuts them before each run of spaces."""
+    """Normalises texts as the model asks, and cuts them between any two characters that no piece has side by side.
+
+    That parts words from each other and from punctuation, also in scripts without spaces, and changes no result.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._leading_space = vocabulary.leading_space
         self._rewriter = vocabulary.rewriter and sentencepiece.SentencePieceProcessor(model_proto=vocabulary.rewriter)
+        parts = np.ones((256, 256), bool)
+        parts[:, 0x80:0xC0] = False
+        for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
+            parts[pair] = False
+        self._parts_bytes = parts.ravel()
 
     def split(self, texts: pa.Array) -> Words:
-        """The words of texts that are not null. Each word keeps the spaces before it."""
+        """The words of texts that are not null."""
         data, offsets = bytes_and_offsets(self._normalize(texts.cast(pa.string())))
-        is_space = data == ord(" ")
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[1:-1] = self._parts_bytes[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
