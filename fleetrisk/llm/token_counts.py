@@ -6,10 +6,10 @@ positions only, the best score and the number of pieces that reach it; there is
 Counts equal those of the SentencePiece library because its tie rules are kept: of equal scores the longer last piece
 wins, sums are rounded to single precision, and a sum beyond 100,000 is taken as the new zero. Rounding makes a
 word's pieces depend on the text before it, so words cannot be counted apart. Instead all texts of a slice advance
-together, one character a step.
+together, one character a step, and a long text as several stretches side by side.
 """
 
-from itertools import chain
+from itertools import accumulate, chain, count, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,6 +27,8 @@ RESET_BEYOND = 100_000
 # A step costs nearly the same for one text as for hundreds, so slices are large.
 _SLICE_BYTES = 1 << 24
 _WORDS_AT_ONCE = 20_000
+_STRETCH_CHARACTERS = 8192
+_GUESSING_SWEEPS = 3
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -60,7 +62,7 @@ class ViterbiCounter:
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for column, piece in enumerate(columns[5:], 5):
             self._automaton.add_word(piece, column)
-            self._scores[: len(piece), column] = [vocabulary.scores.get(piece[: n + 1], -np.inf) for n in range(len(piece))]
+            self._scores[: len(piece), column] = [vocabulary.scores.get(start, -np.inf) for start in accumulate(piece)]
         self._automaton.make_automaton()
 
         unknown = self._scores[0] == -np.inf
@@ -74,8 +76,13 @@ class ViterbiCounter:
         groups = range(0, len(words.distinct) + 1, _WORDS_AT_ONCE)
         per_word = pa.concat_arrays([self._match(words.distinct[at : at + _WORDS_AT_ONCE]) for at in groups])
         matches = per_word.take(words.sequence)
-        bounds = matches.offsets.to_numpy()[words.bounds]
-        return pa.array(self._viterbi(matches.values.to_numpy(), bounds[:-1], np.diff(bounds)))
+        word_starts = matches.offsets.to_numpy()
+        bounds = word_starts[words.bounds]
+        marks = [np.arange(start, end, _STRETCH_CHARACTERS) for start, end in pairwise(bounds)]
+        edges = np.union1d(bounds, word_starts[np.searchsorted(word_starts, np.concatenate(marks))])
+        owners = np.searchsorted(bounds, edges[:-1], "right") - 1
+        tokens = self._count_stretches(matches.values.to_numpy(), edges, owners)
+        return pa.array(np.bincount(owners, tokens, len(texts)).astype(np.int64))
 
     def _match(self, words: list[str]) -> pa.ListArray:
         """For each character of each word, the column of the longest piece that starts there."""
@@ -85,21 +92,47 @@ class ViterbiCounter:
         within_word = last < np.repeat(offsets[1:], np.diff(offsets))[first]
         longest = _utf8_lengths(joined).astype(np.int32)
         np.maximum.at(longest, first[within_word], columns[within_word])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), longest.astype(np.min_scalar_type(len(self._lengths))))
-
-    def _viterbi(self, matches: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Row n of ``scores`` and ``counts`` is the best way so far to n characters ahead; a column is a text."""
+        narrow = longest.astype(np.min_scalar_type(len(self._lengths)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), narrow)
+
+    def _count_stretches(self, matches: np.ndarray, edges: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Run stretches from guessed states, and again until each has started from the state that the one before left.
+
+        A reset of the sum soon wipes out a wrong guess, so the second sweep is mostly the last. Where it is not, later
+        sweeps take only each text's first wrong stretch, whose start is then certain.
+        """
+        starts, lengths, continues = edges[:-1], np.diff(edges), np.diff(owners, prepend=-1) == 0
+        tokens, (entered, left) = np.zeros(len(owners), np.int64), np.zeros((2, len(owners), 2), np.float32)
+        pending = np.arange(len(owners))
+        for sweeps in count(1):
+            stretches = starts[pending], lengths[pending], entered[pending]
+            tokens[pending], left[pending] = self._viterbi(matches, *stretches)
+            handed_on = np.roll(left, 1, axis=0) * continues[:, None]
+            pending = np.flatnonzero((handed_on != entered).any(axis=1))
+            if not len(pending):
+                return tokens
+            if sweeps >= _GUESSING_SWEEPS:
+                pending = pending[np.diff(owners[pending], prepend=-1) > 0]
+            entered[pending] = handed_on[pending]
+
+    def _viterbi(self, matches: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entered: np.ndarray) -> tuple:
+        """The tokens of stretches and their final states: the score, and whether the last piece is unknown.
+
+        Row n of ``scores`` and ``counts`` is the best way so far to n characters ahead. The columns are the stretches,
+        shortest first, and one that has ended is left as it is.
+        """
         by_length = np.argsort(lengths)
-        totals, positions, done = np.zeros(len(starts), np.int64), starts[by_length].astype(np.int64), 0
+        positions, done = starts[by_length].astype(np.int64), 0
         scores = np.full((len(self._scores) + 1, len(starts)), -np.inf, np.float32)
         counts, after_unknown = np.zeros(scores.shape, np.int32), np.zeros(len(starts), bool)
-        scores[0] = 0
-        for shortest, text in enumerate(by_length):
+        scores[0], after_unknown[:] = entered[by_length].T
+        for shortest, length in enumerate(lengths[by_length]):
             running = scores[:, shortest:], counts[:, shortest:], after_unknown[shortest:]
-            for step in range(done, lengths[text]):
+            for step in range(done, length):
                 self._advance(matches[step:].take(positions[shortest:]), *running)
-            totals[text], done = counts[0, shortest], lengths[text]
-        return totals
+            done = length
+        as_given = np.argsort(by_length)
+        return counts[0, as_given], np.column_stack([scores[0], after_unknown])[as_given]
 
     def _advance(self, columns: np.ndarray, scores: np.ndarray, counts: np.ndarray, after_unknown: np.ndarray) -> None:
         """Offer every piece that starts here to the position where it ends, and move on by one character."""
