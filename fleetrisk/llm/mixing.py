@@ -6,6 +6,7 @@ pass, and a join on the block number fetches the words. Blocks are planned as wo
 and only for the results that hold text.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ WORD_WITH_SPACE = WORD + r"[\x20\x09-\x0D]*+"
 
 MAX_BROADCAST_SOURCES = 100_000
 
-_TICKETS_PER_ROW = 4096
+_TICKETS_PER_ROW = 1024
+_BLOCKS_PER_TASK = 10_000
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,12 @@ def mix_sources(
     stored = store_with_ids(pack(docs, source=_source_key(F.col(source)), size=words, order=order))
     sources = _targets(stored, weights, settings)
 
-    slots = _slots(_shard_counts(sources, settings), settings)
+    # The slots unfold from a few counts, so Spark, left to itself, would make them in one task and broadcast them.
+    quotas = _quotas(sources, settings)
+    total = quotas.agg(F.sum("blocks")).first()[0] or 1
+    tasks = min(math.ceil(total / _BLOCKS_PER_TASK), _MAX_TASKS)
+    slots = _slots(_shard_counts(quotas, total, tasks, settings), tasks, settings).hint("merge")
+
     placed = _packed_ranges(stored, settings.block_words).join(slots, ["source", "block"])
     pieces = placed.withColumn("length", F.least("length", F.col("room") - F.col("offset"))).where("length > 0")
     return Mix(stored, sources, pieces, text)
@@ -176,29 +184,31 @@ def _packed_ranges(stored: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
+def _quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """The ``words`` that each source gives, and the ``blocks`` that they fill."""
+    size, words = F.col("source_size"), F.round("target").cast("long")
+    blocks = quotient(words, size) * _blocks_in(size, settings) + _blocks_in(words % size, settings)
+    return sources.where(words > 0).select("source", "source_size", words.alias("words"), blocks.alias("blocks"))
+
+
+def _shard_counts(quotas: DataFrame, total: int, tasks: int, settings: MixSettings) -> DataFrame:
     """How many blocks each shard draws from each source: a multinomial draw, conditioned on the sources' totals.
 
     Free draws would miss a small source's target by far and could overdraw it. So each source puts in one ticket for
     each block of its target, and a pseudorandom permutation deals the tickets to the slots of the shards.
     """
-    size, words = F.col("source_size"), F.round("target").cast("long")
-    blocks = quotient(words, size) * _blocks_in(size, settings) + _blocks_in(words % size, settings)
-    quotas = sources.where(words > 0).select("source", "source_size", words.alias("words"), blocks.alias("blocks"))
-    total = quotas.agg(F.sum("blocks")).first()[0] or 1
-
     last, step = F.col("start") + F.col("blocks") - 1, F.lit(_TICKETS_PER_ROW)
     ranges = lay_end_to_end(quotas.withColumn("order", F.xxhash64("source")), "blocks")
-    bundles = ranges.withColumn("bundle", F.explode(F.sequence("start", last, step))).repartition("bundle")
+    bundles = ranges.withColumn("bundle", F.explode(F.sequence("start", last, step))).repartition(tasks, "bundle")
     tickets = bundles.withColumn("ticket", F.explode(F.sequence("bundle", F.least(F.col("bundle") + step - 1, last))))
     shard = quotient(permute(F.col("ticket"), F.lit(total), F.lit(settings.seed)), settings.shard_blocks)
     return tickets.groupBy(shard.alias("shard"), "source", "source_size", "words").agg(F.count("*").alias("drawn"))
 
 
-def _slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
+def _slots(counts: DataFrame, tasks: int, settings: MixSettings) -> DataFrame:
     """For each ``position`` of each ``shard``: its ``source``, ``pass`` and ``block``, and the ``room`` to fill."""
     drawn_so_far = F.sum("drawn").over(Window.partitionBy("source").orderBy("shard"))
-    per_shard = counts.withColumn("so_far", drawn_so_far).repartition("shard")
+    per_shard = counts.withColumn("so_far", drawn_so_far).repartition(tasks, "shard")
     draws = per_shard.withColumn("draw", F.explode(F.sequence(F.col("so_far") - F.col("drawn"), F.col("so_far") - 1)))
 
     size, seed = F.col("source_size"), F.lit(settings.seed)
@@ -207,12 +217,14 @@ def _slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
     shuffled = permute(turn, full_blocks, F.xxhash64(seed, "source", source_pass))
     words_left = F.least(size, F.col("words") - source_pass * size) - turn * settings.block_words
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "source", "draw"), "source", "draw")
+    # A key that cannot be null spares the join a null filter, which would compute the permutation a second time.
+    block = F.coalesce(F.when(turn < full_blocks, shuffled), turn, F.lit(0))
     return draws.select(
         "shard",
         (F.row_number().over(in_shard) - 1).alias("position"),
         "source",
         source_pass.alias("pass"),
-        F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
+        block.alias("block"),
         F.least(F.lit(settings.block_words), words_left).alias("room"),
     )
 
