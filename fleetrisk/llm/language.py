@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _CALIBRATE_EVERY = 5
+_SPARE_KEYS = 50
 _MIN_STEPS, _STEPS_PER_LANGUAGE = 1000, 250
 
 
@@ -47,13 +48,7 @@ def fit_language_model(
     """
     rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull()).withColumn("key", F.xxhash64(F.lit(seed), "label", "text"))
-    languages = rows.select("label").distinct().count()
-    if languages > min(MAX_LANGUAGES, max_documents):
-        raise InputError(f"{label} has {languages} values, which is too many for languages or for the sample")
-
-    quota = min(max_per_language, max_documents // max(languages, 1))
-    keys = rows.where(F.col("text").rlike(r"\p{L}")).select("label", "key").distinct()
-    chosen = materialize(top_rows(keys, ["key"], quota, ["label"]).select("key", "place"))
+    chosen = _sample_keys(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, max_per_language)
     sample = rows.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
     example = map_slices(readable(F.col("text")), lambda: _examples, "binary")
     table = sample.select("label", "place", example.alias("example")).toArrow()
@@ -88,5 +83,22 @@ def identify_languages(docs: DataFrame, model: SubwordModel, text: str = "text")
     return unpack(guessed, lang_pred=F.col("guess.label"), score=score, rejected=score < model.threshold)
 
 
+def _sample_keys(rows: DataFrame, max_documents: int, max_per_language: int) -> DataFrame:
+    """The smallest distinct ``key`` values of each label, numbered in ``place``; at most ``max_documents`` in all.
+
+    The keys are even hashes, so a label's count says how low its smallest ones lie. Only about twice as many as are
+    wanted meet to be sorted, however common the label is.
+    """
+    keys = materialize(rows.select("label", "key").distinct())
+    sizes = materialize(keys.groupBy("label").count())
+    languages = sizes.count()
+    if languages > min(MAX_LANGUAGES, max_documents):
+        raise InputError(f"there are {languages} labels, which is too many for languages or for the sample")
+    quota = min(max_per_language, max_documents // max(languages, 1))
+    is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * quota + _SPARE_KEYS) / F.col("count")
+    low_keys = keys.join(F.broadcast(sizes), "label").where(is_low)
+    return top_rows(low_keys, ["key"], quota, ["label"]).select("key", "place")
+
+
 def _examples(texts: pa.Array) -> pa.Array:
     return pa.array([training_example(text).tobytes() for text in texts.to_pylist()], pa.binary())
