@@ -60,12 +60,13 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | N
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode each document with a SentencePiece model, and give digests of the ids and of the text."""
-    vocabulary = load_vocabulary(model_path)
-    return piece_codec.encode_documents(_documents(spark, data_dir), vocabulary).select(
+    trip = piece_codec.round_trip(F.col("text"), load_vocabulary(model_path))
+    coded = _documents(spark, data_dir).withColumn("trip", trip)
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(piece_codec.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

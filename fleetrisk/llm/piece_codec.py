@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.batches import bytes_and_offsets, cut_bytes, map_slices, readable
+from fleetrisk.llm.batches import Worker, bytes_and_offsets, cut_bytes, map_slices, readable
 from fleetrisk.llm.vocabulary import SPACE_MARK, Vocabulary, WordSplitter
 
 # How many words, and how many pairs of pieces, a task remembers, and up to what length.
@@ -42,8 +42,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text; none for null."""
-    if not vocabulary.merges:
-        raise ValueError("the model is not of the merge type")
+    _require_merges(vocabulary)
     return map_slices(readable(text), lambda: PrefixTableEncoder(vocabulary).encode, "array<int>")
 
 
@@ -56,6 +55,22 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return map_slices(F.coalesce(ids, F.array()), lambda: Decoder(vocabulary).decode, "string")
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """The ``ids`` of a text and the text ``decoded`` from them, in one Python worker where two calls would need two."""
+    _require_merges(vocabulary)
+
+    def start() -> Worker:
+        encoder, decoder = PrefixTableEncoder(vocabulary), Decoder(vocabulary)
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return both_ways
+
+    return map_slices(readable(text), start, "struct<ids: array<int>, decoded: string>")
+
+
 class _Memo(dict):
     """The results of a function by its argument. When it is full it starts anew, which costs less than evicting."""
 
@@ -195,6 +210,11 @@ class Decoder:
             ids[after[np.isin(ids[after], byte_ids[0x80:0xC0])]] = byte_ids[0xFF]
 
 
+def _require_merges(vocabulary: Vocabulary) -> None:
+    if not vocabulary.merges:
+        raise ValueError("the model is not of the merge type")
+
+
 def _to_text(data: bytes) -> str:
     try:
         return data.decode()

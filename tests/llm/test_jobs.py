@@ -30,7 +30,7 @@ from fleetrisk.llm.token_counts import ViterbiCounter, count_tokens
 from fleetrisk.llm.vocabulary import load_vocabulary
 from tests.llm import brute_force
 from tests.llm.made_up import in_order
-from tests.support import assert_matches_sql, column, physical_plan, run_sql
+from tests.support import assert_matches_sql, assert_survives_lost_executors, column, physical_plan, run_sql
 
 LEADING_COLUMNS = {
     "repetition_quality": (
@@ -143,15 +143,20 @@ def test_built_in_operators_run_no_python_and_no_cross_join(spark, small_data, n
     assert "documents.parquet" in plans and not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plans)
 
 
+@pytest.mark.parametrize("name", ["nearest_embeddings", "source_mix", "simhash_groups", "personal_data_spans"])
+def test_losing_executor_data_after_every_step_changes_nothing(spark, small_data, name, monkeypatch):
+    assert_survives_lost_executors(spark, getattr(jobs, name), small_data, monkeypatch)
+
+
 def test_the_command_line_runs_every_corpus_job(spark, small_data, capsys):
     assert list(cli.jobs([jobs])) == list(LEADING_COLUMNS)
     assert cli.main(["nearest_embeddings", small_data, "--k", "1"], modules=[jobs]) == 0
     assert "query_id" in capsys.readouterr().out
 
 
-def test_the_round_trip_encodes_once_and_decodes_once(spark, small_data):
+def test_the_round_trip_is_one_python_step(spark, small_data):
     plan = physical_plan(jobs.piece_round_trip(spark, small_data))
-    assert plan.count("run(") == 2 and "Exchange" not in plan
+    assert plan.count("run(") == 1 and "Exchange" not in plan
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
