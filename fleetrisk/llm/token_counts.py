@@ -9,6 +9,7 @@ word's pieces depend on the text before it, so words cannot be counted apart. In
 together, one character a step, and a long text as several stretches side by side.
 """
 
+from array import array
 from itertools import accumulate, chain, count, pairwise
 
 import ahocorasick
@@ -29,6 +30,8 @@ _SLICE_BYTES = 1 << 24
 _WORDS_AT_ONCE = 20_000
 _STRETCH_CHARACTERS = 8192
 _GUESSING_SWEEPS = 3
+# Array steps pay off only for this many stretches of like length; others are walked one by one.
+_LEAST_SIDE_BY_SIDE = 10
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -105,8 +108,11 @@ class ViterbiCounter:
         tokens, (entered, left) = np.zeros(len(owners), np.int64), np.zeros((2, len(owners), 2), np.float32)
         pending = np.arange(len(owners))
         for sweeps in count(1):
-            stretches = starts[pending], lengths[pending], entered[pending]
-            tokens[pending], left[pending] = self._viterbi(matches, *stretches)
+            alone = (lengths[pending] > 2 * _STRETCH_CHARACTERS) | (len(pending) < _LEAST_SIDE_BY_SIDE)
+            for one in pending[alone]:
+                tokens[one], left[one] = self._walk(matches[edges[one] : edges[one + 1]], *entered[one])
+            rest = pending[~alone]
+            tokens[rest], left[rest] = self._walk_together(matches, starts[rest], lengths[rest], entered[rest])
             handed_on = np.roll(left, 1, axis=0) * continues[:, None]
             pending = np.flatnonzero((handed_on != entered).any(axis=1))
             if not len(pending):
@@ -115,8 +121,33 @@ class ViterbiCounter:
                 pending = pending[np.diff(owners[pending], prepend=-1) > 0]
             entered[pending] = handed_on[pending]
 
-    def _viterbi(self, matches: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entered: np.ndarray) -> tuple:
-        """The tokens of stretches and their final states: the score, and whether the last piece is unknown.
+    def _walk(self, matches: np.ndarray, score: float, after_unknown: bool) -> tuple[int, tuple[float, bool]]:
+        """The tokens of one stretch and its final state: the score, and whether the last piece is unknown."""
+        offers = {
+            column: [(ahead, gain) for ahead, gain in enumerate(self._scores[:, column].tolist(), 1) if gain > -np.inf]
+            for column in np.unique(matches).tolist()
+        }
+        scores, rounded = array("f", [score, *[-np.inf] * len(self._scores)]), array("f", [0])
+        counts = [0] * len(scores)
+        for column, unknown_bytes in zip(matches.data, self._unknown_bytes[matches].data):
+            if abs(scores[0]) > RESET_BEYOND:
+                scores = array("f", [ahead - scores[0] for ahead in scores])
+            before = scores[1]
+            for ahead, gain in offers[column]:
+                rounded[0] = scores[0] + gain
+                if rounded[0] > scores[ahead]:
+                    scores[ahead], counts[ahead] = rounded[0], counts[0] + 1
+            is_unknown = unknown_bytes > 0 and scores[1] > before
+            if is_unknown:
+                counts[1] += unknown_bytes - 1 if self._byte_fallback else -int(after_unknown)
+            after_unknown = is_unknown
+            del scores[0], counts[0]
+            scores.append(-np.inf)
+            counts.append(0)
+        return counts[0], (scores[0], after_unknown)
+
+    def _walk_together(self, matches: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> tuple:
+        """``_walk`` for many stretches at once.
 
         Row n of ``scores`` and ``counts`` is the best way so far to n characters ahead. The columns are the stretches,
         shortest first, and one that has ended is left as it is.
@@ -125,7 +156,7 @@ class ViterbiCounter:
         positions, done = starts[by_length].astype(np.int64), 0
         scores = np.full((len(self._scores) + 1, len(starts)), -np.inf, np.float32)
         counts, after_unknown = np.zeros(scores.shape, np.int32), np.zeros(len(starts), bool)
-        scores[0], after_unknown[:] = entered[by_length].T
+        scores[0], after_unknown[:] = states[by_length].T
         for shortest, length in enumerate(lengths[by_length]):
             running = scores[:, shortest:], counts[:, shortest:], after_unknown[shortest:]
             for step in range(done, length):

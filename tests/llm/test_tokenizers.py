@@ -63,6 +63,15 @@ def test_counts_equal_the_length_of_the_librarys_unigram_encoding(spark, texts,
     assert in_order(counted, "n_tokens") == [len(library.encode(text or "")) for text in texts]
 
 
+@pytest.mark.parametrize("least_side_by_side", [0, 10**9])
+def test_stretches_count_alike_together_and_alone(texts, public_model, load_both, least_side_by_side, monkeypatch):
+    monkeypatch.setattr(token_counts, "_LEAST_SIDE_BY_SIDE", least_side_by_side)
+    public_model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    vocabulary, library = load_both(public_model)
+    texts = [*texts[1:], "word " * 5000]
+    assert ViterbiCounter(vocabulary).count(pa.array(texts)).to_pylist() == [len(ids) for ids in library.encode(texts)]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_random_unigram_models_with_ties_and_unknown_characters(load_both, seed, monkeypatch):
     monkeypatch.setattr(token_counts, "_STRETCH_CHARACTERS", 20)
