@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.llm.identifiers import DETECTORS, TERM_CHARACTER, Detector, find_identifiers
 from fleetrisk.llm.rows import pack, store_with_ids, unpack
-from fleetrisk.llm.spans import excerpt, find_matches, let, paginate, replace_spans
+from fleetrisk.llm.spans import excerpt, find_matches, let, look_up, paginate, replace_spans
 from fleetrisk.operators.joins import drop_unmatchable, salted_join
 from fleetrisk.scratch import materialize
 
@@ -147,11 +147,11 @@ def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _replacements_per_row(hits: DataFrame) -> DataFrame:
-    """Each document's map from term to replacement. A broader form must be safe for every entity it was near."""
+    """Each document's terms, sorted, with replacements. A broader form must be safe for every entity it was near."""
     replacement = F.when(F.count("broader") == F.count("*"), F.max("broader")).otherwise(REMOVED)
     terms = hits.repartition("row_id").groupBy("row_id", "term").agg(replacement.alias("replacement"))
-    entries = F.collect_list(F.struct("term", "replacement"))
-    return terms.groupBy("row_id").agg(F.map_from_entries(entries).alias("replacements"))
+    entries = F.collect_list(F.struct(F.col("term").alias("key"), F.col("replacement").alias("value")))
+    return terms.groupBy("row_id").agg(F.sort_array(entries).alias("replacements"))
 
 
 def _spans(body: Column) -> Column:
@@ -163,7 +163,7 @@ def _spans(body: Column) -> Column:
         return span(found.kind, found, F.concat(F.lit("["), F.upper(found.kind), F.lit("]")))
 
     def generalized(word: Column) -> Column:
-        return span(F.lit(TERM_KIND), word, F.try_element_at("replacements", F.lower(word.value)))
+        return span(F.lit(TERM_KIND), word, look_up(F.col("replacements"), F.lower(word.value)))
 
     terms = F.filter(F.transform(find_matches(body, TERM), generalized), lambda term: term.replacement.isNotNull())
     identifiers = F.transform("identifiers", masked)

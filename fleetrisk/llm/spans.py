@@ -30,6 +30,27 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda items: F.aggregate(levels(items), items, step))
 
 
+def stretch(values: Column, first: Column, last: Column) -> Column:
+    """The values from place ``first`` up to and with ``last``. ``slice`` in a loop would copy them all each time."""
+    return F.transform(F.sequence(first.cast("int"), last.cast("int")), lambda at: F.get(values, at))
+
+
+def look_up(entries: Column, key: Column) -> Column:
+    """The value of ``key`` in a sorted list of (``key``, ``value``), or null. A map would be read through each time."""
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, level: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), level)
+            return F.when(F.get(entries, further).key <= wanted, further).otherwise(at)
+
+        def value(at: Column) -> Column:
+            return F.when(F.get(entries, at).key == wanted, F.get(entries, at).value)
+
+        return F.aggregate(F.sequence(F.log2(F.size(entries)).cast("int"), F.lit(0)), F.lit(0), advance, value)
+
+    return let(key, search)
+
+
 def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as (``start``, ``end``, ``value``); none for a null text.
 
@@ -54,8 +75,7 @@ def paginate(text: Column) -> Column:
 
 def excerpt(pages: Column, start: Column, end: Column) -> Column:
     """The part of a paginated text from ``start``, which is not negative, up to ``end`` or the end of the text."""
-    first, last = (start / _PAGE).cast("int"), (end / _PAGE).cast("int")
-    return F.substring(F.concat_ws("", F.slice(pages, first + 1, last - first + 1)), start % _PAGE + 1, end - start)
+    return F.substring(F.concat_ws("", stretch(pages, start / _PAGE, end / _PAGE)), start % _PAGE + 1, end - start)
 
 
 def replace_spans(text: Column, spans: Column) -> Column:

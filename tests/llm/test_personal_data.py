@@ -65,3 +65,11 @@ def test_a_long_text_is_cleared_to_its_end_and_overlaps_go_together(spark):
     text = "".join(f"é entry {number} is user{number}@example.org; " for number in range(8_000))
     cleaned = in_order(redact(texts_table(spark, [text, "call +4222222222222 now"])), "text")
     assert cleaned == ["".join(f"é entry {number} is [EMAIL]; " for number in range(8_000)), "call [PHONE] now"]
+
+
+def test_a_long_text_in_which_every_term_is_revealing_is_cleared(spark):
+    entries = [[f"{prose(1, number)}{number}x{place}" for place in range(4)] for number in range(6_000)]
+    text = "".join(f"{' '.join(terms)} {terms[0]}@example.org{' ' * 80}" for terms in entries)
+    policy = DisclosurePolicy(generalize=taxonomy({"insulin": "drug"}))
+    cleaned = in_order(redact(texts_table(spark, [text, text, "plain", "words"]), policy), "text")
+    assert cleaned == [f"{'[REMOVED] ' * 4}[EMAIL]{' ' * 80}" * len(entries)] * 2 + ["plain", "words"]

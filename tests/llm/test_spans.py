@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.spans import find_matches, replace_spans
+from fleetrisk.llm.spans import find_matches, look_up, replace_spans
 from fleetrisk.sources.literals import small_table
 from tests.llm.made_up import ODD_TEXTS, in_order, jumbles, texts_table
 
@@ -15,6 +15,16 @@ def test_matches_have_their_positions_in_code_points(spark):
     assert [[tuple(match.values()) for match in matches] for matches in found] == expected
 
 
+def test_looking_up_finds_exactly_the_keys_of_lists_of_any_length(spark):
+    keys = sorted(set(jumbles(["a", "b", "é", "￿", "😀"], 60, longest=3)))
+    tables = [{key: key.upper() for key in keys[1::2][:count]} for count in range(10)]
+    cases = [(table, key) for table in tables for key in [None, "", *keys]]
+    rows = [(number, sorted(table.items()), key) for number, (table, key) in enumerate(cases)]
+    table = small_table(spark, rows, "doc_id int, entries array<struct<key: string, value: string>>, key string")
+    found = table.withColumn("found", look_up(F.col("entries"), F.col("key")))
+    assert in_order(found, "found") == [table.get(key) for table, key in cases]
+
+
 def test_replacing_overlapping_spans_leaves_exactly_the_rest(spark):
     draw, rows, expected = random.Random(1), [], []
     for number, text in enumerate(jumbles(["abc ", "😀", "é\n"], 60, longest=900)):
