@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.llm.rows import pack, row_digest, store_with_ids, unpack
 from fleetrisk.llm.shuffling import lay_end_to_end, permute, quotient
-from fleetrisk.llm.spans import let
+from fleetrisk.llm.spans import let, stretch
 from fleetrisk.operators.joins import salted_join
 from fleetrisk.operators.ranking import number_rows
 from fleetrisk.scratch import materialize
@@ -148,7 +148,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _word_range(words: Column, part: Column) -> Column:
-    return F.slice(words, (part["first"] + 1).cast("int"), part.length.cast("int"))
+    return stretch(words, part["first"], part["first"] + part.length - 1)
 
 
 def _targets(stored: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -206,10 +206,13 @@ def _shard_counts(quotas: DataFrame, total: int, tasks: int, settings: MixSettin
 
 
 def _slots(counts: DataFrame, tasks: int, settings: MixSettings) -> DataFrame:
-    """For each ``position`` of each ``shard``: its ``source``, ``pass`` and ``block``, and the ``room`` to fill."""
-    drawn_so_far = F.sum("drawn").over(Window.partitionBy("source").orderBy("shard"))
-    per_shard = counts.withColumn("so_far", drawn_so_far).repartition(tasks, "shard")
-    draws = per_shard.withColumn("draw", F.explode(F.sequence(F.col("so_far") - F.col("drawn"), F.col("so_far") - 1)))
+    """For each ``position`` of each ``shard``: its ``source``, ``pass`` and ``block``, and the ``room`` to fill.
+
+    A large source is drawn from by every shard, so its draws are numbered range by range, like its words.
+    """
+    numbered = lay_end_to_end(counts.withColumn("order", F.xxhash64("source", "shard")), "drawn", by=["source"])
+    numbers = F.sequence("start", F.col("start") + F.col("drawn") - 1)
+    draws = numbered.repartition(tasks, "shard").withColumn("draw", F.explode(numbers))
 
     size, seed = F.col("source_size"), F.lit(settings.seed)
     per_pass, full_blocks = _blocks_in(size, settings), quotient(size, settings.block_words)

@@ -47,4 +47,4 @@ def lay_end_to_end(table: DataFrame, length: str, by: Sequence[str] = ()) -> Dat
     totals = ranged.groupBy(*by, "_range").agg(F.sum(length).alias("_total"))
     offsets = totals.select(*by, "_range", earlier("_total", by, ["_range"]).alias("_offset"))
     start = F.col("_offset") + earlier(length, [*by, "_range"], ["order", *table.columns])
-    return ranged.join(offsets, [*by, "_range"]).select(*table.columns, start.alias("start"))
+    return ranged.join(offsets.hint("merge"), [*by, "_range"]).select(*table.columns, start.alias("start"))

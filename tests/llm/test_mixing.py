@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -10,7 +11,7 @@ from fleetrisk.llm.mixing import MixSettings, cycled_weights, mix_sources
 from fleetrisk.llm.shuffling import lay_end_to_end, permute
 from fleetrisk.sources.literals import small_table
 from tests.llm import brute_force
-from tests.support import sorted_rows
+from tests.support import physical_plan, sorted_rows
 
 SETTINGS = MixSettings(block_words=16, shard_blocks=20)
 WEIGHTS = {"big": 1.0, "middle": 2.0, "small": 3.0, "tiny": 9.0, None: 1.0, "blank": 2.0, "unwanted": 0.0}
@@ -95,6 +96,17 @@ def test_whole_documents_keep_their_text_and_repeated_rows_count_apart(spark):
     assert sorted_rows(plan(spark, [row, row], MixSettings(share=10)).documents()) == [row] * 6
 
 
+def test_a_very_long_text_fills_its_blocks_with_every_word_once(spark):
+    blocks = plan(spark, [(1, "big", " ".join(map(str, range(320_000))))]).blocks().toArrow()["words"].to_pylist()
+    expected = [list(range(first, first + 16)) for first in range(0, 320_000, 16)]
+    assert sorted(list(map(int, words)) for words in blocks) == expected
+
+
+def test_only_the_totals_of_ranges_meet_by_source(mix):
+    by_source = re.findall(r"windowspecdefinition\(source#\d+, (\w+)#\w+ ASC", physical_plan(mix.pieces))
+    assert set(by_source) == {"_range"}
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     docs = small_table(spark, [(name,) for name in ("b", None, "😀", "￿", "B", "b", "")], "source string")
     assert dict(cycled_weights(docs).collect()) == {"": 1, "B": 2, "b": 3, "￿": 1, "😀": 2, None: 3}
