@@ -2,21 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.errors import InputError
 from fleetrisk.llm.batches import map_slices, readable
 from fleetrisk.llm.rows import pack, unpack
-from fleetrisk.llm.subword_model import (
-    EXAMPLE_PLACES,
-    LONGEST_SUBWORD,
-    SubwordModel,
-    calibrate,
-    has_letter,
-    train,
-    training_example,
-)
+from fleetrisk.llm.subword_model import SubwordModel, calibrate, has_letter, train
 from fleetrisk.operators.ranking import top_rows
 from fleetrisk.scratch import materialize
 
@@ -32,6 +24,7 @@ def fit_language_model(
     labelled: DataFrame,
     max_documents: int = 20_000,
     max_per_language: int = 1_000,
+    max_characters: int = 16_000_000,
     precision: float = 0.99,
     seed: int = 42,
     label: str = "lang",
@@ -40,27 +33,26 @@ def fit_language_model(
     """Learn the languages from ``text`` and ``label`` alone.
 
     The sample holds the distinct texts with the smallest hashes: ``max_per_language`` of each language, or fewer so as
-    to stay within ``max_documents``. Each reaches the fit as 4 kB of subword numbers, however long it is. Every fifth
-    is held back to calibrate the scores and to set the threshold at which accepted guesses have ``precision``.
+    to stay within ``max_documents``. Texts are never cut: a language that exceeds its even share of ``max_characters``
+    gives up its longest ones, down to the last if need be. Every fifth text is held back to calibrate the scores and to
+    set the threshold at which accepted guesses have ``precision``.
 
     Rows with a null label or without a letter teach nothing, and repeated texts count once. If nothing is left, the
     model knows no language. The model does not depend on the order or partitioning of the rows.
     """
     rows = labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
     rows = rows.where(F.col("label").isNotNull()).withColumn("key", F.xxhash64(F.lit(seed), "label", "text"))
-    chosen = _sample_keys(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, max_per_language)
+    chosen = _sample_keys(rows.where(F.col("text").rlike(r"\p{L}")), max_documents, max_per_language, max_characters)
     sample = rows.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
-    example = map_slices(readable(F.col("text")), lambda: _examples, "binary")
-    table = sample.select("label", "place", example.alias("example")).toArrow()
-    table = table.sort_by([("label", "ascending"), ("place", "ascending")])
-
-    labels, truth = np.unique(np.array(table["label"].to_pylist(), object), return_inverse=True)
-    examples = np.frombuffer(b"".join(table["example"].to_pylist()), np.int32)
-    examples = examples.reshape(-1, EXAMPLE_PLACES, LONGEST_SUBWORD)
-    held_back = table["place"].to_numpy() % _CALIBRATE_EVERY == 0
+    table = sample.select("label", "key", readable(F.col("text")).alias("text")).toArrow()
+    table = table.sort_by([("label", "ascending"), ("key", "ascending")])
+
+    texts, names = (np.array(table[name].to_pylist(), object) for name in ("text", "label"))
+    labels, firsts, truth = np.unique(names, return_index=True, return_inverse=True)
+    held_back = (np.arange(len(truth)) - firsts[truth] + 1) % _CALIBRATE_EVERY == 0
     steps = max(_MIN_STEPS, _STEPS_PER_LANGUAGE * len(labels))
-    model = train(examples[~held_back], truth[~held_back], list(labels), steps, seed)
-    return calibrate(model, examples[held_back], truth[held_back], precision)
+    model = train(texts[~held_back], truth[~held_back], list(labels), steps, seed)
+    return calibrate(model, texts[held_back], truth[held_back], precision, seed)
 
 
 def identify_languages(docs: DataFrame, model: SubwordModel, text: str = "text") -> DataFrame:
@@ -83,22 +75,21 @@ def identify_languages(docs: DataFrame, model: SubwordModel, text: str = "text")
     return unpack(guessed, lang_pred=F.col("guess.label"), score=score, rejected=score < model.threshold)
 
 
-def _sample_keys(rows: DataFrame, max_documents: int, max_per_language: int) -> DataFrame:
-    """The smallest distinct ``key`` values of each label, numbered in ``place``; at most ``max_documents`` in all.
+def _sample_keys(rows: DataFrame, max_documents: int, max_per_language: int, max_characters: int) -> DataFrame:
+    """The smallest distinct ``key`` values of each label, less those of texts for which there is no room.
 
     The keys are even hashes, so a label's count says how low its smallest ones lie. Only about twice as many as are
     wanted meet to be sorted, however common the label is.
     """
-    keys = materialize(rows.select("label", "key").distinct())
+    keys = materialize(rows.select("label", "key", F.length("text").alias("length")).distinct())
     sizes = materialize(keys.groupBy("label").count())
     languages = sizes.count()
     if languages > min(MAX_LANGUAGES, max_documents):
         raise InputError(f"there are {languages} labels, which is too many for languages or for the sample")
-    quota = min(max_per_language, max_documents // max(languages, 1))
+    shares = max(languages, 1)
+    quota = min(max_per_language, max_documents // shares)
     is_low = F.col("key") / 2.0**64 + 0.5 <= (2 * quota + _SPARE_KEYS) / F.col("count")
     low_keys = keys.join(F.broadcast(sizes), "label").where(is_low)
-    return top_rows(low_keys, ["key"], quota, ["label"]).select("key", "place")
-
-
-def _examples(texts: pa.Array) -> pa.Array:
-    return pa.array([training_example(text).tobytes() for text in texts.to_pylist()], pa.binary())
+    with_shorter = F.sum("length").over(Window.partitionBy("label").orderBy("length", "key"))
+    drawn = top_rows(low_keys, ["key"], quota, ["label"]).withColumn("filled", with_shorter)
+    return drawn.where(F.col("filled") <= F.greatest("length", F.lit(max_characters // shares))).select("key")

@@ -9,15 +9,15 @@ import numpy as np
 LONGEST_SUBWORD = 4
 BUCKET_BITS = 17
 DIMENSIONS = 16
-# A training example holds the subwords of this many places, in runs that are spread over the whole text.
-EXAMPLE_RUNS, RUN_PLACES = 8, 32
-EXAMPLE_PLACES = EXAMPLE_RUNS * RUN_PLACES
+# Beyond the subwords of this many characters, more text makes a guess no surer.
+AMPLE_PLACES = 256
 
 # Bucket 0 stands where there is no subword. Its embedding stays zero and it is not counted.
 _NOTHING = 0
 _PLACES_AT_ONCE = 4096
 _BATCH_EXAMPLES, _BATCH_PLACES = 32, 32
-_SNIPPET_PLACES = (4, 8, 16, 32, 64, EXAMPLE_PLACES)
+_MAX_PULLS = 8
+_SNIPPET_PLACES = (4, 8, 16, 32, 64, AMPLE_PLACES)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -26,8 +26,8 @@ _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for b
 class SubwordModel:
     """Embeddings by bucket and a linear layer over ``labels``.
 
-    The mean hides how much evidence there was, so logits are scaled by ``sharpness`` and by the share of a full
-    example that the text fills, to the power ``length_power``. A probability below ``threshold`` is to be rejected.
+    The mean hides how much evidence there was, so logits are scaled by ``sharpness`` and by the share of ample
+    evidence that the text gives, to the power ``length_power``. A probability below ``threshold`` is to be rejected.
     """
 
     labels: tuple[str, ...]
@@ -49,29 +49,36 @@ class SubwordModel:
 
     def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The calibrated probabilities of texts with these logits and numbers of subwords."""
-        evidence = np.minimum(counts / (EXAMPLE_PLACES * LONGEST_SUBWORD), 1) ** self.length_power
+        evidence = np.minimum(counts / (AMPLE_PLACES * LONGEST_SUBWORD), 1) ** self.length_power
         return _softmax(logits * self.sharpness * evidence[:, None])
 
 
+class _Examples:
+    """Whole texts laid end to end, whose subwords are hashed only where they are asked for."""
+
+    def __init__(self, texts: Sequence[str]):
+        parts = [_characters(text) for text in texts]
+        self.lengths = np.array([len(part) for part in parts])
+        self._starts = np.cumsum(self.lengths) - self.lengths
+        self._characters = np.concatenate([*parts, _characters(" " * LONGEST_SUBWORD)])
+
+    def subwords(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each text in ``rows``, the buckets of the subwords at its ``places``, which wrap around at its end."""
+        first = self._starts[rows, None] + places % self.lengths[rows, None]
+        windows = self._characters[first.reshape(-1, 1) + np.arange(LONGEST_SUBWORD)]
+        return _subwords(windows.ravel())[:, ::LONGEST_SUBWORD].T.reshape(len(rows), -1)
+
+
 def has_letter(text: str) -> bool:
     """Whether there is a letter of any script."""
     return any(map(str.isalpha, text))
 
 
-def training_example(text: str) -> np.ndarray:
-    """``EXAMPLE_PLACES`` rows of buckets; a shorter text is gone through again."""
-    characters = _characters(text)
-    if len(characters) <= EXAMPLE_PLACES:
-        return np.resize(_subwords(characters).T, (EXAMPLE_PLACES, LONGEST_SUBWORD))
-    starts = np.linspace(0, len(characters) - RUN_PLACES, EXAMPLE_RUNS).astype(int)
-    runs = [_subwords(characters[at : at + RUN_PLACES + LONGEST_SUBWORD])[:, :RUN_PLACES] for at in starts]
-    return np.hstack(runs).T
-
-
-def train(examples: np.ndarray, truth: np.ndarray, labels: Sequence[str], steps: int, seed: int) -> SubwordModel:
+def train(texts: Sequence[str], truth: np.ndarray, labels: Sequence[str], steps: int, seed: int) -> SubwordModel:
     """Fit by stochastic gradient descent on the cross-entropy, at a rate that falls to zero.
 
-    Each step takes a few random places of a few random examples, and draws all labels equally often.
+    Each step takes a few random places from anywhere in a few random texts, and draws all labels equally often. A subword
+    that fills much of a batch moves no further than a fairly common one, or repetitive texts would make it diverge.
     """
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
@@ -79,33 +86,39 @@ def train(examples: np.ndarray, truth: np.ndarray, labels: Sequence[str], steps:
     if len(labels) < 2:
         return SubwordModel(tuple(labels), embeddings, weights)
 
-    chances = 1 / np.bincount(truth)[truth]
+    examples, chances = _Examples(texts), 1 / np.bincount(truth)[truth]
     batches = random.choice(len(truth), (steps, _BATCH_EXAMPLES), p=chances / chances.sum())
     for rate, rows in zip(np.linspace(1, 0, steps, endpoint=False, dtype=np.float32), batches):
-        places = random.integers(EXAMPLE_PLACES, size=(_BATCH_EXAMPLES, _BATCH_PLACES))
-        buckets = examples[rows[:, None], places].reshape(_BATCH_EXAMPLES, -1)
+        places = random.integers(examples.lengths[rows, None], size=(_BATCH_EXAMPLES, _BATCH_PLACES))
+        buckets = examples.subwords(rows, places)
         hidden, counts = _mean_embeddings(embeddings, buckets)
         errors = _softmax(hidden @ weights)
         errors[np.arange(_BATCH_EXAMPLES), truth[rows]] -= 1
 
         changes = -rate * _BATCH_PLACES * (errors @ weights.T) / np.maximum(counts, _BATCH_PLACES)[:, None]
+        damping = np.minimum(_MAX_PULLS / np.bincount(buckets.ravel())[buckets], 1, dtype=np.float32)
         cells = buckets[:, :, None] * DIMENSIONS + np.arange(DIMENSIONS)
-        np.add.at(embeddings.reshape(-1), cells.ravel(), np.broadcast_to(changes[:, None], cells.shape).ravel())
+        np.add.at(embeddings.reshape(-1), cells.ravel(), (damping[:, :, None] * changes[:, None]).ravel())
         embeddings[_NOTHING] = 0
-        weights -= rate * hidden.T @ errors / _BATCH_EXAMPLES
+        gradient = hidden.T @ errors / _BATCH_EXAMPLES
+        weights -= rate * gradient / max(np.linalg.norm(gradient), 1)
     return SubwordModel(tuple(labels), embeddings, weights)
 
 
-def calibrate(model: SubwordModel, examples: np.ndarray, truth: np.ndarray, precision: float) -> SubwordModel:
-    """Fit the scale of the logits and the threshold on examples that the model has not seen.
+def calibrate(
+    model: SubwordModel, texts: Sequence[str], truth: np.ndarray, precision: float, seed: int
+) -> SubwordModel:
+    """Fit the scale of the logits and the threshold on texts that the model has not seen.
 
-    Whole documents are nearly always right and say little about doubt, so the examples are also cut to snippets. The
+    Whole documents are nearly always right and say little about doubt, so snippets are drawn from anywhere in them. The
     scale minimises their cross-entropy, and the threshold is the lowest from one half up that keeps ``precision``.
     """
     if not len(truth) or len(model.labels) < 2:
         return model
-    groups = np.array_split(examples, len(examples) // _BATCH_EXAMPLES + 1)
-    snippets = (group[:, :places].reshape(len(group), -1) for places in _SNIPPET_PLACES for group in groups)
+    examples = _Examples(texts)
+    starts = np.random.default_rng(seed).integers(examples.lengths)[:, None]
+    groups = np.array_split(np.arange(len(truth)), len(truth) // _BATCH_EXAMPLES + 1)
+    snippets = (examples.subwords(rows, starts[rows] + np.arange(size)) for size in _SNIPPET_PLACES for rows in groups)
     hidden, counts = map(np.concatenate, zip(*[_mean_embeddings(model.embeddings, buckets) for buckets in snippets]))
     logits, truth = hidden.astype(np.float64) @ model.weights, np.tile(truth, len(_SNIPPET_PLACES))
     # As in Platt scaling, no label is taken as quite certain, so that a few easy examples cannot prove certainty.

@@ -63,6 +63,23 @@ def test_the_sample_is_bounded(spark, sample_documents, monkeypatch):
         fit_language_model(labelled(spark, sample_documents), max_documents=3)
 
 
+def test_the_longest_texts_give_way_to_the_bound_on_characters_and_none_is_cut(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(language, "train", lambda texts, *_: learnt.extend(texts))
+    monkeypatch.setattr(language, "calibrate", lambda *_: None)
+    lengths = {"a": (30, 70, 71), "b": (500, 900)}
+    rows = [{"text": letter * length, "lang": letter} for letter in lengths for length in lengths[letter]]
+    fit_language_model(labelled(spark, rows), max_characters=200)
+    assert sorted(learnt) == ["a" * 30, "a" * 70, "b" * 500]
+
+
+def test_any_part_of_a_labelled_text_can_teach(spark):
+    shared, telling = "same words " * 500, {"xx": "quiz jinx " * 100, "yy": "flap buck " * 100}
+    rows = [{"text": shared + words + shared * 11, "lang": label} for label, words in telling.items()]
+    model = fit_language_model(labelled(spark, rows))
+    assert [model.predict(words)[0] for words in telling.values()] == list(telling)
+
+
 @pytest.mark.parametrize(("rows", "label"), [([], "und"), ([{"text": "a", "lang": "xx"}], "xx")])
 def test_models_of_no_and_of_one_language(spark, rows, label):
     guessed = identify_languages(texts_table(spark, ["words"]), fit_language_model(labelled(spark, rows)))
