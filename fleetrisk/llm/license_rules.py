@@ -4,10 +4,16 @@ Patterns apply to normalised sentences: lower case, with single spaces in place
 """
 
 # A sentence counts as legal only if it holds one of these, so a text with none needs no closer look.
-HINTS = "licen copyright reserved distribut released permission warrant liab domain advertis".split()
+HINTS = "licen copyright reserved distribut released permission warrant liab domain advertis misrepresent".split()
 
-# What makes a sentence that is not known a legal one, which then interrupts a sequence.
-LEGAL_WORDS = r"\b(?:licen[sc]|copyright|redistribut|warrant(?:y|ies)|liab(?:le|ility)|permission is)"
+# What makes a sentence that is not known a legal one, which then interrupts a sequence. It is looked for as written.
+LEGAL_WORDS = r"\b(?:licen[sc]|copyright|redistribut|warrant(?:y|ies)|liab(?:le|ility)|permission\W++is)"
+
+# Punctuation that has a meaning, and the words for it: "GPL-2.0+" and a field such as "License: MIT".
+MEANINGFUL_SIGNS = (
+    (r"(?<=\d)\+", " or later "),
+    (r'\blicen[sc]e"?:(?=[ "]{0,9}(?:mit|isc|0?bsd|apache|gnu|[al]?gpl|mpl|epl|cc|zlib|unlicen))', "licensed under "),
+)
 
 # Spellings and their one normal form, applied in this order.
 EQUIVALENT_PHRASES = (
@@ -26,25 +32,33 @@ EQUIVALENT_PHRASES = (
     (r"\b(?:version|ver|v) ?(?=\d)", "version "),
     (r"\b(gpl|lgpl|agpl|mpl|epl|apache) (?=\d\b)", "$1 version "),
     (r"\bversion (\d)(?![.\d])", "version $1.0"),
-    (r"\b(?:(?:licensed|released|distributed) under|spdx license identifier)\b", "licensed under"),
+    (r"\b(version \d\.\d) of the ([al]?gpl|apache)\b", "$2 $1"),
+    (r"\b(?:(?:licensed|released|distributed|available) under|spdx license identifier)\b", "licensed under"),
+    (r"\b(mit|isc|[al]?gpl) licensed\b(?! under)", "licensed under $1"),
+    (r"\b(?:(?:is|are|was|were)n t|no longer|never)\b", "not"),
     (r"\bredistribute it and or modify it under\b", "licensed under"),
 )
 
-_GRANT = r"(?<!not )(?<!no longer )licensed under .{0,60}?\b"
-_VERSION = r"\b.{0,70}?\bversion (\d\.\d)"
+_GRANT = r"(?<!not )licensed under .{0,60}?\b"
+# Where a sentence names several licences, a version and its "or later" belong to the name before them.
+_VERSION = r"\b(?:(?!gpl\b|\b(?:apache|mpl|epl)\b).){0,70}?\bversion (\d\.\d)"
+_OR_LATER = r"(?:(?!gpl\b|\b(?:only|not?)\b).){0,45}\blater\b"
 _GNU_FAMILIES = ("gpl", "lgpl", "agpl")
+_CC_VERSION = r"(?:license )?(?:version )?(\d\.\d)"
 _CC_TERMS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 
 # Identifier and pattern of each known sentence. ``$1`` in an identifier stands for the pattern's group.
 KNOWN_SENTENCES = (
     ("copyright", r"\bcopyright (?:c )?\d{4}"),
     ("rights-reserved", r"\ball rights reserved\b"),
-    ("mit-named", _GRANT + r"mit\b"),
+    ("mit-named", _GRANT + r"mit\b(?! 0\b)"),
+    ("mit-0-named", _GRANT + r"mit 0\b"),
     ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy\b"),
     ("mit-notice", r"\babove copyright notice and this permission notice shall be included\b"),
     ("isc-named", _GRANT + r"isc\b"),
     ("isc-grant", r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or with"),
     ("isc-notice", r"\babove copyright notice and this permission notice appear in all copies\b"),
+    ("0bsd-named", _GRANT + r"0bsd\b"),
     ("bsd-named/$1", _GRANT + r"bsd ([234]) clause\b"),
     ("bsd-named/$1", _GRANT + r"([234]) clause bsd\b"),
     ("bsd-grant", r"\bredistribution and use in source and binary forms with or without modification are permitted\b"),
@@ -53,14 +67,30 @@ KNOWN_SENTENCES = (
     ("bsd-advertising", r"\ball advertising materials mentioning features or use of this software\b"),
     ("bsd-endorsement", r"\bto endorse or promote products derived from this software without .{0,30}permission\b"),
     ("apache-grant/$1", _GRANT + "apache" + _VERSION),
+    ("apache-title/$1", r"\bapache version (\d\.\d) january 2004\b"),
+    ("apache-copyright-grant", r"\bhereby grants to you a perpetual .{0,70}irrevocable copyright license\b"),
+    ("apache-patent-grant", r"\bhereby grants to you a perpetual .{0,110}patent license\b"),
     *[(f"{family}-named", _GRANT + family + r"\b") for family in _GNU_FAMILIES],
-    ("gnu-version/$1", _GRANT + "[al]?gpl" + _VERSION),
-    ("or-later", _GRANT + "[al]?gpl" + _VERSION + r".{0,45}\blater\b"),
+    *[("gnu-version/$1", _GRANT + family + _VERSION) for family in _GNU_FAMILIES],
+    *[("or-later", _GRANT + family + _VERSION + _OR_LATER) for family in _GNU_FAMILIES],
+    *[(f"{family}-title/$1", rf"\b{family} version (\d\.\d) (?:\d+ )?[a-z]+ \d{{4}}\b") for family in _GNU_FAMILIES],
+    ("gnu-verbatim", r"\bpermitted to copy and distribute verbatim copies of this license document\b"),
+    ("gnu-how-to-apply", r"\bsafest to attach them to the start of each source file\b"),
     ("mpl-grant/$1", r"(?:subject to the terms of the |" + _GRANT + ")mpl" + _VERSION),
-    ("epl-grant/$1", r"(?:made available under the terms of the |" + _GRANT + ")epl" + _VERSION),
-    ("boost-grant", _GRANT + r"boost software license\b"),
-    *[(f"cc-{terms.replace(' ', '-')}/$1", _GRANT + rf"cc {terms} (?:version )?(\d\.\d)") for terms in _CC_TERMS],
+    ("epl-grant/$1", _GRANT + "epl" + _VERSION),
+    ("boost-named", _GRANT + r"(?:boost software license|bsl 1\.0)\b"),
+    ("boost-grant", r"\bpermission is hereby granted free of charge to any person or organization obtaining a copy\b"),
+    ("boost-notice", r"\bcopyright notices in the software and this entire statement\b"),
+    ("zlib-named", _GRANT + r"zlib\b"),
+    ("zlib-grant", r"\bpermission is granted to anyone to use this software for any purpose including commercial\b"),
+    ("zlib-origin", r"\borigin of this software must not be misrepresented\b"),
+    ("zlib-alterations", r"\baltered source versions must be plainly marked as such\b"),
+    ("zlib-notice", r"\bthis notice may not be removed or altered from any source distribution\b"),
+    ("psf-parties", r"\bthis license agreement is between the python software foundation\b"),
+    ("psf-grant", r"\bpsf hereby grants licensee a nonexclusive royalty free world wide license\b"),
+    *[(f"cc-{terms.replace(' ', '-')}/$1", _GRANT + rf"cc {terms} {_CC_VERSION}") for terms in _CC_TERMS],
     ("cc0-grant", _GRANT + r"cc0\b"),
+    ("unlicense-named", _GRANT + r"unlicense\b"),
     ("unlicense-grant", r"\bfree and unencumbered software released into the public domain\b"),
     ("public-domain", r"(?<!not )\b(?:released into|placed in|dedicated to|is in) the public domain\b"),
     ("no-warranty", r"\b(?:as is (?:basis )?without warrant|as is and .{0,40}warranties|without any warranty)"),
@@ -69,8 +99,17 @@ KNOWN_SENTENCES = (
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Each licence, by its SPDX name where it has one, and its sentences in order; ``?`` marks an optional one and ``*``
-# stands for a version. Where several rules fit at one place, the first wins.
+# The sentences that grant nothing, of which the body of a long licence is made.
+BODY_SENTENCES = ("unknown", "copyright", "no-warranty", "no-liability")
+
+_GNU_HEAD = "title/* copyright? gnu-verbatim"
+# A full GNU licence may mention itself or a sibling, and end with a sample notice. Neither is a grant of its own.
+_GNU_BODY = (
+    "... agpl-named? lgpl-named? gpl-named? gnu-version/*? ... gnu-how-to-apply ... {}-named gnu-version/* or-later"
+)
+
+# Each licence, by its SPDX name where it has one, and its sentences in order; ``?`` marks an optional one, ``*`` stands
+# for a version and ``...`` for any number of body sentences. Where several rules fit at one place, the first wins.
 LICENSE_RULES = (
     ("BSD-4-Clause", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement no-warranty no-liability?"),
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorsement no-warranty no-liability?"),
@@ -79,19 +118,29 @@ LICENSE_RULES = (
     ("MIT", "mit-grant mit-notice no-warranty no-liability?"),
     ("MIT-0", "mit-grant no-warranty no-liability?"),
     ("MIT", "mit-named"),
+    ("MIT-0", "mit-0-named"),
     ("ISC", "isc-grant isc-notice no-warranty no-liability?"),
     ("0BSD", "isc-grant no-warranty no-liability?"),
     ("ISC", "isc-named"),
+    ("0BSD", "0bsd-named"),
     ("Apache-$1", "apache-grant/*"),
+    ("Apache-$1", "apache-title/* ... apache-copyright-grant ... apache-patent-grant"),
+    *[(f"{family.upper()}-$1-only", f"{family}-{_GNU_HEAD} {_GNU_BODY.format(family)}") for family in _GNU_FAMILIES],
+    *[(f"{family.upper()}-$1-only", f"{family}-{_GNU_HEAD}") for family in _GNU_FAMILIES],
     *[(f"{family.upper()}-$1-or-later", f"{family}-named gnu-version/* or-later") for family in _GNU_FAMILIES],
     *[(f"{family.upper()}-$1-only", f"{family}-named gnu-version/*") for family in _GNU_FAMILIES],
     *[(f"LicenseRef-{family.upper()}-Unversioned", f"{family}-named") for family in _GNU_FAMILIES],
     ("MPL-$1", "mpl-grant/*"),
     ("EPL-$1", "epl-grant/*"),
-    ("BSL-1.0", "boost-grant"),
+    ("BSL-1.0", "boost-grant boost-notice no-warranty no-liability?"),
+    ("BSL-1.0", "boost-named"),
+    ("Zlib", "zlib-grant zlib-origin zlib-alterations zlib-notice"),
+    ("Zlib", "zlib-named"),
+    ("PSF-2.0", "psf-parties psf-grant"),
     *[(f"CC-{terms.upper().replace(' ', '-')}-$1", f"cc-{terms.replace(' ', '-')}/*") for terms in _CC_TERMS],
     ("CC0-1.0", "cc0-grant"),
     ("Unlicense", "unlicense-grant public-domain?"),
+    ("Unlicense", "unlicense-named"),
     ("LicenseRef-Public-Domain", "public-domain"),
     (RESERVED, "copyright? rights-reserved"),
 )

@@ -11,7 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.license_rules import EQUIVALENT_PHRASES, HINTS, KNOWN_SENTENCES, LEGAL_WORDS, LICENSE_RULES, RESERVED
+from fleetrisk.llm.license_rules import (
+    BODY_SENTENCES,
+    EQUIVALENT_PHRASES,
+    HINTS,
+    KNOWN_SENTENCES,
+    LEGAL_WORDS,
+    LICENSE_RULES,
+    MEANINGFUL_SIGNS,
+    RESERVED,
+)
 from fleetrisk.llm.rows import pack, unpack
 from fleetrisk.llm.spans import let
 
@@ -19,7 +28,10 @@ UNKNOWN = "unknown"
 
 # A sentence ends at a stop that is no abbreviation's, or at a line without letters and digits. It runs on over a
 # single line break, because notices in source files are wrapped.
-_SENTENCE_END = r"""[.!?:](?<!\b(?:v|ver|inc|ltd)\.|identifier:)["')]?(?=\s|\z)|\n[^\p{L}\p{N}\n]*+(?=\n)"""
+_SENTENCE_END = (
+    r"""[.!?:](?<!\b(?:v|ver|inc|ltd)\.|(?:identifier|licen[sc]e"?):)["')]?(?=\s|\z)"""
+    r"|\n[^\p{L}\p{N}\n]*+(?=\n)"
+)
 _PUNCTUATION = r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++"
 
 
@@ -45,7 +57,7 @@ def sentence_identifiers(text: Column) -> Column:
 
     def read(lowered: Column) -> Column:
         sentences = F.filter(F.split(lowered, _SENTENCE_END), _has_hint)
-        identified = F.flatten(F.transform(sentences, lambda sentence: let(_normalize(sentence), _identify)))
+        identified = F.flatten(F.transform(sentences, _identify))
         return F.when(_has_hint(lowered), identified).otherwise(F.array())
 
     return let(F.lower(text), read)
@@ -71,28 +83,32 @@ def _has_hint(lowered: Column) -> Column:
 
 
 def _normalize(sentence: Column) -> Column:
-    normal = F.trim(F.regexp_replace(sentence, _PUNCTUATION, " "))
-    for spelling, form in EQUIVALENT_PHRASES:
-        normal = F.regexp_replace(normal, spelling, form)
-    return normal
+    for spelling, form in (*MEANINGFUL_SIGNS, (_PUNCTUATION, " "), *EQUIVALENT_PHRASES):
+        sentence = F.regexp_replace(sentence, spelling, form)
+    return F.trim(sentence)
 
 
 def _identify(sentence: Column) -> Column:
+    def or_unknown(known: Column) -> Column:
+        return F.when((F.size(known) == 0) & sentence.rlike(LEGAL_WORDS), F.array(F.lit(UNKNOWN))).otherwise(known)
+
+    return let(let(_normalize(sentence), _known_statements), or_unknown)
+
+
+def _known_statements(sentence: Column) -> Column:
     def statement(identifier: str, pattern: str) -> Column:
         found = F.regexp_extract(sentence, pattern, 0)
         end = F.instr(sentence, found) + F.length(found)
         name = F.regexp_replace(found, pattern, identifier) if "$" in identifier else F.lit(identifier)
         return F.when(sentence.rlike(pattern), F.struct(end, -F.length(found), name.alias("identifier")))
 
-    def or_unknown(known: Column) -> Column:
-        return F.when((F.size(known) == 0) & sentence.rlike(LEGAL_WORDS), F.array(F.lit(UNKNOWN))).otherwise(known)
-
-    statements = F.array_compact(F.array(*[statement(*known) for known in KNOWN_SENTENCES]))
-    return let(F.sort_array(statements)["identifier"], or_unknown)
+    return F.sort_array(F.array_compact(F.array(*[statement(*known) for known in KNOWN_SENTENCES])))["identifier"]
 
 
 def _sequence_pattern(sentences: str) -> str:
     def one(sentence: str) -> str:
+        if sentence == "...":
+            return f"(?:<(?:{'|'.join(BODY_SENTENCES)})>)*+"
         tag = f"(?:<{sentence.removesuffix('?').replace('*', '([^>]+)')}>)"
         return f"{tag}?" if sentence.endswith("?") else tag
 
