@@ -3,7 +3,7 @@
 The default limits are those of Rae et al., "Scaling Language Models" (2021), table A1.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,6 +18,7 @@ from fleetrisk.llm.rows import pack, unpack
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
+MAX_TOP_NGRAM_SHARES = {2: 0.20, 3: 0.18, 4: 0.16}
 MAX_NGRAM_SHARES = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "dup_line_chars")
@@ -29,6 +30,7 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 class RepetitionRules:
     """The limits within which a text is kept. A value exactly at its limit passes.
 
+    Long n-grams are limited all together. Short ones recur in any prose, so only the top one of each length is limited.
     Up to ``harmless_chars`` repeated characters break no limit on a share: a short page may have its title twice.
     """
 
@@ -37,6 +39,16 @@ class RepetitionRules:
     harmless_chars: int = 100
     max_dup_line_char_share: float = 0.20
     max_ngram_char_shares: Mapping[int, float] = field(default_factory=MAX_NGRAM_SHARES.copy)
+    max_top_ngram_char_shares: Mapping[int, float] = field(default_factory=MAX_TOP_NGRAM_SHARES.copy)
+
+    def __post_init__(self) -> None:
+        if min(self.lengths) < 2:
+            raise ValueError("n-grams must have at least two words")
+
+    @property
+    def lengths(self) -> set[int]:
+        """The n-gram lengths that some rule looks at."""
+        return {WINDOW_WORDS, *self.max_ngram_char_shares, *self.max_top_ngram_char_shares}
 
 
 def judge_repetition(docs: DataFrame, rules: RepetitionRules | None = None, text: str = "text") -> DataFrame:
@@ -48,6 +60,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules | None = None, text
     - ``n_dup_lines`` and ``dup_line_chars``: the lines equal to an earlier one;
     - ``n_repeat_words``: words in three-word windows that occur twice or more, the first time included;
     - ``dup_<n>gram_chars``: characters in n-grams equal to an earlier one, each character once;
+    - ``top_<n>gram_chars``: the same for the single n-gram whose repeats cover most, so ties change nothing;
     - ``base_failed`` (too few words, or too many repeated ones), ``failed_rules`` and ``kept``.
 
     A null or blank text has zero counts and is not kept. Texts of any length are measured whole. Each row is judged
@@ -55,12 +68,9 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules | None = None, text
     but for those named like a result, which are replaced.
     """
     rules = rules or RepetitionRules()
-    lengths = sorted(rules.max_ngram_char_shares)
-    if lengths and lengths[0] < 2:
-        raise ValueError("n-grams must have at least two words")
-    names = [*COUNTS, *map(_ngram_column, lengths)]
+    names = _count_names(rules)
     count_type = f"struct<{', '.join(f'{name}: bigint' for name in names)}>"
-    measured = pack(docs, counts=map_slices(readable(F.col(text)), lambda: partial(_measure, lengths), count_type))
+    measured = pack(docs, counts=map_slices(readable(F.col(text)), lambda: partial(_measure, rules), count_type))
 
     counts = F.col("counts")
     failures = _failures(counts, rules)
@@ -88,14 +98,24 @@ def _failures(counts: Column, rules: RepetitionRules) -> dict[str, Column]:
         "repeated_words": 100 * counts["n_repeat_words"] > rules.max_repeat_word_percent * counts["n_words"],
         "dup_lines": share("dup_line_chars") > rules.max_dup_line_char_share,
         **{f"dup_{n}grams": share(_ngram_column(n)) > limit for n, limit in rules.max_ngram_char_shares.items()},
+        **{f"top_{n}gram": share(_top_column(n)) > limit for n, limit in rules.max_top_ngram_char_shares.items()},
     }
 
 
+def _count_names(rules: RepetitionRules) -> list[str]:
+    long, short = sorted(rules.max_ngram_char_shares), sorted(rules.max_top_ngram_char_shares)
+    return [*COUNTS, *map(_ngram_column, long), *map(_top_column, short)]
+
+
 def _ngram_column(length: int) -> str:
     return f"dup_{length}gram_chars"
 
 
-def _measure(lengths: Sequence[int], texts: pa.Array) -> pa.StructArray:
+def _top_column(length: int) -> str:
+    return f"top_{length}gram_chars"
+
+
+def _measure(rules: RepetitionRules, texts: pa.Array) -> pa.StructArray:
     """The counts of a slice of texts, whose lines and words are laid end to end and handled at once."""
 
     def per_text(owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
@@ -115,19 +135,23 @@ def _measure(lengths: Sequence[int], texts: pa.Array) -> pa.StructArray:
         "n_dup_lines": per_text(line_text[dup_lines]),
         "dup_line_chars": per_text(line_text[dup_lines], line_chars[dup_lines]),
     }
-    text_ends = np.cumsum(counts["n_words"])[word_text]
-    for n, starts, later in _repeated_ngrams(_identities(words, word_text), text_ends, max([WINDOW_WORDS, *lengths])):
+    text_ends, chars_before = np.cumsum(counts["n_words"])[word_text], np.append(0, np.cumsum(word_chars))
+    for n, starts, later, hashes in _repeated_ngrams(_identities(words, word_text), text_ends, max(rules.lengths)):
         if n == WINDOW_WORDS:
             counts["n_repeat_words"] = per_text(word_text[_covered(starts, n, len(words))])
-        if n in lengths:
+        if n in rules.max_ngram_char_shares:
             covered = _covered(later, n, len(words))
             counts[_ngram_column(n)] = per_text(word_text[covered], word_chars[covered])
-    names = [*COUNTS, *map(_ngram_column, lengths)]
+        if n in rules.max_top_ngram_char_shares:
+            places, chars = _chars_per_ngram(later, hashes, n, chars_before)
+            counts[_top_column(n)] = np.zeros(len(texts), np.int64)
+            np.maximum.at(counts[_top_column(n)], word_text[places], chars)
+    names = _count_names(rules)
     return pa.StructArray.from_arrays([counts[name] for name in names], names)
 
 
 def _repeated_ngrams(words: np.ndarray, text_ends: np.ndarray, longest: int) -> Iterator[tuple]:
-    """For n from 2 up: n, the starts of all n-grams that repeat in their text, and of those that are not the first.
+    """For n from 2 up: n, the starts of all n-grams that repeat in their text, and the repeats' starts and hashes.
 
     An n-gram's hash is rolled on from that of its first n - 1 words. It can only repeat if they do, so each length
     looks only at the places that the one before left over.
@@ -138,10 +162,21 @@ def _repeated_ngrams(words: np.ndarray, text_ends: np.ndarray, longest: int) ->
         starts = starts[fits]
         hashes = hashes[fits] * _HASH_BASE + words[starts + n - 1]
         repeated, later = _repeats(hashes)
-        yield n, starts[repeated], starts[later]
+        yield n, starts[repeated], starts[later], hashes[later]
         starts, hashes = starts[repeated], hashes[repeated]
 
 
+def _chars_per_ngram(starts: np.ndarray, hashes: np.ndarray, n: int, chars_before: np.ndarray) -> tuple:
+    """One start of each distinct n-gram, and the characters that it covers; once only where it overlaps itself."""
+    order = np.argsort(hashes, kind="stable")
+    starts, hashes = starts[order], hashes[order]
+    is_first = np.ones(len(starts), bool)
+    is_first[1:] = hashes[1:] != hashes[:-1]
+    new_from = np.where(is_first, starts, np.maximum(starts, np.roll(starts, 1) + n))
+    new_chars = chars_before[starts + n] - chars_before[new_from]
+    return starts[is_first], np.add.reduceat(new_chars, np.flatnonzero(is_first))
+
+
 def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once, and which have occurred before."""
     codes = pa.array(values).dictionary_encode().indices.to_numpy()

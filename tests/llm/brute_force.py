@@ -26,6 +26,14 @@ def words(text):
     return WORD.findall(text or "")
 
 
+def top_ngram_chars(text, n):
+    tokens, places = words(text), {}
+    for start in range(len(tokens) - n + 1):
+        places.setdefault(tuple(tokens[start : start + n]), []).append(start)
+    covered = [{start + step for start in starts[1:] for step in range(n)} for starts in places.values()]
+    return max((sum(len(tokens[place]) for place in inside) for inside in covered), default=0)
+
+
 def repetition_counts(text, lengths=range(5, 11)):
     tokens = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

@@ -160,8 +160,8 @@ def test_the_round_trip_is_one_python_step(spark, small_data):
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    vocabulary = load_vocabulary()
-    tasks = [lambda texts: ViterbiCounter(vocabulary).count(texts), lambda texts: repetition._measure([5], texts)]
+    vocabulary, rules = load_vocabulary(), repetition.RepetitionRules()
+    tasks = [lambda texts: ViterbiCounter(vocabulary).count(texts), lambda texts: repetition._measure(rules, texts)]
     Path(tmp_path, "tasks").write_bytes(cloudpickle.dumps(tasks))
     script = "import pickle, pyarrow; [task(pyarrow.array(['a b'])) for task in pickle.load(open('tasks', 'rb'))]"
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)

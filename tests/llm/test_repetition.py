@@ -10,6 +10,7 @@ def assert_counts_are_exact(spark, texts, rules=None):
     lengths = (rules or RepetitionRules()).max_ngram_char_shares
     for row in judge_repetition(texts_table(spark, texts), rules).drop("text").collect():
         expected = brute_force.repetition_counts(texts[row.doc_id], lengths)
+        expected |= {f"top_{n}gram_chars": brute_force.top_ngram_chars(texts[row.doc_id], n) for n in (2, 3, 4)}
         assert {name: row[name] for name in expected} == expected, texts[row.doc_id]
 
 
@@ -49,6 +50,17 @@ def test_each_rule_has_its_limit(spark):
     assert in_order(judged, "base_failed") == [True, True, False, False, True, False, False, False, False]
 
 
+def test_a_text_stuffed_with_one_short_phrase_is_rejected(spark):
+    def stuffed(phrases, other_chars):
+        return " ".join(f"cheap trips t{number:04}" for number in range(phrases)) + " " + "x" * other_chars
+
+    # Twenty repeats of ten characters are just a fifth of the first text, and more than that of the second.
+    judged = judge_repetition(texts_table(spark, [stuffed(21, 685), stuffed(21, 684), stuffed(60, 0)]))
+    assert in_order(judged, "top_2gram_chars") == [200, 200, 590]
+    assert in_order(judged, "failed_rules") == [[], ["top_2gram"], ["top_2gram"]]
+    assert in_order(judged, "kept") == [True, False, False] and not any(in_order(judged, "base_failed"))
+
+
 def test_good_sample_documents_are_kept(spark, medium_data):
     judged = judge_repetition(spark.read.parquet(f"{medium_data}/documents.parquet"))
     good = judged.join(spark.read.parquet(f"{medium_data}/labels.parquet").where("quality = 1"), "doc_id")
@@ -61,6 +73,7 @@ def test_filtering_measures_each_text_once_and_shuffles_nothing(spark, small_dat
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_single_words_are_no_ngrams(spark):
+@pytest.mark.parametrize("limits", ["max_ngram_char_shares", "max_top_ngram_char_shares"])
+def test_single_words_are_no_ngrams(spark, limits):
     with pytest.raises(ValueError, match="at least two words"):
-        judge_repetition(texts_table(spark, []), RepetitionRules(max_ngram_char_shares={1: 0.5}))
+        judge_repetition(texts_table(spark, []), RepetitionRules(**{limits: {1: 0.5}}))
