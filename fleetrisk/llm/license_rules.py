@@ -9,10 +9,15 @@ HINTS = "licen copyright reserved distribut released permission warrant liab dom
 # What makes a sentence that is not known a legal one, which then interrupts a sequence. It is looked for as written.
 LEGAL_WORDS = r"\b(?:licen[sc]|copyright|redistribut|warrant(?:y|ies)|liab(?:le|ility)|permission\W++is)"
 
+# The short names of the licences that come in versions. A GNU one may also allow later versions.
+_GNU_FAMILIES = ("gpl", "lgpl", "agpl", "gfdl")
+_OTHER_FAMILIES = {name.lower(): name for name in ("Apache", "Artistic", "CDDL", "EPL", "EUPL", "MPL")}
+_FAMILY = "|".join([*_GNU_FAMILIES, *_OTHER_FAMILIES])
+
 # Punctuation that has a meaning, and the words for it: "GPL-2.0+" and a field such as "License: MIT".
 MEANINGFUL_SIGNS = (
     (r"(?<=\d)\+", " or later "),
-    (r'\blicen[sc]e"?:(?=[ "]{0,9}(?:mit|isc|0?bsd|apache|gnu|[al]?gpl|mpl|epl|cc|zlib|unlicen))', "licensed under "),
+    (rf'\blicen[sc]e"?:(?=[ "]{{0,9}}(?:mit|isc|0?bsd|gnu|cc|zlib|unlicen|{_FAMILY}))', "licensed under "),
 )
 
 # Spellings and their one normal form, applied in this order.
@@ -21,8 +26,12 @@ EQUIVALENT_PHRASES = (
     (r"\b(?:gnu )?affero general public license\b", "agpl"),
     (r"\b(?:gnu )?(?:lesser|library) general public license\b", "lgpl"),
     (r"\b(?:gnu )?general public license\b", "gpl"),
+    (r"\b(?:gnu )?free documentation license\b", "gfdl"),
     (r"\bmozilla public license\b", "mpl"),
     (r"\beclipse public license\b", "epl"),
+    (r"\beuropean union public license\b", "eupl"),
+    (r"\bcommon development and distribution license\b", "cddl"),
+    (r"\bartistic license\b", "artistic"),
     (r"\bapache (?:software )?license\b", "apache"),
     (r"\bcreative commons attribution\b", "cc by"),
     (r"\bnon ?commercial\b", "nc"),
@@ -30,20 +39,21 @@ EQUIVALENT_PHRASES = (
     (r"\bno ?deriv(?:ative)?s\b", "nd"),
     (r"(?<=gpl)v?(?=\d)", " "),
     (r"\b(?:version|ver|v) ?(?=\d)", "version "),
-    (r"\b(gpl|lgpl|agpl|mpl|epl|apache) (?=\d\b)", "$1 version "),
+    (rf"\b({_FAMILY}) (?=\d\b)", "$1 version "),
     (r"\bversion (\d)(?![.\d])", "version $1.0"),
-    (r"\b(version \d\.\d) of the ([al]?gpl|apache)\b", "$2 $1"),
+    (rf"\b(version \d\.\d) of the ({_FAMILY})\b", "$2 $1"),
     (r"\b(?:(?:licensed|released|distributed|available) under|spdx license identifier)\b", "licensed under"),
     (r"\b(mit|isc|[al]?gpl) licensed\b(?! under)", "licensed under $1"),
     (r"\b(?:(?:is|are|was|were)n t|no longer|never)\b", "not"),
     (r"\bredistribute it and or modify it under\b", "licensed under"),
+    (r"\bgranted to copy distribute and or modify this document under\b", "licensed under"),
+    (r"\bsubject to the (?:terms of the )?(?=(?:mpl|cddl)\b)", "licensed under "),
 )
 
 _GRANT = r"(?<!not )licensed under .{0,60}?\b"
 # Where a sentence names several licences, a version and its "or later" belong to the name before them.
-_VERSION = r"\b(?:(?!gpl\b|\b(?:apache|mpl|epl)\b).){0,70}?\bversion (\d\.\d)"
-_OR_LATER = r"(?:(?!gpl\b|\b(?:only|not?)\b).){0,45}\blater\b"
-_GNU_FAMILIES = ("gpl", "lgpl", "agpl")
+_VERSION = rf"\b(?:(?!\b(?:{_FAMILY})\b).){{0,70}}?\bversion (\d\.\d)"
+_OR_LATER = rf"(?:(?!\b(?:{_FAMILY}|only|not?)\b).){{0,45}}\blater\b"
 _CC_VERSION = r"(?:license )?(?:version )?(\d\.\d)"
 _CC_TERMS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 
@@ -66,7 +76,7 @@ KNOWN_SENTENCES = (
     ("bsd-binary", r"\bredistributions in binary form must reproduce\b"),
     ("bsd-advertising", r"\ball advertising materials mentioning features or use of this software\b"),
     ("bsd-endorsement", r"\bto endorse or promote products derived from this software without .{0,30}permission\b"),
-    ("apache-grant/$1", _GRANT + "apache" + _VERSION),
+    *[(f"{family}-grant/$1", _GRANT + family + _VERSION) for family in _OTHER_FAMILIES],
     ("apache-title/$1", r"\bapache version (\d\.\d) january 2004\b"),
     ("apache-copyright-grant", r"\bhereby grants to you a perpetual .{0,70}irrevocable copyright license\b"),
     ("apache-patent-grant", r"\bhereby grants to you a perpetual .{0,110}patent license\b"),
@@ -76,8 +86,10 @@ KNOWN_SENTENCES = (
     *[(f"{family}-title/$1", rf"\b{family} version (\d\.\d) (?:\d+ )?[a-z]+ \d{{4}}\b") for family in _GNU_FAMILIES],
     ("gnu-verbatim", r"\bpermitted to copy and distribute verbatim copies of this license document\b"),
     ("gnu-how-to-apply", r"\bsafest to attach them to the start of each source file\b"),
-    ("mpl-grant/$1", r"(?:subject to the terms of the |" + _GRANT + ")mpl" + _VERSION),
-    ("epl-grant/$1", _GRANT + "epl" + _VERSION),
+    ("gnu-how-to-apply", r"\bto use this license in a document you have written\b"),
+    ("artistic-intent", r"\bstate the conditions under which a package may be copied\b"),
+    ("artistic-images", r"\bvia the so called undump or unexec methods\b"),
+    ("artistic-aggregation", r"\baggregation of this package with a commercial distribution is always permitted\b"),
     ("boost-named", _GRANT + r"(?:boost software license|bsl 1\.0)\b"),
     ("boost-grant", r"\bpermission is hereby granted free of charge to any person or organization obtaining a copy\b"),
     ("boost-notice", r"\bcopyright notices in the software and this entire statement\b"),
@@ -123,15 +135,16 @@ LICENSE_RULES = (
     ("0BSD", "isc-grant no-warranty no-liability?"),
     ("ISC", "isc-named"),
     ("0BSD", "0bsd-named"),
-    ("Apache-$1", "apache-grant/*"),
+    *[(f"{name}-$1", f"{family}-grant/*") for family, name in _OTHER_FAMILIES.items()],
     ("Apache-$1", "apache-title/* ... apache-copyright-grant ... apache-patent-grant"),
     *[(f"{family.upper()}-$1-only", f"{family}-{_GNU_HEAD} {_GNU_BODY.format(family)}") for family in _GNU_FAMILIES],
     *[(f"{family.upper()}-$1-only", f"{family}-{_GNU_HEAD}") for family in _GNU_FAMILIES],
     *[(f"{family.upper()}-$1-or-later", f"{family}-named gnu-version/* or-later") for family in _GNU_FAMILIES],
     *[(f"{family.upper()}-$1-only", f"{family}-named gnu-version/*") for family in _GNU_FAMILIES],
     *[(f"LicenseRef-{family.upper()}-Unversioned", f"{family}-named") for family in _GNU_FAMILIES],
-    ("MPL-$1", "mpl-grant/*"),
-    ("EPL-$1", "epl-grant/*"),
+    ("Artistic-1.0-Perl", "artistic-intent ... artistic-images ... artistic-aggregation ... bsd-endorsement"),
+    ("Artistic-1.0-cl8", "artistic-intent ... artistic-aggregation ... bsd-endorsement"),
+    ("Artistic-1.0", "artistic-intent ... bsd-endorsement"),
     ("BSL-1.0", "boost-grant boost-notice no-warranty no-liability?"),
     ("BSL-1.0", "boost-named"),
     ("Zlib", "zlib-grant zlib-origin zlib-alterations zlib-notice"),
