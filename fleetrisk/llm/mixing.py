@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.rows import pack, row_digest, store_with_ids, unpack
-from fleetrisk.llm.shuffling import lay_end_to_end, permute, quotient
+from fleetrisk.llm.shuffling import lay_end_to_end, permute, quotient, scatter_copies
 from fleetrisk.llm.spans import let, stretch
 from fleetrisk.operators.joins import salted_join
 from fleetrisk.operators.ranking import number_rows
@@ -111,7 +111,7 @@ def mix_sources(
     column of word counts, which is all that ``Mix.usage`` needs. The plan depends on the rows and the seed alone.
 
     A null source is a source like any other. Null and empty texts have size 0 and are never taken; a long text just
-    fills many blocks. Repeated rows are separate documents, and rows that tie in the order are equal. No rows give
+    fills many blocks. Repeated rows are separate documents, spread over the blocks like any others. No rows give
     an empty mix. Other columns, null or not, pass through unless they are named like a result.
     """
     words = F.greatest(F.col(size).cast("long"), F.lit(0)) if size else word_count(F.col(text))
@@ -170,7 +170,8 @@ def _targets(stored: DataFrame, weights: DataFrame, settings: MixSettings) -> Da
 
 def _packed_ranges(stored: DataFrame, block_words: int) -> DataFrame:
     """For each block of a source, the ``length`` words from ``first`` on of each row in it, and their ``offset``."""
-    rows = lay_end_to_end(stored.select("row_id", "source", "size", "order").where("size > 0"), "size", by=["source"])
+    ordered = scatter_copies(stored.select("row_id", "source", "size", "order").where("size > 0"))
+    rows = lay_end_to_end(ordered, "size", by=["source"])
     start, end, block_start = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block_words
     touched = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
     begin = F.greatest(start, block_start)

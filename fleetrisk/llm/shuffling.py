@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetrisk.scratch import materialize
 from fleetrisk.session import SHUFFLE_PARTITIONS
 
 _SWAPS = 64
@@ -48,3 +49,19 @@ def lay_end_to_end(table: DataFrame, length: str, by: Sequence[str] = ()) -> Dat
     offsets = totals.select(*by, "_range", earlier("_total", by, ["_range"]).alias("_offset"))
     start = F.col("_offset") + earlier(length, [*by, "_range"], ["order", *table.columns])
     return ranged.join(offsets.hint("merge"), [*by, "_range"]).select(*table.columns, start.alias("start"))
+
+
+def scatter_copies(table: DataFrame) -> DataFrame:
+    """Give rows that differ only in their stored ``row_id`` different hashes in column ``order``.
+
+    Otherwise all copies of a row would lie side by side, in one range and one task. Each is hashed anew with its number
+    among them, so the hashes that come out do not depend on the ids. A row without copies keeps its hash.
+    """
+    content = [name for name in table.columns if name != "row_id"]
+    if table.groupBy("order").count().where("count > 1").isEmpty():
+        return table
+    copies = table.select("row_id", F.struct(*content).alias("content"), F.xxhash64("row_id").alias("order"))
+    numbered = lay_end_to_end(copies.withColumn("one", F.lit(1)), "one", by=["content"])
+    order = F.when(F.col("start") > 0, F.xxhash64("content.order", "start")).otherwise(F.col("content.order"))
+    scattered = numbered.withColumn("content", F.col("content").withField("order", order))
+    return materialize(scattered.select("row_id", "content.*"))

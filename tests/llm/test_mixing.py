@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.llm import mixing
 from fleetrisk.llm.mixing import MixSettings, cycled_weights, mix_sources
-from fleetrisk.llm.shuffling import lay_end_to_end, permute
+from fleetrisk.llm.shuffling import lay_end_to_end, permute, scatter_copies
 from fleetrisk.sources.literals import small_table
 from tests.llm import brute_force
 from tests.support import physical_plan, sorted_rows
@@ -126,3 +126,22 @@ def test_a_hot_group_is_laid_out_in_many_tasks(spark, as_on_a_cluster):
     placed = lay_end_to_end(table, "size", ["source"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert placed.sort_values("order").start.tolist() == list(range(0, 8000, 2))
     assert placed.task.value_counts().max() < 4000 / 3
+
+
+def test_copies_of_one_row_are_laid_out_in_many_tasks_whatever_their_ids(spark, as_on_a_cluster):
+    def scattered(first_id):
+        order = "if(id < 3000, 7, xxhash64(id)) AS order"
+        return scatter_copies(spark.range(4000).selectExpr(f"id + {first_id} AS row_id", order, "2 AS size"))
+
+    placed = lay_end_to_end(scattered(0), "size").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.row_id) == list(range(4000)) and placed.order.is_unique
+    assert placed.task.value_counts().max() < 4000 / 3
+    assert set(scattered(10**9).toPandas().order) == set(placed.order)
+    assert scattered(0).where("order = xxhash64(row_id)").count() == 1000
+
+
+def test_copies_of_one_row_do_not_fill_blocks_of_their_own(spark):
+    rows = [(1, None, "copy")] * 160 + [(number, None, f"word{number}") for number in range(2, 322)]
+    blocks, again = (plan(spark, rows, partitions=count).blocks().orderBy("shard", "position") for count in (1, 5))
+    copies = [words.count("copy") for words in blocks.toArrow()["words"].to_pylist()]
+    assert sum(copies) == 160 and max(copies) < 16 and blocks.collect() == again.collect()
