@@ -55,11 +55,13 @@ def near_duplicate_groups(
     ``component_id``. No rows give none. Other columns are ignored, whatever their names.
     """
     hashes = fingerprint(F.col(text), shingle_words)
-    hashed = materialize(docs.select(F.col(doc_id).alias("member"), hashes.alias("fingerprint")))
+    members = docs.select(F.col(doc_id).alias("member"), hashes.alias("fingerprint"))
+    # Copies may share their id or have none, so they are salted by a number that the checkpoint fixes for each row.
+    hashed = materialize(members.withColumn("row_id", F.monotonically_increasing_id()))
     grouped = materialize(_group_fingerprints(hashed, max_distance))
     smallest = grouped.groupBy("group").agg(F.min("member").alias("component_id"))
     labels = salted_join(grouped, smallest, ["group"], "fingerprint").select("fingerprint", "component_id")
-    labelled = salted_join(hashed, labels, ["fingerprint"], "member")
+    labelled = salted_join(hashed, labels, ["fingerprint"], "row_id")
     return labelled.select(F.col("member").alias("doc_id"), "fingerprint", "component_id")
 
 

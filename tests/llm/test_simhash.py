@@ -3,6 +3,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetrisk.llm import pigeonhole
 from fleetrisk.llm.components import connected_components
@@ -88,3 +89,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(None, third, "d"), (None, third, "d"), (6, None, "e"), (7, "", "f")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string, fingerprint string"))
     assert sorted_rows(kept) == sorted_rows([rows[2], rows[4], rows[5], rows[7]])
+
+
+def test_copies_under_one_id_are_labelled_in_many_tasks(spark, as_on_a_cluster):
+    copies = spark.range(4000).selectExpr("5L AS doc_id", "'one and the same text' AS text")
+    groups = near_duplicate_groups(copies).withColumn("task", F.spark_partition_id()).toPandas()
+    assert groups.component_id.tolist() == [5] * 4000 and groups.task.value_counts().max() < 4000 / 3
