@@ -42,14 +42,14 @@ class DisclosurePolicy:
     """What is protected, and how much a term may tell about it.
 
     At ``strictness`` 1 a term goes only if it identifies the entity outright; at 2, if it holds half its information.
-    A term is near an entity if it lies wholly within ``context_chars`` of it, and it must do so in ``min_documents``
-    documents, since one meeting with a rare word is no evidence. ``generalize`` gives a term's broader form or null.
+    A term is near an entity if it lies wholly within ``context_chars`` of it. Every such pair is scored, unless
+    ``min_documents`` is raised to spare those that meet in fewer. ``generalize`` gives a term's broader form or null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     strictness: float = 1.5
     context_chars: int = 80
-    min_documents: int = 2
+    min_documents: int = 1
     generalize: Callable[[Column], Column] = truncate
 
 

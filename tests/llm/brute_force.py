@@ -79,7 +79,7 @@ def identifier_spans(text):
     return [(kind, *m.span()) for kind, pattern in patterns for m in pattern.finditer(text or "") if passes(kind, m[0])]
 
 
-def revealing_term_spans(texts, strictness=1.5, reach=80, min_documents=2):
+def revealing_term_spans(texts, strictness=1.5, reach=80, min_documents=1):
     """For each text the (start, end, replacement) of the terms that tell too much about an identifier near them."""
 
     def forms(term):
@@ -115,6 +115,19 @@ def revealing_term_spans(texts, strictness=1.5, reach=80, min_documents=2):
     return results
 
 
+def redacted(texts):
+    """The texts with their identifiers and revealing terms replaced."""
+    results = []
+    for text, terms in zip(texts, revealing_term_spans(texts)):
+        spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in identifier_spans(text)] + terms
+        parts, done = [], 0
+        for start, end, new in sorted(spans, key=lambda span: (span[0], -span[1])):
+            parts += [text[done:start], new] if start >= done else []
+            done = max(done, end)
+        results.append(text and "".join(parts) + text[done:])
+    return results
+
+
 def simhash(text, shingle_words=3):
     tokens = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     starts = range(max(1, len(tokens) - shingle_words + 1)) if tokens else []

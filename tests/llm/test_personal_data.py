@@ -49,6 +49,9 @@ def test_a_revealing_term_is_generalised_or_else_removed(spark):
     exposed = [f"Write to Marwick of Zyxxor at mw@example.org. {prose(40, seed)} MARWICK" for seed in range(3)]
     clean = [f"Write to the market of town {number} at noon." for number in range(60)] + ["Marwick is a bay.", None]
     texts = in_order(redact(texts_table(spark, exposed + clean)), "text")
+    assert texts == brute_force.redacted(exposed + clean) and texts[3:] == clean
+    assert all(text.startswith("Write to mar* of [REMOVED] at [EMAIL]. [REMOVED] ") for text in texts[:3])
+    texts = in_order(redact(texts_table(spark, exposed + clean), DisclosurePolicy(min_documents=2)), "text")
     assert texts[:3] == [f"Write to mar* of [REMOVED] at [EMAIL]. {prose(40, seed)} mar*" for seed in range(3)]
     assert texts[3:] == clean
 
@@ -63,7 +66,11 @@ def test_listed_names_a_taxonomy_and_strictness(spark):
 
 def test_a_long_text_is_cleared_to_its_end_and_overlaps_go_together(spark):
     text = "".join(f"é entry {number} is user{number}@example.org; " for number in range(8_000))
-    cleaned = in_order(redact(texts_table(spark, [text, "call +4222222222222 now"])), "text")
+    docs = texts_table(spark, [text, "call +4222222222222 now"])
+    numbers = ["422*" if str(number).startswith("422") and number > 999 else "[REMOVED]" for number in range(8_000)]
+    entries = "".join(f"[REMOVED] [REMOVED] {number} [REMOVED] [EMAIL]; " for number in numbers)
+    assert in_order(redact(docs), "text") == [entries, "[REMOVED] [PHONE] [REMOVED]"]
+    cleaned = in_order(redact(docs, DisclosurePolicy(min_documents=2)), "text")
     assert cleaned == ["".join(f"é entry {number} is [EMAIL]; " for number in range(8_000)), "call [PHONE] now"]
 
 

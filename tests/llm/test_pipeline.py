@@ -20,6 +20,7 @@ def stored(spark, tmp_path_factory, sample_documents):
         9002: prose(900, 11).upper(),
         9003: "again and " * 100,
         9004: f"{prose(70, 12)} kim@example.org {prose(70, 13)} 192.0.2.17",
+        9005: f"{prose(70, 14)}. Write to Marwick Zyxxor at mw@example.org",
     }
     documents = made_up.odd_documents(sample_documents[:150])
     documents += [{"doc_id": doc_id, "text": text, "source": "planted"} for doc_id, text in planted.items()]
@@ -69,7 +70,16 @@ def test_identifiers_go_and_other_documents_are_unchanged(stored):
     before, after = stored["near_dedup"], stored["personal_data"]
     assert len(after) == len(before) and not any(brute_force.identifier_spans(row["text"]) for row in after)
     assert texts(row for row in before if not brute_force.identifier_spans(row["text"])) <= texts(after)
-    assert (9004, f"{prose(70, 12)} [EMAIL] {prose(70, 13)} [IP]") in texts(after)
+    expected = brute_force.redacted([row["text"] for row in before])
+    assert texts(after) == Counter(zip((row["doc_id"] for row in before), expected))
+    words = next(row["text"] for row in after if row["doc_id"] == 9004).split()
+    assert (len(words), words[70], words[141]) == (142, "[EMAIL]", "[IP]")
+
+
+def test_a_unique_name_beside_an_address_that_occurs_once_goes(stored):
+    words = next(row["text"] for row in stored["personal_data"] if row["doc_id"] == 9005).split()
+    assert words[-4] in ("mar*", "[REMOVED]") and (words[-3], words[-1]) == ("[REMOVED]", "[EMAIL]")
+    assert not any(name in row["text"] for row in stored["encode"] for name in ("Marwick", "Zyxxor"))
 
 
 def test_the_mix_meets_the_targets_of_its_own_input(stored):
