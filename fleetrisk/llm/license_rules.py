@@ -3,8 +3,12 @@
 Patterns apply to normalised sentences: lower case, with single spaces in place of all punctuation but version dots.
 """
 
-# A sentence counts as legal only if it holds one of these, so a text with none needs no closer look.
-HINTS = "licen copyright reserved distribut released permission warrant liab domain advertis misrepresent".split()
+# A sentence counts as legal only if it holds one of these, so a text with none needs no closer look. They are looked
+# for before normalising, so every spelling of a known sentence must hold one, and each lies within a single word.
+HINTS = (
+    "licen copyright reserved distribut released permission warrant liab domain advertis misrepresent "
+    "available subject apache gpl gfdl safest copied undump plainly"
+).split()
 
 # What makes a sentence that is not known a legal one, which then interrupts a sequence. It is looked for as written.
 LEGAL_WORDS = r"\b(?:licen[sc]|copyright|redistribut|warrant(?:y|ies)|liab(?:le|ility)|permission\W++is)"
