@@ -2,7 +2,7 @@
 
 The measure is that of Sánchez and Batet, "C-sanitized" (2016). A protected entity c, such as one e-mail address,
 carries IC(c) = -log p(c) bits. A term t gives away PMI(c; t) = log p(c, t) / (p(c) p(t)) of them, and is too revealing
-from IC(c) / strictness on. The probabilities are shares of all documents; p(c, t) counts those with t near c.
+from IC(c) / strictness on. The probabilities are shares of all documents; p(c, t) counts those that hold both.
 Everything here is built-in expressions, joins and aggregates.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.llm.identifiers import DETECTORS, TERM_CHARACTER, Detector, find_identifiers
 from fleetrisk.llm.rows import pack, store_with_ids, unpack
-from fleetrisk.llm.spans import excerpt, find_matches, let, look_up, paginate, replace_spans
+from fleetrisk.llm.spans import blank_spans, find_matches, let, look_up, replace_spans
 from fleetrisk.operators.joins import drop_unmatchable, salted_join
 from fleetrisk.scratch import materialize
 
@@ -42,13 +42,12 @@ class DisclosurePolicy:
     """What is protected, and how much a term may tell about it.
 
     At ``strictness`` 1 a term goes only if it identifies the entity outright; at 2, if it holds half its information.
-    A term is near an entity if it lies wholly within ``context_chars`` of it. Every such pair is scored, unless
+    A term meets an entity wherever both are in one document, however far apart. Every such pair counts, unless
     ``min_documents`` is raised to spare those that meet in fewer. ``generalize`` gives a term's broader form or null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     strictness: float = 1.5
-    context_chars: int = 80
     min_documents: int = 1
     generalize: Callable[[Column], Column] = truncate
 
@@ -57,8 +56,9 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), tex
     """Add ``pii_spans`` (kind, start, end, replacement) and ``sanitized_text``, in which they are replaced.
 
     Identifiers come first, by detector and start, and become ``[EMAIL]`` and the like. Then come spans of kind
-    ``term``: wherever a document has a revealing term near its entity, every occurrence of the term in that document
+    ``term``: wherever a document has a term that reveals one of its entities, every occurrence of the term there
     gives way to its broader form or, if that still tells too much, to ``[REMOVED]``. A term exactly at the limit goes.
+    Terms are read from the text outside the identifiers, since that is what a reader is left with.
 
     Documents without an identifier, null and empty texts among them, count in the statistics but are neither changed
     nor shuffled. Long texts are handled whole. Repeated rows count as separate documents and get equal results; no
@@ -68,10 +68,11 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), tex
     body, affected = F.col("row")[text], F.size("identifiers") > 0
     exposed = store_with_ids(everything.where(affected))
 
-    contexts = materialize(_contexts(exposed, body, policy))
-    revealing = _revealing_forms(docs.select(F.col(text).alias("text")), exposed, contexts, policy)
-    hits = salted_join(contexts, _replacements(revealing, policy), ["entity", "term"], "row_id", "inner")
-    marked = exposed.join(_replacements_per_row(hits), "row_id", "left").withColumn("spans", _spans(body))
+    remainder = blank_spans(body, F.col("identifiers"))
+    forms = materialize(exposed.select("row_id", F.explode(_forms(remainder, policy)).alias("form")))
+    other_forms = everything.where(~affected).select(F.explode(_forms(body, policy)).alias("form"))
+    hits = _revealing_forms(_mentions(exposed), forms, other_forms, docs.count(), policy)
+    marked = exposed.join(_replacements_per_row(hits, policy), "row_id", "left").withColumn("spans", _spans(remainder))
 
     changed = unpack(marked, pii_spans=F.col("spans"), sanitized_text=replace_spans(body, F.col("spans")))
     return unpack(everything.where(~affected), pii_spans=F.array().cast(_SPANS), sanitized_text=body).union(changed)
@@ -84,8 +85,13 @@ def redact(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text:
     return unpack(sanitized, **{text: F.col("sanitized_text")})
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
+def _forms(text: Column, policy: DisclosurePolicy) -> Column:
+    """The distinct terms of a text, in lower case, and their broader forms."""
+
+    def with_broader(terms: Column) -> Column:
+        return F.array_compact(F.array_union(terms, F.transform(terms, lambda term: policy.generalize(term))))
+
+    return let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)), with_broader)
 
 
 def _entity(identifier: Column) -> Column:
@@ -93,65 +99,71 @@ def _entity(identifier: Column) -> Column:
     return F.xxhash64(identifier.kind, F.regexp_replace(F.lower(identifier.value), "[ ()-]", ""))
 
 
-def _contexts(exposed: DataFrame, body: Column, policy: DisclosurePolicy) -> DataFrame:
-    """The distinct (``row_id``, ``entity``, ``term``) with the term near the entity; a bounded number per mention."""
-    reach = policy.context_chars + 1
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """The (``row_id``, ``entity``) and the number of documents ``with_entity``.
 
-    def surroundings(pages: Column, mention: Column) -> Column:
-        # Each side is read one character too far, and a term that touches that character is not wholly inside.
-        before = F.lpad(excerpt(pages, F.greatest(mention.start - reach, F.lit(0)), mention.start), reach, " ")
-        after = F.rpad(excerpt(pages, mention.end, mention.end + reach), reach, " ")
-        inside = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}\z", "")
-        return F.struct(_entity(mention).alias("entity"), _terms(inside).alias("terms"))
+    Entities that occur in the very same documents are revealed by the same terms, so one of them stands for all.
+    """
+    entities = F.explode(F.array_distinct(F.transform("identifiers", _entity)))
+    mentions = exposed.select("row_id", entities.alias("entity"))
+    digest = F.sum(F.xxhash64("row_id").cast("decimal(20,0)"))
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("documents"))
+    standing = materialize(counted.groupBy("with_entity", "documents").agg(F.min("entity").alias("entity")))
+    return materialize(salted_join(mentions, standing.drop("documents"), ["entity"], "row_id", "inner"))
 
-    mentions = let(paginate(body), lambda pages: F.transform("identifiers", lambda found: surroundings(pages, found)))
-    nearby = exposed.select("row_id", F.inline(mentions))
-    return nearby.select("row_id", "entity", F.explode("terms").alias("term")).distinct()
 
+def _revealing_forms(
+    mentions: DataFrame, forms: DataFrame, other_forms: DataFrame, documents: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """The (``row_id``, ``form``), some repeated, in which a form tells too much about an entity of the document.
 
-def _revealing_forms(texts: DataFrame, exposed: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The (``entity``, ``form``) in which a term, or the broader form of one, tells too much about the entity."""
-    forms = F.array_compact(F.array("term", policy.generalize(F.col("term"))))
-    meetings = contexts.select("row_id", "entity", F.explode(forms).alias("form")).distinct()
-    pairs = meetings.groupBy("entity", "form").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= policy.min_documents))
+    ``forms`` are those of the documents with an identifier and ``other_forms`` those of the rest. The result is that
+    of scoring every entity against every form of its documents, but pairs whose outcome is certain are not built.
+    """
+    with_entity, with_form, with_any_entity = F.col("with_entity"), F.col("with_form"), F.col("with_any_entity")
 
-    entities = exposed.select(F.explode(F.array_distinct(F.transform("identifiers", _entity))).alias("entity"))
-    entity_counts = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counted = materialize(salted_join(pairs, _form_counts(texts, pairs, policy), ["form"], "entity", "inner"))
-    counted = salted_join(counted, entity_counts, ["entity"], "form", "inner")
+    def reveals(together: Column, entity_count: Column = with_entity) -> Column:
+        information = F.log2(F.try_divide(F.lit(documents), entity_count))
+        disclosed = information + F.log2(together / with_form)
+        too_much = (disclosed > _ROUNDING) & (disclosed >= information / policy.strictness - _ROUNDING)
+        return too_much & (together >= policy.min_documents)
 
-    information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("together") / F.col("with_form"))
-    too_much = (disclosed > _ROUNDING) & (disclosed >= information / policy.strictness - _ROUNDING)
-    return materialize(counted.where(too_much).select("entity", "form"))
+    # A form tells most about an entity that is in all its documents with an identifier, and in no others.
+    counts = materialize(_form_counts(forms, other_forms).where(reveals(with_any_entity, with_any_entity)))
+    likely = drop_unmatchable(forms, counts, ["form"])
+    candidates = materialize(salted_join(likely, counts, ["form"], "row_id", "inner"))
 
+    # If one meeting is enough to reveal any entity of a document, it is enough for the rarest.
+    rarest = mentions.groupBy("row_id").agg(F.min(with_entity).alias("with_entity"))
+    at_once = candidates.join(rarest, "row_id").where(reveals(F.lit(1)))
 
-def _form_counts(texts: DataFrame, wanted: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """In how many documents of the whole corpus each wanted form occurs, itself or through a narrower term."""
+    # All other pairs have to meet repeatedly, and cannot do so more often than either of them occurs.
+    meetings = candidates.where(with_any_entity > 1).join(mentions.where(with_entity > 1), "row_id")
+    meetings = materialize(meetings.where(reveals(F.least(with_entity, with_any_entity))))
+    pairs = meetings.groupBy("entity", "form", "with_entity", "with_form").agg(F.count("*").alias("together"))
+    revealing = materialize(pairs.where(reveals(F.col("together"))).select("entity", "form"))
+    repeatedly = salted_join(meetings, revealing, ["entity", "form"], "row_id", "inner")
+    return at_once.select("row_id", "form").union(repeatedly.select("row_id", "form"))
 
-    def with_broader(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: policy.generalize(term)))
 
-    forms = texts.select(F.explode(let(_terms(F.col("text")), with_broader)).alias("form"))
-    likely = drop_unmatchable(forms, wanted.select("form").distinct(), ["form"])
-    return likely.groupBy("form").agg(F.count("*").alias("with_form"))
+def _form_counts(forms: DataFrame, other_forms: DataFrame) -> DataFrame:
+    """For each of ``forms`` the number of documents ``with_form``, and of those among them ``with_any_entity``."""
+    counts = F.count("*").alias("with_form"), F.count("row_id").alias("with_any_entity")
+    return forms.unionByName(other_forms, True).groupBy("form").agg(*counts).where(F.col("with_any_entity") > 0)
+
 
+def _replacements_per_row(hits: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each document's revealing forms, sorted, with replacements. A broader form must be safe for all its entities."""
 
-def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each revealing (``entity``, ``term``) its ``broader`` form, or null if that is revealing too."""
-    terms = revealing.select("entity", F.col("form").alias("term"), policy.generalize(F.col("form")).alias("broader"))
-    unsafe = revealing.select("entity", F.col("form").alias("broader"), F.lit(True).alias("unsafe"))
-    safe_form = F.when(F.col("unsafe").isNull(), F.col("broader")).alias("broader")
-    return salted_join(terms, unsafe, ["entity", "broader"], "term").select("entity", "term", safe_form)
+    def entry(form: Column, replacement: Column) -> Column:
+        return F.struct(form.alias("key"), F.coalesce(replacement, F.lit(REMOVED)).alias("value"))
 
+    def keep_safe(entries: Column) -> Column:
+        return F.transform(entries, lambda one: entry(one.key, F.when(look_up(entries, one.value).isNull(), one.value)))
 
-def _replacements_per_row(hits: DataFrame) -> DataFrame:
-    """Each document's terms, sorted, with replacements. A broader form must be safe for every entity it was near."""
-    replacement = F.when(F.count("broader") == F.count("*"), F.max("broader")).otherwise(REMOVED)
-    terms = hits.repartition("row_id").groupBy("row_id", "term").agg(replacement.alias("replacement"))
-    entries = F.collect_list(F.struct(F.col("term").alias("key"), F.col("replacement").alias("value")))
-    return terms.groupBy("row_id").agg(F.sort_array(entries).alias("replacements"))
+    revealing = hits.repartition("row_id").groupBy("row_id").agg(F.sort_array(F.collect_set("form")).alias("forms"))
+    broader = F.transform("forms", lambda form: entry(form, policy.generalize(form)))
+    return revealing.select("row_id", let(broader, keep_safe).alias("replacements"))
 
 
 def _spans(body: Column) -> Column:

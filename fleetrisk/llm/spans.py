@@ -87,11 +87,30 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def in_order(span: Column) -> Column:
         return F.struct(span.start.alias("start"), -span.end, span.end.alias("end"), span.replacement.alias("new"))
 
-    def rewrite(pages: Column, ordered: Column, done: Column) -> Column:
-        def up_to(span: Column, at: Column) -> Column:
-            return F.when(span.start >= done[at], F.concat(excerpt(pages, done[at], span.start), span.new))
+    def up_to(pages: Column, span: Column, done: Column) -> Column:
+        return F.when(span.start >= done, F.concat(excerpt(pages, done, span.start), span.new))
+
+    return _rewrite_spans(text, spans, in_order, up_to)
+
+
+def blank_spans(text: Column, spans: Column) -> Column:
+    """The text with a space for each character that lies in a span, so that all others keep their positions."""
+
+    def up_to(pages: Column, span: Column, done: Column) -> Column:
+        start = F.greatest(span.start, done)
+        return F.when(span.end > done, F.concat(excerpt(pages, done, start), F.repeat(F.lit(" "), span.end - start)))
 
-        return F.concat_ws("", F.transform(ordered, up_to), excerpt(pages, F.array_max(done), F.length(text)))
+    return _rewrite_spans(text, spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end")), up_to)
+
+
+def _rewrite_spans(
+    text: Column, spans: Column, in_order: Callable[[Column], Column], up_to: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """The text put together span by span: ``up_to`` gives the part from where earlier spans end to this one's end."""
+
+    def rewrite(pages: Column, ordered: Column, done: Column) -> Column:
+        parts = F.transform(ordered, lambda span, at: up_to(pages, span, done[at]))
+        return F.concat_ws("", parts, excerpt(pages, F.array_max(done), F.length(text)))
 
     def with_order(ordered: Column) -> Column:
         furthest_ends = running(F.array_prepend(ordered["end"], 0), F.greatest)

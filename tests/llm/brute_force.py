@@ -79,26 +79,27 @@ def identifier_spans(text):
     return [(kind, *m.span()) for kind, pattern in patterns for m in pattern.finditer(text or "") if passes(kind, m[0])]
 
 
-def revealing_term_spans(texts, strictness=1.5, reach=80, min_documents=1):
-    """For each text the (start, end, replacement) of the terms that tell too much about an identifier near them."""
+def revealing_term_spans(texts, strictness=1.5, min_documents=1):
+    """For each text the (start, end, replacement) of the terms that tell too much about one of its identifiers."""
 
     def forms(term):
         return {term, term[:3] + "*"} if len(term) > 3 else {term}
 
-    def terms(text, start=0, end=None):
-        return list(re.compile(r"[^\W_]+").finditer(text, start, len(text) if end is None else end))
+    def terms(text):
+        characters = list(text)
+        for _, start, end in identifier_spans(text):
+            characters[start:end] = " " * (end - start)
+        return list(re.finditer(r"[^\W_]+", "".join(characters)))
 
-    def nearby(text):
-        for kind, start, end in identifier_spans(text):
-            near = [t for t in terms(text, 0, start) if t.start() >= start - reach]
-            near += [t for t in terms(text, end) if t.end() <= end + reach]
-            yield (kind, re.sub("[ ()-]", "", text[start:end].lower())), {t[0].lower() for t in near}
+    def entities(text):
+        return {(kind, re.sub("[ ()-]", "", text[start:end].lower())) for kind, start, end in identifier_spans(text)}
 
     texts = [text or "" for text in texts]
-    mentions = [list(nearby(text)) for text in texts]
-    with_form = Counter(form for text in texts for form in {f for t in terms(text) for f in forms(t[0].lower())})
-    with_entity = Counter(entity for found in mentions for entity in {entity for entity, _ in found})
-    together = Counter(p for found in mentions for p in {(e, f) for e, near in found for t in near for f in forms(t)})
+    mentions = [entities(text) for text in texts]
+    held = [{form for t in terms(text) for form in forms(t[0].lower())} for text in texts]
+    with_form = Counter(form for found in held for form in found)
+    with_entity = Counter(entity for found in mentions for entity in found)
+    together = Counter((entity, form) for found, own in zip(mentions, held) for entity in found for form in own)
 
     def reveals(entity, form):
         if together[entity, form] < min_documents:
@@ -108,9 +109,9 @@ def revealing_term_spans(texts, strictness=1.5, reach=80, min_documents=1):
 
     results = []
     for text, found in zip(texts, mentions):
-        hits = [(entity, term) for entity, near in found for term in near if reveals(entity, term)]
-        removed = {term for entity, term in hits if len(term) <= 3 or reveals(entity, term[:3] + "*")}
-        new = {term: "[REMOVED]" if term in removed else term[:3] + "*" for _, term in hits}
+        hits = {t[0].lower() for t in terms(text) if any(reveals(entity, t[0].lower()) for entity in found)}
+        removed = {term for term in hits for entity in found if len(term) <= 3 or reveals(entity, term[:3] + "*")}
+        new = {term: "[REMOVED]" if term in removed else term[:3] + "*" for term in hits}
         results.append([(*t.span(), new[t[0].lower()]) for t in (terms(text) if new else []) if t[0].lower() in new])
     return results
 

@@ -1,5 +1,7 @@
 """Every name, address and number in these tests is made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,26 @@ def test_a_revealing_term_is_generalised_or_else_removed(spark):
     assert texts[3:] == clean
 
 
+def test_a_name_far_from_its_address_goes(spark):
+    filler = "thank you for your letter " * 40
+    letters = [f"Zyxxor, {filler}mw@example.org"] * 7 + [f"{filler}Zyxxor mw@example.org"]
+    texts = in_order(redact(texts_table(spark, letters + [filler] * 60)), "text")
+    assert texts == [f"[REMOVED], {filler}[EMAIL]"] * 7 + [f"{filler}[REMOVED] [EMAIL]"] + [filler] * 60
+
+
+@pytest.mark.parametrize("strictness", [1, 1.5, 3])
+def test_skipping_pairs_changes_no_result(spark, strictness):
+    draw, texts = random.Random(1), []
+    for _ in range(300):
+        people = [int(draw.paretovariate(0.5)) for _ in range(draw.randint(1, 5))]
+        parts = [f"{prose(1, person % 40)}{person}" for person in people if draw.random() < 0.8]
+        parts += [f"é{person}@example.org 192.0.2.{person % 200}" for person in people if draw.random() < 0.4]
+        texts.append(" ".join(parts))
+    found = in_order(sanitize(texts_table(spark, texts), DisclosurePolicy(strictness=strictness)), "pii_spans")
+    terms = [[(s["start"], s["end"], s["replacement"]) for s in spans if s["kind"] == "term"] for spans in found]
+    assert any(terms) and terms == brute_force.revealing_term_spans(texts, strictness)
+
+
 def test_listed_names_a_taxonomy_and_strictness(spark):
     texts = ["Diabetes and insulin and diet"] * 2 + ["diet and aspirin"] * 2 + ["aspirin and rest"] * 60
     illnesses = listed_names("illness", ["diabetes", "type (2)"])
@@ -67,9 +89,7 @@ def test_listed_names_a_taxonomy_and_strictness(spark):
 def test_a_long_text_is_cleared_to_its_end_and_overlaps_go_together(spark):
     text = "".join(f"é entry {number} is user{number}@example.org; " for number in range(8_000))
     docs = texts_table(spark, [text, "call +4222222222222 now"])
-    numbers = ["422*" if str(number).startswith("422") and number > 999 else "[REMOVED]" for number in range(8_000)]
-    entries = "".join(f"[REMOVED] [REMOVED] {number} [REMOVED] [EMAIL]; " for number in numbers)
-    assert in_order(redact(docs), "text") == [entries, "[REMOVED] [PHONE] [REMOVED]"]
+    assert in_order(redact(docs), "text") == [f"{'[REMOVED] ' * 4}[EMAIL]; " * 8_000, "[REMOVED] [PHONE] [REMOVED]"]
     cleaned = in_order(redact(docs, DisclosurePolicy(min_documents=2)), "text")
     assert cleaned == ["".join(f"é entry {number} is [EMAIL]; " for number in range(8_000)), "call [PHONE] now"]
 
