@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 
-from fleetrisk.ml import classifiers, kernels, tasks
+from fleetrisk.ml import classifiers, descent, kernels, moments, network, tasks
 from fleetrisk.ml.examples import arrange
 
 TASK = replace(tasks.FATIGUE, features=("a", "b", "c"), label="y")
@@ -93,3 +93,54 @@ def test_the_packed_network_has_mllibs_loss_and_lowers_it_as_far(spark, monkeypa
     rows = scored[[*TASK.features, "y"]].to_numpy(np.float32)
     assert kernels.network_sums(model.stages[-1].weights.toArray(), layers, rows)[0] / 4000 == pytest.approx(loss, 1e-5)
     assert loss == pytest.approx(expected, abs=0.003)
+
+
+def test_the_network_needs_no_pass_per_iteration_and_is_repeatable(spark):
+    drivers, group, context = fleet(spark, 20_000), uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        model = classifiers.fit_neural_network(drivers, TASK)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= 100
+    scored = scores(model, drivers)
+    assert (scored.probability - scored.chance).std() < 0.03
+    assert scores(classifiers.fit_neural_network(drivers, TASK), drivers).equals(scored)
+
+
+def test_cell_points_have_the_loss_and_gradient_of_all_drivers(spark, monkeypatch):
+    monkeypatch.setattr(moments, "CELLS_PER_CLASS", 8**3)
+    drivers, layers = fleet(spark, 20_000, 100_000), [3, 4, 3, 2]
+    rows = drivers.select(*TASK.features, "y").toPandas().to_numpy(np.float32)
+    edges = moments.cell_edges(spark.sparkContext.parallelize([(0, rows), (1, rows[:0])], 2), 3)
+    points, counts = moments.cell_points(drivers.withColumnRenamed("y", "label"), list(TASK.features), edges)
+    weights = np.random.default_rng(0).normal(size=39)
+    assert len(points) <= 12 * 8**3 and counts.sum() == pytest.approx(20_000)
+    expected = kernels.network_sums(weights, layers, rows) / 20_000
+    assert kernels.network_sums(weights, layers, points, counts) / 20_000 == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("curvature", [0.0, 1.0])
+def test_a_misleading_estimate_gives_way_to_the_true_loss(spark, curvature):
+    scales = np.linspace(10, 1000, 50)
+
+    def exact(point):
+        return scales @ point**2 / 2, scales * point
+
+    def estimate(point):
+        return curvature * point @ point / 2, curvature * point
+
+    start = descent.begin(exact, np.ones(50), 1e-6)
+    found = network._minimise(spark.sparkContext, exact, estimate, start, 25)
+    assert found.point.tolist() == descent.advance(exact, start, 25).point.tolist()
+
+
+def test_confirmed_stretches_make_all_iterations_of_one_descent(spark):
+    scales = np.geomspace(1, 1e5, 200)
+
+    def loss(point):
+        return scales @ point**2 / 2, scales * point
+
+    start = descent.begin(loss, np.ones(200), 1e-12)
+    found = network._minimise(spark.sparkContext, loss, loss, start, 45)
+    assert found.point == pytest.approx(descent.advance(loss, start, 45).point, abs=1e-9)
