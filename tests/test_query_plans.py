@@ -60,6 +60,13 @@ def test_the_stored_summary_reads_the_alarms_twice(plan_of, written_plans):
     assert len(alarm_scans(plan_of("driver_summary") + "".join(written_plans.values()))) == 2
 
 
+def test_the_lists_of_the_summary_are_not_shuffled_in_parts(plan_of):
+    steps = plan_of("driver_summary").splitlines()
+    (collecting,) = [number for number, step in enumerate(steps) if "partial_collect_list" in step]
+    assert "Exchange" not in steps[collecting - 1]
+    assert any("partial_count" in step and "operation_line" in step for step in steps[collecting:])
+
+
 def test_the_type_report_reads_two_columns_once(plan_of, written_plans):
     plans = plan_of("alarm_type_report") + "".join(written_plans.values())
     assert alarm_scans(plans) == ["driver:string,alarm_type:string"]
