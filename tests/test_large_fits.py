@@ -1,5 +1,6 @@
 """The trainers for many drivers: the same models as MLlib's, from fewer or cheaper passes."""
 
+import threading
 import uuid
 from dataclasses import replace
 
@@ -144,3 +145,19 @@ def test_confirmed_stretches_make_all_iterations_of_one_descent(spark):
     start = descent.begin(loss, np.ones(200), 1e-12)
     found = network._minimise(spark.sparkContext, loss, loss, start, 45)
     assert found.point == pytest.approx(descent.advance(loss, start, 45).point, abs=1e-9)
+
+
+@pytest.mark.parametrize("drivers", [1, 17_001])
+def test_threads_share_a_gradient_and_change_no_bit_of_it(monkeypatch, drivers):
+    random, layers = np.random.default_rng(0), [3, 4, 3, 2]
+    rows = np.column_stack([random.normal(size=(drivers, 3)), random.integers(2, size=drivers)]).astype(np.float32)
+    weights, counts = random.normal(size=39), random.random(drivers, np.float32)
+    expected = kernels.network_sums(weights, layers, rows, counts)
+    block_sums, all_at_work = kernels._block_sums, threading.Barrier(4, timeout=30)
+
+    def side_by_side(*arguments):
+        all_at_work.wait()
+        return block_sums(*arguments)
+
+    monkeypatch.setattr(kernels, "_block_sums", side_by_side)
+    assert kernels.network_sums(weights, layers, rows, counts, threads=4).tolist() == expected.tolist()
