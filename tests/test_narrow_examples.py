@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from fleetrisk.ml import classifiers, selection, tasks
 from fleetrisk.ml.examples import holdout_examples
-from fleetrisk.plans import models
+from fleetrisk.plans import models, summaries
+from tests.support import assert_same_rows
 from tests.test_large_fits import TASK, fleet
 
 
@@ -34,3 +35,13 @@ def test_each_task_is_compared_without_the_columns_of_the_others(spark, odd_data
     monkeypatch.setattr(selection, "compare_models", compare)
     models.model_comparison(spark, odd_data)
     assert shown == {task.name: ["driver", task.label, *task.features, "is_test"] for task in tasks.RISK_TASKS}
+
+
+def test_a_stored_summary_is_not_copied_for_the_fits(spark, odd_data, out_dir, monkeypatch):
+    monkeypatch.setattr(selection, "CANDIDATES", {"Logistic Regression": classifiers.fit_logistic})
+    expected = models.accident_risk(spark, odd_data).select("driver", "risk_score")
+    summaries.driver_summary(spark, odd_data, out_dir)
+    materialize, copied = selection.materialize, set()
+    monkeypatch.setattr(selection, "materialize", lambda table: copied.update(table.columns) or materialize(table))
+    assert_same_rows(models.combined_risk(spark, odd_data, out_dir).select("driver", "risk_score"), expected)
+    assert copied and "routes" not in copied
