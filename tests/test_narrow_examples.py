@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from fleetrisk.ml import classifiers, selection, tasks
 from fleetrisk.ml.examples import holdout_examples
 from fleetrisk.plans import models, summaries
+from fleetrisk.scratch import materialize
 from tests.support import assert_same_rows
 from tests.test_large_fits import TASK, fleet
 
@@ -45,3 +46,11 @@ def test_a_stored_summary_is_not_copied_for_the_fits(spark, odd_data, out_dir, m
     monkeypatch.setattr(selection, "materialize", lambda table: copied.update(table.columns) or materialize(table))
     assert_same_rows(models.combined_risk(spark, odd_data, out_dir).select("driver", "risk_score"), expected)
     assert copied and "routes" not in copied
+
+
+def test_a_hold_out_is_scored_in_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    drivers, is_test = materialize(fleet(spark, 300).repartition(cores + 3)), F.col("driver").endswith("0")
+    predictions = selection._predict_unseen(drivers, TASK, "Logistic Regression", is_test, "driver")
+    assert predictions.rdd.getNumPartitions() == cores
+    assert sorted(int(row.driver) for row in predictions.collect()) == list(range(0, 300, 10))
