@@ -5,10 +5,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.numbers import STABLE_PLACES, stable
-from fleetrisk.ml import classifiers, grid_trees
+from fleetrisk.ml import classifiers, grid_trees, kernels
 from tests.test_large_fits import TASK, fleet
 
 
@@ -42,3 +46,32 @@ def test_a_value_on_an_edge_falls_in_the_lower_bin(spark):
     table = spark.createDataFrame(pa.table({"top speed": values}))
     cells = table.select(grid_trees.cell_number(["top speed"], [cuts])).collect()
     assert [cell for (cell,) in cells] == np.searchsorted(cuts, values).tolist()
+
+
+def fit_short_network(drivers, task):
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+    short = MultilayerPerceptronClassifier(featuresCol="scaled", layers=[3, 64, 32, 2], maxIter=5, seed=42)
+    return classifiers._fit(drivers, task, scaler, short)
+
+
+def builds_vectors(table):
+    return "UDF(" in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("fit", [fit_short_network, classifiers.fit_gradient_boosting])
+def test_scores_need_no_vector_per_driver_and_equal_those_of_the_pipeline(spark, monkeypatch, fit, out_dir):
+    monkeypatch.setattr(classifiers, "MANY_DRIVERS", 0)
+    drivers = fleet(spark, 2500, 8).withColumn("c", F.lit(3.0))
+    fit(drivers, TASK).save(out_dir)
+    model = PipelineModel.load(out_dir)
+    scored = classifiers.score_probability(model, drivers)
+    expected = model.transform(drivers).select("driver", vector_to_array(F.col("probability"))[1])
+    assert builds_vectors(expected) and not builds_vectors(scored)
+    assert dict(scored.select("driver", "probability").collect()) == pytest.approx(dict(expected.collect()), abs=1e-14)
+
+
+def test_a_network_score_does_not_depend_on_the_place_in_the_batch():
+    random, layers = np.random.default_rng(0), [3, 64, 32, 2]
+    weights, driver = random.normal(size=2402), random.normal(size=(3, 1))
+    batches = [kernels.network_chances(weights, layers, driver.repeat(size, axis=1)) for size in (0, 1, 7, 4003)]
+    assert len(set(np.concatenate(batches))) == 1
