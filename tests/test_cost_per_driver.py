@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.numbers import STABLE_PLACES, stable
-from fleetrisk.ml import classifiers, grid_trees, kernels
+from fleetrisk.ml import classifiers, grid_trees, kernels, moments
 from tests.test_large_fits import TASK, fleet
 
 
@@ -75,3 +75,13 @@ def test_a_network_score_does_not_depend_on_the_place_in_the_batch():
     weights, driver = random.normal(size=2402), random.normal(size=(3, 1))
     batches = [kernels.network_chances(weights, layers, driver.repeat(size, axis=1)) for size in (0, 1, 7, 4003)]
     assert len(set(np.concatenate(batches))) == 1
+
+
+def test_the_network_learns_from_the_scaled_values_without_building_vectors(spark, monkeypatch):
+    drivers, cell_points, shown = fleet(spark, 500, 8).withColumn("c", F.lit(3.0)), moments.cell_points, []
+    monkeypatch.setattr(classifiers, "MANY_DRIVERS", 0)
+    monkeypatch.setattr(moments, "cell_points", lambda table, *rest: shown.append(table) or cell_points(table, *rest))
+    scaled = fit_short_network(drivers, TASK).transform(drivers).select(vector_to_array(F.col("scaled"), "float32"))
+    (inputs,) = shown
+    assert not builds_vectors(inputs)
+    assert [list(row) for row in inputs.drop("label").collect()] == [values for (values,) in scaled.collect()]
