stream_distinct_alarms: write new alarms without caching them

Symptom: Each batch of new alarms, nearly as large as the feed, was cached in the executors, counted and then read again to be written.
Evidence: On 4M alarms the job ran 6 stages with 2 exchanges and 2 scans of the cached batch, read 11,758,920 rows and took 63.7 CPU s.
Fix: A batch that the table lacks goes straight from the aggregation to its one write; only a replayed batch is still cached and counted, so that its state is saved.
Effect: at 1 GB of input CPU 1446 -> 997 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.77 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6201 -> 5725 s, shuffle 7.25 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 18.48 -> 10.65 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1316 -> 1313 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.74 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -58,22 +58,31 @@ def catch_up(spark: SparkSession, writers: Mapping[str, DataStreamWriter]) -> No
             query.stop()
 
 
-def store_updates(aggregated: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """After each batch, pass the groups of a streaming aggregation that changed to ``store``, with the batch id."""
+def store_updates(
+    aggregated: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    reads_once: Callable[[int], bool] = lambda batch_id: False,
+) -> DataStreamWriter:
+    """After each batch, pass the groups of a streaming aggregation that changed to ``store``, with the batch id.
+
+    They are cached first, unless ``reads_once`` says that ``store`` will read all of that batch exactly once.
+    """
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            # Spark saves a batch's state only if all of it is computed, also when the table has the batch already.
-            changed.count()
+        needs_cache = not reads_once(batch_id)
+        with cached(changed, needs_cache):
+            if needs_cache:
+                # Spark saves a batch's state only if all of it is computed, also when the table has the batch already.
+                changed.count()
             store(changed, batch_id)
 
     return aggregated.writeStream.outputMode("update").foreachBatch(store_batch)
 
 
 @contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table that several writes of one batch read. What a lost executor held is computed again."""
+def cached(table: DataFrame, needed: bool = True) -> Iterator[DataFrame]:
+    """Keep a table, if ``needed``, for the writes of one batch. What a lost executor held is computed again."""
     try:
-        yield table.persist()
+        yield table.persist() if needed else table
     finally:
         table.unpersist()

@@ -30,7 +30,8 @@ def keep_distinct_alarms(alarms: DataFrame, table: AppendTable) -> DataStreamWri
     """
     timed = alarms.where(F.col("alarm_start_time").isNotNull()).withColumn("batch_time", F.current_timestamp())
     seen = timed.groupBy(*RESEND_IDENTITY).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return store_updates(seen.where("is_new").drop("is_new"), table.append)
+    new = seen.where("is_new").drop("is_new")
+    return store_updates(new, table.append, reads_once=lambda batch_id: not table.has(batch_id))
 
 
 def set_aside_untimed_alarms(alarms: DataFrame, table: AppendTable) -> DataStreamWriter:

@@ -54,6 +54,29 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark, name, tmp_pat
         assert_matches_sql(AppendTable(spark, f"{out_dir}/untimed_alarms").read(), data_dir, untimed)
 
 
+def test_new_alarms_are_written_without_a_cached_copy(spark, odd_data, out_dir, written_plans):
+    streams.stream_distinct_alarms(spark, odd_data, out_dir)
+    (plan,) = [plan for path, plan in written_plans.items() if "/distinct_alarms/" in path]
+    assert "InMemory" not in plan
+
+
+@pytest.mark.parametrize("replayed", [False, True])
+def test_alarms_with_gaps_are_remembered_and_untimed_copies_all_stay(spark, tmp_path, out_dir, replayed):
+    # These alarms are made up for the test; even their row numbers repeat.
+    timed = {"row_no": 1, "driver": "7", "alarm_start_time": "2024-03-01 10:00:00"}
+    untimed = {"row_no": 2, "driver": "7", "alarm_start_time": "NaT"}
+    deliver(tmp_path, "alarms", [timed, timed, untimed, untimed, timed | {"driver": None}])
+    streams.stream_distinct_alarms(spark, str(tmp_path), out_dir)
+    if replayed:
+        forget_last_commit(out_dir)
+    for batch in ([], [untimed], [timed | {"driver": "7.0"}], [timed, timed | {"vehicle": ""}]):
+        deliver(tmp_path, "alarms", batch)
+
+    stored, start = streams.stream_distinct_alarms(spark, str(tmp_path), out_dir, 1), datetime(2024, 3, 1, 10)
+    assert sorted_rows(stored) == [("7", "", None, start), ("7", None, None, start)]
+    assert column(AppendTable(spark, f"{out_dir}/untimed_alarms").read(), "row_no") == [2, 2, 2]
+
+
 def test_an_alert_is_stored_in_the_batch_in_which_it_fires(spark, tmp_path, out_dir):
     for first in (1, 4, 7):
         alarms = [{"row_no": first + step, "driver": "7", "alarm_type": "speeding"} for step in range(3)]
