driver_summary: shuffle the counts per alarm type less

Symptom: The stored summary shuffled more than twice the size of its input.
Evidence: On 4M alarms it wrote and read 169 MB of shuffle: 71 and 27 MB for a row per driver and type or line, and 22 MB to partition the finished lists again after their checkpoint.
Fix: The ten weighted types are counted in columns beside a driver's lines, so only other types take a row each, and the counts are joined to the tallies before the checkpoint, while both are partitioned by driver.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 766 -> 689 s, shuffle 1.78 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3159 -> 2544 s, shuffle 11.76 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 761 -> 628 s, shuffle 1.58 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -94,10 +94,19 @@ def type_map_aggregate() -> Column:
 
 
 def spread_type_counts(stored_drivers: DataFrame) -> list[Column]:
-    """One zero-filled column, carrying its type as metadata, for every type in any driver's ``type_counts``."""
-    found = stored_drivers.select(F.explode(F.map_keys("type_counts")).alias("alarm_type")).distinct()
+    """One zero-filled column, carrying its type as metadata, for every type that any driver has.
+
+    A type's count comes from its type count column if the table has one, and else from the map ``type_counts``.
+    """
+    counts = {name: F.col(column) for column, name in type_columns(stored_drivers).items()}
+    raised = F.concat(F.map_keys("type_counts"), F.array(*[F.when(count > 0, name) for name, count in counts.items()]))
+    found = _typed(stored_drivers.select(F.explode(raised).alias("alarm_type"))).distinct()
+
+    def count_of(name: str) -> Column:
+        return counts[name] if name in counts else F.try_element_at("type_counts", F.lit(name))
+
     return [
-        F.zeroifnull(F.try_element_at("type_counts", F.lit(name))).alias(column, metadata={TYPE_METADATA: name})
+        F.zeroifnull(count_of(name)).alias(column, metadata={TYPE_METADATA: name})
         for name, column in type_column_names(sorted(found.toArrow()["alarm_type"].to_pylist())).items()
     ]
 

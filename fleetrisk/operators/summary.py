@@ -13,7 +13,13 @@ from fleetrisk.functions.alarms import DEFAULT_WEIGHT, SEVERITY_WEIGHTS, severit
 from fleetrisk.functions.clock import hour_of_day
 from fleetrisk.functions.routes import routes_text
 from fleetrisk.operators.accidents import flag_accidents
-from fleetrisk.operators.alarm_types import spread_type_counts, type_map_aggregate
+from fleetrisk.operators.alarm_types import (
+    TYPE_METADATA,
+    spread_type_counts,
+    type_columns,
+    type_count_aggregates,
+    type_map_aggregate,
+)
 from fleetrisk.operators.cleaning import present_columns, project_columns
 from fleetrisk.operators.features import (
     HOUR_COLUMNS,
@@ -63,18 +69,21 @@ def detailed_summary(alarms: DataFrame, accidents: DataFrame, time_column: str |
     """The summary with each driver's alarms per hour of day and per type, for every type in the data.
 
     One scan finds each driver's types and lines, and a second one the figures of fixed width. Reading two columns
-    again costs less than shuffling all those figures once per driver and type or line.
+    again costs less than shuffling all those figures once per driver and type or line. The two are joined before the
+    checkpoint from which the types are read, while they are still partitioned by driver.
     """
     hours = []
     if time_column in alarms.columns:
         alarms = alarms.withColumn("_hour", hour_of_day(F.col(time_column)))
         hours = hour_aggregates(F.col("_hour"))
-    tallies, type_counts = tally_drivers(alarms.drop("operation_line"), other_aggregates=hours), []
+    tallies = tally_drivers(alarms.drop("operation_line"), other_aggregates=hours)
     if listed := present_columns(alarms, ["alarm_type", "operation_line"]):
-        lists = materialize(_types_and_lines(alarms, listed))
-        tallies = join_driver_features(tallies, lists)
-        type_counts = spread_type_counts(lists) if "alarm_type" in listed else []
-    table = with_summary_columns(tallies, accidents)
+        tallies = join_driver_features(tallies, _types_and_lines(alarms, listed))
+    table, type_counts = with_summary_columns(tallies, accidents), []
+    if "alarm_type" in listed:
+        kept = [*SUMMARY_COLUMNS, *HOUR_COLUMNS, *type_columns(table), "type_counts"]
+        table = materialize(project_columns(table, kept))
+        type_counts = spread_type_counts(table)
     return table.select(*present_columns(table, SUMMARY_COLUMNS), *type_counts, *present_columns(table, HOUR_COLUMNS))
 
 
@@ -140,14 +149,35 @@ def with_summary_columns(tallies: DataFrame, accidents: DataFrame) -> DataFrame:
 
 
 def _types_and_lines(alarms: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """Each driver's ``type_counts`` and ``lines``, as far as their source columns are listed.
+    """Each driver's ``lines`` and alarms per type, as far as their source columns are listed.
 
-    The counted pairs are brought together by driver first, so that each list is built once and never shuffled in parts.
+    The types with a weight get a count column each, and all others go into the map ``type_counts``. The counted pairs
+    are brought together by driver first, so that each list is built once and never shuffled in parts.
+    """
+    key, folds = ["driver"], []
+    if "operation_line" in listed:
+        key.append("operation_line")
+        folds.append(F.collect_list("operation_line").alias("lines"))
+    if "alarm_type" in listed:
+        pairs = _count_types(alarms, key)
+        folds.append(type_map_aggregate())
+        for column, name in type_columns(pairs).items():
+            folds.append(F.sum(column).alias(column, metadata={TYPE_METADATA: name}))
+    else:
+        pairs = alarms.select(*key).distinct()
+    return pairs.repartition("driver").groupBy("driver").agg(*folds)
+
+
+def _count_types(alarms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row per ``key`` that counts the weighted types in columns, and one per driver and any other ``alarm_type``.
+
+    The weighted types are few and make up most alarms. As rows, each count would be shuffled with its driver and name.
     """
-    folds = {"alarm_type": type_map_aggregate(), "operation_line": F.collect_list("operation_line").alias("lines")}
-    pairs = alarms.groupingSets([["driver", name] for name in listed], "driver", *listed)
-    counted = pairs.agg(F.count("*").alias("alarms")).repartition("driver")
-    return counted.groupBy("driver").agg(*[folds[name] for name in listed])
+    other_type = F.when(~F.col("alarm_type").isin(*SEVERITY_WEIGHTS), F.col("alarm_type"))
+    pairs = alarms.withColumn("_other", other_type).groupingSets([key, ["driver", "_other"]], *key, "_other")
+    counted = pairs.agg(F.count("*").alias("alarms"), *type_count_aggregates(list(SEVERITY_WEIGHTS)))
+    wanted = (F.grouping("_other") == 1) | F.col("_other").isNotNull()
+    return counted.where(wanted).withColumnRenamed("_other", "alarm_type")
 
 
 def _deviations_between_tallies() -> Column:

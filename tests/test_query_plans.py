@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.cli import jobs
+from fleetrisk.functions.alarms import SEVERITY_WEIGHTS
 from fleetrisk.operators import joins, ranking
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, sql_by_job
 
@@ -67,6 +68,17 @@ def test_the_lists_of_the_summary_are_not_shuffled_in_parts(plan_of):
     assert any("partial_count" in step and "operation_line" in step for step in steps[collecting:])
 
 
+def test_the_summary_is_not_shuffled_again_after_its_checkpoint(plan_of, written_plans):
+    plan_of("driver_summary")
+    (written,) = written_plans.values()
+    assert "Exchange" not in written
+
+
+def test_weighted_types_are_counted_beside_the_lines_before_the_shuffle(plan_of):
+    steps = [step for step in plan_of("driver_summary").splitlines() if "operation_line" in step]
+    assert any(step.count("partial_count") > len(SEVERITY_WEIGHTS) for step in steps)
+
+
 def test_the_type_report_reads_two_columns_once(plan_of, written_plans):
     plans = plan_of("alarm_type_report") + "".join(written_plans.values())
     assert alarm_scans(plans) == ["driver:string,alarm_type:string"]

@@ -79,6 +79,36 @@ def test_the_stored_summary_counts_every_type_and_hour(spark, odd_data, out_dir)
     assert_matches_sql(stored.select("driver", *features.HOUR_COLUMNS), odd_data, features_sql.HOURLY_ALARM_PROFILE)
 
 
+@pytest.mark.parametrize("absent", [(), ("operation_line",), ("alarm_type",)])
+def test_types_and_lines_with_gaps_and_repeats(spark, no_accidents, absent):
+    # These alarms are made up for the test.
+    alarms = made_up.alarms(
+        spark,
+        "driver alarm_type operation_line",
+        *[("1", "yawn", "2")] * 2,
+        ("1", "yawn", None),
+        ("1", "Swaying", "2"),
+        ("1", "Swaying", "10"),
+        ("2", None, None),
+        ("3", None, ""),
+        ("3", "", None),
+        (None, "speeding", "5"),
+    )
+    table = summary.detailed_summary(alarms.drop(*absent), no_accidents)
+    assert sorted_rows(table.select("driver", "total_alarms")) == [("1", 5), ("2", 1), ("3", 2)]
+    if "operation_line" not in absent:
+        assert sorted_rows(table.select("driver", "routes")) == [("1", "10, 2"), ("2", ""), ("3", "")]
+    if "alarm_type" not in absent:
+        types = alarm_types.type_columns(table)
+        assert list(types.items()) == [("alarm_unnamed", ""), ("alarm_swaying", "Swaying"), ("alarm_yawn", "yawn")]
+        assert sorted_rows(table.select("driver", *types)) == [("1", 0, 2, 3), ("2", 0, 0, 0), ("3", 1, 0, 0)]
+
+
+def test_without_alarms_no_type_gets_a_column(spark, no_accidents):
+    table = summary.detailed_summary(made_up.alarms(spark, "driver"), no_accidents)
+    assert table.columns == [*summary.SUMMARY_COLUMNS, *features.HOUR_COLUMNS] and table.isEmpty()
+
+
 def test_the_discovered_pivot_has_every_driver_and_type(spark, odd_data):
     pivot = type_jobs.alarm_type_pivot_discovered(spark, odd_data)
     assert_same_rows(long_form(pivot), run_sql(odd_data, alarm_types_sql.DRIVER_TYPE_COUNTS).fetchall())
