alarms_before_accident: shuffle only what an accident needs

Symptom: Readings that found no alarm were shuffled on with the rest, and with a register too large to broadcast, every alarm was shuffled twice and sorted.
Evidence: On 4M alarms it wrote and read 36 MB of shuffle, and the running totals sent on 255,737 rows.
Fix: Empty readings are dropped, and readings no longer carry the accident time twice. Beyond the broadcast limit, one shuffled semi-join drops the alarms of days that no accident looks at.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 461 s, shuffle 1.84 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 377 -> 118 MB; at 6 GB of input CPU 2160 -> 1288 s, shuffle 11.05 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 403 -> 407 MB; with hot keys, at 1 GB of input CPU 546 -> 461 s, shuffle 1.67 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 377 -> 118 MB.

@@ -42,15 +42,20 @@ def attach_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str], f
     return rows.withColumn(_SALT, _salt(rows, rows.columns)).join(copies, [*by, _SALT]).drop(_SALT)
 
 
-def drop_unmatchable(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is not in ``wanted``. Some may stay, so an exact join has to follow.
-
-    It broadcasts eight bytes per wanted key. If there are too many of them for that, all rows stay.
+def drop_unmatchable(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str | Column], may_shuffle: bool = False
+) -> DataFrame:
+    """Drop rows whose key is not in ``wanted``. Some may stay, so an exact join has to follow.
+
+    It broadcasts eight bytes per wanted key and needs no shuffle. If there are too many keys for that, all rows stay,
+    unless it ``may_shuffle`` them once, which pays if several shuffles follow. A task then holds only its share of
+    the hashes, and since they come from a checkpoint, adaptive execution can split the partition of a hot key.
     """
     hashes = materialize(wanted.select(F.xxhash64(*key).alias("_wanted")))
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    is_wanted = F.xxhash64(*key) == F.col("_wanted")
+    if hashes.count() <= MAX_BROADCAST_HASHES:
+        return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
+    return rows.join(hashes.hint("shuffle_hash"), is_wanted, "left_semi") if may_shuffle else rows
 
 
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -43,7 +43,8 @@ def alarms_before_accident(alarms: DataFrame, accidents: DataFrame, days: int =
     readings = _read_day_totals(alarms, _lookback_readings(register.select(*moment).distinct(), days))
     sign = F.col("sign")
     count = F.sum(sign * F.col("alarms"))
-    totals = readings.groupBy(*moment).agg(
+    end = F.when(sign > 0, F.col("time")).otherwise(F.col("time") + F.make_dt_interval(F.lit(days)))
+    totals = readings.groupBy("driver", end.alias("accident_time")).agg(
         count.alias("alarms"),
         F.sum(sign * F.col("severity")).cast("double").alias("severity"),
         F.when(count > 0, F.max("last_alarm")).alias("last_alarm"),
@@ -98,6 +99,7 @@ def _lookback_readings(moments: DataFrame, days: int) -> DataFrame:
     """What to read for each accident: the total of a ``day`` before a ``time``, to be counted with a ``sign``.
 
     Each day reached is read at its end, the last at the accident. The first day's start is then taken off again.
+    ``time`` is the accident's own, or ``days`` days earlier if the sign is negative, so it also names the accident.
     """
     end = F.col("accident_time")
 
@@ -107,21 +109,26 @@ def _lookback_readings(moments: DataFrame, days: int) -> DataFrame:
 
     readings = [reading(days_back, end, 1) for days_back in range(days + 1)]
     readings.append(reading(days, end - F.make_dt_interval(F.lit(days)), -1))
-    return moments.select("*", F.inline(F.array(*readings)))
+    return moments.select("driver", F.inline(F.array(*readings)))
 
 
 def _read_day_totals(alarms: DataFrame, readings: DataFrame) -> DataFrame:
-    """Sort the readings in among each driver's day of alarms, and give each the totals strictly before its time."""
-    alarms = alarms.withColumn("day", F.col("alarm_start_time").cast("date"))
-    relevant = drop_unmatchable(alarms, readings.select("driver", "day").distinct(), ["driver", "day"])
+    """Sort the readings in among each driver's day of alarms, and give each the totals strictly before its time.
+
+    Alarms on a day that is not read are dropped first, and readings without an earlier alarm are left out.
+    """
+    # As an expression instead of a column, an alarm's day is not shuffled along with its time.
+    key = ["driver", F.col("alarm_start_time").cast("date")]
+    days_read = readings.select("driver", F.col("day").alias("alarm_start_time")).distinct()
+    relevant = drop_unmatchable(alarms, days_read, key, may_shuffle=True)
     seconds = _timed_load(relevant, F.col("alarm_start_time").alias("time"))
     seconds = seconds.withColumns({"day": F.col("time").cast("date"), "last_alarm": F.col("time")})
     timeline = seconds.unionByName(readings, allowMissingColumns=True)
     so_far = (
         Window.partitionBy("driver", "day")
-        .orderBy("time", F.col("sign").isNull())
+        .orderBy("time", F.asc_nulls_last("sign"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {name: F.sum(name).over(so_far) for name in ("alarms", "severity")}
     running["last_alarm"] = F.max("last_alarm").over(so_far)
-    return timeline.withColumns(running).where(F.col("sign").isNotNull())
+    return timeline.withColumns(running).where(F.col("sign").isNotNull() & (F.col("alarms") > 0))

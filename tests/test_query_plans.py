@@ -101,6 +101,29 @@ def test_too_many_keys_to_broadcast_give_the_same_result(spark, odd_data, name,
         assert_matches_sql(jobs()[name](spark, odd_data), odd_data, sql_by_job()[name])
 
 
+def test_with_a_large_register_alarms_are_dropped_after_one_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    plan = plan_of("alarms_before_accident")
+    before_the_join = re.search(r"ShuffledHashJoin [^\n]*LeftSemi(.*?)/alarms\.parquet", plan, re.DOTALL)
+    assert before_the_join and before_the_join[1].count("Exchange") == 1 and "Broadcast" not in plan
+
+
+def test_a_hot_key_is_split_when_unmatchable_rows_are_dropped_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(40_000, numPartitions=8).select(key.alias("key"), "id")
+    wanted = spark.range(0, 40_000, 8).toDF("key")
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, small_tasks):
+        kept = joins.drop_unmatchable(rows, wanted, ["key"], may_shuffle=True)
+        sizes = kept.rdd.glom().map(len).collect()
+    assert sum(sizes) == 35_000 and max(sizes) < sum(sizes) / 3
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     with session_settings(spark, LARGE_DATA):
         numbered = ranking.number_rows(spark.range(5000).repartition(3), [F.desc("id")])
